@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stratafit.models.task import TASK_SCHEMA, TRIALS_SCHEMA, ClassificationTask, count_trials
-from stratafit.models.trees import Tree, TreeGrower
-from stratafit.operators.cells import CUTS_SCHEMA, Blocks, Cells, Cuts, by_block, list_matrix, matrix
+from stratafit.models.trees import Grove, TreeGrower
+from stratafit.operators.cells import CUTS_SCHEMA, Blocks, Cells, Cuts, by_block, keep_freed_memory, list_matrix, matrix
 from stratafit.operators.joins import lookup
 from stratafit.operators.metrics import accuracy_kappa
 from stratafit.operators.sampling import SEED
@@ -34,8 +34,9 @@ from stratafit.storage.tables import OutputFolder
 N_TREES = 500
 CELL_SIZE = 32_768
 QUERIES_PER_BLOCK = 32_768
+TREES_PER_GROVE = 5
 
-_TREES_SCHEMA = "cell bigint, feature array<int>, threshold array<double>, target array<int>"
+_GROVES_SCHEMA = "cell bigint, feature array<int>, threshold array<double>, target array<int>"
 
 
 def mtry_grid(n_features: int) -> tuple[int, ...]:
@@ -45,11 +46,11 @@ def mtry_grid(n_features: int) -> tuple[int, ...]:
 
 @dataclass(frozen=True)
 class ForestModel:
-    """The cells of the trunk, and one row of `trees` per cell and tree."""
+    """The cells of the trunk, and the subtrees below them as `groves` of a few trees per row."""
 
     task: ClassificationTask
     cells: Cells
-    trees: DataFrame
+    groves: DataFrame
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `probabilities`, the trees' shares of votes in class order, and `prediction`.
@@ -59,10 +60,8 @@ class ForestModel:
         features, n_classes = self.task.features, len(self.task.classes)
 
         def poll(asking: pa.Table, stored: pa.Table) -> pa.Table:
-            trees = (
-                Tree(*(stored[name][i].values.to_numpy() for name in Tree._fields)) for i in range(len(stored))
-            )
-            votes = _votes(trees, matrix(asking, features), n_classes)
+            columns = ((entry.values.to_numpy() for entry in stored[name]) for name in Grove._fields)
+            votes = _votes(map(Grove, *columns), matrix(asking, features), n_classes)
             lists = pa.ListArray.from_arrays(np.arange(len(votes) + 1) * n_classes, votes.ravel())
             return asking.select(features).append_column("votes", lists)
 
@@ -70,7 +69,7 @@ class ForestModel:
         blocks = Blocks.split(queries, features, QUERIES_PER_BLOCK)
         n_votes = " + ".join(f"votes[{i}]" for i in range(n_classes))
         results = (
-            blocks.meet(blocks.copies(self.trees), poll, f"{self.task.feature_schema}, votes array<bigint>")
+            blocks.meet(blocks.copies(self.groves), poll, f"{self.task.feature_schema}, votes array<bigint>")
             .where(f"{n_votes} > 0")
             .selectExpr(
                 "* EXCEPT (votes)",
@@ -83,7 +82,7 @@ class ForestModel:
     def save(self, folder: OutputFolder) -> None:
         """Write the trees, the trunk, and last of all the feature and class names."""
         spark = folder.spark
-        folder.write("trees", self.trees)
+        folder.write("groves", self.groves)
         folder.write("cuts", spark.createDataFrame(self.cells.cuts.value.to_table(), CUTS_SCHEMA))
         description = [(*astuple(self.task), self.cells.depth)]
         folder.write("task", small_table(spark, description, f"{TASK_SCHEMA}, depth int"))
@@ -94,7 +93,7 @@ class ForestModel:
         [description] = folder.read("task").collect()
         task = ClassificationTask.from_row(description)
         cuts = Cuts.from_table(folder.read("cuts").toArrow(), description.depth)
-        return cls(task, Cells.of(folder.spark, task.features, cuts), folder.read("trees"))
+        return cls(task, Cells.of(folder.spark, task.features, cuts), folder.read("groves"))
 
 
 @dataclass(frozen=True)
@@ -111,18 +110,16 @@ class RandomForest:
 
         The trees are grown when the model is first saved or applied; save it to use it repeatedly.
         """
-        numbers = range(self.n_trees)
+        n_groves = math.ceil(self.n_trees / TREES_PER_GROVE)
 
         def grow(cell: _Cell, share: slice) -> pa.Table:
-            trees = list(cell.trees(0, mtry, numbers[share]))
-            columns = {
-                name: pa.array([getattr(tree, name) for tree in trees]).cast(pa.list_(kind))
-                for name, kind in zip(Tree._fields, (pa.int32(), pa.float64(), pa.int32()))
-            }
-            return pa.table({"cell": [cell.number] * len(trees), **columns})
+            groves = list(cell.groves(0, mtry, share))
+            kinds = map(pa.list_, (pa.int32(), pa.float64(), pa.int32()))
+            columns = [pa.array(arrays).cast(kind) for arrays, kind in zip(zip(*groves), kinds)]
+            return pa.table([[cell.number] * len(groves), *columns], ["cell", *Grove._fields])
 
         points = materialize(self.task.weighted_points(train))
-        return ForestModel(self.task, *self._in_cells(points, self.n_trees, grow, _TREES_SCHEMA))
+        return ForestModel(self.task, *self._in_cells(points, n_groves, grow, _GROVES_SCHEMA))
 
     def out_of_bag_scores(self, points: DataFrame, n_resamples: int, mtrys: Sequence[int]) -> DataFrame:
         """`accuracy` and `kappa` per `resample` and `mtry`, for the weighted points of a bootstrap.
@@ -130,14 +127,13 @@ class RandomForest:
         All forests are grown in one job. A task scores a forest's out-of-bag rows where it grew
         the forest and passes on only confusion counts.
         """
-        forests = list(product(mtrys, range(n_resamples)))
-        numbers, n_classes = range(self.n_trees), len(self.task.classes)
+        forests, n_classes = list(product(mtrys, range(n_resamples))), len(self.task.classes)
 
         def judge(cell: _Cell, share: slice) -> pa.Table:
             out_of_bag, trials = list_matrix(cell.rows["out_of_bag"]), []
             for mtry, resample in forests[share]:
                 rows = np.flatnonzero(out_of_bag[:, resample])
-                votes = _votes(cell.trees(resample, mtry, numbers), cell.points[rows], n_classes)
+                votes = _votes(cell.groves(resample, mtry), cell.points[rows], n_classes)
                 predicted, n_rows = votes.argmax(axis=1, keepdims=True), out_of_bag[rows, resample]
                 trials.append(count_trials(resample, [mtry], predicted, cell.classes[rows], n_rows, n_classes))
             return pa.concat_tables(trials)
@@ -149,13 +145,13 @@ class RandomForest:
         self, points: DataFrame, n_items: int, work: Callable[[_Cell, slice], pa.Table], schema: str
     ) -> tuple[Cells, DataFrame]:
         """Do `n_items` pieces of work in every cell, sharing them out if cells are fewer than cores."""
-        features, n_classes, seed = self.task.features, len(self.task.classes), self.seed
+        features, n_classes, n_trees, seed = self.task.features, len(self.task.classes), self.n_trees, self.seed
         cells = Cells.fit(points, features, points.count(), self.cell_size)
         n_shards = min(n_items, math.ceil(task_count(points.sparkSession) / 2**cells.depth))
 
         def work_on_share(rows: pa.Table) -> pa.Table:
             share = slice(rows["shard"][0].as_py(), None, n_shards)
-            return work(_Cell(rows, features, n_classes, seed), share)
+            return work(_Cell(rows, features, n_classes, n_trees, seed), share)
 
         copies = cells.assign(points).selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard")
         return cells, by_block(copies).applyInArrow(work_on_share, schema)
@@ -164,24 +160,24 @@ class RandomForest:
 class _Cell:
     """The weighted points of one cell inside a task, in an order that no shuffle can change."""
 
-    def __init__(self, rows: pa.Table, features: Sequence[str], n_classes: int, seed: int):
+    def __init__(self, rows: pa.Table, features: Sequence[str], n_classes: int, n_trees: int, seed: int):
+        keep_freed_memory()
         self.rows = rows.sort_by([(name, "ascending") for name in (*features, "class_no")])
         self.number = rows["cell"][0].as_py()
         self.points, self.classes = matrix(self.rows, features), self.rows["class_no"].to_numpy()
-        self._weights, self._seed = list_matrix(self.rows["weights"]), seed
+        self._weights, self._n_trees, self._seed = list_matrix(self.rows["weights"]), n_trees, seed
         self._grower = TreeGrower(self.points, self.classes, n_classes)
 
-    def trees(self, resample: int, mtry: int, numbers: Iterable[int]) -> Iterator[Tree]:
-        """Grow the trees with these numbers on one resample."""
+    def groves(self, resample: int, mtry: int, share: slice = slice(None)) -> Iterator[Grove]:
+        """Grow a forest on one resample, or a share of its groves, each tree on its own bootstrap."""
         weights = self._weights[:, resample]
-        if weights.any():
-            for tree_no in numbers:
-                random = np.random.default_rng([self._seed, self.number, resample, tree_no])
-                yield self._grower.grow(weights, mtry, random)
+        if not weights.any():
+            return
+        for first_tree in range(0, self._n_trees, TREES_PER_GROVE)[share]:
+            random = np.random.default_rng([self._seed, self.number, resample, first_tree])
+            size = min(TREES_PER_GROVE, self._n_trees - first_tree)
+            yield self._grower.grow(random.multinomial(weights.sum(), weights / weights.sum(), size), mtry, random)
 
 
-def _votes(trees: Iterable[Tree], points: np.ndarray, n_classes: int) -> np.ndarray:
-    votes = np.zeros((len(points), n_classes), np.int64)
-    for tree in trees:
-        votes[np.arange(len(points)), tree.predict(points)] += 1
-    return votes
+def _votes(groves: Iterable[Grove], points: np.ndarray, n_classes: int) -> np.ndarray:
+    return sum((grove.votes(points, n_classes) for grove in groves), np.zeros((len(points), n_classes), np.int64))

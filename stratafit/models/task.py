@@ -81,7 +81,12 @@ class ClassificationTask:
 
 
 def count_trials(
-    resample: int, settings: Sequence[int], predicted: np.ndarray, actual: np.ndarray, n_rows: np.ndarray, n_classes: int
+    resample: int,
+    settings: Sequence[int],
+    predicted: np.ndarray,
+    actual: np.ndarray,
+    n_rows: np.ndarray,
+    n_classes: int,
 ) -> pa.Table:
     """Reduce a task's out-of-bag predictions, one column per setting, to confusion counts."""
     shape = (len(settings), n_classes, n_classes)

@@ -1,4 +1,4 @@
-"""One unpruned Gini tree over the rows of one cell. `forest` decides which task grows which."""
+"""Unpruned Gini trees over the points of one cell. `forest` decides which task grows which."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from typing import NamedTuple
 import numpy as np
 
 
-class Tree(NamedTuple):
-    """Nodes in level order. A row at or below `threshold` goes to node `target`, else to the next.
+class Grove(NamedTuple):
+    """A few trees in shared arrays, with the nodes in level order and so the roots first.
 
+    A point at or below `threshold` goes on to the node `target`, any other to the node after that.
     A leaf has the `feature` -1, and its `target` is its class.
     """
 
@@ -17,98 +18,129 @@ class Tree(NamedTuple):
     threshold: np.ndarray
     target: np.ndarray
 
-    def predict(self, points: np.ndarray) -> np.ndarray:
-        """The class of each point."""
-        node = np.zeros(len(points), np.int64)
+    def votes(self, points: np.ndarray, n_classes: int) -> np.ndarray:
+        """For each point and class, the number of trees that predict it."""
+        n_trees = len(self.feature) - 2 * np.count_nonzero(self.feature >= 0)
+        node, row = np.indices((n_trees, len(points))).reshape(2, -1)
         moving = np.flatnonzero(self.feature[node] >= 0)
         while len(moving):
             at = node[moving]
-            node[moving] = self.target[at] + (points[moving, self.feature[at]] > self.threshold[at])
-            moving = moving[self.feature[node[moving]] >= 0]
-        return self.target[node]
+            node[moving] = at = self.target[at] + (points[row[moving], self.feature[at]] > self.threshold[at])
+            moving = moving[self.feature[at] >= 0]
+        counts = np.bincount(row * n_classes + self.target[node], minlength=len(points) * n_classes)
+        return counts.reshape(-1, n_classes)
+
+
+class _Level(NamedTuple):
+    """The nodes of one level: each point's `row` and `node`, each node's `tree` and class weights."""
+
+    row: np.ndarray
+    node: np.ndarray
+    tree: np.ndarray
+    weights: np.ndarray
+
+    def only(self, is_kept: np.ndarray) -> _Level:
+        """The kept nodes, numbered anew from 0."""
+        if is_kept.all():
+            return self
+        kept = np.flatnonzero(is_kept[self.node])
+        node = (is_kept.cumsum() - 1)[self.node[kept]]
+        return _Level(self.row[kept], node, self.tree[is_kept], self.weights[:, is_kept])
 
 
 class TreeGrower:
-    """Grows trees on bootstrap samples of fixed points, all nodes of a level at once."""
+    """Grows trees on weighted samples of fixed points, all nodes of a level at once.
+
+    The points are sorted by each feature once. A *slot* is a place in these orders laid end to end,
+    so ordering a node's points by a feature only takes sorting their slot numbers.
+    """
 
     def __init__(self, points: np.ndarray, classes: np.ndarray, n_classes: int):
-        self._values = points.T.copy()
-        self._classes, self._n_classes = classes, n_classes
-        self._bits = len(points).bit_length()
-        # A value's rank above its row number: sorting these integers sorts the rows by the value.
-        ranks = np.array([np.unique(column, return_inverse=True)[1] for column in self._values])
-        self._sort_keys = (ranks << self._bits | np.arange(len(points))).ravel()
-
-    def grow(self, weights: np.ndarray, mtry: int, random: np.random.Generator) -> Tree:
-        """Draw as many rows as `weights` stand for, then split until every leaf is pure."""
-        drawn = random.multinomial(weights.sum(), weights / weights.sum()).astype(float)
-        row = np.flatnonzero(drawn)
-        node, n_nodes, n_so_far, levels = np.zeros(len(row), np.int64), 1, 0, []
-        while n_nodes:
-            n_so_far += n_nodes
-            counts = np.bincount(self._classes[row] * n_nodes + node, drawn[row], self._n_classes * n_nodes)
-            counts = counts.reshape(self._n_classes, n_nodes)
-            is_mixed = np.count_nonzero(counts, axis=0) > 1
-            feature, threshold = np.full(n_nodes, -1), np.zeros(n_nodes)
+        self._n_points, self._n_features = points.shape
+        order = points.T.argsort(axis=1, kind="stable")
+        first_slots = self._n_points * np.arange(self._n_features)[:, None]
+        self._slot_of = (first_slots + order.argsort(axis=1)).astype(np.uint32)
+        self._row_at, self._value_at = order.ravel(), np.sort(points.T, axis=1).ravel()
+        class_at = classes[self._row_at]
+        self._is_class_at = class_at == np.arange(n_classes)[:, None]
+
+        # The best cut never lies inside a run of one class. Equal values of several classes join no run.
+        value_no = np.cumsum(np.diff(self._value_at, prepend=np.nan) != 0)
+        contested = value_no[1:][(np.diff(value_no) == 0) & (np.diff(class_at) != 0)]
+        self._run_at = np.where(np.isin(value_no, contested), -1 - np.arange(len(class_at)), class_at).astype(np.int32)
+
+    def grow(self, bags: np.ndarray, mtry: int, random: np.random.Generator) -> Grove:
+        """Grow one tree per row of point weights, until no leaf can be split any further."""
+        tree, row = np.nonzero(bags)
+        is_class = self._is_class_at[:, self._slot_of[0]]
+        level = _Level(row, tree, np.arange(len(bags)), is_class @ bags.T.astype(float))
+        n_nodes, parts = 0, []
+        while width := len(level.tree):
+            feature, threshold, majority = np.full(width, -1), np.zeros(width), level.weights.argmax(axis=0)
+            is_mixed = np.count_nonzero(level.weights, axis=0) > 1
+            level = level.only(is_mixed)
             if is_mixed.any():
-                row, node = _keep(row, node, is_mixed)
-                feature[is_mixed], threshold[is_mixed] = self._best_splits(
-                    row, node, drawn, counts[:, is_mixed], mtry, random
-                )
-                row, node = _keep(row, node, feature[is_mixed] >= 0)
-            is_split = feature >= 0
-            first_child = n_so_far + 2 * (np.cumsum(is_split) - 1)
-            levels.append((feature, threshold, np.where(is_split, first_child, counts.argmax(axis=0))))
-            n_nodes = 2 * np.count_nonzero(is_split)
-            if n_nodes:
-                node = 2 * node + (self._values[feature[is_split][node], row] > threshold[is_split][node])
-        return Tree(*map(np.concatenate, zip(*levels)))
-
-    def _best_splits(
-        self,
-        row: np.ndarray,
-        node: np.ndarray,
-        drawn: np.ndarray,
-        counts: np.ndarray,
-        mtry: int,
-        random: np.random.Generator,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's feature and threshold, out of `mtry` random features; -1 if all are constant."""
-        n_features, n_points = self._values.shape
-        sizes = np.bincount(node)
-        starts, nodes = np.cumsum(sizes) - sizes, np.arange(len(sizes))
-        tried = random.random((n_features, len(sizes))).argsort(axis=0)[:mtry]
-        keys = self._sort_keys.take((tried * n_points).take(node, axis=1) + row) | node << 2 * self._bits
-        keys.sort(axis=1)
-        ordered, value_no = keys & (1 << self._bits) - 1, keys >> self._bits
-
-        # The purity of a cut after each row: squared class weights over total weight, on both sides.
-        weight, classes = drawn.take(ordered), self._classes.take(ordered)
-        left_squares, right_squares, n_left = 0.0, 0.0, 0.0
-        for class_no, totals in enumerate(counts):
-            left = weight * (classes == class_no)
-            left[:, starts[1:]] -= totals[:-1]
-            left = left.cumsum(axis=1)
-            n_left += left
-            left_squares += np.square(left)
-            right_squares += np.square(totals.repeat(sizes) - left)
-        n_right = counts.sum(axis=0).repeat(sizes) - n_left
-        purity = left_squares / n_left + right_squares / np.maximum(n_right, 1)
-        purity[:, :-1] *= value_no[:, :-1] != value_no[:, 1:]
-        purity[:, starts + sizes - 1] = 0
-
-        best = np.maximum.reduceat(purity, starts, axis=1)
-        choice = best.argmax(axis=0)
-        chosen = purity[choice.repeat(sizes), np.arange(len(row))]
-        hits = np.flatnonzero(chosen == best[choice, nodes].repeat(sizes))
-        cut = hits[np.searchsorted(hits, starts)]
-        feature = tried[choice, nodes]
-        below, above = (self._values[feature, ordered[choice, at]] for at in (cut, cut + 1))
+                tried = random.random((self._n_features, len(level.tree))).argsort(axis=0)[:mtry]
+                last_slot, threshold[is_mixed], left_weights = self._best_cuts(level, tried, bags)
+                feature[is_mixed], is_cut = last_slot // self._n_points, last_slot >= 0
+                level = self._children(level.only(is_cut), last_slot[is_cut], left_weights[:, is_cut])
+            n_nodes += width
+            first_child = n_nodes + 2 * (np.cumsum(feature >= 0) - 1)
+            parts.append((feature, threshold, np.where(feature >= 0, first_child, majority)))
+        return Grove(*map(np.concatenate, zip(*parts)))
+
+    def _best_cuts(
+        self, level: _Level, tried: np.ndarray, bags: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best cut along its tried features.
+
+        Returns the last slot on the left (-1 if those features are all constant), the threshold
+        and the class weights on the left.
+        """
+        n_runs, last, following, left = self._runs(level, tried, bags)
+        starts, totals = n_runs.cumsum() - n_runs, np.tile(level.weights, len(tried))
+        left[:, starts[1:]] -= totals[:, :-1]
+        left = left.cumsum(axis=1)
+        right = totals.repeat(n_runs, axis=1) - left
+        purity = sum(np.einsum("cr,cr->r", side, side) / np.maximum(side.sum(axis=0), 1) for side in (left, right))
+        purity *= self._value_at.take(last) < self._value_at.take(following)
+        purity[starts + n_runs - 1] = 0
+
+        best, width = np.maximum.reduceat(purity, starts), len(level.tree)
+        winner = best.reshape(-1, width).argmax(axis=0) * width + np.arange(width)
+        peaks = np.flatnonzero(purity == best.repeat(n_runs))
+        cut = peaks[np.searchsorted(peaks, starts[winner])]
+        below, above = self._value_at[last[cut]], self._value_at[following[cut]]
         middle = below / 2 + above / 2
-        return np.where(best[choice, nodes] > 0, feature, -1), np.where(middle < above, middle, below)
-
-
-def _keep(row: np.ndarray, node: np.ndarray, is_kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the kept nodes, with those nodes numbered anew from 0."""
-    kept = np.flatnonzero(is_kept[node])
-    return row[kept], (np.cumsum(is_kept) - 1)[node[kept]]
+        return np.where(best[winner] > 0, last[cut], -1), np.where(middle < above, middle, below), left[:, cut]
+
+    def _runs(
+        self, level: _Level, tried: np.ndarray, bags: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Order each node's points by each tried feature and sum them into runs of one class.
+
+        Returns the number of runs per tried feature and node, and for each run its last slot, the
+        slot that follows and its class weights.
+        """
+        sizes, bits = np.bincount(level.node), self._slot_of.size.bit_length()
+        keys = self._slots(tried, level) | (level.node << bits).astype(np.min_scalar_type(len(sizes) << bits))
+        keys.sort(axis=1)
+        slot = (keys & (2**bits - 1)).astype(np.intp)
+        weight = bags.take(self._row_at.take(slot) + (level.tree * self._n_points).repeat(sizes))
+
+        node_ends = np.tile(sizes, len(tried)).cumsum() - 1
+        ends_run = np.diff(self._run_at.take(slot).ravel(), append=np.int32(0)) != 0
+        ends_run[node_ends] = True
+        ends = np.flatnonzero(ends_run)
+        last, following = slot.take(ends), slot.take(ends + 1, mode="clip")
+        weights = self._is_class_at.take(last, axis=1) * np.diff(weight.cumsum()[ends], prepend=0.0)
+        return np.diff(np.searchsorted(ends, node_ends), prepend=-1), last, following, weights
+
+    def _children(self, level: _Level, last_slot: np.ndarray, left_weights: np.ndarray) -> _Level:
+        goes_right = self._slots(last_slot // self._n_points, level) > last_slot[level.node]
+        weights = np.stack([left_weights, level.weights - left_weights], axis=2).reshape(len(left_weights), -1)
+        return _Level(level.row, 2 * level.node + goes_right, level.tree.repeat(2), weights)
+
+    def _slots(self, features: np.ndarray, level: _Level) -> np.ndarray:
+        """Each point's slots for the features of its node."""
+        return self._slot_of.take((features * self._n_points).take(level.node, axis=-1) + level.row)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -32,6 +31,14 @@ GUIDE_ROWS_PER_CELL = 64
 CUTS_SCHEMA = "node bigint, axis bigint, value double"
 
 
+def keep_freed_memory() -> None:
+    """Stop a worker from returning each freed array to the system, which halves NumPy's speed.
+
+    The GNU allocator keeps up to twice as much as the largest block that has been freed so far.
+    """
+    np.empty(30 * 2**20, np.uint8)
+
+
 def matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """The given columns side by side as doubles."""
     return np.column_stack([np.asarray(table[name], dtype=float) for name in columns])
@@ -93,18 +100,30 @@ class Cuts:
         return row, node
 
 
+class SharedCuts:
+    """Cuts that reach each executor once. They travel as plain arrays, which need no import there."""
+
+    def __init__(self, spark: SparkSession, cuts: Cuts):
+        self._arrays = spark.sparkContext.broadcast((cuts.axis, cuts.value))
+
+    @property
+    def value(self) -> Cuts:
+        """The cuts, inside or outside a task."""
+        return Cuts(*self._arrays.value)
+
+
 @dataclass(frozen=True)
 class Cells:
     """The cells of a feature space."""
 
     features: tuple[str, ...]
-    cuts: Broadcast
+    cuts: SharedCuts
     depth: int
 
     @classmethod
     def of(cls, spark: SparkSession, features: Sequence[str], cuts: Cuts) -> Cells:
-        """Send known cuts to the executors."""
-        return cls(tuple(features), spark.sparkContext.broadcast(cuts), cuts.depth)
+        """The cells that known cuts make."""
+        return cls(tuple(features), SharedCuts(spark, cuts), cuts.depth)
 
     @classmethod
     def fit(cls, points: DataFrame, features: Sequence[str], n_points: int, cell_size: int) -> Cells:

@@ -48,6 +48,17 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def unmatched_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that equal no known row in all shared columns, where null equals null.
+
+    The known rows, usually far more, are first cut down to those that match at all.
+    """
+    shared = F.struct(*(name for name in rows.columns if name in known.columns)).alias("_shared")
+    matches = lookup(known.select(shared), rows.select(shared).distinct(), how="left_semi")
+    unmatched = lookup(rows.select("*", shared), materialize(matches.distinct()), how="left_anti")
+    return unmatched.drop("_shared")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, as known from the files behind it, is within the broadcast limit."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stratafit.functions.sql import quoted, quoted_list
-from stratafit.operators.cells import Blocks, Cells, list_matrix, matrix
+from stratafit.operators.cells import Blocks, Cells, keep_freed_memory, list_matrix, matrix
 from stratafit.operators.joins import lookup
 from stratafit.storage.scratch import materialize
 
@@ -184,6 +184,7 @@ def _lower_bounds(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[sli
     """
     if not len(points):
         return
+    keep_freed_memory()
     centre = np.median(points, axis=0)
     here, there = queries - centre, points - centre
     here_length, there_length = (np.square(side).sum(axis=1) * (1 - 1e-12) for side in (here, there))

@@ -131,6 +131,17 @@ def scatter_cells(
     )
 
 
+def correlations(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """Pearson's `correlation` of every pair of columns per label; null if either is constant."""
+    pairs = ", ".join(
+        f"""named_struct('x_variable', {text(x)}, 'y_variable', {text(y)}, 'n', count(*), 'correlation',
+            try_divide(covar_pop({quoted(x)}, {quoted(y)}), stddev_pop({quoted(x)}) * stddev_pop({quoted(y)})))"""
+        for x, y in combinations(columns, 2)
+    )
+    per_label = rows.where(is_finite(*columns)).groupBy(label).agg(F.expr(f"array({pairs}) AS pairs"))
+    return per_label.selectExpr(quoted(label), "inline(pairs)")
+
+
 def parallel_coordinates(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per input row and column, `scaled` to the column's range; null if it is constant."""
     scaled = rows.selectExpr(

@@ -70,7 +70,8 @@ def mark_best(
     tie_break = f"{'-' if prefer_larger else ''}{value}"
     best = f"min_by({value}, struct({loss}, {tie_break})) FILTER (WHERE {loss} IS NOT NULL)"
     return (
-        grid.selectExpr("collect_list(struct(*)) AS _grid", f"{best} AS _best")
+        grid.coalesce(1)
+        .selectExpr("collect_list(struct(*)) AS _grid", f"{best} AS _best")
         .selectExpr("inline(sort_array(_grid))", "_best")
         .selectExpr("* EXCEPT (_best)", f"{value} <=> _best AS is_best")
     )

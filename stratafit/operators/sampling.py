@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from stratafit.functions.numbers import is_finite
 from stratafit.functions.sql import double, quoted, text
 from stratafit.operators.joins import key_census, lookup
 from stratafit.operators.quantiles import exact_quantiles
@@ -56,7 +57,7 @@ def split_stratified(
     last_winners = small_table(
         rows.sparkSession, _last_winners(lots, sizes, fraction, BAND_DEVIATIONS), lots.schema
     ).toDF(stratum, "_lot", "_id")
-    wins = f"coalesce(({lot}, {quoted(id_column)}) <= (_lot, _id), false)"
+    wins = f"_lot IS NOT NULL AND ({lot}, {quoted(id_column)}) <= (_lot, _id)"
     return rows.join(F.broadcast(last_winners), stratum, "left").selectExpr(
         *map(quoted, rows.columns), f"{wins} AS held_out"
     )
@@ -70,10 +71,11 @@ def split_by_quantiles(
     fraction: float = HOLDOUT_FRACTION,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add `stratum` and `held_out` for a split that is stratified by a finite numeric target.
+    """Add `stratum` and `held_out` for a split that is stratified by a numeric target.
 
     The strata, numbered from 1, lie between the distinct values among the target's minimum,
-    quartiles and maximum. Each includes its upper end, and the first its lower end as well.
+    quartiles and maximum. Each includes its upper end, and the first its lower end as well. Rows
+    without a finite target take no part: they have no stratum and are not held out.
     """
     spread = exact_quantiles(rows, [target])[target]
     inner_breaks = {
@@ -84,7 +86,7 @@ def split_by_quantiles(
     ends = pairwise([0, *inner_breaks.values(), spread.n])
     sizes = {number: end - start for number, (start, end) in enumerate(ends, 1) if end > start}
     stratum = " + ".join(["1", *(f"int({quoted(target)} > {double(at)})" for at in inner_breaks)])
-    stratified = rows.withColumn("stratum", F.expr(stratum))
+    stratified = rows.withColumn("stratum", F.when(is_finite(target), F.expr(stratum)))
     return split_stratified(stratified, "stratum", id_column, salt, fraction, seed, sizes)
 
 

@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.functions.sql import double, text
+from stratafit.functions.sql import text
 from stratafit.models.forest import RandomForest
 from stratafit.models.knn import KnnModel
 from stratafit.models.majority import MajorityModel
 from stratafit.models.softmax import SoftmaxModel
-from stratafit.operators.metrics import as_pairs, confusion_matrix
+from stratafit.operators.metrics import as_pairs, class_errors, confusion_matrix
 from stratafit.operators.ranking import top_rows
 from stratafit.plans.patients.classifiers import (
     MTRY,
@@ -24,9 +24,16 @@ from stratafit.plans.patients.classifiers import (
     tune_knn,
 )
 from stratafit.plans.patients.preparation import DIAGNOSES, DIAGNOSIS_TASK, HEALTHY, PatientSets, read_patient_sets
-from stratafit.session import concurrently, once
+from stratafit.session import concurrently, once, small_table
 from stratafit.storage.tables import OutputFolder
 
+MODELS = ("mode", "regression", "knn", "random_forest")
+
+_ACCURACY_SCHEMA = (
+    "set_name string, n_rows bigint, mode_accuracy double, regression_accuracy double, knn_accuracy double, "
+    "forest_accuracy double, best_k int, best_mtry int, n_trees int"
+)
+
 
 def compare_classifiers(sets: PatientSets, n_trees: int, output: OutputFolder) -> DataFrame:
     """Tune, refit and test all four classifiers; store both curves, the confusions and the accuracy.
@@ -49,28 +56,12 @@ def compare_classifiers(sets: PatientSets, n_trees: int, output: OutputFolder) -
         )
         return _union([baselines.where("set_name = 'test'"), *tuned])
 
-    confusions = output.stage("test_confusions", test_confusions)
-
-    def accuracy(model: str, out_of_bag: float | None = None) -> str:
-        rows = f"FILTER (WHERE model = {text(model)})"
-        share = f"try_divide(sum(if(predicted = actual, n, 0)) {rows}, sum(n) {rows})"
-        return f"coalesce({share}, if(set_name = 'train', {double(out_of_bag)}, NULL))"
-
     def accuracy_table() -> DataFrame:
-        scores = confusions.union(baselines.where("set_name = 'train'")).groupBy("set_name").agg(
-            F.expr(f"{accuracy('mode')} AS mode_accuracy"),
-            F.expr(f"{accuracy('regression')} AS regression_accuracy"),
-            F.expr(f"{accuracy('knn', knn_accuracy)} AS knn_accuracy"),
-            F.expr(f"{accuracy('random_forest', forest_accuracy)} AS forest_accuracy"),
-            F.lit(k).cast("int").alias("best_k"),
-            F.lit(mtry).cast("int").alias("best_mtry"),
-            F.lit(n_trees).alias("n_trees"),
-        )
-        sizes = sets.rows.groupBy("set_name").count()
-        table = scores.join(sizes, "set_name", "left").selectExpr(
-            "set_name", "coalesce(count, 0) AS n_rows", "* EXCEPT (set_name, count)"
-        )
-        return table.coalesce(1).sortWithinPartitions(F.desc("set_name"))
+        confusions = output.stage("test_confusions", test_confusions).union(baselines.where("set_name = 'train'"))
+        on_train, on_test = _accuracies(confusions, sets)
+        on_train |= {"knn": knn_accuracy, "random_forest": forest_accuracy}
+        rows = [(*scores.values(), k, mtry, n_trees) for scores in (on_train, on_test)]
+        return small_table(output.spark, rows, _ACCURACY_SCHEMA).coalesce(1)
 
     return output.stage("accuracy", accuracy_table)
 
@@ -96,6 +87,11 @@ def model_confusion_tables(spark: SparkSession, data_dir: str, n_trees: int = TR
     )
 
 
+def model_class_errors(spark: SparkSession, data_dir: str, n_trees: int = TREES_PER_FOREST) -> DataFrame:
+    """Compare the classifiers diagnosis by diagnosis: right calls, false positives and missed cases."""
+    return class_errors(model_confusion_tables(spark, data_dir, n_trees), DIAGNOSES, ["model"])
+
+
 def rank_by_safety(confusions: DataFrame, n_models: int) -> DataFrame:
     """Sort each model's errors by kind, and place the models by the most harmful kind first."""
     healthy = text(HEALTHY)
@@ -116,7 +112,7 @@ def rank_by_safety(confusions: DataFrame, n_models: int) -> DataFrame:
 def model_safety_comparison(spark: SparkSession, data_dir: str, n_trees: int = TREES_PER_FOREST) -> DataFrame:
     """Choose a classifier by ill patients called normal, illnesses mixed up and false alarms."""
     learned = model_confusion_tables(spark, data_dir, n_trees).where("model <> 'mode'")
-    return rank_by_safety(learned, n_models=3)
+    return rank_by_safety(learned, len(MODELS) - 1)
 
 
 def _winner(curve: DataFrame, parameter: str) -> tuple[int | None, float | None]:
@@ -125,6 +121,17 @@ def _winner(curve: DataFrame, parameter: str) -> tuple[int | None, float | None]
     return tuple(winners[0]) if winners else (None, None)
 
 
+def _accuracies(confusions: DataFrame, sets: PatientSets) -> list[dict]:
+    """For train and test: the set's name, its size and each model's share of right predictions."""
+    sizes = dict(sets.rows.groupBy("set_name").count().collect())
+    diagonals = confusions.where("predicted = actual").groupBy("set_name", "model").sum("n").collect()
+    shares = {(set_name, model): n / sizes[set_name] for set_name, model, n in diagonals if set_name in sizes}
+    return [
+        {"set_name": name, "n_rows": sizes.get(name, 0), **{model: shares.get((name, model)) for model in MODELS}}
+        for name in ("train", "test")
+    ]
+
+
 def _baseline_confusions(sets: PatientSets, set_names: list[str]) -> DataFrame:
     models = {
         "mode": MajorityModel.fit(DIAGNOSIS_TASK, sets.train),

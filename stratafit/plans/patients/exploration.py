@@ -79,6 +79,11 @@ def patient_scatter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return scatter_cells(read_patient_sets(spark, data_dir).train)
 
 
+def patient_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a number on each panel of the scatter matrix, to show which measurements are redundant."""
+    return profiling.correlations(read_patient_sets(spark, data_dir).train, MEASUREMENTS, "diagnosis")
+
+
 def patient_parallel_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the training patients' measurements for a parallel-coordinates plot."""
     return parallel_coordinates(read_patient_sets(spark, data_dir).train)

@@ -82,6 +82,13 @@ SELECT x.variable AS x_variable, y.variable AS y_variable, x.bin AS x_bin, y.bin
 FROM binned x JOIN binned y ON x.patient_id = y.patient_id AND x.axis_no < y.axis_no
 GROUP BY ALL"""
 
+PATIENT_CORRELATIONS = f"""
+WITH {RANGE_STEPS}
+SELECT x.diagnosis, x.variable AS x_variable, y.variable AS y_variable, count(*) AS n,
+       nullif(corr(x.measured, y.measured), 'NaN') AS correlation
+FROM ranged x JOIN ranged y ON x.patient_id = y.patient_id AND x.axis_no < y.axis_no
+GROUP BY ALL"""
+
 PATIENT_PARALLEL_COORDINATES = f"""
 WITH {RANGE_STEPS}
 SELECT patient_id, variable, axis_no, diagnosis, (measured - low) / nullif(high - low, 0) AS scaled

@@ -8,26 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.sql import text
-from stratafit.operators.joins import lookup
 from stratafit.sources.archives import member_lines, receipts, unpack
 from stratafit.sources.folders import read_archive_folder
 from stratafit.sources.lines import parse_movie_lines, parse_rating_lines, rejected_rating_lines
-from stratafit.sources.tables import read_table, stream_table
+from stratafit.sources.tables import read_table
 from stratafit.storage.scratch import cached, materialize
 from stratafit.storage.tables import OutputFolder, Table
-from stratafit.streaming.runner import catch_up
 
 # The members of an export that hold its ratings and its new or corrected movies.
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
 
+_FILE_KEY = ["archive_id", "file_name"]
+
 
 @dataclass(frozen=True)
 class ArchiveLoader:
     """Loads each archive id once, however often it is delivered or the job is run.
 
     The table `deliveries` lists every file as `loaded`, `damaged` (with the `damage`) or
-    `repeated`. A damaged archive may be delivered again. A member set to None is not loaded.
+    `repeated`. A damaged archive may be delivered again under another file name. A member that is
+    set to None is not loaded.
     """
 
     output: OutputFolder
@@ -45,15 +46,25 @@ class ArchiveLoader:
         return self.output.table("catalogue", merge=_latest_entries)
 
     def load(self, archives: DataFrame) -> None:
-        """Work off a stream of archives. Files that an earlier run has seen are not read again."""
-        catch_up(archives, self.output, "archives", self._load_batch)
-
-    def _load_batch(self, archives: DataFrame, batch_no: int) -> None:
-        deliveries = self.output.table("deliveries")
-        if deliveries.has_batch(batch_no):
-            return
-        repeats = materialize(_repeats(archives, deliveries))
-        fresh = lookup(archives, repeats, how="left_anti")
+        """Load the archives that no earlier run has seen, as one batch.
+
+        A batch's files are noted in `manifest` first and in `deliveries` last. A batch that was
+        stopped in between is finished with exactly the noted files before a new one begins.
+        """
+        manifest, deliveries = self.output.table("manifest"), self.output.table("deliveries")
+        if manifest.last_batch_no > deliveries.last_batch_no:
+            self._load_last_batch(archives, manifest, deliveries)
+        batch_no = manifest.last_batch_no + 1
+        manifest.add_batch(batch_no, _new_files(archives, deliveries).withColumn("batch_no", F.lit(batch_no)))
+        self._load_last_batch(archives, manifest, deliveries)
+
+    def _load_last_batch(self, archives: DataFrame, manifest: Table, deliveries: Table) -> None:
+        batch_no = manifest.last_batch_no
+        files = manifest.read().where(f"batch_no = {batch_no}")
+        wanted = files.where("NOT is_repeat").select(*_FILE_KEY)
+        # New archives have high ids, and this filter lets Spark skip the older files unread.
+        [(lowest_id,)] = wanted.agg(F.min("archive_id")).collect()
+        fresh = archives.where(F.col("archive_id") >= lowest_id).join(wanted, _FILE_KEY, "left_semi")
         members = [member for member in (self.ratings_member, self.movies_member) if member]
         with cached(unpack(fresh, members)) as blocks:
             if self.ratings_member:
@@ -61,8 +72,7 @@ class ArchiveLoader:
             if self.movies_member:
                 self._load_movies(member_lines(blocks, self.movies_member), batch_no)
             opened = receipts(blocks).selectExpr("*", "if(damage IS NULL, 'loaded', 'damaged') AS status")
-            skipped = repeats.selectExpr("*", "'repeated' AS status")
-            # Written last: a batch that is listed here has reached all other tables.
+            skipped = files.where("is_repeat").selectExpr(*_FILE_KEY, "'repeated' AS status")
             deliveries.add_batch(batch_no, opened.unionByName(skipped, allowMissingColumns=True))
 
     def _load_ratings(self, lines: DataFrame, batch_no: int) -> None:
@@ -82,14 +92,14 @@ def load_archived_ratings(
 ) -> DataFrame:
     """Add the ratings of a folder's new zip archives to a table, setting aside what is unusable."""
     loader = ArchiveLoader(OutputFolder(spark, output_dir), ratings_member=member, movies_member=None)
-    loader.load(read_archive_folder(spark, folder, stream=True))
+    loader.load(read_archive_folder(spark, folder))
     return loader.ratings.read()
 
 
 def archive_catalogue_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the movie lists of new archives into one catalogue, later entries replacing earlier."""
     loader = ArchiveLoader(OutputFolder(spark, output_dir), ratings_member=None)
-    loader.load(stream_table(spark, data_dir, "rating_archives"))
+    loader.load(read_table(spark, data_dir, "rating_archives"))
     return loader.catalogue.read().select("movie_id", "title", "genres", "archive_id", "n_versions")
 
 
@@ -116,15 +126,17 @@ def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _repeats(archives: DataFrame, deliveries: Table) -> DataFrame:
-    """The files whose archive id is already loaded or also belongs to a file earlier by name."""
-    files = archives.select("archive_id", "file_name")
-    first_name = F.expr("min(file_name) OVER (PARTITION BY archive_id)")
-    repeats = files.withColumn("first_name", first_name).where("file_name > first_name").drop("first_name")
-    if not deliveries.exists():
-        return repeats
-    loaded = deliveries.read().where("status = 'loaded'")
-    return repeats.union(files.join(loaded, "archive_id", "left_semi")).distinct()
+def _new_files(archives: DataFrame, deliveries: Table) -> DataFrame:
+    """The files not seen before. One `is_repeat` if its id is loaded or taken by an earlier name."""
+    files = archives.select(*_FILE_KEY)
+    if deliveries.exists():
+        seen = deliveries.read()
+        loaded = seen.where("status = 'loaded'").select("archive_id", "status")
+        files = files.join(seen, _FILE_KEY, "left_anti").join(loaded, "archive_id", "left")
+    else:
+        files = files.withColumn("status", F.lit(None))
+    is_repeat = "status IS NOT NULL OR file_name > min(file_name) OVER (PARTITION BY archive_id)"
+    return files.selectExpr(*_FILE_KEY, f"{is_repeat} AS is_repeat")
 
 
 def _latest_entries(entries: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The nine rating models stated row by row in DuckDB SQL, as a check of their results."""
 
+from stratafit.plans.ratings.feed_sql import EVENTS
 from stratafit.plans.ratings.preparation_sql import SET_STEPS, features_of
 
 PENALTY = "unnest(range(41)) / 4 AS lambda_value"
@@ -124,7 +125,7 @@ WITH {MODEL_STEPS},
 starts AS (SELECT user_id, min(rating_year) AS start_year FROM train GROUP BY ALL),
 events AS (
     SELECT *, greatest(coalesce(rating_year - start_year, 0), 0) AS rater_age
-    FROM ({features_of("(SELECT DISTINCT * FROM rating_feed)")}) LEFT JOIN starts USING (user_id)),
+    FROM ({features_of(EVENTS)}) LEFT JOIN starts USING (user_id)),
 scored AS (
     SELECT events.*, [movie_reg, b_user, b_age, b_genre, b_tenure] AS effects
     FROM events {EFFECT_JOINS})

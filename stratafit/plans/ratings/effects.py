@@ -12,6 +12,7 @@ from stratafit.models.effects import EffectModel, Term
 from stratafit.operators.joins import lookup
 from stratafit.operators.ranking import number_rows
 from stratafit.operators.unseen import first_unseen
+from stratafit.plans.ratings.feed import read_events
 from stratafit.plans.ratings.preparation import read_valid_ratings
 from stratafit.session import small_table
 from stratafit.sources.tables import read_table
@@ -53,8 +54,7 @@ def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_predictions_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a later batch of ratings; new movies get the batch's mean effect, new users nothing."""
     model = fit_movie_user(read_valid_ratings(spark, data_dir))
-    feed = read_table(spark, data_dir, "rating_feed")
-    events = materialize(feed.select("event_id", "user_id", "movie_id").distinct())
+    events = read_events(spark, data_dir)
     return model.attach(events, ["movie", "user"], impute=["movie"]).selectExpr(
         *("event_id", "b_movie", "b_user"),
         "movie_id_unseen AS movie_unseen",

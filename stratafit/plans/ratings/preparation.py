@@ -97,16 +97,25 @@ def prepare_sets(ratings: DataFrame, movies: DataFrame, output: OutputFolder) ->
         outer = split_off_validation(ratings)
         cleaned = clean_ratings(outer, movies, key_census(ratings, ["movie_id"]))
         kept = materialize(cleaned.selectExpr("row_id", "held_out AS is_validation", *_SET_COLUMNS))
-        inner = split_by_quantiles(kept.where("NOT is_validation"), "rating", "row_id", salt="inner")
-        named = inner.selectExpr("row_id", "if(held_out, 'test', 'train') AS set_name", *_SET_COLUMNS).union(
-            kept.where("is_validation").selectExpr("row_id", "'validation'", *_SET_COLUMNS)
-        )
+        to_split = kept.selectExpr("*", "if(is_validation, NULL, rating) AS development_rating")
+        inner = split_by_quantiles(to_split, "development_rating", "row_id", salt="inner")
+        set_name = "CASE WHEN is_validation THEN 'validation' WHEN held_out THEN 'test' ELSE 'train' END"
+        named = inner.selectExpr("row_id", f"{set_name} AS set_name", *_SET_COLUMNS)
         return with_tenure(named, ["set_name", "user_id"], "rating_year", "start", "rater_age").drop("start")
 
     stored = output.stage("rating_sets", build, partition_by=["set_name"])
     return RatingSets(stored.select("row_id", "set_name", *_SET_COLUMNS, "rater_age"))
 
 
+def held_out_with_true_tenure(sets: RatingSets) -> DataFrame:
+    """The test and validation rows with a start year and rater age that also count the train rows."""
+    starts = materialize(first_periods(sets.train, ["user_id"], "rating_year", "train_start").drop("n"))
+    true_start = "least(train_start, rating_year - rater_age)"
+    return lookup(sets.rows.where("set_name <> 'train'"), starts, "user_id").selectExpr(
+        "* EXCEPT (train_start)", f"{true_start} AS true_start_year", f"rating_year - {true_start} AS true_rater_age"
+    )
+
+
 def read_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> RatingSets:
     """Prepare the three sets from a data folder's ratings and movies."""
     ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
@@ -173,14 +182,8 @@ def rater_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rater_true_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the rater age of held-out ratings with the start years known from the training set."""
-    sets = read_sets(spark, data_dir)
-    starts = materialize(first_periods(sets.train, ["user_id"], "rating_year", "train_start"))
-    true_start = "least(train_start, rating_year - rater_age)"
-    return lookup(sets.rows.where("set_name <> 'train'"), starts, "user_id").selectExpr(
-        *("row_id", "set_name", "user_id", "rater_age"),
-        f"{true_start} AS true_start_year",
-        f"rating_year - {true_start} AS true_rater_age",
-    )
+    held_out = held_out_with_true_tenure(read_sets(spark, data_dir))
+    return held_out.select("row_id", "set_name", "user_id", "rater_age", "true_start_year", "true_rater_age")
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:

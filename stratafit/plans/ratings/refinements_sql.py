@@ -1,6 +1,6 @@
 """The refitted rating models stated row by row in DuckDB SQL, as a check of their results."""
 
-from stratafit.plans.ratings.comparison_sql import IS_BEST_PENALTY, MOVIE_SUM_STEPS, PENALTY
+from stratafit.plans.ratings.comparison_sql import IS_BEST_PENALTY, MOVIE_SUM_STEPS, PENALTY, PREDICTION_STEPS
 
 LAMBDA_SWEEP_MOVIE_USER = f"""
 WITH {MOVIE_SUM_STEPS},
@@ -17,6 +17,20 @@ SELECT *, {IS_BEST_PENALTY}
 FROM (SELECT lambda_value, sqrt(avg(error * error)) AS rmse
       FROM penalties LEFT JOIN tried USING (lambda_value) GROUP BY ALL)"""
 
+TRUE_TENURE_COMPARISON = f"""
+WITH {PREDICTION_STEPS},
+starts AS (SELECT user_id, min(rating_year) AS start_year FROM train GROUP BY ALL),
+variants(set_name, start_year_from) AS (VALUES
+    ('test', 'own_set'), ('test', 'with_train'), ('validation', 'own_set'), ('validation', 'with_train')),
+aged AS (
+    SELECT set_name, start_year_from, rating, p_age_genre,
+           if(start_year_from = 'own_set', rater_age, greatest(rater_age, rating_year - start_year)) AS rater_age
+    FROM variants LEFT JOIN predicted USING (set_name) LEFT JOIN starts USING (user_id)),
+errors AS (SELECT *, rating - p_age_genre - b_tenure AS error FROM aged LEFT JOIN by_tenure USING (rater_age))
+SELECT set_name, start_year_from, count(rating) AS n_rows, n_rows - count(error) AS n_missing,
+       if(n_missing = 0, sqrt(avg(error * error)), NULL) AS rmse, sqrt(avg(error * error)) AS rmse_scored
+FROM errors GROUP BY set_name, start_year_from"""
+
 
 def _refit(source: str, key: str, penalty: int = 0) -> str:
     """The source's rows after one refit of the effect of `key`; `rest` is what no effect explains."""

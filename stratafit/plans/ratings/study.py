@@ -32,7 +32,7 @@ def run_rating_study(
     loader = ArchiveLoader(output, ratings_member, movies_member)
 
     def load_movies() -> DataFrame:
-        loader.load(read_archive_folder(spark, folder, stream=True))
+        loader.load(read_archive_folder(spark, folder))
         return loader.catalogue.read().select("movie_id", "title", "genres")
 
     movies = output.stage("movies", load_movies)

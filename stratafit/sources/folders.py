@@ -2,39 +2,32 @@
 
 A file's id is the last number in its name: 12 for `export-12.zip`, and -12 for `export--12.zip`. A
 name without a number gets a negative id derived from the name. Zip and CSV files are read whole, so
-each may have up to 2 GB.
+each may have up to 2 GB. Spark passes over files of zero bytes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.sources.tables import batch_limit
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = "_metadata.file_name"
 _FILE_ID = rf"""coalesce(
     try_cast(regexp_extract({_FILE_NAME}, r'((?:(?<=-)-)?[0-9]+)[^0-9]*\z', 1) AS bigint),
     -1 - shiftrightunsigned(xxhash64({_FILE_NAME}), 1))"""
 
 
-def read_archive_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per zip file: `archive_id`, `file_name` and `zip_bytes`."""
-    reader = spark.readStream.options(**batch_limit(spark)) if stream else spark.read
-    files = reader.load(str(folder), "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter="*.zip")
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.zip")
     return files.selectExpr(f"{_FILE_ID} AS archive_id", _FILE_NAME, "content AS zip_bytes")
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per UTF-8 CSV file: `file_id`, `file_name` and `csv_text`."""
-    files = spark.read.load(str(folder), "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter="*.csv")
-    return files.selectExpr(
-        f"{_FILE_ID} AS file_id", _FILE_NAME, "make_valid_utf8(string(content)) AS csv_text"
-    )
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.csv")
+    return files.selectExpr(f"{_FILE_ID} AS file_id", _FILE_NAME, "make_valid_utf8(string(content)) AS csv_text")
 
 
-def read_line_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+def read_line_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per LF-ended line: `file_name` and `raw_line`. Large files are read in parallel."""
-    reader = spark.readStream.options(**batch_limit(spark)) if stream else spark.read
-    lines = reader.load(str(folder), "text", "raw_line string", lineSep="\n")
+    lines = spark.read.load(str(folder), "text", "raw_line string", lineSep="\n")
     return lines.selectExpr(_FILE_NAME, "raw_line")

@@ -47,9 +47,10 @@ class Table:
         """Whether any write has finished."""
         return bool(self._parts)
 
-    def has_batch(self, batch_no: int) -> bool:
-        """Whether this batch is already part of the table. Batches are added in rising order."""
-        return self.exists() and batch_no <= self._parts[-1].number
+    @property
+    def last_batch_no(self) -> int:
+        """The number of the latest finished write, or -1 if there is none."""
+        return self._parts[-1].number if self._parts else -1
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -61,13 +62,12 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table and return them as stored."""
-        number = self._parts[-1].number + 1 if self.exists() else 0
-        self._write(rows, number, is_full=True, partition_by=partition_by)
+        self._write(rows, self.last_batch_no + 1, is_full=True, partition_by=partition_by)
         return self.read()
 
     def add_batch(self, batch_no: int, rows: DataFrame) -> None:
-        """Add a batch, unless an earlier attempt has already done so."""
-        if self.has_batch(batch_no):
+        """Add a batch, unless an earlier attempt has done so. Batch numbers rise from 0."""
+        if batch_no <= self.last_batch_no:
             return
         self._write(self._merge(rows) if self._merge else rows, batch_no, is_full=False)
         if self._merge and len(self._live_parts()) > BATCHES_PER_COMPACTION:

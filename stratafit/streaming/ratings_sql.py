@@ -1,18 +1,17 @@
 """What the rating streams must arrive at, stated as one DuckDB query over everything, as a check."""
 
 from stratafit.plans.ratings.effects_sql import EFFECT_STEPS
+from stratafit.plans.ratings.feed_sql import EVENTS
 from stratafit.plans.ratings.lines_sql import RATING_LINE_STEPS
 from stratafit.plans.ratings.preparation_sql import RATING_YEAR, features_of
 
-EVENTS = "(SELECT DISTINCT * FROM rating_feed)"
-
 STREAM_RATING_LINES_INGEST = f"""
 WITH {RATING_LINE_STEPS}
 SELECT file_name, count(*) - count(reason) AS n_good, count(reason) AS n_bad,
        avg(TRY_CAST(f[3] AS DOUBLE)) FILTER (reason IS NULL) AS mean_rating
 FROM judged GROUP BY file_name"""
 
-STREAM_RATING_FEATURES = f"SELECT * EXCLUDE (rated_at, arrived_at) FROM ({features_of(EVENTS)})"
+STREAM_RATING_FEATURES = f"SELECT * EXCLUDE (rated_at) FROM ({features_of(EVENTS)})"
 
 STREAM_MOVIE_EFFECTS = f"""
 SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating, mu,
