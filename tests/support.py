@@ -6,13 +6,15 @@ import io
 import math
 import os
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stratafit.sources.tables import SCHEMAS
 
@@ -40,6 +42,41 @@ def deliver(data_dir: Path, name: str, rows: pa.Table) -> None:
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def write_files(folder: Path, files: Mapping[str, str | bytes | None]) -> None:
+    """Put files into a folder; None stands for an empty one."""
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content or b"")
+
+
+@contextmanager
+def stop_at(table: str, after_writing: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to die at its first write to a table."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer, path, *arguments, **options):
+        is_fatal = Path(path).parent.name == table
+        if after_writing or not is_fatal:
+            write(writer, path, *arguments, **options)
+        if is_fatal:
+            raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        yield
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value) -> Iterator[None]:
+    """Change a session setting for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def zipped(members: Mapping[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A zip archive of the given members."""
     buffer = io.BytesIO()
@@ -72,10 +109,6 @@ def as_tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Compare two results in any order, doubles within the tolerance and all else exactly."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        actual = actual.toArrow()
-        assert actual.column_names == expected.column_names
-        assert actual.schema.types == expected.schema.types
     found, wanted = (sorted(as_tuples(rows), key=_sort_key) for rows in (actual, expected))
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for found_row, wanted_row in zip(found, wanted):
@@ -83,6 +116,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert same, f"{found_row} instead of {wanted_row}"
 
 
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Compare column names and types as well as rows."""
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert_same_rows(actual, expected)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{round(value, 6) + 0.0:.6e}" for value in row if isinstance(value, float)]
