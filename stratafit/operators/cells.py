@@ -28,6 +28,7 @@ MAX_DEPTH = 24
 LEVELS_PER_PASS = 10
 GUIDE_ROWS_PER_CELL = 64
 
+ROOT_CELL = 1
 CUTS_SCHEMA = "node bigint, axis bigint, value double"
 
 
@@ -79,14 +80,14 @@ class Cuts:
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
-        row, node = np.arange(len(points)), np.ones(len(points), np.int64)
+        row, node = np.arange(len(points)), np.full(len(points), ROOT_CELL)
         for _ in range(self.depth):
             node = 2 * node + (points[row, self.axis[node]] >= self.value[node])
         return node
 
     def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Point numbers and cells for every cell within a point's squared `reach`."""
-        row, node = np.arange(len(points)), np.ones(len(points), np.int64)
+        row, node = np.arange(len(points)), np.full(len(points), ROOT_CELL)
         gaps = np.zeros_like(points)
         for _ in range(self.depth):
             axis, value = self.axis[node], self.value[node]
@@ -147,7 +148,7 @@ class Cells:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's `cell`."""
         if self.depth == 0:
-            return rows.selectExpr("*", "1L AS cell")
+            return rows.selectExpr("*", f"{ROOT_CELL}L AS cell")
         cuts, features = self.cuts, self.features
 
         def add_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

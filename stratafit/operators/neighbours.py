@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stratafit.functions.sql import quoted, quoted_list
-from stratafit.operators.cells import Blocks, Cells, keep_freed_memory, list_matrix, matrix
+from stratafit.operators.cells import ROOT_CELL, Blocks, Cells, keep_freed_memory, list_matrix, matrix
 from stratafit.operators.joins import lookup
 from stratafit.storage.scratch import materialize
 
@@ -56,12 +56,11 @@ class NeighbourIndex:
     @classmethod
     def build(cls, points: DataFrame, features: Sequence[str], cell_size: int = CELL_SIZE) -> NeighbourIndex:
         """Index points with finite features and `weights`. Equal rows must be merged already."""
-        points = materialize(points)
+        points = materialize(points.withColumn("cell", F.lit(ROOT_CELL).cast("bigint")))
         n_points = points.count()
-        target = max(n_points, 1) if n_points <= UNCUT_CELLS * cell_size else cell_size
-        cells = Cells.fit(points, features, n_points, target)
-        placed = cells.assign(points)
-        return cls(cells, materialize(placed) if cells.depth else placed, cell_size)
+        is_small = n_points <= UNCUT_CELLS * cell_size
+        cells = Cells.fit(points, features, n_points, UNCUT_CELLS * cell_size if is_small else cell_size)
+        return cls(cells, points if is_small else materialize(cells.assign(points.drop("cell"))), cell_size)
 
     def search(
         self, queries: DataFrame, k: int, answer: Answer, schema: str, visit_share: float = 1.0
@@ -89,7 +88,7 @@ class NeighbourIndex:
                 reach = asking["reach"].to_numpy()
             else:
                 reach = _reach(here, there, list_matrix(points["weights"]), k)
-            return answer(asking, points, _sorted_pairs(here, there, reach))
+            return answer(asking, points, _sorted_pairs(here, there, reach)).cast(empty.schema)
 
         return blocks.meet(nearby, answer_block, schema)
 

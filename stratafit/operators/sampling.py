@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratafit.functions.numbers import is_finite
 from stratafit.functions.sql import double, quoted, text
-from stratafit.operators.joins import key_census, lookup
+from stratafit.operators.joins import fits_broadcast, key_census, lookup
 from stratafit.operators.quantiles import exact_quantiles
 from stratafit.operators.ranking import number_rows
 from stratafit.session import small_table, task_count
@@ -101,14 +101,20 @@ def repair_holdout(split: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.expr("bool_and(held_out) AS is_stranded"))
         .where("is_stranded")
     )
-    repaired = split.withColumn("moved_back", F.lit(False))
-    for key in keys:
-        values = stranded.select(key, "is_stranded").dropna()
-        repaired = lookup(repaired, values, key, counts=key_census(split, [key])).selectExpr(
-            "* EXCEPT (moved_back, is_stranded)", "moved_back OR is_stranded <=> true AS moved_back"
-        )
-    repaired = repaired.withColumn("held_out", F.expr("held_out AND NOT moved_back"))
-    return repaired.select(*split.columns, "moved_back")
+
+    def move_back(rows: DataFrame) -> DataFrame:
+        for key in keys:
+            values = stranded.select(key, "is_stranded").dropna()
+            rows = lookup(rows, values, key, counts=key_census(split, [key])).selectExpr(
+                "* EXCEPT (moved_back, is_stranded)", "moved_back OR is_stranded IS NOT NULL AS moved_back"
+            )
+        return rows.withColumn("held_out", F.expr("held_out AND NOT moved_back")).select(*split.columns, "moved_back")
+
+    unmoved = split.withColumn("moved_back", F.lit(False))
+    if fits_broadcast(stranded):
+        return move_back(unmoved)
+    # The joins have to shuffle, so the training rows bypass them.
+    return move_back(unmoved.where("held_out")).union(unmoved.where("NOT held_out"))
 
 
 def bootstrap_weights(

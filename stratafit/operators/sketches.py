@@ -11,6 +11,7 @@ from stratafit.functions.numbers import is_finite
 from stratafit.functions.sql import double, quoted, quoted_list
 from stratafit.operators.profiling import melt
 from stratafit.operators.quantiles import QUARTILES
+from stratafit.session import small_table
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -46,16 +47,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     A Misra-Gries summary names a bounded set of candidates that holds every such value, and a
     second pass counts just those, so the many rare values are never shuffled.
     """
-    [candidates] = rows.freqItems(list(columns), share / 2).collect()
-    kept = rows.select(
-        *(
-            F.when(F.col(name).isin(values), F.col(name)).alias(name)
-            for name, values in zip(columns, candidates)
-        )
-    )
+    values = melt(rows, [], columns)
+    [found] = rows.freqItems(list(columns), share / 2).collect()
+    pairs = [(name, value) for name, candidates in zip(columns, found) for value in candidates]
     return (
-        melt(kept, [], columns)
-        .where("measured IS NOT NULL")
+        values.join(F.broadcast(small_table(rows.sparkSession, pairs, values.schema)), values.columns)
         .groupBy("variable", "measured")
         .agg(F.expr("count(*) AS n"), F.expr(f"{rows.count()}L AS n_total"))
         .where(f"try_divide(n, n_total) >= {double(share)}")

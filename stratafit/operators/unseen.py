@@ -13,49 +13,47 @@ from stratafit.functions.sql import quoted
 from stratafit.operators.joins import key_census, lookup
 from stratafit.storage.scratch import materialize
 
-_WORD_NO = "((rank - 1) div 64)"
 _BIT = "shiftleft(1L, int((rank - 1) & 63))"
 
 
 def first_unseen(met: DataFrame, ranking: DataFrame, user: str, item: str, k: int) -> DataFrame:
-    """For every user in `met`, the `k` lowest ranks they lack: the user, `place` and `rank`.
+    """For every user in `met`, the `k` lowest ranks they lack, or all: the user, `place` and `rank`.
 
-    `ranking` gives every item of `met` a `rank` from 1 without gaps. A user who has met nearly all
-    items also gets ranks past its end, which an inner join with `ranking` drops.
+    `ranking` gives every item of `met` a `rank` from 1 without gaps. Its first word, a broadcast
+    of 64 items, settles nearly all users. Only the rows of the others meet the whole ranking.
     """
-    ranked = lookup(met.select(user, item), ranking.select(item, "rank"), item)
+    met, ranking, n_items = met.select(user, item), ranking.select(item, "rank"), ranking.count()
     users = materialize(
-        ranked.groupBy(user).agg(
-            F.expr("count(*) AS n"),
-            F.expr("max(rank) AS last_rank"),
-            F.expr(f"bit_or(if({_WORD_NO} = 0, {_BIT}, 0)) AS word"),
-        )
+        met.join(F.broadcast(ranking.where("rank <= 64")), item, "left")
+        .groupBy(user)
+        .agg(F.expr("count(*) AS n"), F.expr("0L AS word_no"), F.expr(f"coalesce(bit_or({_BIT}), 0) AS word"))
     )
-    # The first word settles most users. Only the others need more words and a window.
     is_settled = f"64 - bit_count(word) >= {k}"
-    settled = users.where(is_settled).selectExpr(quoted(user), "0L AS word_no", "word")
-    quick = _clear_ranks(settled, user, k).selectExpr(quoted(user), "i + 1 AS place", "rank")
+    quick = _clear_ranks(users.where(is_settled), user, k)
 
-    words = _all_words(ranked, users.where(f"NOT ({is_settled})"), key_census(met, [user]), user, k)
-    place = F.row_number().over(Window.partitionBy(user).orderBy("rank"))
-    deep = _clear_ranks(words, user, k).select(user, place.alias("place"), "rank")
-    return quick.unionByName(deep.where(f"place <= {k}"))
-
-
-def _all_words(ranked: DataFrame, users: DataFrame, counts: DataFrame, user: str, k: int) -> DataFrame:
-    """The users' words as far as needed: someone with n items lacks k of the first n + k ranks."""
-    horizons = users.selectExpr(quoted(user), f"(least(n, last_rank) + {k} - 1) div 64 AS last_word_no")
-    filled = (
-        lookup(ranked, horizons, user, "inner", counts)
-        .selectExpr(quoted(user), f"{_WORD_NO} AS word_no", f"{_BIT} AS word", "last_word_no")
-        .where("word_no <= last_word_no")
-        .drop("last_word_no")
+    # Someone who has met n items lacks at least k of the first n + k ranks.
+    horizons = materialize(
+        users.where(f"NOT ({is_settled})").selectExpr(
+            quoted(user), f"(least(n + {k}, {n_items}) - 1) div 64 AS last_word_no"
+        )
     )
+    rows = lookup(met, horizons, user, "inner", counts=users)
+    ranked = lookup(rows, ranking, item, counts=key_census(met, [item]))
+    place = F.row_number().over(Window.partitionBy(user).orderBy("rank"))
+    deep = _clear_ranks(_words(ranked, horizons, user), user, k).withColumn("place", place)
+    return quick.union(deep.where(f"place <= {k}")).where(f"rank <= {n_items}")
+
+
+def _words(ranked: DataFrame, horizons: DataFrame, user: str) -> DataFrame:
+    """Each user's words up to their horizon, including those in which no bit is set."""
+    bits = ranked.selectExpr("*", "(rank - 1) div 64 AS word_no", f"{_BIT} AS word")
     blank = horizons.selectExpr(quoted(user), "explode(sequence(0, last_word_no)) AS word_no", "0L AS word")
-    return filled.unionByName(blank).groupBy(user, "word_no").agg(F.expr("bit_or(word) AS word"))
+    needed = bits.where("word_no <= last_word_no").select(blank.columns)
+    return needed.union(blank).groupBy(user, "word_no").agg(F.expr("bit_or(word) AS word"))
 
 
 def _clear_ranks(words: DataFrame, user: str, k: int) -> DataFrame:
+    """The `rank` of each word's first `k` clear bits, and their `place` within the word."""
     clear_bits = f"slice(filter(sequence(0, 63), bit -> getbit(word, bit) = 0), 1, {k})"
     bits = words.selectExpr("*", f"posexplode({clear_bits}) AS (i, bit)")
-    return bits.selectExpr(quoted(user), "i", "word_no * 64 + bit + 1 AS rank")
+    return bits.selectExpr(quoted(user), "i + 1 AS place", "word_no * 64 + bit + 1 AS rank")

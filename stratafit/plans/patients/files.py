@@ -20,25 +20,28 @@ from stratafit.storage.scratch import cached
 from stratafit.storage.tables import OutputFolder
 
 
-def ingest_patients(files: DataFrame, output: OutputFolder) -> DataFrame:
-    """Write the files' records as the typed table `patients`, and those that misfit their header aside.
-
-    Columns are matched by name, and the diagnosis comes from the column `class`.
-    """
-    with cached(record_blocks(files)) as blocks:
-        patients = named_fields(blocks, [*MEASUREMENTS, "class"]).select(
-            "file_id",
-            "record_no",
-            *(parse_decimal(name).alias(name) for name in MEASUREMENTS),
-            F.expr(f"CASE WHEN class NOT IN ({text_list(MISSING_MARKERS)}) THEN class END AS diagnosis"),
-        )
+def parse_patients(blocks: DataFrame) -> DataFrame:
+    """The typed records. Columns are matched by name, and the diagnosis is the column `class`."""
+    return named_fields(blocks, [*MEASUREMENTS, "class"]).select(
+        "file_id",
+        "record_no",
+        *(parse_decimal(name).alias(name) for name in MEASUREMENTS),
+        F.expr(f"CASE WHEN class NOT IN ({text_list(MISSING_MARKERS)}) THEN class END AS diagnosis"),
+    )
+
+
+def ingest_patients(folder: str, output: OutputFolder) -> DataFrame:
+    """Write a folder's records as the table `patients`, and those that misfit their header aside."""
+    if output.is_finished("patients"):
+        return output.read("patients")
+    with cached(read_csv_folder(output.spark, folder)) as blocks:
         output.stage("misshapen_records", lambda: misshapen_records(blocks))
-        return output.stage("patients", lambda: patients)
+        return output.write("patients", parse_patients(blocks))
 
 
 def load_patient_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of patient CSV files into one typed table, whatever their column order."""
-    return ingest_patients(read_csv_folder(spark, folder), OutputFolder(spark, output_dir))
+    return ingest_patients(folder, OutputFolder(spark, output_dir))
 
 
 def patient_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

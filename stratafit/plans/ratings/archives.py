@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.sql import text
-from stratafit.sources.archives import member_lines, receipts, unpack
+from stratafit.sources.archives import block_lines, member_lines, receipts, unpack
 from stratafit.sources.folders import read_archive_folder
-from stratafit.sources.lines import parse_movie_lines, parse_rating_lines, rejected_rating_lines
+from stratafit.sources.lines import IS_GOOD_LINE, parse_movie_lines, parse_rating_lines, rejected_rating_lines
 from stratafit.sources.tables import read_table
-from stratafit.storage.scratch import cached, materialize
+from stratafit.storage.scratch import cached
 from stratafit.storage.tables import OutputFolder, Table
 
 # The members of an export that hold its ratings and its new or corrected movies.
@@ -105,24 +105,17 @@ def archive_catalogue_merge(spark: SparkSession, data_dir: str, output_dir: str
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check archives before loading: which are damaged or incomplete, and how many lines are good."""
-    archives = read_table(spark, data_dir, "rating_archives")
-    blocks = materialize(unpack(archives, [RATINGS_MEMBER, MOVIES_MEMBER]))
-    good = parse_rating_lines(member_lines(blocks, RATINGS_MEMBER)).selectExpr("archive_id", "true AS is_good")
-    status = """CASE WHEN damage IS NOT NULL THEN 'damaged'
-                     WHEN n_rating_lines IS NULL THEN 'no_ratings'
-                     WHEN n_movie_lines IS NULL THEN 'no_movies'
-                     ELSE 'complete' END"""
-    return (
-        blocks.unionByName(good, allowMissingColumns=True)
-        .groupBy("archive_id")
-        .agg(
-            F.expr("nullif(count(damage), 0) AS damage"),
-            F.expr(f"sum(n_lines) FILTER (WHERE member = {text(RATINGS_MEMBER)}) AS n_rating_lines"),
-            F.expr("count(is_good) AS n_good"),
-            F.expr(f"sum(n_lines) FILTER (WHERE member = {text(MOVIES_MEMBER)}) AS n_movie_lines"),
-        )
-        .selectExpr("archive_id", f"{status} AS status", "n_rating_lines", "n_good", "n_movie_lines")
-        .fillna(0)
+    blocks = unpack(read_table(spark, data_dir, "rating_archives"), [RATINGS_MEMBER, MOVIES_MEMBER])
+    in_ratings, in_movies = (f"member <=> {text(member)}" for member in (RATINGS_MEMBER, MOVIES_MEMBER))
+    status = f"""CASE WHEN count(damage) > 0 THEN 'damaged'
+                      WHEN NOT bool_or({in_ratings}) THEN 'no_ratings'
+                      WHEN NOT bool_or({in_movies}) THEN 'no_movies'
+                      ELSE 'complete' END"""
+    return block_lines(blocks).groupBy("archive_id").agg(
+        F.expr(f"{status} AS status"),
+        F.expr(f"count_if({in_ratings} AND raw_line IS NOT NULL) AS n_rating_lines"),
+        F.expr(f"count_if({in_ratings} AND {IS_GOOD_LINE}) AS n_good"),
+        F.expr(f"count_if({in_movies} AND raw_line IS NOT NULL) AS n_movie_lines"),
     )
 
 

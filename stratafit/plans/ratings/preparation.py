@@ -16,7 +16,7 @@ from stratafit.operators.sampling import repair_holdout, split_by_quantiles
 from stratafit.session import small_table
 from stratafit.sources.lines import HIGHEST_RATING, LOWEST_RATING
 from stratafit.sources.tables import read_table
-from stratafit.storage.scratch import materialize
+from stratafit.storage.scratch import materialize, materialized
 from stratafit.storage.tables import OutputFolder
 
 IS_ON_SCALE = f"rating BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}"
@@ -90,21 +90,22 @@ def split_off_validation(ratings: DataFrame) -> DataFrame:
     return repair_holdout(split.drop("stratum"), ["movie_id", "user_id"])
 
 
-def prepare_sets(ratings: DataFrame, movies: DataFrame, output: OutputFolder) -> RatingSets:
-    """Split off validation, clean, split the rest into train and test, and add each set's rater age."""
+def split_off_test(kept: DataFrame) -> DataFrame:
+    """Hold out a tenth of the clean development rows, name the sets and add each set's rater age."""
+    to_split = kept.selectExpr("*", "if(is_validation, NULL, rating) AS development_rating")
+    split = split_by_quantiles(to_split, "development_rating", "row_id", salt="inner")
+    set_name = "CASE WHEN is_validation THEN 'validation' WHEN held_out THEN 'test' ELSE 'train' END"
+    named = split.selectExpr("row_id", f"{set_name} AS set_name", *_SET_COLUMNS)
+    return with_tenure(named, ["set_name", "user_id"], "rating_year", "start", "rater_age").drop("start")
 
-    def build() -> DataFrame:
-        outer = split_off_validation(ratings)
-        cleaned = clean_ratings(outer, movies, key_census(ratings, ["movie_id"]))
-        kept = materialize(cleaned.selectExpr("row_id", "held_out AS is_validation", *_SET_COLUMNS))
-        to_split = kept.selectExpr("*", "if(is_validation, NULL, rating) AS development_rating")
-        inner = split_by_quantiles(to_split, "development_rating", "row_id", salt="inner")
-        set_name = "CASE WHEN is_validation THEN 'validation' WHEN held_out THEN 'test' ELSE 'train' END"
-        named = inner.selectExpr("row_id", f"{set_name} AS set_name", *_SET_COLUMNS)
-        return with_tenure(named, ["set_name", "user_id"], "rating_year", "start", "rater_age").drop("start")
 
-    stored = output.stage("rating_sets", build, partition_by=["set_name"])
-    return RatingSets(stored.select("row_id", "set_name", *_SET_COLUMNS, "rater_age"))
+def prepare_sets(ratings: DataFrame, movies: DataFrame, output: OutputFolder) -> RatingSets:
+    """Split off validation, then clean, then split off test, and store the three sets."""
+    if output.is_finished("rating_sets"):
+        return RatingSets(output.read("rating_sets"))
+    cleaned = clean_ratings(split_off_validation(ratings), movies, key_census(ratings, ["movie_id"]))
+    with materialized(cleaned.selectExpr("row_id", "held_out AS is_validation", *_SET_COLUMNS)) as kept:
+        return RatingSets(output.write("rating_sets", split_off_test(kept), partition_by=["set_name"]))
 
 
 def held_out_with_true_tenure(sets: RatingSets) -> DataFrame:
@@ -169,7 +170,7 @@ def rating_holdout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare and store the train, test and validation sets that all rating models work on."""
-    return read_sets(spark, data_dir, output_dir).rows
+    return read_sets(spark, data_dir, output_dir).rows.select("row_id", "set_name", *_SET_COLUMNS, "rater_age")
 
 
 def rater_tenure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,6 @@ _BLOCK_SCHEMA = pa.schema(
         "damage": pa.string(),
         "member": pa.string(),
         "first_line_no": pa.int64(),
-        "n_lines": pa.int64(),
         "lines": pa.string(),
     }
 )
@@ -80,13 +79,16 @@ def receipts(blocks: DataFrame) -> DataFrame:
     return blocks.where("member IS NULL").select("archive_id", "file_name", "damage")
 
 
+def block_lines(blocks: DataFrame) -> DataFrame:
+    """One row per line with `line_no` from 1 and `raw_line`; null for receipts and empty members."""
+    split = blocks.selectExpr("* EXCEPT (lines)", r"posexplode_outer(split(lines, '\n')) AS (i, raw_line)")
+    return split.selectExpr("* EXCEPT (first_line_no, i)", "first_line_no + i AS line_no")
+
+
 def member_lines(blocks: DataFrame, member: str) -> DataFrame:
-    """The lines of one member of every archive: `archive_id`, `line_no` from 1 and `raw_line`."""
-    return (
-        blocks.where(f"member = {text(member)} AND n_lines > 0")
-        .selectExpr("archive_id", "first_line_no", r"posexplode(split(lines, '\n')) AS (i, raw_line)")
-        .selectExpr("archive_id", "first_line_no + i AS line_no", "raw_line")
-    )
+    """The lines of one member of every archive: `archive_id`, `line_no` and `raw_line`."""
+    filled = blocks.where(f"member = {text(member)} AND lines IS NOT NULL")
+    return block_lines(filled).select("archive_id", "line_no", "raw_line")
 
 
 def _archive_blocks(content: bytes, members: Sequence[str], block_bytes: int) -> Iterator[dict]:
@@ -111,8 +113,7 @@ def _member_blocks(archive: zipfile.ZipFile, member: str, block_bytes: int) -> I
     with archive.open(member) as stream:
         while block := stream.read(block_bytes) + stream.readline():
             lines = block.removesuffix(b"\n").decode("utf-8", errors="replace")
-            n_lines = lines.count("\n") + 1
-            yield {"member": member, "first_line_no": line_no, "n_lines": n_lines, "lines": lines}
-            line_no += n_lines
+            yield {"member": member, "first_line_no": line_no, "lines": lines}
+            line_no += lines.count("\n") + 1
     if line_no == 1:
-        yield {"member": member, "first_line_no": 1, "n_lines": 0}
+        yield {"member": member}

@@ -1,33 +1,56 @@
-"""Folders of delivered files, read into the shape of the corresponding raw tables.
+"""Folders of delivered files.
 
 A file's id is the last number in its name: 12 for `export-12.zip`, and -12 for `export--12.zip`. A
-name without a number gets a negative id derived from the name. Zip and CSV files are read whole, so
-each may have up to 2 GB. Spark passes over files of zero bytes.
+name without a number gets a negative id derived from the name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_FILE_NAME = "_metadata.file_name"
-_FILE_ID = rf"""coalesce(
-    try_cast(regexp_extract({_FILE_NAME}, r'((?:(?<=-)-)?[0-9]+)[^0-9]*\z', 1) AS bigint),
-    -1 - shiftrightunsigned(xxhash64({_FILE_NAME}), 1))"""
+from stratafit.session import small_table
+from stratafit.sources.csv_files import record_blocks, record_blocks_from_lines
+from stratafit.storage.scratch import materialize
 
+# A larger CSV file is not read by one task, but line by line by many.
+WHOLE_CSV_BYTES = 64 * 2**20
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per zip file: `archive_id`, `file_name` and `zip_bytes`."""
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.zip")
-    return files.selectExpr(f"{_FILE_ID} AS archive_id", _FILE_NAME, "content AS zip_bytes")
+_FILE_ID = r"""coalesce(
+    try_cast(regexp_extract(file_name, r'((?:(?<=-)-)?[0-9]+)[^0-9]*\z', 1) AS bigint),
+    -1 - shiftrightunsigned(xxhash64(file_name), 1))"""
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 CSV file: `file_id`, `file_name` and `csv_text`."""
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.csv")
-    return files.selectExpr(f"{_FILE_ID} AS file_id", _FILE_NAME, "make_valid_utf8(string(content)) AS csv_text")
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per zip file of up to 2 GB: `archive_id`, `file_name` and `zip_bytes`."""
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.zip").select("_metadata.file_name", "content")
+    # Spark lists files of zero bytes but gives no row for them, and they are failed deliveries too.
+    names = small_table(spark, [(path.rpartition("/")[2],) for path in files.inputFiles()], "file_name string")
+    empty_files = materialize(names.join(files, "file_name", "left_anti"))
+    return files.unionByName(empty_files, allowMissingColumns=True).selectExpr(
+        f"{_FILE_ID} AS archive_id", "file_name", "content AS zip_bytes"
+    )
+
+
+def read_csv_folder(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_CSV_BYTES) -> DataFrame:
+    """The records of all UTF-8 CSV files, of any size, as the blocks that `csv_files` works on."""
+
+    def files(file_format: str, condition: str) -> DataFrame:
+        listed = spark.read.load(str(folder), file_format, pathGlobFilter="*.csv", lineSep="\n")
+        chosen = listed.where(f"_metadata.file_size {condition}").select("*", "_metadata.*")
+        return chosen.selectExpr("*", f"{_FILE_ID} AS file_id")
+
+    small_files = files("binaryFile", f"<= {whole_bytes}")
+    blocks = record_blocks(small_files.selectExpr("file_id", "make_valid_utf8(string(content)) AS csv_text"))
+    lines = files("text", f"> {whole_bytes}").selectExpr(
+        "file_id",
+        "file_block_start AS section",
+        "monotonically_increasing_id() AS position",
+        "make_valid_utf8(value) AS line",
+    )
+    return blocks if lines.isEmpty() else blocks.unionByName(record_blocks_from_lines(lines))
 
 
 def read_line_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per LF-ended line: `file_name` and `raw_line`. Large files are read in parallel."""
     lines = spark.read.load(str(folder), "text", "raw_line string", lineSep="\n")
-    return lines.selectExpr(_FILE_NAME, "raw_line")
+    return lines.select("_metadata.file_name", "raw_line")

@@ -20,8 +20,9 @@ HIGHEST_RATING = 5.0
 _FIELD_PATTERNS = (ID_PATTERN, ID_PATTERN, f"({RATING_PATTERN})", ID_PATTERN)
 _LINE_PATTERN = r"\A" + SEPARATOR.join(f" *{field} *" for field in _FIELD_PATTERNS) + r"\r?\z"
 _ON_SCALE = f"BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}"
+
 # One match decides a line. Only the few that fail it are taken apart to find the reason.
-_IS_GOOD = f"coalesce(try_cast(regexp_extract(raw_line, r'{_LINE_PATTERN}') AS double) {_ON_SCALE}, false)"
+IS_GOOD_LINE = f"coalesce(try_cast(regexp_extract(raw_line, r'{_LINE_PATTERN}') AS double) {_ON_SCALE}, false)"
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     # Splitting at a single character spares Spark a regular expression for every line.
     fields = F.expr(f"split(replace(raw_line, '{SEPARATOR}', ','), ',')")
     return (
-        lines.where(_IS_GOOD)
+        lines.where(IS_GOOD_LINE)
         .withColumn("fields", fields)
         .selectExpr(
             "* EXCEPT (raw_line, fields)",
@@ -52,7 +53,7 @@ def rejected_rating_lines(lines: DataFrame) -> DataFrame:
         WHEN try_cast(fields[2] AS double) NOT {_ON_SCALE} THEN 'off_scale'
         ELSE 'bad_time' END"""
     return (
-        lines.where(f"NOT {_IS_GOOD}")
+        lines.where(f"NOT {IS_GOOD_LINE}")
         .withColumn("fields", F.split(without_final_cr("raw_line"), SEPARATOR))
         .selectExpr(
             "* EXCEPT (fields)", "coalesce(array_size(fields), 0) AS n_fields", f"{reason} AS reason"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +24,27 @@ def finished_folders(spark: SparkSession, folder: str) -> list[str]:
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> str:
     """Create a new folder that is removed when the application ends, and return its full address."""
+    file_system, path = _create(spark, folder)
+    file_system.deleteOnExit(path)
+    return file_system.makeQualified(path).toString()
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Create a new folder and remove it, with all that was put into it, on leaving the block."""
+    file_system, path = _create(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def _create(spark: SparkSession, folder: str):
     file_system, path = _resolve(spark, folder)
     if file_system.exists(path):
         raise FileExistsError(folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return file_system, path
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.storage.files import child, make_temporary_folder
+from stratafit.storage.files import child, make_temporary_folder, passing_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,10 +27,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet serves better here than an RDD checkpoint: later passes read only the columns they
     need, and the size of the files tells joins whether the table may be broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but free the space on leaving the block. Meant for copies of large tables."""
+    with passing_folder(rows.sparkSession, scratch_path(rows.sparkSession)) as folder:
+        yield _write_and_read(rows, child(folder, "rows"))
 
 
 @contextmanager
@@ -42,6 +46,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

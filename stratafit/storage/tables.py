@@ -120,11 +120,10 @@ class OutputFolder:
         """Replace a table and return its rows as stored."""
         return self.table(name).replace(rows, partition_by)
 
-    def stage(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Build and write a table, unless the run that this one resumes has finished it."""
-        table = self.table(name)
-        if self._resume and table.exists():
-            return table.read()
-        return table.replace(build(), partition_by)
+    def is_finished(self, name: str) -> bool:
+        """Whether this run resumes an earlier one that has finished the table."""
+        return self._resume and self.table(name).exists()
+
+    def stage(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+        """Build and write a table, unless it is finished already."""
+        return self.read(name) if self.is_finished(name) else self.write(name, build(), partition_by)

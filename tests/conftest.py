@@ -16,8 +16,6 @@ from tests.support import deliver, rows_like, sample_table, setting
 
 SETTINGS = {
     "spark.driver.memory": "4g",
-    # Thousands of tiny jobs finish before the optimizing compiler would pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "4",
     # Fourteen hours ahead of UTC, so that any use of local time shows.
     "spark.sql.session.timeZone": "Pacific/Kiritimati",

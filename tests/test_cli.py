@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from stratafit.cli import build_parser, find_jobs, main
 from tests.support import sample_dir
 
+README = (Path(__file__).parents[1] / "README.md").read_text()
+
 
 def test_options_reach_the_job_and_the_result_is_written(spark, tmp_path):
     main(["most_rated_movies", sample_dir(), "--n-movies", "3", "--result", str(tmp_path / "top"), "--format", "csv"])
@@ -20,5 +23,15 @@ def test_the_result_is_shown_and_the_tables_are_kept(spark, tmp_path, capsys):
 
 
 def test_every_job_is_in_the_help_and_in_the_readme():
-    usage, readme = build_parser().format_help(), (Path(__file__).parents[1] / "README.md").read_text()
-    assert [name for name in find_jobs() if name not in usage or f"`{name}`" not in readme] == []
+    usage = build_parser().format_help()
+    assert [name for name in find_jobs() if name not in usage or f"`{name}`" not in README] == []
+
+
+def test_the_readme_example_runs_on_other_data(spark, capsys):
+    orders = spark.range(400).selectExpr(
+        *("id AS order_id", "id % 7 AS shop", "id % 11 AS product", "rand(1) AS weight", "rand(2) AS price"),
+        *("double(1 + product % 5) AS stars", "if(price > 0.5, 'returned', 'kept') AS outcome"),
+    )
+    [example] = [code for code in re.findall(r"```python\n(.*?)```", README, re.DOTALL) if "orders" in code]
+    exec(example, {"orders": orders})
+    assert {"kappa", "rmse_scored"} <= set(re.findall(r"\w+", capsys.readouterr().out))

@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from stratafit.plans.patients.files import load_patient_files, patient_csv_column_types
+from stratafit.plans.patients.files import load_patient_files, parse_patients, patient_csv_column_types
 from stratafit.plans.ratings.archives import archive_audit, archive_catalogue_merge, load_archived_ratings
 from stratafit.plans.ratings.lines import load_rating_files
 from stratafit.plans.ratings.lines_sql import RATING_LINES_INGEST
@@ -18,7 +18,17 @@ from stratafit.sources.folders import read_csv_folder
 from stratafit.sources.tables import SCHEMAS
 from stratafit.storage.tables import OutputFolder
 from tests import brute_force
-from tests.support import as_tuples, assert_same_rows, deliver, rows_like, run_sql, stop_at, write_files, zipped
+from tests.support import (
+    as_tuples,
+    assert_same_rows,
+    deliver,
+    rows_like,
+    run_sql,
+    setting,
+    stop_at,
+    write_files,
+    zipped,
+)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +69,7 @@ def test_archives_are_loaded_once_across_stops_reruns_and_redeliveries(spark, tm
     stored = OutputFolder(spark, output)
     statuses = {row.file_name: row for row in stored.read("deliveries").collect()}
     assert statuses["again-101.zip"].status == statuses["copy-102.zip"].status == "repeated"
+    assert statuses["again-106.zip"].status == "damaged"
     assert "CRC" in statuses["again-103.zip"].damage
     assert stored.read("rejected_rating_lines").where("archive_id = 101 AND reason = 'off_scale'").count() == 3
 
@@ -124,8 +135,24 @@ def test_records_keep_their_numbers_across_blocks(spark):
     assert_same_rows(fields, [(n, i, str(i)) for n in range(9) for i in range(1, n + 1)])
 
 
+def test_files_read_in_many_sections_give_the_same_records(spark, tmp_path, csv_files):
+    remarks = "".join(f'{i},"' + 'a,""\n\n' * (i % 7) + '"\r\n' + "\n" * (i % 2) for i in range(500))
+    files = [*csv_files, (200, "remarks.csv", "\n" * 900 + f"pelvic_tilt,class\n{remarks}")]
+    write_files(tmp_path, {f"spine-{file_id}.csv": text for file_id, _, text in files})
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 700):
+        patients = parse_patients(read_csv_folder(spark, tmp_path, whole_bytes=20))
+        assert_same_rows(patients, brute_force.filed_patients(files))
+
+
+def test_a_quote_that_never_closes_harms_no_other_file(spark, tmp_path):
+    write_files(tmp_path, {"1.csv": 'class\n"open\n' + "x\n" * 500, "2.csv": "class\nNormal\n"})
+    for whole_bytes in (0, 10_000):
+        patients = parse_patients(read_csv_folder(spark, tmp_path, whole_bytes)).collect()
+        assert [row.diagnosis for row in patients if row.file_id == 2] == ["Normal"]
+
+
 def test_file_ids_come_from_the_names(spark, tmp_path):
-    write_files(tmp_path, {"site3-0012.csv": "a", "spine--4.csv": "a", "spine.csv": b"\xff", "notes.txt": "a"})
-    files = {row.file_name: row for row in read_csv_folder(spark, tmp_path).collect()}
-    assert (files.pop("site3-0012.csv").file_id, files.pop("spine--4.csv").file_id) == (12, -4)
-    assert [(row.file_id < 0, row.csv_text) for row in files.values()] == [(True, "\ufffd")]
+    write_files(tmp_path, {"site3-0012.csv": "a", "spine--4.csv": "b", "spine.csv": b"\xff", "notes.txt": "c"})
+    ids = {row.header[0]: row.file_id for row in read_csv_folder(spark, tmp_path).collect()}
+    assert ids.pop("\N{REPLACEMENT CHARACTER}") < 0
+    assert ids == {"a": 12, "b": -4}

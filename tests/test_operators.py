@@ -101,7 +101,7 @@ def test_first_unseen_items_of_light_and_heavy_users(spark, k):
         for user, items in enumerate(seen)
         for place, item in enumerate(sorted(set(range(n_items)) - set(items))[:k], 1)
     ]
-    assert_same_rows(first_unseen(met, ranking, "u", "item", k).where(f"rank <= {n_items}"), expected)
+    assert_same_rows(first_unseen(met, ranking, "u", "item", k), expected)
 
 
 def test_a_column_without_values_stays_null(spark):

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
 from stratafit.plans.ratings.incremental import add_up
 from stratafit.session import small_table
 from stratafit.storage import tables
-from stratafit.storage.scratch import SHARED_FOLDER_SETTING, materialize
+from stratafit.storage.scratch import SHARED_FOLDER_SETTING, materialize, materialized
 from stratafit.storage.tables import OutputFolder
 from tests.support import assert_same_rows
 
@@ -75,3 +77,10 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert files
     assert all(shared.removeprefix("file:") in path for path in files)
+
+
+def test_a_passing_copy_is_removed_after_use(spark):
+    with materialized(spark.range(3)) as copy:
+        files = [Path(address.removeprefix("file://")) for address in copy.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
