@@ -11,7 +11,7 @@ from stratafit.functions.sql import quoted
 # Eighteen digits always fit a signed 64-bit integer.
 ID_PATTERN = "[0-9]{1,18}"
 INTEGER_PATTERN = "[+-]?[0-9]+"
-DECIMAL_PATTERN = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def matches(expression: str, pattern: str) -> str:
@@ -40,6 +40,5 @@ def parse_id(column: str) -> Column:
 def parse_decimal(column: str) -> Column:
     """The value of a finite ASCII decimal number with optional sign and exponent, else null."""
     name = quoted(column)
-    value = f"try_cast({name} AS double)"
-    is_number = f"{matches(name, DECIMAL_PATTERN)} AND abs({value}) < double('inf')"
-    return F.expr(f"CASE WHEN {is_number} THEN {value} END")
+    value = f"CASE WHEN {matches(name, DECIMAL_PATTERN)} THEN try_cast({name} AS double) END"
+    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")

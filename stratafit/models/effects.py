@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,12 @@ from pyspark.sql import functions as F
 from stratafit.functions.sql import double, quoted, text
 from stratafit.operators.imputation import impute_mean
 from stratafit.operators.joins import key_census, lookup
+from stratafit.operators.totals import add_up
 from stratafit.session import concurrently, small_table
 from stratafit.storage.scratch import materialize
 from stratafit.storage.tables import OutputFolder
 
-_TERMS_SCHEMA = (
-    "term_no int, name string, key string, after array<string>, penalty double, label string, mu double"
-)
+_TERMS_SCHEMA = "term_no int, name string, key string, after array<string>, penalty double, label string, mu double"
 
 
 @dataclass(frozen=True)
@@ -123,10 +123,7 @@ class EffectModel:
 
     def save(self, folder: OutputFolder) -> None:
         """Write one table per key and, last of all, the table `terms` that `load` starts from."""
-        concurrently(
-            folder.spark,
-            *(lambda key=key: folder.write(f"by_{key}", self.tables[key]) for key in self.tables),
-        )
+        concurrently(folder.spark, *(partial(folder.write, f"by_{key}", table) for key, table in self.tables.items()))
         terms = [
             (term_no, term.name, term.key, term.after, term.penalty, self.label, self.mu)
             for term_no, term in enumerate(self.terms)
@@ -155,6 +152,7 @@ class EffectModel:
         return columns
 
     def _solve(self, cells: DataFrame, terms: Sequence[Term]) -> EffectModel:
+        """Fit the terms in their order from the sums of one pass."""
         model = self
         for key, group in groupby(terms, lambda term: term.key):
             if key in model.tables:
@@ -167,16 +165,14 @@ class EffectModel:
         return model
 
     def _effect_table(self, cells: DataFrame, terms: Sequence[Term], regroup: bool) -> DataFrame:
-        key = terms[0].key
-        add = "sum" if regroup else ""
-        columns = [f"{add}(n) AS n", f"{add}(total) AS total"] + [
-            f"{add}(total - n * {self.prediction(term.after)}) / ({add}(n) + {double(term.penalty)}) "
-            f"AS {quoted(effect_column(term.name))}"
-            for term in terms
-        ]
+        """The table of terms that share a key. Cells that are finer than the key need to `regroup`."""
+        key, columns = terms[0].key, {term: quoted(effect_column(term.name)) for term in terms}
+        residuals = (f"total - n * {self.prediction(term.after)} AS {name}" for term, name in columns.items())
+        sums = cells.selectExpr(quoted(key), "n", "total", *residuals)
         if regroup:
-            return materialize(cells.groupBy(key).agg(*map(F.expr, columns)))
-        return cells.selectExpr(quoted(key), *columns)
+            sums = materialize(add_up(sums, key))
+        effects = (f"{name} / (n + {double(term.penalty)}) AS {name}" for term, name in columns.items())
+        return sums.selectExpr(quoted(key), "n", "total", *effects)
 
 
 def _keys(terms: Iterable[Term]) -> list[str]:

@@ -30,6 +30,8 @@ from stratafit.storage.scratch import materialize
 CELL_SIZE = 4096
 # Up to this many cells' worth of points, the shuffles between cells cost more than they save.
 UNCUT_CELLS = 8
+# A cell sends a visitor about this many times k points at most.
+CROWD_FACTOR = 4
 # Distances held in memory at a time.
 CHUNK_DISTANCES = 2**20
 
@@ -78,7 +80,7 @@ class NeighbourIndex:
             visits = materialize(self._visits(blocks, nearby, k, visit_share))
             at_home = visits.where("cell = home").withColumnRenamed("home_shard", "shard")
             blocks = Blocks(at_home, blocks.shards)
-            nearby = nearby.unionByName(self._reached_points(visits.where("cell <> home")))
+            nearby = nearby.unionByName(self._reached_points(visits.where("cell <> home"), k))
 
         def answer_block(asking: pa.Table, points: pa.Table) -> pa.Table:
             if not len(asking) or not len(points):
@@ -109,7 +111,7 @@ class NeighbourIndex:
         schema = StructType([*carried.schema, *StructType.fromDDL("reach double, cell bigint")])
         return blocks.meet(own_points, plan_visits, schema)
 
-    def _reached_points(self, visits: DataFrame) -> DataFrame:
+    def _reached_points(self, visits: DataFrame, k: int) -> DataFrame:
         """The points within reach of some visitor, addressed to the visitor's home block."""
         features, payload = self.cells.features, self.points.drop("cell")
         names = payload.columns
@@ -118,8 +120,7 @@ class NeighbourIndex:
             homes = np.column_stack([visitors["home"], visitors["home_shard"]])
             blocks, block_of = np.unique(homes, axis=0, return_inverse=True)
             is_wanted = np.zeros((len(blocks), len(points)), bool)
-            here, there = matrix(visitors, features), matrix(points, features)
-            for visitor, point in _screened_pairs(here, there, visitors["reach"].to_numpy()):
+            for visitor, point in _wanted_pairs(visitors, points, features, k):
                 is_wanted[block_of[visitor], point] = True
             block, point = np.nonzero(is_wanted)
             wanted = points.select(names).take(point)
@@ -170,6 +171,24 @@ def nearest_rows(
     return lookup(queries, materialize(nearest), features, "inner")
 
 
+def _wanted_pairs(
+    visitors: pa.Table, points: pa.Table, features: Sequence[str], k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs within reach. Where a reach from a sparse cell covers a dense one, it is tightened."""
+    if not len(points):
+        return
+    here, there, reach = matrix(visitors, features), matrix(points, features), visitors["reach"].to_numpy()
+    n_within = np.zeros(len(here), int)
+    for visitor, point in _screened_pairs(here, there, reach):
+        np.add.at(n_within, visitor, 1)
+        is_modest = n_within[visitor] <= CROWD_FACTOR * k
+        yield visitor[is_modest], point[is_modest]
+    greedy = np.flatnonzero(n_within > CROWD_FACTOR * k)
+    tighter = np.minimum(reach[greedy], _reach(here[greedy], there, list_matrix(points["weights"]), k))
+    for visitor, point in _screened_pairs(here[greedy], there, tighter):
+        yield greedy[visitor], point
+
+
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Squared distances along the last axis, added in column order so that ties are exact."""
     return sum(np.square(queries[..., i] - points[..., i]) for i in range(points.shape[-1]))
@@ -181,8 +200,6 @@ def _lower_bounds(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[sli
     A matrix product is many times faster than exact differences. Taking a sliver off the squared
     lengths outweighs its rounding errors, so it can rule pairs out but never loses one.
     """
-    if not len(points):
-        return
     keep_freed_memory()
     centre = np.median(points, axis=0)
     here, there = queries - centre, points - centre

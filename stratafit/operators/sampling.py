@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 from typing import Any
@@ -30,6 +31,7 @@ RESAMPLES = 25
 
 MAX_STRATA = 100_000
 BAND_DEVIATIONS = 6.0
+PREFIX_DIGITS = 2
 
 
 def split_stratified(
@@ -52,15 +54,7 @@ def split_stratified(
         raise ValueError(f"The holdout fraction must be above 0 and at most 1, not {fraction}.")
     if sizes is None:
         sizes = _stratum_sizes(rows, stratum)
-    lot = f"md5({text(f'{seed}:{salt}:')} || {quoted(id_column)})"
-    lots = rows.selectExpr(f"{quoted(stratum)} AS stratum", f"{lot} AS lot", f"{quoted(id_column)} AS id")
-    last_winners = small_table(
-        rows.sparkSession, _last_winners(lots, sizes, fraction, BAND_DEVIATIONS), lots.schema
-    ).toDF(stratum, "_lot", "_id")
-    wins = f"_lot IS NOT NULL AND ({lot}, {quoted(id_column)}) <= (_lot, _id)"
-    return rows.join(F.broadcast(last_winners), stratum, "left").selectExpr(
-        *map(quoted, rows.columns), f"{wins} AS held_out"
-    )
+    return _Lottery(rows, stratum, id_column, salt, seed).draw(sizes, fraction)
 
 
 def split_by_quantiles(
@@ -90,6 +84,16 @@ def split_by_quantiles(
     return split_stratified(stratified, "stratum", id_column, salt, fraction, seed, sizes)
 
 
+def with_lot_prefix(rows: DataFrame, id_column: str, salt: str, seed: int = SEED) -> DataFrame:
+    """Add the first digits of each row's lot to rows that are about to be written and then split.
+
+    A split with the same salt and seed finds the column, and from then on hashes only the few rows
+    whose prefix leaves their fate open.
+    """
+    prefix = F.expr(f"left({_lot(id_column, salt, seed)}, {PREFIX_DIGITS})")
+    return rows.withColumn(_prefix_column(salt, seed), prefix)
+
+
 def repair_holdout(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return rows to the training side if no training row shares their value of some key.
 
@@ -151,40 +155,79 @@ def _stratum_sizes(rows: DataFrame, stratum: str) -> dict[Any, int]:
     return dict(sizes)
 
 
-def _last_winners(
-    lots: DataFrame, sizes: Mapping[Any, int], fraction: float, deviations: float
-) -> list[Row]:
-    """Find the last row that each stratum holds out.
-
-    Lots are uniform, so that row's lot lies in a narrow band around `fraction`. Lots below the
-    band are merely counted, and only the band is ranked: a few million rows out of a trillion. If
-    the band should miss, the search is repeated with a wider one.
-    """
-    if not sizes:
-        return []
-    bands = []
-    for stratum, n in sizes.items():
-        margin = deviations * (math.sqrt(fraction * (1 - fraction) / n) + 1 / n)
-        quota = math.ceil(n * Fraction(str(fraction)))
-        bands.append((stratum, quota, _lot_at(fraction - margin), _lot_at(fraction + margin)))
-    stratum_type = lots.schema["stratum"].dataType.simpleString()
-    schema = f"stratum {stratum_type}, quota bigint, low string, high string"
-    so_far = Window.partitionBy("stratum").orderBy("entry")
-    winners = (
-        lots.join(F.broadcast(small_table(lots.sparkSession, bands, schema)), "stratum")
-        .where("lot < high")
-        .groupBy("stratum", "quota", F.expr("CASE WHEN lot >= low THEN (lot, id) END AS entry"))
-        .count()
-        .withColumn("n_up_to", F.sum("count").over(so_far))
-        .where("entry IS NOT NULL AND n_up_to - count < quota AND quota <= n_up_to")
-        .select("stratum", "entry.*")
-        .collect()
-    )
-    found = {winner.stratum for winner in winners}
-    missed = {stratum: n for stratum, n in sizes.items() if stratum not in found}
-    if missed and deviations > max(missed.values()):
-        raise ValueError(f"The strata {list(missed)} have fewer rows than were counted.")
-    return winners + _last_winners(lots, missed, fraction, deviations * 16)
+@dataclass(frozen=True)
+class _Lottery:
+    """The lots of one split."""
+
+    rows: DataFrame
+    stratum: str
+    id_column: str
+    salt: str
+    seed: int
+
+    def draw(self, sizes: Mapping[Any, int], fraction: float) -> DataFrame:
+        """Add `held_out`."""
+        winners = self._last_winners(sizes, fraction, BAND_DEVIATIONS)
+        rows = self._beside(winners, f"_lot string, _id {dict(self.rows.dtypes)[self.id_column]}")
+        entry = f"({self._lot_near('_lot', '_lot')}, {quoted(self.id_column)})"
+        wins = f"_lot IS NOT NULL AND {entry} <= (_lot, _id)"
+        return rows.selectExpr(*map(quoted, self.rows.columns), f"{wins} AS held_out")
+
+    def _last_winners(self, sizes: Mapping[Any, int], fraction: float, deviations: float) -> list[Row]:
+        """The stratum, lot and id of the last row that each stratum holds out.
+
+        Lots are uniform, so that row's lot lies in a narrow band around `fraction`. Lots below the
+        band are merely counted, and only the band is ranked: a few million rows out of a trillion.
+        If the band should miss, the search is repeated with a wider one.
+        """
+        if not sizes:
+            return []
+        bands = []
+        for stratum, n in sizes.items():
+            margin = deviations * (math.sqrt(fraction * (1 - fraction) / n) + 1 / n)
+            quota = math.ceil(n * Fraction(str(fraction)))
+            bands.append((stratum, quota, _lot_at(fraction - margin), _lot_at(fraction + margin)))
+        lots = self._beside(bands, "_quota bigint, _low string, _high string").selectExpr(
+            f"{quoted(self.stratum)} AS stratum",
+            f"{self._lot_near('_low', '_high')} AS lot",
+            f"{quoted(self.id_column)} AS id",
+            *("_quota", "_low", "_high"),
+        )
+        winners = (
+            lots.where("lot < _high")
+            .groupBy("stratum", "_quota", F.expr("CASE WHEN lot >= _low THEN (lot, id) END AS entry"))
+            .count()
+            .withColumn("n_up_to", F.sum("count").over(Window.partitionBy("stratum").orderBy("entry")))
+            .where("entry IS NOT NULL AND n_up_to - count < _quota AND _quota <= n_up_to")
+            .select("stratum", "entry.*")
+            .collect()
+        )
+        found = {winner.stratum for winner in winners}
+        missed = {stratum: n for stratum, n in sizes.items() if stratum not in found}
+        if missed and deviations > max(missed.values()):
+            raise ValueError(f"The strata {list(missed)} have fewer rows than were counted.")
+        return winners + self._last_winners(missed, fraction, deviations * 16)
+
+    def _beside(self, per_stratum: Sequence[Sequence], columns: str) -> DataFrame:
+        """The rows with some values of their stratum, of which there are at most `MAX_STRATA`."""
+        schema = f"{quoted(self.stratum)} {dict(self.rows.dtypes)[self.stratum]}, {columns}"
+        table = small_table(self.rows.sparkSession, per_stratum, schema)
+        return self.rows.join(F.broadcast(table), self.stratum, "left")
+
+    def _lot_near(self, low: str, high: str) -> str:
+        """SQL for as much of a row's lot as it takes to compare it with two bounds."""
+        lot, prefix = _lot(self.id_column, self.salt, self.seed), _prefix_column(self.salt, self.seed)
+        if prefix not in self.rows.columns:
+            return lot
+        return f"if({quoted(prefix)} BETWEEN left({low}, {PREFIX_DIGITS}) AND {high}, {lot}, {quoted(prefix)})"
+
+
+def _lot(id_column: str, salt: str, seed: int) -> str:
+    return f"md5({text(f'{seed}:{salt}:')} || {quoted(id_column)})"
+
+
+def _prefix_column(salt: str, seed: int) -> str:
+    return f"lot_prefix_{salt}_{seed}"
 
 
 def _lot_at(share: float) -> str:

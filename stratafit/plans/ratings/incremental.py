@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.sql import double
+from stratafit.operators.totals import add_up
 from stratafit.plans.ratings.effects import PENALTY
 from stratafit.plans.ratings.preparation import IS_ON_SCALE
 from stratafit.sources.tables import read_table
@@ -88,7 +89,7 @@ class MovieStatistics:
 
     @property
     def _table(self) -> Table:
-        return self.output.table("movie_statistics", merge=self._add_up)
+        return self.output.table("movie_statistics", merge=lambda rows: add_up(rows, "movie_id"))
 
     @staticmethod
     def _contributions(rows: DataFrame, is_feed: bool) -> DataFrame:
@@ -96,16 +97,6 @@ class MovieStatistics:
             "movie_id", f"{int(not is_feed)} AS n_history", f"{int(is_feed)} AS n_feed", "rating AS rating_sum"
         )
 
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return add_up(rows, "movie_id")
-
-
-def add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sum all other columns per key, keeping their names."""
-    sums = (F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*sums)
-
 
 def with_shrunk_effect(statistics: DataFrame, count: str, penalty: float) -> DataFrame:
     """Add the overall mean `mu` and the `effect` to per-movie rows that have a `rating_sum`."""

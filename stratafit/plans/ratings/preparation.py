@@ -12,7 +12,7 @@ from stratafit.functions.dates import epoch_year
 from stratafit.functions.text import title_year
 from stratafit.operators.history import first_periods, with_tenure
 from stratafit.operators.joins import key_census, lookup
-from stratafit.operators.sampling import repair_holdout, split_by_quantiles
+from stratafit.operators.sampling import repair_holdout, split_by_quantiles, with_lot_prefix
 from stratafit.session import small_table
 from stratafit.sources.lines import HIGHEST_RATING, LOWEST_RATING
 from stratafit.sources.tables import read_table
@@ -21,6 +21,10 @@ from stratafit.storage.tables import OutputFolder
 
 IS_ON_SCALE = f"rating BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}"
 
+# The salts of the lots that split off validation and test.
+OUTER_SALT = "outer"
+INNER_SALT = "inner"
+
 # Why cleaning drops a rating; the first reason that applies counts.
 DROP_REASONS = {
     "bad_rating": f"NOT coalesce({IS_ON_SCALE}, false)",
@@ -86,14 +90,14 @@ def clean_ratings(ratings: DataFrame, movies: DataFrame, counts: DataFrame | Non
 
 def split_off_validation(ratings: DataFrame) -> DataFrame:
     """Hold out a tenth of the valid ratings, except those whose user or movie would be unknown."""
-    split = split_by_quantiles(ratings.where(IS_ON_SCALE), "rating", "row_id", salt="outer")
+    split = split_by_quantiles(ratings.where(IS_ON_SCALE), "rating", "row_id", OUTER_SALT)
     return repair_holdout(split.drop("stratum"), ["movie_id", "user_id"])
 
 
 def split_off_test(kept: DataFrame) -> DataFrame:
     """Hold out a tenth of the clean development rows, name the sets and add each set's rater age."""
     to_split = kept.selectExpr("*", "if(is_validation, NULL, rating) AS development_rating")
-    split = split_by_quantiles(to_split, "development_rating", "row_id", salt="inner")
+    split = split_by_quantiles(to_split, "development_rating", "row_id", INNER_SALT)
     set_name = "CASE WHEN is_validation THEN 'validation' WHEN held_out THEN 'test' ELSE 'train' END"
     named = split.selectExpr("row_id", f"{set_name} AS set_name", *_SET_COLUMNS)
     return with_tenure(named, ["set_name", "user_id"], "rating_year", "start", "rater_age").drop("start")
@@ -104,7 +108,8 @@ def prepare_sets(ratings: DataFrame, movies: DataFrame, output: OutputFolder) ->
     if output.is_finished("rating_sets"):
         return RatingSets(output.read("rating_sets"))
     cleaned = clean_ratings(split_off_validation(ratings), movies, key_census(ratings, ["movie_id"]))
-    with materialized(cleaned.selectExpr("row_id", "held_out AS is_validation", *_SET_COLUMNS)) as kept:
+    narrow = cleaned.selectExpr("row_id", "held_out AS is_validation", *_SET_COLUMNS)
+    with materialized(with_lot_prefix(narrow, "row_id", INNER_SALT)) as kept:
         return RatingSets(output.write("rating_sets", split_off_test(kept), partition_by=["set_name"]))
 
 
@@ -157,7 +162,7 @@ def rating_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_quantile_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out an exact, repeatable tenth of the ratings within each quartile of the rating."""
-    split = split_by_quantiles(read_valid_ratings(spark, data_dir), "rating", "row_id", salt="outer")
+    split = split_by_quantiles(read_valid_ratings(spark, data_dir), "rating", "row_id", OUTER_SALT)
     return split.select("row_id", "rating", "stratum", "held_out")
 
 

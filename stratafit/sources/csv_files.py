@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.functions.csv import csv_fields, csv_records
@@ -37,8 +37,7 @@ def record_blocks(files: DataFrame, block_records: int = BLOCK_RECORDS) -> DataF
         sequence(0, (size(records) - 1) div {block_records}),
         block_no -> slice(records, int(2 + block_no * {block_records}), {block_records}))"""
     return (
-        # The one-element explode keeps Spark from finding the records again for the filter.
-        files.select("file_id", F.explode(F.array(csv_records("csv_text"))).alias("records"))
+        files.select("file_id", _computed_once(csv_records("csv_text")).alias("records"))
         .where("size(records) > 0")
         .selectExpr("file_id", "get(records, 0) AS header", f"{blocks} AS blocks")
         .withColumn("header", csv_fields("header"))
@@ -85,27 +84,17 @@ def named_fields(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The first column of a name is used, and a column that the file lacks is null.
     """
-    fields = (
-        f"get(fields, int(array_position(header, {text(name)})) - 1) AS {quoted(name)}"
-        for name in columns
-    )
-    whole = _records(blocks).where("size(fields) = size(header)")
-    return whole.selectExpr("file_id", "record_no", *fields)
+    places = ", ".join(f"int(array_position(header, {text(name)})) - 1" for name in columns)
+    records = _records(blocks.selectExpr("*", f"array({places}) AS places"))
+    fields = (f"get(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns))
+    return records.where("size(fields) = n_expected").selectExpr("file_id", "record_no", *fields)
 
 
 def misshapen_records(blocks: DataFrame) -> DataFrame:
     """The records with more or fewer fields than their header."""
-    return (
-        _records(blocks)
-        .where("size(fields) <> size(header)")
-        .selectExpr(
-            "file_id",
-            "record_no",
-            "record",
-            "size(fields) AS n_fields",
-            "size(header) AS n_expected",
-            "'field_count' AS reason",
-        )
+    misshapen = _records(blocks).where("size(fields) <> n_expected")
+    return misshapen.selectExpr(
+        "file_id", "record_no", "record", "size(fields) AS n_fields", "n_expected", "'field_count' AS reason"
     )
 
 
@@ -118,7 +107,7 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
         ELSE 3 END"""
     values = (
         _records(blocks)
-        .where("size(fields) = size(header)")
+        .where("size(fields) = n_expected")
         .selectExpr("file_id", "posexplode(fields) AS (i, field)")
         .groupBy("file_id", "i", F.expr(f"{type_no} AS type_no"))
         .count()
@@ -177,6 +166,14 @@ def _sum_ahead(value: str, group: str, order: str) -> str:
 
 
 def _records(blocks: DataFrame) -> DataFrame:
-    records = blocks.selectExpr("* EXCEPT (records)", "posexplode(records) AS (i, record)")
-    fields = F.explode(F.array(csv_fields("record"))).alias("fields")
-    return records.select("file_id", "header", F.expr("first_no + i AS record_no"), "record", fields)
+    """One row per record, with its `record_no`, its `fields` and the header's size `n_expected`."""
+    return (
+        blocks.selectExpr("* EXCEPT (header)", "size(header) AS n_expected")
+        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (i, record)")
+        .select("*", F.expr("first_no + i AS record_no"), _computed_once(csv_fields("record")).alias("fields"))
+    )
+
+
+def _computed_once(costly: Column) -> Column:
+    """The same value, behind a generator that keeps Spark from copying its formula into filters."""
+    return F.explode(F.array(costly))

@@ -17,29 +17,23 @@ RATING_PATTERN = "[0-9]+(?:[.][0-9]+)?"
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 
-_FIELD_PATTERNS = (ID_PATTERN, ID_PATTERN, f"({RATING_PATTERN})", ID_PATTERN)
-_LINE_PATTERN = r"\A" + SEPARATOR.join(f" *{field} *" for field in _FIELD_PATTERNS) + r"\r?\z"
+_FIELD_TYPES = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "rated_at": "bigint"}
+_FIELD_PATTERNS = (ID_PATTERN, ID_PATTERN, RATING_PATTERN, ID_PATTERN)
+_LINE_PATTERN = r"\A" + SEPARATOR.join(f" *+{field} *+" for field in _FIELD_PATTERNS) + r"\r?\z"
+_VALUES = {
+    name: f"try_cast(substring_index(substring_index(raw_line, '{SEPARATOR}', {no}), '{SEPARATOR}', -1) AS {kind})"
+    for no, (name, kind) in enumerate(_FIELD_TYPES.items(), 1)
+}
 _ON_SCALE = f"BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}"
 
-# One match decides a line. Only the few that fail it are taken apart to find the reason.
-IS_GOOD_LINE = f"coalesce(try_cast(regexp_extract(raw_line, r'{_LINE_PATTERN}') AS double) {_ON_SCALE}, false)"
+# One match decides a line. Only the few that fail it are split up to find the reason.
+IS_GOOD_LINE = f"coalesce(raw_line RLIKE r'{_LINE_PATTERN}' AND {_VALUES['rating']} {_ON_SCALE}, false)"
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """The good lines, with `user_id`, `movie_id`, `rating` and `rated_at` instead of the text."""
-    # Splitting at a single character spares Spark a regular expression for every line.
-    fields = F.expr(f"split(replace(raw_line, '{SEPARATOR}', ','), ',')")
-    return (
-        lines.where(IS_GOOD_LINE)
-        .withColumn("fields", fields)
-        .selectExpr(
-            "* EXCEPT (raw_line, fields)",
-            "try_cast(get(fields, 0) AS bigint) AS user_id",
-            "try_cast(get(fields, 1) AS bigint) AS movie_id",
-            "try_cast(get(fields, 2) AS double) AS rating",
-            "try_cast(get(fields, 3) AS bigint) AS rated_at",
-        )
-    )
+    values = (f"{value} AS {name}" for name, value in _VALUES.items())
+    return lines.where(IS_GOOD_LINE).selectExpr("* EXCEPT (raw_line)", *values)
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:

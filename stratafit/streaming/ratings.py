@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stratafit.functions.dates import epoch_date, epoch_year
 from stratafit.models.effects import EffectModel
+from stratafit.operators.totals import add_up
 from stratafit.plans.ratings.effects import PENALTY, fit_movie_user
-from stratafit.plans.ratings.incremental import add_up, with_shrunk_effect
+from stratafit.plans.ratings.incremental import with_shrunk_effect
 from stratafit.plans.ratings.preparation import FEATURES, IS_ON_SCALE, read_valid_ratings, with_features
 from stratafit.sources.lines import parse_rating_lines, rejected_rating_lines
 from stratafit.sources.tables import read_table, stream_table

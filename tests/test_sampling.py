@@ -6,7 +6,13 @@ from hashlib import md5
 
 import pytest
 
-from stratafit.operators.sampling import bootstrap_weights, repair_holdout, split_by_quantiles, split_stratified
+from stratafit.operators.sampling import (
+    bootstrap_weights,
+    repair_holdout,
+    split_by_quantiles,
+    split_stratified,
+    with_lot_prefix,
+)
 from stratafit.session import small_table
 from tests import brute_force
 from tests.support import as_tuples, assert_same_rows
@@ -41,6 +47,11 @@ def test_the_split_stays_exact_when_the_lots_are_anything_but_uniform(spark, pre
     assert held_out(split_stratified(rows, "label", "id", "salt")) == sorted(sorted(ids, key=lot)[:100])
 
 
+def test_stored_lot_prefixes_change_nothing(spark):
+    rows = with_lot_prefix(spark.range(30_000).selectExpr("id", "0 AS label"), "id", "salt")
+    assert held_out(split_stratified(rows, "label", "id", "salt")) == sorted(sorted(range(30_000), key=lot)[:3000])
+
+
 def test_a_fraction_outside_zero_to_one_is_refused(spark):
     with pytest.raises(ValueError, match="fraction"):
         split_stratified(spark.range(3), "id", "id", "salt", fraction=10)

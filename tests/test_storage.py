@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from stratafit.plans.ratings.incremental import add_up
+from stratafit.operators.totals import add_up
 from stratafit.session import small_table
 from stratafit.storage import tables
 from stratafit.storage.scratch import SHARED_FOLDER_SETTING, materialize, materialized
