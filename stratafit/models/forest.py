@@ -35,6 +35,8 @@ N_TREES = 500
 CELL_SIZE = 32_768
 QUERIES_PER_BLOCK = 32_768
 TREES_PER_GROVE = 5
+# Growing takes long, so cells get a task each until there are this many times the usual number.
+MAX_WAVES = 16
 
 _GROVES_SCHEMA = "cell bigint, feature array<int>, threshold array<double>, target array<int>"
 
@@ -105,11 +107,17 @@ class RandomForest:
     seed: int = SEED
     cell_size: int = CELL_SIZE
 
+    def __post_init__(self) -> None:
+        if self.n_trees < 1:
+            raise ValueError(f"A forest needs at least one tree, not {self.n_trees}.")
+
     def fit(self, train: DataFrame, mtry: int) -> ForestModel:
         """Grow a forest that tries `mtry` random features at every split.
 
         The trees are grown when the model is first saved or applied; save it to use it repeatedly.
         """
+        if not 1 <= mtry <= len(self.task.features):
+            raise ValueError(f"mtry must be from 1 to {len(self.task.features)}, not {mtry}.")
         n_groves = math.ceil(self.n_trees / TREES_PER_GROVE)
 
         def grow(cell: _Cell, share: slice) -> pa.Table:
@@ -122,7 +130,7 @@ class RandomForest:
         return ForestModel(self.task, *self._in_cells(points, n_groves, grow, _GROVES_SCHEMA))
 
     def out_of_bag_scores(self, points: DataFrame, n_resamples: int, mtrys: Sequence[int]) -> DataFrame:
-        """`accuracy` and `kappa` per `resample` and `mtry`, for the weighted points of a bootstrap.
+        """`accuracy` and `kappa` per `resample` and `mtry`, for the resampled points of a bootstrap.
 
         All forests are grown in one job. A task scores a forest's out-of-bag rows where it grew
         the forest and passes on only confusion counts.
@@ -147,14 +155,16 @@ class RandomForest:
         """Do `n_items` pieces of work in every cell, sharing them out if cells are fewer than cores."""
         features, n_classes, n_trees, seed = self.task.features, len(self.task.classes), self.n_trees, self.seed
         cells = Cells.fit(points, features, points.count(), self.cell_size)
-        n_shards = min(n_items, math.ceil(task_count(points.sparkSession) / 2**cells.depth))
+        n_cells, n_slots = 2**cells.depth, task_count(points.sparkSession)
+        n_shards = min(n_items, math.ceil(n_slots / n_cells))
+        n_tasks = min(n_cells * n_shards, MAX_WAVES * n_slots)
 
         def work_on_share(rows: pa.Table) -> pa.Table:
             share = slice(rows["shard"][0].as_py(), None, n_shards)
             return work(_Cell(rows, features, n_classes, n_trees, seed), share)
 
         copies = cells.assign(points).selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard")
-        return cells, by_block(copies).applyInArrow(work_on_share, schema)
+        return cells, by_block(copies, n_shards, n_tasks).applyInArrow(work_on_share, schema)
 
 
 class _Cell:

@@ -44,11 +44,11 @@ class KnnModel:
         def elect(asking: pa.Table, points: pa.Table, pairs: Neighbours) -> pa.Table:
             weights = list_matrix(points["weights"])[:, 0]
             query, votes, distance = _votes(pairs, points["class_no"].to_numpy(), weights, [k], n_classes)
-            result = asking.select(features).take(query)
-            result = result.append_column("winner", [votes[:, :, 0].argmax(axis=0)])
-            result = result.append_column("n_voters", [votes[:, :, 0].sum(axis=0)])
-            result = result.append_column("n_votes", [votes[:, :, 0].max(axis=0)])
-            return result.append_column("radius", [np.sqrt(distance[:, 0])])
+            votes, radius = votes[:, :, 0], np.sqrt(distance[:, 0])
+            return pa.table(
+                {name: asking[name].take(query) for name in features}
+                | {"winner": votes.argmax(0), "n_voters": votes.sum(0), "n_votes": votes.max(0), "radius": radius}
+            )
 
         schema = f"{self.task.feature_schema}, winner bigint, n_voters bigint, n_votes bigint, radius double"
         results = self.index.search(self.task.distinct_queries(rows), k, elect, schema)
@@ -59,7 +59,7 @@ class KnnModel:
 def out_of_bag_scores(
     task: ClassificationTask, points: DataFrame, ks: Sequence[int] = K_GRID, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """`accuracy` and `kappa` per `resample` and `k`, for the weighted points of a bootstrap.
+    """`accuracy` and `kappa` per `resample` and `k`, for the resampled points of a bootstrap.
 
     One neighbour search serves all resamples and all values of k; they differ only in how far
     down the same list of neighbours they count.

@@ -19,7 +19,7 @@ TRIALS_SCHEMA = "resample bigint, setting bigint, predicted bigint, actual bigin
 
 @dataclass(frozen=True)
 class ClassificationTask:
-    """Double feature columns, a label column and its classes. Ties go to the class listed first."""
+    """Numeric feature columns, a label column and its classes. Ties go to the class listed first."""
 
     features: tuple[str, ...]
     label: str
@@ -46,28 +46,23 @@ class ClassificationTask:
     def examples(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The features and `class_no` of the rows that have finite features and a listed class."""
         class_no = f"array_position(array({text_list(self.classes)}), {quoted(self.label)}) - 1"
-        coded = rows.selectExpr(*map(quoted, self.features), f"{class_no} AS class_no", *extra)
+        coded = rows.selectExpr(*self._doubles, f"{class_no} AS class_no", *extra)
         return coded.where(is_finite(*self.features)).where("class_no >= 0")
 
-    def weighted_points(self, rows: DataFrame, n_resamples: int | None = None) -> DataFrame:
-        """Merge equal examples into one point whose `weights` count them.
-
-        With `n_resamples`, the rows bring their own bootstrap `weights`, and these are added up.
-        """
-        if n_resamples is None:
-            examples, sums = self.examples(rows), "count(*)"
-        else:
-            examples = self.examples(rows, "weights")
-            sums = ", ".join(f"sum(weights[{i}])" for i in range(n_resamples))
-        columns = [F.expr(f"array({sums}) AS weights")]
-        if n_resamples is not None:
-            left_out = ", ".join(f"count_if(weights[{i}] = 0)" for i in range(n_resamples))
-            columns.append(F.expr(f"array({left_out}) AS out_of_bag"))
-        return examples.groupBy(*self.features, "class_no").agg(*columns)
+    def weighted_points(self, rows: DataFrame) -> DataFrame:
+        """Merge equal examples into one point whose single entry in `weights` counts them."""
+        return self.examples(rows).groupBy(*self.features, "class_no").agg(F.expr("array(count(*)) AS weights"))
+
+    def resampled_points(self, rows: DataFrame, n_resamples: int) -> DataFrame:
+        """Merge equal examples, adding up per resample their `weights` and those `out_of_bag`."""
+        drawn = ", ".join(f"sum(weights[{i}])" for i in range(n_resamples))
+        left_out = ", ".join(f"count_if(weights[{i}] = 0)" for i in range(n_resamples))
+        points = self.examples(rows, "weights").groupBy(*self.features, "class_no")
+        return points.agg(F.expr(f"array({drawn}) AS weights"), F.expr(f"array({left_out}) AS out_of_bag"))
 
     def distinct_queries(self, rows: DataFrame) -> DataFrame:
         """The distinct finite feature vectors among rows to be classified."""
-        return rows.select(*self.features).where(is_finite(*self.features)).distinct()
+        return rows.selectExpr(*self._doubles).where(is_finite(*self.features)).distinct()
 
     def trial_pairs(self, trials: DataFrame, parameter: str) -> DataFrame:
         """Turn the output of `count_trials` into pairs of class names for the metrics."""
@@ -79,6 +74,10 @@ class ClassificationTask:
             "n",
         )
 
+    @property
+    def _doubles(self) -> list[str]:
+        return [f"double({name}) AS {name}" for name in map(quoted, self.features)]
+
 
 def count_trials(
     resample: int,

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -31,6 +31,9 @@ GUIDE_ROWS_PER_CELL = 64
 ROOT_CELL = 1
 CUTS_SCHEMA = "node bigint, axis bigint, value double"
 
+# A prime, for dealing out cells that have different numbers of shards.
+_UNEVEN_STRIDE = 1_000_003
+
 
 def keep_freed_memory() -> None:
     """Stop a worker from returning each freed array to the system, which halves NumPy's speed.
@@ -199,17 +202,18 @@ class Blocks:
         self, copies: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Call `work` with each block's rows and the copies that are addressed to it."""
-        return by_block(self.rows).cogroup(by_block(copies)).applyInArrow(work, schema)
+        n_tasks = task_count(self.rows.sparkSession)
+        blocks, theirs = (by_block(side, _UNEVEN_STRIDE, n_tasks) for side in (self.rows, copies))
+        return blocks.cogroup(theirs).applyInArrow(work, schema)
 
 
-def by_block(rows: DataFrame):
-    """Group by `cell` and `shard`, dealing the groups out to the tasks in turn.
+def by_block(rows: DataFrame, stride: int, n_tasks: int) -> GroupedData:
+    """Group by `cell` and `shard`, and deal the groups out to tasks in turn, cells `stride` apart.
 
     The groups are small in bytes but costly to work on, so adaptive execution must not merge them
     into a few tasks, and with few groups a hash would leave cores idle.
     """
-    n_tasks = task_count(rows.sparkSession)
-    dealt = rows.selectExpr("*", f"int(pmod(cell * 1000003 + shard, {n_tasks})) AS task")
+    dealt = rows.selectExpr("*", f"int(pmod(cell * {stride} + shard, {n_tasks})) AS task")
     return dealt.repartitionById(n_tasks, "task").groupBy("task", "cell", "shard")
 
 

@@ -38,9 +38,9 @@ def with_tenure(
 def with_predecessors(rows: DataFrame, key: str, time: str, id_column: str, value: str) -> DataFrame:
     """Add `n_before` and `mean_before` over the entity's strictly earlier rows, and `position`.
 
-    `position` numbers an entity's rows from 1 by time and id. None of the four columns may be
-    null. Long histories are cut into slices that run their windows in separate tasks, and every
-    slice then adds the totals of the slices before it. The rows are shuffled once.
+    `position` numbers an entity's rows from 1 by time and id. The four columns hold numbers or
+    strings and no nulls. Long histories are cut into slices that run their windows in separate
+    tasks, and every slice then adds the totals of the slices before it. The rows are shuffled once.
     """
     entity, moment, row_id, amount = map(quoted, (key, time, id_column, value))
     sliced = _with_slices(rows, key, time, id_column)
@@ -100,7 +100,7 @@ def _with_slices(rows: DataFrame, key: str, time: str, id_column: str) -> DataFr
 
     entities = {(row.entity,) for row in chosen}
     cut_entities = small_table(spark, entities, rows.select(key).schema).selectExpr("*", "true AS _is_cut")
-    place = f"({quoted(key)}, {quoted(time)}, 0, {quoted(id_column)})"
+    place = f"struct({quoted(key)} AS entity, {quoted(time)} AS time, 0 AS side, {quoted(id_column)} AS id)"
     slice_no = _position_among(sorted(cuts), places, place)
     return (
         rows.join(F.broadcast(cut_entities), key, "left")

@@ -51,12 +51,13 @@ def lookup(
 def unmatched_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows that equal no known row in all shared columns, where null equals null.
 
-    The known rows, usually far more, are first cut down to those that match at all.
+    The known rows, usually far more, are first cut down to those whose hash matches some row's.
     """
-    shared = F.struct(*(name for name in rows.columns if name in known.columns)).alias("_shared")
-    matches = lookup(known.select(shared), rows.select(shared).distinct(), how="left_semi")
-    unmatched = lookup(rows.select("*", shared), materialize(matches.distinct()), how="left_anti")
-    return unmatched.drop("_shared")
+    columns = [name for name in rows.columns if name in known.columns]
+    shared, digest = F.struct(*columns).alias("_shared"), F.xxhash64(*columns).alias("_digest")
+    digests = materialize(rows.select(digest).distinct())
+    candidates = lookup(known.select(shared, digest), digests, how="left_semi").select("_shared").distinct()
+    return lookup(rows.select("*", shared), materialize(candidates), how="left_anti").drop("_shared")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -11,9 +11,8 @@ Points carry `weights`, the number of rows they stand for in each of one or more
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,26 +22,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stratafit.functions.sql import quoted, quoted_list
-from stratafit.operators.cells import ROOT_CELL, Blocks, Cells, keep_freed_memory, list_matrix, matrix
+from stratafit.operators.cells import ROOT_CELL, Blocks, Cells, list_matrix, matrix
+from stratafit.operators.distances import Neighbours, find_reach, needed_pairs, sorted_pairs
 from stratafit.operators.joins import lookup
 from stratafit.storage.scratch import materialize
 
 CELL_SIZE = 4096
 # Up to this many cells' worth of points, the shuffles between cells cost more than they save.
 UNCUT_CELLS = 8
-# A cell sends a visitor about this many times k points at most.
-CROWD_FACTOR = 4
-# Distances held in memory at a time.
-CHUNK_DISTANCES = 2**20
-
-
-class Neighbours(NamedTuple):
-    """Row numbers of queries and points with their squared distance, by query and then distance."""
-
-    query: np.ndarray
-    point: np.ndarray
-    distance: np.ndarray
-
 
 Answer = Callable[[pa.Table, pa.Table, Neighbours], pa.Table]
 
@@ -73,6 +60,8 @@ class NeighbourIndex:
         sample, ties included. With a `visit_share` below 1 it visits only the cells within that
         share of the distance, which is cheaper and may miss a few of the farthest neighbours.
         """
+        if k < 1:
+            raise ValueError(f"The number of neighbours must be at least 1, not {k}.")
         features, empty = self.cells.features, to_arrow_schema(StructType.fromDDL(schema)).empty_table()
         blocks = Blocks.split(self.cells.assign(queries), features, self.cell_size)
         nearby = blocks.copies(self.points)
@@ -89,8 +78,8 @@ class NeighbourIndex:
             if "reach" in asking.column_names:
                 reach = asking["reach"].to_numpy()
             else:
-                reach = _reach(here, there, list_matrix(points["weights"]), k)
-            return answer(asking, points, _sorted_pairs(here, there, reach)).cast(empty.schema)
+                reach = find_reach(here, there, list_matrix(points["weights"]), k)
+            return answer(asking, points, sorted_pairs(here, there, reach)).cast(empty.schema)
 
         return blocks.meet(nearby, answer_block, schema)
 
@@ -103,7 +92,7 @@ class NeighbourIndex:
         def plan_visits(asking: pa.Table, points: pa.Table) -> pa.Table:
             here, reach = matrix(asking, features), np.full(len(asking), np.inf)
             if len(points):
-                reach = _reach(here, matrix(points, features), list_matrix(points["weights"]), k)
+                reach = find_reach(here, matrix(points, features), list_matrix(points["weights"]), k)
             row, cell = cuts.value.within(here, reach * visit_share**2)
             visitors = asking.drop_columns("task").rename_columns(names).take(row)
             return visitors.append_column("reach", [reach[row]]).append_column("cell", [cell])
@@ -120,8 +109,10 @@ class NeighbourIndex:
             homes = np.column_stack([visitors["home"], visitors["home_shard"]])
             blocks, block_of = np.unique(homes, axis=0, return_inverse=True)
             is_wanted = np.zeros((len(blocks), len(points)), bool)
-            for visitor, point in _wanted_pairs(visitors, points, features, k):
-                is_wanted[block_of[visitor], point] = True
+            if len(points):
+                here, there, reach = matrix(visitors, features), matrix(points, features), visitors["reach"].to_numpy()
+                for visitor, point in needed_pairs(here, there, reach, list_matrix(points["weights"]), k):
+                    is_wanted[block_of[visitor], point] = True
             block, point = np.nonzero(is_wanted)
             wanted = points.select(names).take(point)
             return wanted.append_column("cell", [blocks[block, 0]]).append_column("shard", [blocks[block, 1]])
@@ -169,80 +160,3 @@ def nearest_rows(
         queries.select(*features).distinct(), k, list_nearest, f"{columns}, place int, distance double", visit_share
     )
     return lookup(queries, materialize(nearest), features, "inner")
-
-
-def _wanted_pairs(
-    visitors: pa.Table, points: pa.Table, features: Sequence[str], k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs within reach. Where a reach from a sparse cell covers a dense one, it is tightened."""
-    if not len(points):
-        return
-    here, there, reach = matrix(visitors, features), matrix(points, features), visitors["reach"].to_numpy()
-    n_within = np.zeros(len(here), int)
-    for visitor, point in _screened_pairs(here, there, reach):
-        np.add.at(n_within, visitor, 1)
-        is_modest = n_within[visitor] <= CROWD_FACTOR * k
-        yield visitor[is_modest], point[is_modest]
-    greedy = np.flatnonzero(n_within > CROWD_FACTOR * k)
-    tighter = np.minimum(reach[greedy], _reach(here[greedy], there, list_matrix(points["weights"]), k))
-    for visitor, point in _screened_pairs(here[greedy], there, tighter):
-        yield greedy[visitor], point
-
-
-def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Squared distances along the last axis, added in column order so that ties are exact."""
-    return sum(np.square(queries[..., i] - points[..., i]) for i in range(points.shape[-1]))
-
-
-def _lower_bounds(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Chunk by chunk, just under the squared distance of every query to every point.
-
-    A matrix product is many times faster than exact differences. Taking a sliver off the squared
-    lengths outweighs its rounding errors, so it can rule pairs out but never loses one.
-    """
-    keep_freed_memory()
-    centre = np.median(points, axis=0)
-    here, there = queries - centre, points - centre
-    here_length, there_length = (np.square(side).sum(axis=1) * (1 - 1e-12) for side in (here, there))
-    left = np.column_stack([-2 * here, here_length, np.ones(len(here))])
-    right = np.vstack([there.T, np.ones(len(there)), there_length])
-    step = max(1, CHUNK_DISTANCES // len(points))
-    for start in range(0, len(queries), step):
-        yield slice(start, start + step), left[start : start + step] @ right
-
-
-def _screened_pairs(
-    queries: np.ndarray, points: np.ndarray, reach: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunk by chunk, the row numbers of the pairs that may be within the query's reach."""
-    for rows, bounds in _lower_bounds(queries, points):
-        query, point = np.divmod(np.flatnonzero(~(bounds > reach[rows, None])), len(points))
-        yield query + rows.start, point
-
-
-def _sorted_pairs(queries: np.ndarray, points: np.ndarray, reach: np.ndarray) -> Neighbours:
-    chunks = []
-    for query, point in _screened_pairs(queries, points, reach):
-        distance = _distances(queries[query], points[point])
-        order = np.lexsort([distance, query])
-        chunks.append((query[order], point[order], distance[order]))
-    return Neighbours(*map(np.concatenate, zip(*chunks)))
-
-
-def _reach(queries: np.ndarray, points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """A squared distance from each query that covers a weight of k in every sample, or infinity."""
-    reach = np.full(len(queries), np.inf)
-    if weights.sum(axis=0).min() < k:
-        return reach
-    for rows, bounds in _lower_bounds(queries, points):
-        pending, count = np.arange(len(bounds)), k
-        while len(pending):
-            count = min(2 * count, len(points))
-            nearest = np.argpartition(bounds[pending], count - 1, axis=1)[:, :count]
-            distance = _distances(queries[rows][pending, None], points[nearest])
-            nearest = np.take_along_axis(nearest, distance.argsort(axis=1), axis=1)
-            n_short = (weights[nearest].cumsum(axis=1).min(axis=2) < k).sum(axis=1)
-            done = n_short < count
-            reach[rows.start + pending[done]] = np.sort(distance, axis=1)[done, n_short[done]]
-            pending = pending[~done]
-    return reach

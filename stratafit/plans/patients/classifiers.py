@@ -40,7 +40,7 @@ PROBABILITY_COLUMNS = tuple(f"probabilities[{i}] AS p_{name.lower()}" for i, nam
 
 def bootstrap_points(sets: PatientSets) -> DataFrame:
     """The distinct training patients with their weights in every bootstrap resample."""
-    return materialize(DIAGNOSIS_TASK.weighted_points(sets.resampled(), RESAMPLES))
+    return materialize(DIAGNOSIS_TASK.resampled_points(sets.resampled(), RESAMPLES))
 
 
 def tune_knn(points: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def diagnose_intake(
     folder = output.subfolder("forest")
     RandomForest(DIAGNOSIS_TASK, n_trees).fit(read_patient_sets(spark, data_dir).train, MTRY).save(folder)
 
-    intake = with_intake_status(read_table(spark, data_dir, "patient_intake").distinct())
+    intake = with_intake_status(materialize(read_table(spark, data_dir, "patient_intake").distinct()))
     refused = output.write("refused_intake", intake.where("status <> 'scored'"))
     scored = ForestModel.load(folder).transform(intake.where("status = 'scored'"))
     diagnoses = scored.selectExpr("intake_id", "status", "prediction", "array_max(probabilities) AS confidence")

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.functions.sql import text_list
-from stratafit.operators.joins import lookup
+from stratafit.operators.joins import key_census, lookup
 from stratafit.operators.metrics import accuracy_kappa, as_pairs, class_errors, confusion_matrix
 from stratafit.plans.patients.preparation import DIAGNOSES, IS_DIAGNOSED
 from stratafit.sources.tables import read_table
 
 
-def opinion_pairs(readings: DataFrame, patients: DataFrame, by: str) -> DataFrame:
+def opinion_pairs(readings: DataFrame, patients: DataFrame, by: str, counts: DataFrame | None = None) -> DataFrame:
     """Pair each distinct reading's opinion with its patient's diagnosis, if both are exact classes."""
     opinions = readings.where(f"opinion IN ({text_list(DIAGNOSES)})")
     diagnoses = patients.where(IS_DIAGNOSED).select("patient_id", "diagnosis")
-    return as_pairs(lookup(opinions, diagnoses, "patient_id", "inner"), "opinion", "diagnosis", [by])
+    return as_pairs(lookup(opinions, diagnoses, "patient_id", "inner", counts), "opinion", "diagnosis", [by])
 
 
 def reader_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,5 +35,6 @@ def reading_class_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = read_table(spark, data_dir, "patient_readings").drop("read_at").distinct()
-    return opinion_pairs(readings, read_table(spark, data_dir, "patients"), "reader_id")
+    readings, patients = (read_table(spark, data_dir, name) for name in ("patient_readings", "patients"))
+    counts = key_census(readings, ["patient_id"])
+    return opinion_pairs(readings.drop("read_at").distinct(), patients, "reader_id", counts)

@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 from stratafit.functions.csv import csv_fields, csv_records
 from stratafit.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, matches
 from stratafit.functions.sql import quoted, text, text_list
-from stratafit.operators.joins import lookup
-from stratafit.storage.scratch import materialize
 
 BLOCK_RECORDS = 5_000
-_LAST_BLOCK_NO = 2**31 - 1
 
 # How a CSV file spells a missing value.
 MISSING_MARKERS = ("", "NA")
@@ -47,38 +44,6 @@ def record_blocks(files: DataFrame, block_records: int = BLOCK_RECORDS) -> DataF
     )
 
 
-def record_blocks_from_lines(lines: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
-    """Build the blocks of files that are too large for one task.
-
-    Each `line` comes with its `file_id`, the `section` of the file that one task has read, and its
-    `position` in there. A record may span sections, as long as it is shorter than one.
-    """
-    text_of_lines = r"'\n' || array_join(sort_array(collect_list(struct(section_no, position, line))).line, '\n')"
-    block_key = ["file_id", "home_section", "block_no"]
-    blocks = materialize(
-        _with_block_keys(lines, block_records)
-        .groupBy(*block_key)
-        .agg(F.expr(rf"{text_of_lines} || '\n' AS text"))
-        .select(*block_key, csv_records("text").alias("records"))
-        .selectExpr("*", "size(records) AS n_records")
-    )
-    # The records ahead of a block are those of earlier sections and those ahead within its own.
-    sections = blocks.groupBy("file_id", "home_section").agg(F.expr("sum(n_records) AS n"))
-    ahead = sections.selectExpr("* EXCEPT (n)", f"{_sum_ahead('n', 'file_id', 'home_section')} AS n_earlier")
-    numbered = blocks.join(ahead, ["file_id", "home_section"]).selectExpr(
-        "file_id", "records", f"n_earlier + {_sum_ahead('n_records', 'file_id, home_section', 'block_no')} AS n_ahead"
-    )
-    headers = numbered.where("n_ahead = 0 AND size(records) > 0").selectExpr("file_id", "get(records, 0) AS header")
-    headers = materialize(headers.withColumn("header", csv_fields("header")))
-    file_sizes = sections.groupBy("file_id").agg(F.expr("sum(n) AS n"))
-    return lookup(numbered, headers, "file_id", "inner", file_sizes).selectExpr(
-        "file_id",
-        "header",
-        "greatest(n_ahead, 1) AS first_no",
-        "if(n_ahead = 0, slice(records, 2, size(records)), records) AS records",
-    )
-
-
 def named_fields(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record that fits its header, with the text of the named columns.
 
@@ -127,44 +92,6 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _with_block_keys(lines: DataFrame, block_records: int) -> DataFrame:
-    """Add `home_section` and `block_no` such that all lines of a record fall into the same block.
-
-    A line opens a record if an even number of quotes precede it in its file. A section's last
-    record gets a block of its own, which the next section's leading lines can join unasked.
-    """
-    counted = lines.selectExpr("*", """length(line) - length(replace(line, '"')) AS n_quotes""")
-    sections = materialize(
-        counted.groupBy("file_id", "section")
-        .agg(F.expr("sum(n_quotes) AS n_quotes"))
-        .selectExpr(
-            "* EXCEPT (n_quotes)",
-            "row_number() OVER (PARTITION BY file_id ORDER BY section) AS section_no",
-            f"{_sum_ahead('n_quotes', 'file_id', 'section')} AS n_quotes_earlier",
-        )
-    )
-    n_quotes_ahead = f"n_quotes_earlier + {_sum_ahead('n_quotes', 'file_id, section', 'position')}"
-    in_section = "PARTITION BY file_id, section"
-    return (
-        counted.join(sections, ["file_id", "section"])
-        .selectExpr("*", f"int(({n_quotes_ahead}) & 1 = 0) AS opens_record")
-        .selectExpr(
-            "*",
-            f"sum(opens_record) OVER ({in_section} ORDER BY position) AS n_opened",
-            f"sum(opens_record) OVER ({in_section}) AS n_in_section",
-        )
-        .selectExpr(
-            "*",
-            "if(n_opened = 0, section_no - 1, section_no) AS home_section",
-            f"if(n_opened IN (0, n_in_section), {_LAST_BLOCK_NO}, n_opened div {block_records}) AS block_no",
-        )
-    )
-
-
-def _sum_ahead(value: str, group: str, order: str) -> str:
-    return f"(sum({value}) OVER (PARTITION BY {group} ORDER BY {order}) - {value})"
-
-
 def _records(blocks: DataFrame) -> DataFrame:
     """One row per record, with its `record_no`, its `fields` and the header's size `n_expected`."""
     return (

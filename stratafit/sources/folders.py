@@ -7,9 +7,11 @@ name without a number gets a negative id derived from the name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratafit.session import small_table
-from stratafit.sources.csv_files import record_blocks, record_blocks_from_lines
+from stratafit.sources.csv_files import record_blocks
+from stratafit.sources.large_csv import record_blocks_from_lines
 from stratafit.storage.scratch import materialize
 
 # A larger CSV file is not read by one task, but line by line by many.
@@ -34,20 +36,31 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_folder(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_CSV_BYTES) -> DataFrame:
     """The records of all UTF-8 CSV files, of any size, as the blocks that `csv_files` works on."""
 
-    def files(file_format: str, condition: str) -> DataFrame:
+    def scan(file_format: str) -> DataFrame:
         listed = spark.read.load(str(folder), file_format, pathGlobFilter="*.csv", lineSep="\n")
-        chosen = listed.where(f"_metadata.file_size {condition}").select("*", "_metadata.*")
-        return chosen.selectExpr("*", f"{_FILE_ID} AS file_id")
+        return listed.select("*", "_metadata.*").selectExpr("*", f"{_FILE_ID} AS file_id")
 
-    small_files = files("binaryFile", f"<= {whole_bytes}")
+    files = scan("binaryFile")
+    [(largest_size, shared_id)] = (
+        files.groupBy("file_id")
+        .agg(F.expr("max(file_size) AS size"), F.expr("count(*) AS n_files"))
+        .selectExpr("coalesce(max(size), 0)", "min(file_id) FILTER (WHERE n_files > 1)")
+        .collect()
+    )
+    if shared_id is not None:
+        raise ValueError(f"Several CSV files in {folder} have the number {shared_id}, which must identify one.")
+
+    small_files = files.where(f"file_size <= {whole_bytes}")
     blocks = record_blocks(small_files.selectExpr("file_id", "make_valid_utf8(string(content)) AS csv_text"))
-    lines = files("text", f"> {whole_bytes}").selectExpr(
+    if largest_size <= whole_bytes:
+        return blocks
+    lines = scan("text").where(f"file_size > {whole_bytes}").selectExpr(
         "file_id",
         "file_block_start AS section",
         "monotonically_increasing_id() AS position",
         "make_valid_utf8(value) AS line",
     )
-    return blocks if lines.isEmpty() else blocks.unionByName(record_blocks_from_lines(lines))
+    return blocks.unionByName(record_blocks_from_lines(lines))
 
 
 def read_line_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from stratafit.plans.ratings.incremental import with_shrunk_effect
 from stratafit.plans.ratings.preparation import FEATURES, IS_ON_SCALE, read_valid_ratings, with_features
 from stratafit.sources.lines import parse_rating_lines, rejected_rating_lines
 from stratafit.sources.tables import read_table, stream_table
+from stratafit.storage.scratch import cached
 from stratafit.storage.tables import OutputFolder
 from stratafit.streaming.runner import catch_up
 
@@ -45,9 +46,10 @@ def stream_rating_features(spark: SparkSession, data_dir: str, output_dir: str |
     movies = read_table(spark, data_dir, "movies")
 
     def clean(events: DataFrame, batch_no: int) -> None:
-        judged = with_features(events, movies)
-        kept.add_batch(batch_no, judged.where("outcome = 'kept'").select("event_id", *FEATURES))
-        dropped.add_batch(batch_no, judged.where("outcome <> 'kept'").selectExpr(*events.columns, "outcome AS reason"))
+        with cached(with_features(events, movies)) as judged:
+            kept.add_batch(batch_no, judged.where("outcome = 'kept'").select("event_id", *FEATURES))
+            faulty = judged.where("outcome <> 'kept'")
+            dropped.add_batch(batch_no, faulty.selectExpr(*events.columns, "outcome AS reason"))
 
     catch_up(stream_table(spark, data_dir, "rating_feed"), output, "event_features", clean, "event_id")
     return kept.read()

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.session import small_table
@@ -50,7 +52,7 @@ def catch_up(
             batch.count()
             handle(batch, batch_id + 1)
 
-    rows = stream if once_per is None else stream.dropDuplicates([once_per])
+    rows = stream if once_per is None else _thin_copies(stream, once_per).dropDuplicates([once_per])
     writer = rows.writeStream.foreachBatch(handle_batch).trigger(availableNow=True)
     with _defaults(output.spark, STATE_SETTINGS):
         query = writer.start(checkpointLocation=child(output.path, f"_checkpoints/{name}"))
@@ -59,6 +61,20 @@ def catch_up(
         handle(small_table(output.spark, [], stream.schema), 0)
 
 
+def _thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop the copies that lie close together in the input.
+
+    Streaming deduplication has no map-side step, so all copies of a much repeated row would
+    otherwise be shuffled to one task.
+    """
+
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(keep_first, stream.schema)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]

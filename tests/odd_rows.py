@@ -79,6 +79,7 @@ ODD_ROWS = {
         (8, 2**62, 1, 4.1, LAST_SECOND),
         (9, 2**62 + 1, 1, 4.0, LAST_SECOND + 1),
         (10, 7, -8, 2.0, 0),
+        (11, 7, 2, None, None),
         # A third of all rows: one user, one movie and few distinct times.
         *((100 + i, 7, -9, 1.0 + i % 9 / 2, NEW_YEARS_EVE + i // 1000 * 10**8) for i in range(2700)),
     ],
@@ -86,6 +87,8 @@ ODD_ROWS = {
     "rating_feed": [
         (1, -5, -9, 2.0, NEW_YEARS_EVE + 1, MOMENT),
         (2, -6, -7, nan, None, MOMENT),
+        (6, 7, 1, nan, NEW_YEARS_EVE, MOMENT),
+        (7, 7, 2, None, None, MOMENT),
         (3, 7, -8, 4.0, 0, datetime(1960, 1, 1, tzinfo=UTC)),
         (4, 2**62 + 1, 1, 4.0, LAST_SECOND, MOMENT),
         *[(5, 7, 1, 3.0, NEW_YEARS_EVE, MOMENT)] * 300,

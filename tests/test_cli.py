@@ -29,7 +29,7 @@ def test_every_job_is_in_the_help_and_in_the_readme():
 
 def test_the_readme_example_runs_on_other_data(spark, capsys):
     orders = spark.range(400).selectExpr(
-        *("id AS order_id", "id % 7 AS shop", "id % 11 AS product", "rand(1) AS weight", "rand(2) AS price"),
+        *("id AS order_id", "id % 7 AS shop", "id % 11 AS product", "int(id % 13) AS weight", "rand(2) AS price"),
         *("double(1 + product % 5) AS stars", "if(price > 0.5, 'returned', 'kept') AS outcome"),
     )
     [example] = [code for code in re.findall(r"```python\n(.*?)```", README, re.DOTALL) if "orders" in code]

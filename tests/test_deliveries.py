@@ -156,3 +156,9 @@ def test_file_ids_come_from_the_names(spark, tmp_path):
     ids = {row.header[0]: row.file_id for row in read_csv_folder(spark, tmp_path).collect()}
     assert ids.pop("\N{REPLACEMENT CHARACTER}") < 0
     assert ids == {"a": 12, "b": -4}
+
+
+def test_two_csv_files_with_one_number_are_refused(spark, tmp_path):
+    write_files(tmp_path, {"north-1.csv": "a", "south-01.csv": "b"})
+    with pytest.raises(ValueError, match="number 1,"):
+        read_csv_folder(spark, tmp_path)

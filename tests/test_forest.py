@@ -66,6 +66,12 @@ def test_the_grid_spans_two_to_all_features():
     assert (mtry_grid(6), mtry_grid(1)) == ((2, 4, 6), (1,))
 
 
+@pytest.mark.parametrize(("n_trees", "mtry", "complaint"), [(0, 2, "one tree"), (5, 7, "from 1 to 6")])
+def test_impossible_settings_are_refused(spark, n_trees, mtry, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        RandomForest(DIAGNOSIS_TASK, n_trees).fit(spark.range(1), mtry)
+
+
 def test_the_forest_is_about_as_accurate_as_neighbours(spark, data_dir, knn_accuracy):
     scored = classify_forest(spark, data_dir).toArrow().to_pandas()
     probabilities = scored.filter(like="p_").to_numpy()

@@ -80,7 +80,7 @@ def test_out_of_bag_scores_are_exact_across_many_small_cells(spark):
     (train, labels), ks = awkward_points(1200, seed=3), [1, 4, 15]
     resamples = np.random.default_rng(4).poisson(1, (3, len(train)))
     weights = small_table(spark, enumerate(resamples.T.tolist()), "id long, weights array<long>")
-    points = TASK.weighted_points(table(spark, train, labels).join(weights, "id"), 3)
+    points = TASK.resampled_points(table(spark, train, labels).join(weights, "id"), 3)
     curve = tuning_curve(knn.out_of_bag_scores(TASK, points, ks, cell_size=64), "k", ks, prefer_larger=True)
     assert_same_rows(curve.drop("n_evaluated"), brute_force.knn_curve(train, labels, resamples, ks))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stratafit.operators.history import with_predecessors, with_tenure
 from stratafit.operators.imputation import impute_mean
-from stratafit.operators.joins import lookup
+from stratafit.operators.joins import lookup, unmatched_rows
 from stratafit.operators.quantiles import exact_quantiles
 from stratafit.operators.ranking import mark_best, number_rows
 from stratafit.operators.unseen import first_unseen
@@ -38,6 +38,12 @@ def test_salted_lookup_spreads_a_dominant_key(spark, without_broadcast):
     assert max(size for _, size in sizes) < 20_000
 
 
+def test_null_matches_null_when_looking_for_unmatched_rows(spark):
+    rows = small_table(spark, [("same", 1, None), ("swapped", None, 1), ("new", 2, 2)], "note string, a int, b int")
+    known = small_table(spark, [(None, 1), (None, 1)], "b int, a int")
+    assert as_tuples(unmatched_rows(rows, known).select("note").sort("note")) == [("new",), ("swapped",)]
+
+
 def test_quantiles_are_exact_on_awkward_distributions(spark):
     generator, n = np.random.default_rng(0), 3001
     columns = {

@@ -61,6 +61,11 @@ def test_repeats_are_recognised_after_a_batch_that_was_written_but_not_committed
     assert_same_rows(resumed, run_sql(ratings_sql.STREAM_MOVIE_EFFECTS, odd_dir))
 
 
+def test_a_stream_to_which_nothing_has_been_delivered_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "rating_feed.parquet").mkdir()
+    assert ratings.stream_movie_effects(spark, tmp_path).collect() == []
+
+
 def test_arriving_patients_are_diagnosed_once_each(spark, odd_dir, tmp_path):
     job = patients.stream_diagnose_intake
     streamed = run_with_a_stop(spark, odd_dir, tmp_path, job, "patient_intake", "intake_diagnoses")
