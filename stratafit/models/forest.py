@@ -35,7 +35,8 @@ N_TREES = 500
 CELL_SIZE = 32_768
 QUERIES_PER_BLOCK = 32_768
 TREES_PER_GROVE = 5
-# Growing takes long, so cells get a task each until there are this many times the usual number.
+# Cells take long and differ in cost, so they are spread over several times the usual number of tasks.
+MIN_WAVES = 4
 MAX_WAVES = 16
 
 _GROVES_SCHEMA = "cell bigint, feature array<int>, threshold array<double>, target array<int>"
@@ -152,11 +153,11 @@ class RandomForest:
     def _in_cells(
         self, points: DataFrame, n_items: int, work: Callable[[_Cell, slice], pa.Table], schema: str
     ) -> tuple[Cells, DataFrame]:
-        """Do `n_items` pieces of work in every cell, sharing them out if cells are fewer than cores."""
+        """Do `n_items` pieces of work in every cell, sharing them among tasks if the cells are few."""
         features, n_classes, n_trees, seed = self.task.features, len(self.task.classes), self.n_trees, self.seed
         cells = Cells.fit(points, features, points.count(), self.cell_size)
         n_cells, n_slots = 2**cells.depth, task_count(points.sparkSession)
-        n_shards = min(n_items, math.ceil(n_slots / n_cells))
+        n_shards = min(n_items, n_slots, math.ceil(MIN_WAVES * n_slots / n_cells))
         n_tasks = min(n_cells * n_shards, MAX_WAVES * n_slots)
 
         def work_on_share(rows: pa.Table) -> pa.Table:

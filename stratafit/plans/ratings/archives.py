@@ -46,24 +46,28 @@ class ArchiveLoader:
         return self.output.table("catalogue", merge=_latest_entries)
 
     def load(self, archives: DataFrame) -> None:
-        """Load the archives that no earlier run has seen, as one batch.
+        """Load the archives that no earlier run has seen.
 
         A batch's files are noted in `manifest` first and in `deliveries` last. A batch that was
-        stopped in between is finished with exactly the noted files before a new one begins.
+        stopped in between is finished with exactly the noted files before a new one begins. One
+        batch takes all new files, unless some share an id and have to wait their turn.
         """
         manifest, deliveries = self.output.table("manifest"), self.output.table("deliveries")
         if manifest.last_batch_no > deliveries.last_batch_no:
             self._load_last_batch(archives, manifest, deliveries)
-        batch_no = manifest.last_batch_no + 1
-        manifest.add_batch(batch_no, _new_files(archives, deliveries).withColumn("batch_no", F.lit(batch_no)))
-        self._load_last_batch(archives, manifest, deliveries)
-
-    def _load_last_batch(self, archives: DataFrame, manifest: Table, deliveries: Table) -> None:
+        are_waiting = True
+        while are_waiting:
+            batch_no = manifest.last_batch_no + 1
+            manifest.add_batch(batch_no, _next_files(archives, deliveries).withColumn("batch_no", F.lit(batch_no)))
+            are_waiting = self._load_last_batch(archives, manifest, deliveries)
+
+    def _load_last_batch(self, archives: DataFrame, manifest: Table, deliveries: Table) -> bool:
+        """Load the files noted last, and say whether others were left waiting."""
         batch_no = manifest.last_batch_no
         files = manifest.read().where(f"batch_no = {batch_no}")
-        wanted = files.where("NOT is_repeat").select(*_FILE_KEY)
+        wanted = files.where("NOT is_repeat")
+        [(lowest_id, are_waiting)] = wanted.selectExpr("min(archive_id)", "count_if(n_with_id > 1) > 0").collect()
         # New archives have high ids, and this filter lets Spark skip the older files unread.
-        [(lowest_id,)] = wanted.agg(F.min("archive_id")).collect()
         fresh = archives.where(F.col("archive_id") >= lowest_id).join(wanted, _FILE_KEY, "left_semi")
         members = [member for member in (self.ratings_member, self.movies_member) if member]
         with cached(unpack(fresh, members)) as blocks:
@@ -74,6 +78,7 @@ class ArchiveLoader:
             opened = receipts(blocks).selectExpr("*", "if(damage IS NULL, 'loaded', 'damaged') AS status")
             skipped = files.where("is_repeat").selectExpr(*_FILE_KEY, "'repeated' AS status")
             deliveries.add_batch(batch_no, opened.unionByName(skipped, allowMissingColumns=True))
+        return are_waiting
 
     def _load_ratings(self, lines: DataFrame, batch_no: int) -> None:
         self.ratings.add_batch(batch_no, parse_rating_lines(lines))
@@ -119,8 +124,8 @@ def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _new_files(archives: DataFrame, deliveries: Table) -> DataFrame:
-    """The files not seen before. One `is_repeat` if its id is loaded or taken by an earlier name."""
+def _next_files(archives: DataFrame, deliveries: Table) -> DataFrame:
+    """Among the files not seen before, all repeats of loaded ids and the first by name of each other id."""
     files = archives.select(*_FILE_KEY)
     if deliveries.exists():
         seen = deliveries.read()
@@ -128,8 +133,13 @@ def _new_files(archives: DataFrame, deliveries: Table) -> DataFrame:
         files = files.join(seen, _FILE_KEY, "left_anti").join(loaded, "archive_id", "left")
     else:
         files = files.withColumn("status", F.lit(None))
-    is_repeat = "status IS NOT NULL OR file_name > min(file_name) OVER (PARTITION BY archive_id)"
-    return files.selectExpr(*_FILE_KEY, f"{is_repeat} AS is_repeat")
+    with_id = "OVER (PARTITION BY archive_id)"
+    return (
+        files.selectExpr(*_FILE_KEY, "status IS NOT NULL AS is_repeat", f"count(*) {with_id} AS n_with_id")
+        .withColumn("first_name", F.expr(f"min(file_name) {with_id}"))
+        .where("is_repeat OR file_name = first_name")
+        .drop("first_name")
+    )
 
 
 def _latest_entries(entries: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """Stored tables that start from the rating history and absorb the feed batch by batch.
 
 The history is batch 0. Later batches must be numbered in rising order; one that is applied again,
-whether it had finished or not, counts once.
+whether it had finished or not, counts once. The jobs number a batch by the arrival time at which it
+ends, so a later run knows where to go on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.sql import double
@@ -22,6 +22,9 @@ from stratafit.storage.tables import OutputFolder, Table
 
 N_BATCHES = 3
 
+# Arrival times are counted in microseconds from the year 0, which makes all of them positive.
+_MICROS_BEFORE_1970 = 62_167_219_200 * 10**6
+
 _EVENT_FAULT = f"""CASE WHEN NOT coalesce({IS_ON_SCALE}, false) THEN 'bad_rating'
                         WHEN rated_at IS NULL THEN 'no_time' END"""
 
@@ -42,6 +45,10 @@ class CurrentRatings:
         self.output.table("invalid_events").add_batch(batch_no, invalid)
         self._table.add_batch(batch_no, self._versions(events, "event_id", is_feed=True))
 
+    def progress(self) -> tuple[int, int]:
+        """The numbers of the last finished batch and of the last one begun."""
+        return self._table.last_batch_no, self.output.table("invalid_events").last_batch_no
+
     def read(self) -> DataFrame:
         """The current table, with the `origin` and `origin_id` of each rating."""
         return self._table.read().selectExpr(
@@ -83,6 +90,10 @@ class MovieStatistics:
         # Written last, so that a batch that was interrupted does not take its own events for repeats.
         counted.add_batch(batch_no, fresh.select("event_id"))
 
+    def progress(self) -> tuple[int, int]:
+        """The numbers of the last finished batch and of the last one begun."""
+        return max(self.output.table("counted_events").last_batch_no, 0), self._table.last_batch_no
+
     def effects(self, penalty: float = PENALTY) -> DataFrame:
         """The stored statistics with each movie's shrunk `effect` around the current mean."""
         return with_shrunk_effect(self._table.read(), "n_history + n_feed", penalty).drop("mu")
@@ -105,23 +116,28 @@ def with_shrunk_effect(statistics: DataFrame, count: str, penalty: float) -> Dat
     return statistics.selectExpr("*", f"{double(mu)} AS mu", f"{effect} AS effect")
 
 
-def arrival_batches(feed: DataFrame, n_batches: int) -> Iterator[tuple[int, DataFrame]]:
-    """Cut a feed into numbered batches that cover equally long spans of arrival time."""
-    arrival = "unix_micros(arrived_at)"
-    [(first, last)] = feed.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").collect()
-    edges = [first + (last + 1 - first) * i // n_batches for i in range(n_batches + 1)]
-    for batch_no, (start, end) in enumerate(pairwise(edges), 1):
-        yield batch_no, feed.where(f"arrived_at >= timestamp_micros({start}) AND arrived_at < timestamp_micros({end})")
+def absorb(stored: CurrentRatings | MovieStatistics, history: DataFrame, feed: DataFrame, n_batches: int) -> None:
+    """Store the history if need be, then apply what has arrived since the last batch.
+
+    An interrupted batch is repeated first. The new events follow in equally long spans of time.
+    """
+    stored.load_history(history)
+    finished, begun = stored.progress()
+    ends = [finished, begun] if begun > finished else [finished]
+    arrival = f"unix_micros(arrived_at) + {_MICROS_BEFORE_1970}"
+    [(first, last)] = feed.where(~_arrived_by(ends[-1])).selectExpr(f"min({arrival})", f"max({arrival})").collect()
+    if first is not None:
+        ends += sorted({first + (last - first) * i // n_batches for i in range(1, n_batches + 1)})
+    for start, end in pairwise(ends):
+        stored.apply(end, feed.where(~_arrived_by(start) & _arrived_by(end)))
 
 
 def ratings_upsert_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Build the table of each user's current rating of each movie from the history and the feed."""
+    """Keep each user's current rating of each movie, merging the feed's new and changed ratings in."""
     current = CurrentRatings(OutputFolder(spark, output_dir))
-    current.load_history(read_table(spark, data_dir, "ratings"))
-    for batch_no, events in arrival_batches(read_table(spark, data_dir, "rating_feed"), n_batches):
-        current.apply(batch_no, events)
+    absorb(current, read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_feed"), n_batches)
     return current.read()
 
 
@@ -134,7 +150,9 @@ def movie_statistics_merge(
 ) -> DataFrame:
     """Refresh shrunk movie effects from stored sums and counts as the feed's batches come in."""
     statistics = MovieStatistics(OutputFolder(spark, output_dir))
-    statistics.load_history(read_table(spark, data_dir, "ratings"))
-    for batch_no, events in arrival_batches(read_table(spark, data_dir, "rating_feed"), n_batches):
-        statistics.apply(batch_no, events)
+    absorb(statistics, read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_feed"), n_batches)
     return statistics.effects(penalty)
+
+
+def _arrived_by(batch_no: int) -> Column:
+    return F.expr(f"arrived_at <= timestamp_micros({batch_no - _MICROS_BEFORE_1970})")

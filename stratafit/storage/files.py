@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -22,29 +23,27 @@ def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> str:
-    """Create a new folder that is removed when the application ends, and return its full address."""
-    file_system, path = _create(spark, folder)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a subfolder with a fresh name that is removed when the application ends."""
+    file_system, path = _create_fresh(spark, parent)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return path.toString()
 
 
 @contextmanager
-def passing_folder(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Create a new folder and remove it, with all that was put into it, on leaving the block."""
-    file_system, path = _create(spark, folder)
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a subfolder with a fresh name, and remove it on leaving the block."""
+    file_system, path = _create_fresh(spark, parent)
     try:
-        yield folder
+        yield path.toString()
     finally:
         file_system.delete(path, True)
 
 
-def _create(spark: SparkSession, folder: str):
-    file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
+def _create_fresh(spark: SparkSession, parent: str):
+    file_system, path = _resolve(spark, child(parent, f"stratafit-{uuid.uuid4().hex}"))
     file_system.mkdirs(path)
-    return file_system, path
+    return file_system, file_system.makeQualified(path)
 
 
 def _resolve(spark: SparkSession, location: str):

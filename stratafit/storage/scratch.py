@@ -33,7 +33,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but free the space on leaving the block. Meant for copies of large tables."""
-    with passing_folder(rows.sparkSession, scratch_path(rows.sparkSession)) as folder:
+    spark = rows.sparkSession
+    with passing_folder(spark, _application_folder(spark, _shared_folder(spark))) as folder:
         yield _write_and_read(rows, child(folder, "rows"))
 
 
@@ -63,4 +64,4 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @functools.lru_cache(maxsize=16)
 def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return make_temporary_folder(spark, child(shared_folder, f"stratafit-{uuid.uuid4().hex}"))
+    return make_temporary_folder(spark, shared_folder)

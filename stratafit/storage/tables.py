@@ -113,7 +113,7 @@ class OutputFolder:
         return Table(self.spark, child(self.path, name), merge)
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+        """The current rows of a table. One that takes upserts must be opened with its `merge` instead."""
         return self.table(name).read()
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.session import small_table
+from stratafit.session import set_where_unset, small_table
 from stratafit.storage.files import child
 from stratafit.storage.scratch import cached
 from stratafit.storage.tables import OutputFolder
@@ -77,11 +77,10 @@ def _thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply settings where unset, for just long enough that a starting query takes its copy."""
+    changed = set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in changed:
             spark.conf.unset(key)

@@ -62,7 +62,7 @@ def test_archives_are_loaded_once_across_stops_reruns_and_redeliveries(spark, tm
     assert_same_rows(load_archived_ratings(spark, inbox, output), brute_force.archived_ratings(archives[:9]))
 
     write_files(inbox, {f"again-{archive_id}.zip": content for archive_id, _, content in archives[8:]})
-    write_files(inbox, {"copy-102.zip": archives[9][2]})
+    write_files(inbox, {"copy-102.zip": archives[9][2], "aborted-102.zip": archives[9][2][:99]})
     load_archived_ratings(spark, inbox, output)
     assert_same_rows(load_archived_ratings(spark, inbox, output), brute_force.archived_ratings(archives))
 

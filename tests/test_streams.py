@@ -8,7 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from stratafit.plans.ratings import incremental_sql
-from stratafit.plans.ratings.incremental import CurrentRatings, MovieStatistics
+from stratafit.plans.ratings.incremental import (
+    CurrentRatings,
+    MovieStatistics,
+    movie_statistics_merge,
+    ratings_upsert_feed,
+)
 from stratafit.sources.tables import read_table
 from stratafit.storage.tables import OutputFolder
 from stratafit.streaming import patients, patients_sql, ratings, ratings_sql
@@ -100,3 +105,19 @@ def test_interrupted_and_replayed_batches_count_once(spark, odd_dir, tmp_path, k
     for batch_no, events in ((1, first), (2, second), (2, second), (3, first)):
         stored.apply(batch_no, events)
     assert_same_rows(result(stored), run_sql(statement, odd_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "last_table"), [(ratings_upsert_feed, "current_ratings"), (movie_statistics_merge, "counted_events")]
+)
+def test_a_rerun_takes_in_what_has_arrived_since_even_after_a_stop(spark, odd_dir, tmp_path, job, last_table):
+    feed = pq.read_table(odd_dir / "rating_feed.parquet").sort_by("arrived_at")
+    deliver(tmp_path, "ratings", pq.read_table(odd_dir / "ratings.parquet"))
+    deliver(tmp_path, "rating_feed", feed[:100])
+    job(spark, tmp_path, tmp_path / "output", n_batches=1)
+    deliver(tmp_path, "rating_feed", feed[100:200])
+    with stop_at(last_table):
+        job(spark, tmp_path, tmp_path / "output", n_batches=3)
+    deliver(tmp_path, "rating_feed", feed[150:])
+    merged = job(spark, tmp_path, tmp_path / "output", n_batches=2)
+    assert_same_rows(merged, run_sql(getattr(incremental_sql, job.__name__.upper()), odd_dir))
