@@ -182,7 +182,5 @@ def _keys(terms: Iterable[Term]) -> list[str]:
 def _cell_sums(rows: DataFrame, label: str, keys: Sequence[str], effects: Sequence[str]) -> DataFrame:
     """Per combination of keys: `n`, the label's `total` and the mean of each attached effect."""
     means = (F.expr(f"avg({name}) AS {name}") for name in map(quoted, map(effect_column, effects)))
-    sums = rows.groupBy(*keys).agg(
-        F.expr("count(*) AS n"), F.expr(f"sum({quoted(label)}) AS total"), *means
-    )
+    sums = rows.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr(f"sum({quoted(label)}) AS total"), *means)
     return materialize(sums)

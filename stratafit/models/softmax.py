@@ -51,12 +51,11 @@ class SoftmaxModel:
     n_train: int
 
     @classmethod
-    def fit(
-        cls, task: ClassificationTask, train: DataFrame, max_iterations: int = MAX_ITERATIONS
-    ) -> SoftmaxModel:
+    def fit(cls, task: ClassificationTask, train: DataFrame, max_iterations: int = MAX_ITERATIONS) -> SoftmaxModel:
         """Fit on rows that are cheap to read again, such as a written table."""
         examples = task.examples(train)
         names = list(map(quoted, task.features))
+        # Features are centred on their median and divided by their range for the fit only.
         [(n_train, present, centre, scale)] = examples.selectExpr(
             "count(*)",
             "sort_array(collect_set(class_no))",
@@ -89,6 +88,7 @@ class SoftmaxModel:
             " + ".join(f"{double(weight)} * {name}" for weight, name in zip(weights, inputs))
             for weights in self.coefficients
         )
+        # Written with differences of scores, a share is still right when an exponential overflows.
         shares = (f"1 / ({' + '.join(f'exp({other} - {own})' for other in scores)})" for own in scores)
         probabilities = F.when(is_finite(*self.task.features), F.expr(f"array({', '.join(shares)})"))
         return (
@@ -131,6 +131,7 @@ def _minimize(design: DataFrame, n_classes: int, n_rows: int, max_iterations: in
         return best, 0.0
     slope, damping = _measure(design, best, n_rows), 1.0
     for _ in range(max_iterations):
+        # Scaling to a unit diagonal keeps a feature with a few huge values from looking collinear.
         unit = np.sqrt(np.maximum(slope.hessian.diagonal(), np.finfo(float).tiny))
         inverse = np.linalg.pinv(slope.hessian / np.outer(unit, unit), COLLINEAR_SHARE, hermitian=True)
         step = damping * (inverse @ (slope.gradient / unit)) / unit
@@ -149,13 +150,13 @@ def _measure(design: DataFrame, coefficients: np.ndarray, n_rows: int) -> _Slope
     """One pass: the mean log loss and its derivatives in the coefficients after the first class."""
     inputs, size = design.columns[1:], coefficients[1:].size
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(1 + size + size * size)
         for batch in batches:
             sums += _batch_sums(matrix(batch, inputs), batch["class_no"].to_numpy(), coefficients)
         yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
 
-    totals = design.mapInArrow(add_up, "position bigint, value double").groupBy("position").sum("value")
+    totals = design.mapInArrow(sum_partition, "position bigint, value double").groupBy("position").sum("value")
     means = np.array([value for _, value in sorted(totals.collect())]) / n_rows
     return _Slope(float(means[0]), means[1 : 1 + size], means[1 + size :].reshape(size, size))
 

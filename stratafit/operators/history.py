@@ -22,9 +22,7 @@ def first_periods(rows: DataFrame, keys: Sequence[str], period: str, start: str)
     return rows.groupBy(*keys).agg(F.min(period).alias(start), F.expr("count(*) AS n"))
 
 
-def with_tenure(
-    rows: DataFrame, keys: Sequence[str], period: str, start: str, tenure: str
-) -> DataFrame:
+def with_tenure(rows: DataFrame, keys: Sequence[str], period: str, start: str, tenure: str) -> DataFrame:
     """Add the entity's earliest period as `start` and the periods since then as `tenure`.
 
     The minimum is aggregated and joined back, because a window would put all rows of a dominant

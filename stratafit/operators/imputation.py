@@ -17,6 +17,4 @@ def impute_mean(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     values = [finite_or_null(name) for name in columns]
     [means] = rows.agg(*map(F.avg, values)).collect()
-    return rows.withColumns(
-        {name: F.coalesce(value, F.lit(mean)) for name, value, mean in zip(columns, values, means)}
-    )
+    return rows.withColumns({name: F.coalesce(value, F.lit(mean)) for name, value, mean in zip(columns, values, means)})

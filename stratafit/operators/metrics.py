@@ -100,9 +100,7 @@ def class_errors(pairs: DataFrame, classes: Sequence[str], by: Sequence[str] = (
     )
 
 
-def tuning_curve(
-    scores: DataFrame, parameter: str, values: Sequence[int], prefer_larger: bool
-) -> DataFrame:
+def tuning_curve(scores: DataFrame, parameter: str, values: Sequence[int], prefer_larger: bool) -> DataFrame:
     """Summarise the `accuracy_kappa` of many resamples for each value tried, and mark the best."""
     tried = small_table(scores.sparkSession, [(value, 0) for value in values], "value int, n bigint")
     curve = (

@@ -51,9 +51,7 @@ class NeighbourIndex:
         cells = Cells.fit(points, features, n_points, UNCUT_CELLS * cell_size if is_small else cell_size)
         return cls(cells, points if is_small else materialize(cells.assign(points.drop("cell"))), cell_size)
 
-    def search(
-        self, queries: DataFrame, k: int, answer: Answer, schema: str, visit_share: float = 1.0
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, answer: Answer, schema: str, visit_share: float = 1.0) -> DataFrame:
         """Call `answer` with blocks of distinct queries, the points near them and their pairs.
 
         A query is paired with all points up to a distance that covers a weight of `k` in every

@@ -111,9 +111,7 @@ def outlier_points(rows: DataFrame, ids: Sequence[str], columns: Sequence[str])
     )
 
 
-def scatter_cells(
-    rows: DataFrame, columns: Sequence[str], label: str, n_bins: int = SCATTER_BINS
-) -> DataFrame:
+def scatter_cells(rows: DataFrame, columns: Sequence[str], label: str, n_bins: int = SCATTER_BINS) -> DataFrame:
     """Count the complete rows per label in an `n_bins` square grid over every pair of columns."""
     rows = rows.where(is_finite(*columns))
     bins = (
@@ -170,13 +168,9 @@ def _ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, str
 
 def _boxes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     reach = f"{double(FENCE_FACTOR)} * (q3 - q1)"
-    return summary(rows, columns).selectExpr(
-        "*", f"q1 - {reach} AS low_fence", f"q3 + {reach} AS high_fence"
-    )
+    return summary(rows, columns).selectExpr("*", f"q1 - {reach} AS low_fence", f"q3 + {reach} AS high_fence")
 
 
-def _fenced(
-    rows: DataFrame, ids: Sequence[str], columns: Sequence[str], boxes: DataFrame
-) -> DataFrame:
+def _fenced(rows: DataFrame, ids: Sequence[str], columns: Sequence[str], boxes: DataFrame) -> DataFrame:
     fences = F.broadcast(boxes.select("variable", "low_fence", "high_fence"))
     return melt(rows, ids, columns).where(is_finite("measured")).join(fences, "variable")

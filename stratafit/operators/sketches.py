@@ -19,9 +19,7 @@ REGISTER_BITS = 14
 QUANTILE_ACCURACY = 1000
 
 
-def distinct_sketches(
-    rows: DataFrame, by: Sequence[str], subjects: Mapping[str, Sequence[str]]
-) -> DataFrame:
+def distinct_sketches(rows: DataFrame, by: Sequence[str], subjects: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per group, `n_rows` and a HyperLogLog sketch of each named combination of columns."""
     sketches = (
         F.expr(f"hll_sketch_agg(xxhash64({quoted_list(columns)}), {REGISTER_BITS}) AS {quoted(name)}")

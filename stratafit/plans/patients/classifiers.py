@@ -124,9 +124,7 @@ def knn_tuning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_knn(bootstrap_points(read_patient_sets(spark, data_dir)))
 
 
-def classify_forest(
-    spark: SparkSession, data_dir: str, n_trees: int = TREES_PER_FOREST, mtry: int = MTRY
-) -> DataFrame:
+def classify_forest(spark: SparkSession, data_dir: str, n_trees: int = TREES_PER_FOREST, mtry: int = MTRY) -> DataFrame:
     """Diagnose the test patients with a random forest on the six measurements."""
     sets = read_patient_sets(spark, data_dir)
     scored = RandomForest(DIAGNOSIS_TASK, n_trees).fit(sets.train, mtry).transform(sets.test)

@@ -64,9 +64,7 @@ def dropped_patients(patients: DataFrame) -> DataFrame:
     return patients.withColumn("reason", F.coalesce(measurement_fault(), bad_label)).where("reason IS NOT NULL")
 
 
-def split_patients(
-    patients: DataFrame, output: OutputFolder, order: tuple[str, ...] = ("patient_id",)
-) -> PatientSets:
+def split_patients(patients: DataFrame, output: OutputFolder, order: tuple[str, ...] = ("patient_id",)) -> PatientSets:
     """Clean the patients, hold out a tenth of each diagnosis and store both sets."""
 
     def build() -> DataFrame:

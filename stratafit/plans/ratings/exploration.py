@@ -58,15 +58,11 @@ def ratings_per_user_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_rated_movies(spark: SparkSession, data_dir: str, n_movies: int = N_MOST_RATED) -> DataFrame:
     """List the most often rated movies with their titles, audiences and mean ratings."""
     ratings = read_valid_ratings(spark, data_dir)
-    per_movie = ratings.groupBy("movie_id").agg(
-        F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS mean_rating")
-    )
+    per_movie = ratings.groupBy("movie_id").agg(F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS mean_rating"))
     top = materialize(top_rows(per_movie, [F.desc("n_ratings"), "movie_id"], n_movies))
     # Distinct users, the costly part, are counted for the listed movies only.
     listed = F.broadcast(top.select("movie_id"))
-    audiences = ratings.join(listed, "movie_id").groupBy("movie_id").agg(
-        F.expr("count(DISTINCT user_id) AS n_users")
-    )
+    audiences = ratings.join(listed, "movie_id").groupBy("movie_id").agg(F.expr("count(DISTINCT user_id) AS n_users"))
     titles = read_table(spark, data_dir, "movies").join(listed, "movie_id")
     return (
         top.join(audiences, "movie_id")
@@ -112,9 +108,7 @@ def approx_distinct_by_year(spark: SparkSession, data_dir: str, output_dir: str
     )
     years = estimate_distinct(sketches, list(subjects), by=["year"])
     overall = estimate_distinct(sketches, list(subjects))
-    return years.selectExpr("string(year) AS year_label", "* EXCEPT (year)").union(
-        overall.selectExpr("'all'", "*")
-    )
+    return years.selectExpr("string(year) AS year_label", "* EXCEPT (year)").union(overall.selectExpr("'all'", "*"))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE) -> DataFrame:

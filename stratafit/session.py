@@ -53,9 +53,7 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
-) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """Turn a few rows of parameters into a DataFrame that Spark reads without a Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -49,9 +49,7 @@ def rejected_rating_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(f"NOT {IS_GOOD_LINE}")
         .withColumn("fields", F.split(without_final_cr("raw_line"), SEPARATOR))
-        .selectExpr(
-            "* EXCEPT (fields)", "coalesce(array_size(fields), 0) AS n_fields", f"{reason} AS reason"
-        )
+        .selectExpr("* EXCEPT (fields)", "coalesce(array_size(fields), 0) AS n_fields", f"{reason} AS reason")
     )
 
 

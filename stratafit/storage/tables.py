@@ -81,9 +81,7 @@ class Table:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*(child(self._path, part.folder) for part in parts))
 
-    def _write(
-        self, rows: DataFrame, number: int, is_full: bool, partition_by: Sequence[str] = ()
-    ) -> None:
+    def _write(self, rows: DataFrame, number: int, is_full: bool, partition_by: Sequence[str] = ()) -> None:
         kind = "full" if is_full else "batch"
         part = _Part(number, is_full, f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
         path = child(self._path, part.folder)

@@ -30,6 +30,9 @@ from tests.support import (
     zipped,
 )
 
+# Spark refuses to read a file whole if it has more bytes than this setting allows.
+LARGEST_WHOLE_FILE = "spark.sql.sources.binaryFile.maxLength"
+
 
 @pytest.fixture(scope="module")
 def archives(odd_dir):
@@ -74,6 +77,15 @@ def test_archives_are_loaded_once_across_stops_reruns_and_redeliveries(spark, tm
     assert stored.read("rejected_rating_lines").where("archive_id = 101 AND reason = 'off_scale'").count() == 3
 
 
+def test_a_later_run_does_not_open_older_archives(spark, tmp_path):
+    old, new = (zipped({"export/ratings.dat": b"1::2::3::4", "notes" * length: b""}) for length in (200, 1))
+    write_files(tmp_path / "inbox", {"export-1.zip": old})
+    load_archived_ratings(spark, tmp_path / "inbox", tmp_path / "output")
+    write_files(tmp_path / "inbox", {"export-2.zip": new})
+    with setting(spark, LARGEST_WHOLE_FILE, len(new)):
+        assert load_archived_ratings(spark, tmp_path / "inbox", tmp_path / "output").count() == 2
+
+
 def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
     assert load_archived_ratings(spark, tmp_path).count() == 0
 
@@ -139,7 +151,7 @@ def test_files_read_in_many_sections_give_the_same_records(spark, tmp_path, csv_
     remarks = "".join(f'{i},"' + 'a,""\n\n' * (i % 7) + '"\r\n' + "\n" * (i % 2) for i in range(500))
     files = [*csv_files, (200, "remarks.csv", "\n" * 900 + f"pelvic_tilt,class\n{remarks}")]
     write_files(tmp_path, {f"spine-{file_id}.csv": text for file_id, _, text in files})
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 700):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 700), setting(spark, LARGEST_WHOLE_FILE, 20):
         patients = parse_patients(read_csv_folder(spark, tmp_path, whole_bytes=20))
         assert_same_rows(patients, brute_force.filed_patients(files))
 

@@ -98,15 +98,19 @@ def test_diagnosis_study_resumes_to_the_accuracy_of_its_files(spark, odd_dir, tm
     assert_written_once(output)
 
 
-def test_confusion_tables_and_their_kinds_of_error(spark, odd_dir):
+def test_accuracy_confusions_and_kinds_of_error(spark, odd_dir):
     train, test = brute_force.patient_sets(odd_dir)
     actual, (_, predictions) = brute_force.classes(test), expected_predictions(train, test)
-    cells, per_class, places = concurrently(
+    cells, per_class, places, (_, on_test) = concurrently(
         spark,
         lambda: model_confusion_tables(spark, odd_dir).collect(),
         lambda: model_class_errors(spark, odd_dir).collect(),
         lambda: model_safety_comparison(spark, odd_dir).collect(),
+        lambda: accuracy_leaderboard(spark, odd_dir).collect(),
     )
+    for model, predicted in predictions.items():
+        assert on_test[f"{model}_accuracy"] == pytest.approx(np.mean(predicted == actual))
+
     assert len(cells) == 36
     for cell in cells:
         is_actual = actual == DIAGNOSES.index(cell.actual)
