@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +15,13 @@ from stratafit import plans, streaming
 from stratafit.session import build_session
 
 ROWS_SHOWN = 50
+JOB_PACKAGES = (plans, streaming)
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions that turn a session and an input folder into a result."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 inputs = list(inspect.signature(function).parameters)[:2]
@@ -29,11 +31,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' docstrings."""
-    parser = argparse.ArgumentParser("stratafit", description="Run a rating or diagnosis job on Spark.")
+    parser = argparse.ArgumentParser("stratafit", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, source, *options = inspect.signature(job).parameters.values()
@@ -47,9 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
+    """Run one of the packages' jobs."""
+    options = vars(build_parser(packages).parse_args(arguments))
     job, destination, file_format = options.pop("job"), options.pop("result"), options.pop("format")
     result = job(build_session(), **options)
     if destination:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,14 +28,16 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path.toString()
 
 
-@contextmanager
-def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a subfolder with a fresh name, and remove it on leaving the block."""
-    file_system, path = _create_fresh(spark, parent)
-    try:
-        yield path.toString()
-    finally:
-        file_system.delete(path, True)
+class OwnFolder:
+    """A subfolder with a fresh name, made by this run, which may therefore remove it again."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._file_system, self._location = _create_fresh(spark, parent)
+        self.path: str = self._location.toString()
+
+    def remove(self) -> None:
+        """Free the folder's space."""
+        self._file_system.delete(self._location, True)
 
 
 def _create_fresh(spark: SparkSession, parent: str):

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.storage.files import child, make_temporary_folder, passing_folder
+from stratafit.storage.files import OwnFolder, child, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,9 +33,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but free the space on leaving the block. Meant for copies of large tables."""
-    spark = rows.sparkSession
-    with passing_folder(spark, _application_folder(spark, _shared_folder(spark))) as folder:
-        yield _write_and_read(rows, child(folder, "rows"))
+    folder = _own_folder(rows.sparkSession)
+    try:
+        yield _write_and_read(rows, child(folder.path, "rows"))
+    finally:
+        folder.remove()
+
+
+class Succession:
+    """The state of an iteration: every table that is materialized frees the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows. They may be computed from the earlier table, which cannot be read afterwards."""
+        earlier, self._folder = self._folder, _own_folder(rows.sparkSession)
+        stored = _write_and_read(rows, child(self._folder.path, "rows"))
+        if earlier:
+            earlier.remove()
+        return stored
 
 
 @contextmanager
@@ -47,6 +64,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _own_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, _application_folder(spark, _shared_folder(spark)))
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
