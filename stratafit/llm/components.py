@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.operators.joins import lookup
@@ -21,14 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent", "true AS is_new")
     tables = Succession()
     while True:
-        progress = Observation()
         parents = edges.groupBy("node").agg(
             F.sort_array(F.collect_set("parent")).alias("parents"), F.max("is_new").alias("is_new")
         )
         ranked = parents.selectExpr("node", "is_new", "parents[0] AS parent", "posexplode(parents) AS (place, other)")
         handed = ranked.selectExpr("if(place = 0, node, other) AS node", "parent", "place = 0 AS is_kept", "is_new")
-        forest = tables.advance(handed.observe(progress, F.count_if("is_new").alias("changes")).drop("is_new"))
-        if not progress.get["changes"]:
+        forest = tables.advance(handed)
+        if not forest.where("is_new").count():
             return forest.selectExpr("node", "parent AS component")
         upward = forest.where("is_kept").selectExpr("node AS parent", "parent AS grandparent")
         edges = lookup(forest, upward, "parent").selectExpr(

@@ -6,51 +6,30 @@
    The survivors are not emitted; they only connect the nodes into neighbourhoods.
 3. Only the texts in a neighbourhood are read again. There the survivors are verified on their
    full shingle sets, and the confirmed links are joined into components.
-
-See Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search" (2012).
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.llm.arrays import mix, odd_multipliers, pack_bytes, pack_struct, row_sets, row_sums, unpack_bytes
-from stratafit.llm.banding import Banding
-from stratafit.llm.texts import Words, by_blocks, text_or_empty, unused_name
-from stratafit.llm.tiles import Pairs, connect_within_groups
+from stratafit.llm.minhash import SKETCH, ShingleSimilarity
+from stratafit.llm.texts import by_blocks, text_or_empty, unused_name
+from stratafit.llm.tiles import connect_within_groups
 from stratafit.operators.joins import lookup
 from stratafit.storage.scratch import materialize
 
-HASHES_PER_BATCH = 32
 SHINGLES_PER_BLOCK = 2**21
 
-_SKETCH = "n_shingles long, digest binary, signature binary"
-
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """Links documents whose sets of word shingles have a Jaccard similarity of at least `threshold`.
-
-    Words are split at ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit
-    hash. A text with fewer than `shingle_words` words is one shingle. No false link is made. A
-    pair right at the threshold is lost with at most `miss_probability` by the bands, and likewise
-    by the pruning; more similar pairs far less often. `block_size` members of a bucket are
-    compared in one task, which has no effect on what is found.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    n_batches: int = 8
-    miss_probability: float = 1e-6
+    """Links similar documents. Buckets are searched in blocks of `block_size`, which has no effect on what is found."""
+
+    similarity: ShingleSimilarity = ShingleSimilarity()
     block_size: int = 512
 
     def components(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -61,13 +40,13 @@ class NearDuplicates:
         all of them, and each gets a result row. Other columns are ignored; no rows give no rows.
         """
         texts = docs.select(F.col(id_col).cast("long").alias("node"), text_or_empty(text_col).alias("text"))
-        sketch = by_blocks(docs.sparkSession, self._sketch, _SKETCH)
+        sketch = by_blocks(docs.sparkSession, self.similarity.sketch, SKETCH)
         sketches = materialize(texts.select("node", sketch("text").alias("sketch")).select("node", "sketch.*"))
         linkable = sketches.where("n_shingles > 0 AND node IS NOT NULL")
         sets = materialize(linkable.groupBy("digest", "signature").agg(F.expr("min(node) node"), F.expr("count(*) n")))
 
-        neighbourhoods = connect_within_groups(self._bucket_members(sets), self._pruning)
-        linked = connect_within_groups(self._neighbours(texts, neighbourhoods), self._verification)
+        neighbourhoods = connect_within_groups(self._bucket_members(sets), self.similarity.pruning)
+        linked = connect_within_groups(self._neighbours(texts, neighbourhoods), self.similarity.verification)
 
         copies = materialize(sets.where("n > 1").select("digest", "node", "n"))
         rows = lookup(sketches.selectExpr("node AS id", "n_shingles", "digest"), copies, "digest", counts=copies)
@@ -95,28 +74,9 @@ class NearDuplicates:
             return untouched
         return untouched.union(docs.join(repeated, same_id, "left_semi").dropDuplicates([id_col, text_col]))
 
-    @cached_property
-    def banding(self) -> Banding:
-        """The bands that make a pair at the threshold a candidate."""
-        return Banding.guaranteeing(self.threshold, self.miss_probability, self.n_batches * HASHES_PER_BATCH)
-
-    @cached_property
-    def required_matches(self) -> list[int]:
-        """After each batch, the fewest matching hashes with which a pair survives.
-
-        With a uniform prior, m matches among n hashes give the similarity a Beta(m + 1, n - m + 1)
-        posterior, whose mass above the threshold t is the chance of at most m in Binomial(n + 1, t).
-        The batches share the miss probability equally.
-        """
-        required, t = [], self.threshold
-        for n in range(HASHES_PER_BATCH, (self.n_batches + 1) * HASHES_PER_BATCH, HASHES_PER_BATCH):
-            posterior = np.cumsum([math.comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n)])
-            required.append(int(np.searchsorted(posterior, self.miss_probability / self.n_batches)))
-        return required
-
     def _bucket_members(self, sets: DataFrame) -> DataFrame:
         """The signatures in each bucket of two or more. Buckets with the same members count once."""
-        n_bands, size = self.banding
+        n_bands, size = self.similarity.banding
         bands = sets.selectExpr("node", "xxhash64(digest) AS lot", "signature", f"explode(sequence(1, {n_bands})) band")
         key = f"xxhash64(band, substring(signature, (band - 1) * {size} + 1, {size})) AS group"
         entries = bands.selectExpr(key, "lot")
@@ -130,57 +90,9 @@ class NearDuplicates:
         """The signatures and full shingle sets in each neighbourhood."""
         everyone = neighbourhoods.selectExpr("explode(array(node, component)) AS node", "component AS group")
         wanted = texts.join(materialize(everyone.distinct()), "node").distinct()
-        sketch = by_blocks(texts.sparkSession, lambda block: self._sketch(block, True), f"{_SKETCH}, shingles binary")
+        in_full = partial(self.similarity.sketch, with_shingles=True)
+        sketch = by_blocks(texts.sparkSession, in_full, f"{SKETCH}, shingles binary")
         return wanted.select("group", "node", sketch("text").alias("sketch")).selectExpr(
             *("group", "node", "sketch.signature", "sketch.shingles", "xxhash64(sketch.digest) AS lot"),
             f"greatest(1 / {self.block_size}, least(sketch.n_shingles / {SHINGLES_PER_BLOCK}, 1)) AS load",
         )
-
-    def _sketch(self, texts: pa.Array, with_shingles: bool = False) -> pa.Array:
-        """Each text's set size, a 128-bit digest of the set, and a signature of one byte per MinHash."""
-        shingles, bounds = row_sets(*Words.of(texts).shingles(self.shingle_words))
-        sizes, rows = np.diff(bounds), np.arange(len(bounds))
-        filled = np.flatnonzero(sizes)
-        keys, starts = shingles.astype(np.uint32) | 1, bounds[filled]
-        scrambler, *permutations = odd_multipliers(1, self.n_batches * HASHES_PER_BATCH + 1).astype(np.uint32)
-        minima = np.stack([np.minimum.reduceat(keys * permutation, starts) for permutation in permutations], axis=1)
-        signatures = np.zeros((len(texts), len(permutations)), np.uint8)
-        signatures[filled] = (minima * scrambler) >> 24
-        digests = np.stack([row_sums(shingles, bounds), row_sums(mix(shingles), bounds)], axis=1)
-        return pack_struct(
-            n_shingles=sizes,
-            digest=pack_bytes(digests.ravel(), 2 * rows),
-            signature=pack_bytes(signatures.ravel(), len(permutations) * rows),
-            **({"shingles": pack_bytes(shingles, bounds)} if with_shingles else {}),
-        )
-
-    def _pruning(self, members: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], Pairs]:
-        signatures, _ = unpack_bytes(members["signature"])
-        batches = signatures.reshape(-1, self.n_batches, HASHES_PER_BATCH).swapaxes(0, 1).copy()
-
-        def survivors(left: np.ndarray, right: np.ndarray) -> Pairs:
-            matches = np.zeros(len(left), np.int32)
-            for batch, required in zip(batches, self.required_matches):
-                agrees = batch.take(left, axis=0) == batch.take(right, axis=0)
-                matches += np.bitwise_count(np.packbits(agrees).view(np.uint32))
-                alive = matches >= required
-                left, right, matches = left[alive], right[alive], matches[alive]
-            return left, right
-
-        return survivors
-
-    def _verification(self, members: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], Pairs]:
-        data, bounds = unpack_bytes(members["shingles"])
-        sets, survivors = np.split(data.view(np.uint64), bounds[1:-1] // 8), self._pruning(members)
-        numerator, denominator = Fraction(str(self.threshold)).as_integer_ratio()
-
-        def is_similar(first: np.ndarray, second: np.ndarray) -> bool:
-            shared = len(np.intersect1d(first, second, assume_unique=True))
-            return denominator * shared >= numerator * (len(first) + len(second) - shared)
-
-        def confirmed(left: np.ndarray, right: np.ndarray) -> Pairs:
-            left, right = survivors(left, right)
-            holds = np.array([is_similar(sets[a], sets[b]) for a, b in zip(left.tolist(), right.tolist())], bool)
-            return left[holds], right[holds]
-
-        return confirmed

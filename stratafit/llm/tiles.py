@@ -27,8 +27,9 @@ PAIRS_PER_STEP = 2**16
 MEMBERS_PER_BRIDGE = 8
 
 Pairs = tuple[np.ndarray, np.ndarray]
+PairFilter = Callable[[np.ndarray, np.ndarray], Pairs]
 # Given some members, a matcher returns a function that keeps the matching ones among pairs of their row numbers.
-Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], Pairs]]
+Matcher = Callable[[pa.RecordBatch], PairFilter]
 
 
 def connect_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:

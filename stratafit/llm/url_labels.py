@@ -35,13 +35,22 @@ _ENDINGS = ("com", "org", "net", "info", "io", "de", "fr", "es", "co.uk")
 _PATHS = ("/", "/index.html", "/{word}", "/{word}/{number}", "/{number}/", "/page/{number}.html", "/en/{word}")
 
 
-def starter_url_labels(spark: SparkSession, urls_per_word: int = 12) -> DataFrame:
-    """Rows of `url` and `blocked`. A blocked host has one blocked word, beside any other or none."""
+def starter_url_labels(spark: SparkSession, urls_per_word: int = 16) -> DataFrame:
+    """Rows of `url` and `blocked`. A blocked host has a blocked word, beside any other or none.
+
+    As on the web, most hosts are allowed, and many have a coined name that says nothing.
+    """
     draw, rows = random.Random(0), []
-    for words, blocked in ((BLOCKED_WORDS, True), (ALLOWED_WORDS, False)):
-        for word in words * urls_per_word:
-            parts = [word, *draw.sample(words + ALLOWED_WORDS, draw.randrange(2))]
+    coined = [_coined_name(draw) for _ in range(2 * urls_per_word * len(ALLOWED_WORDS))]
+    harmless = ALLOWED_WORDS * urls_per_word + coined
+    for words, blocked in ((BLOCKED_WORDS * urls_per_word, True), (harmless, False)):
+        for word in words:
+            parts = [word, draw.choice(draw.choice((words, harmless)))][: draw.randint(1, 2)]
             name = draw.choice(("-", "")).join(draw.sample(parts, len(parts)))
             path = draw.choice(_PATHS).format(word=draw.choice(ALLOWED_WORDS), number=draw.randrange(10_000))
             rows.append((f"https://{draw.choice(_SUBDOMAINS)}{name}.{draw.choice(_ENDINGS)}{path}", blocked))
     return small_table(spark, rows, "url string, blocked boolean")
+
+
+def _coined_name(draw: random.Random) -> str:
+    return "".join(draw.choice("bcdfghklmnprstvz") + draw.choice("aeiou") for _ in range(draw.randint(2, 4)))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.llm.texts import text_or_empty, unused_name
-from stratafit.storage.scratch import cached
+from stratafit.storage.scratch import cached, scratch_path
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_SIZES = (3, 4, 5)
@@ -57,7 +57,7 @@ class UrlFilter:
         labelled: DataFrame,
         url_col: str = "url",
         label_col: str = "blocked",
-        penalty: float = 0.003,
+        penalty: float = 0.0003,
         max_examples: int = MAX_EXAMPLES,
     ) -> UrlFilter:
         """Learn from URLs with a Boolean label: at most `max_examples` distinct rows without nulls, drawn by hash."""
@@ -67,7 +67,11 @@ class UrlFilter:
             if examples.isEmpty():
                 return cls(None)
             learner = LogisticRegression(family="binomial", regParam=penalty, standardization=False, tol=1e-3)
-            return cls(learner.fit(_with_features(_with_parts(examples, "url"), "features")))
+            regression = learner.fit(_with_features(_with_parts(examples, "url"), "features"))
+        # A fresh model holds its training session, which cannot always be sent to tasks; a stored one does not.
+        path = scratch_path(labelled.sparkSession)
+        regression.save(path)
+        return cls(LogisticRegressionModel.load(path))
 
     def judge(
         self, pages: DataFrame, rules: Sequence[UrlRule] = (), url_col: str = "url", threshold: float = 0.5
