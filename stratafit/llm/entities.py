@@ -41,6 +41,10 @@ _NAME = regex.compile(
 )
 _WORD = regex.compile(r"\b\p{Lu}(?:'\p{Lu})?\p{L}*(?:-\p{Lu}\p{L}+)?")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+_CARD = (
+    r"(?<![\w+]|[0-9][.,])(?P<value>[0-9]{13,19}|(?<!-)[0-9]{4}(?P<gap>[ -])"
+    r"(?:[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{4}|[0-9]{6}(?P=gap)[0-9]{5}))(?!\w)"
+)
 
 
 class Mention(NamedTuple):
@@ -115,13 +119,9 @@ _RECOGNISERS = (
         str.lower,
     ),
     _Recogniser("ssn", "-[0-9]{2}-", r"(?<![\w-])(?P<value>[0-9]{3}-[0-9]{2}-[0-9]{4})(?!-?\w)"),
-    _Recogniser(
-        "card",
-        "[0-9]{4}[ -]?[0-9]{4}",
-        r"(?<![\w+]|[0-9][.,])(?P<value>[0-9]{13,19}|(?<!-)[0-9]{4}(?P<gap>[ -])"
-        r"(?:[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{4}|[0-9]{6}(?P=gap)[0-9]{5}))(?!\w)",
-        is_valid=lambda digits: len(digits) == 16 or luhn_remainder(digits) == 0,
-    ),
+    _Recogniser("card", "[0-9]{4}[ -]?[0-9]{4}", _CARD, is_valid=lambda digits: luhn_remainder(digits) == 0),
+    # A mistyped card number is still private.
+    _Recogniser("card", "[0-9]{4}[ -]?[0-9]{4}", _CARD, is_valid=lambda digits: len(digits) == 16),
     _Recogniser(
         "phone",
         r"\+[0-9]|[0-9]{3}[.-][0-9]{4}",
@@ -158,9 +158,12 @@ def splice(text: str, replacements: list[tuple[int, int, str]]) -> str:
 
 
 def _matches(recogniser: _Recogniser, text: str) -> Iterator[Mention]:
-    for match in regex.finditer(recogniser.pattern, text):
-        if recogniser.is_valid(value := recogniser.canonical(match["value"])):
+    pattern, position = regex.compile(recogniser.pattern), 0
+    while match := pattern.search(text, position):
+        is_valid = recogniser.is_valid(value := recogniser.canonical(match["value"]))
+        if is_valid:
             yield Mention(*match.span("value"), recogniser.kind, value)
+        position = match.end() if is_valid else match.start() + 1
 
 
 def _names(text: str) -> Iterator[Mention]:

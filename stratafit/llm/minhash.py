@@ -48,12 +48,13 @@ class ShingleSimilarity:
 
         With a uniform prior, m matches among n hashes give the similarity a Beta(m + 1, n - m + 1)
         posterior, whose mass above the threshold t is the chance of at most m in Binomial(n + 1, t).
-        The batches share the miss probability equally.
+        A pair right at the threshold does that badly at most 1 / (1 - t) times as often, and the
+        batches share the miss probability equally.
         """
         required, t = [], self.threshold
         for n in range(HASHES_PER_BATCH, (self.n_batches + 1) * HASHES_PER_BATCH, HASHES_PER_BATCH):
             posterior = np.cumsum([math.comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n)])
-            required.append(int(np.searchsorted(posterior, self.miss_probability / self.n_batches)))
+            required.append(int(np.searchsorted(posterior, self.miss_probability * (1 - t) / self.n_batches)))
         return required
 
     def sketch(self, texts: pa.Array, with_shingles: bool = False) -> pa.Array:
