@@ -41,8 +41,9 @@ _NAME = regex.compile(
 )
 _WORD = regex.compile(r"\b\p{Lu}(?:'\p{Lu})?\p{L}*(?:-\p{Lu}\p{L}+)?")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+# The digits of a card do not begin inside a word, a decimal or an international phone number.
 _CARD = (
-    r"(?<![\w+]|[0-9][.,])(?P<value>[0-9]{13,19}|(?<!-)[0-9]{4}(?P<gap>[ -])"
+    r"(?<!\w|[0-9][.,]|\+(?:[0-9][ ().-]{0,2}){0,9})(?P<value>[0-9]{13,19}|(?<!-)[0-9]{4}(?P<gap>[ -])"
     r"(?:[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{4}|[0-9]{6}(?P=gap)[0-9]{5}))(?!\w)"
 )
 
