@@ -1,45 +1,51 @@
-"""A random forest of unpruned trees that is never held in one place.
+"""A random forest of unpruned Gini trees, grown by the same steps at every size.
 
-An unpruned tree grows with its training data, which rules out MLlib's forest: it keeps the whole
-model in one process and stops at depth 30. Here all trees share a trunk of median cuts that ends
-in cells of bounded size, and Spark grows each cell's Gini subtrees in tasks of their own. The
-model is a DataFrame of subtrees, and a row is scored by joining it to those of its cell. Training
-data that fits one cell has no trunk and gives the classical forest.
+Spark draws a sample of the training rows for each *grove* of ten trees and shuffles it to a task.
+There every tree draws its own bootstrap from the sample, and picks each of its splits by Gini
+impurity among `mtry` random features. `rows_per_tree` bounds the sample, and with it every task and
+the model. Groves draw independently, so a forest sees many more rows than one tree does.
 
-For forests built on a shared top tree see Gieseke and Igel, "Training Big Random Forests with
-Little Resources" (KDD 2018).
+Scoring is a map over the rows, with the trees shipped to the tasks. Every row is always scored.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
-from itertools import product
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stratafit.functions.numbers import is_finite
+from stratafit.functions.sql import double, quoted, quoted_list, text_list
 from stratafit.models.task import TASK_SCHEMA, TRIALS_SCHEMA, ClassificationTask, count_trials
 from stratafit.models.trees import Grove, TreeGrower
-from stratafit.operators.cells import CUTS_SCHEMA, Blocks, Cells, Cuts, by_block, keep_freed_memory, list_matrix, matrix
-from stratafit.operators.joins import lookup
+from stratafit.operators.cells import in_turn, list_matrix, matrix
 from stratafit.operators.metrics import accuracy_kappa
 from stratafit.operators.sampling import SEED
+from stratafit.operators.totals import add_up
 from stratafit.session import small_table, task_count
-from stratafit.storage.scratch import materialize
+from stratafit.storage.scratch import Succession, materialize
 from stratafit.storage.tables import OutputFolder
 
 N_TREES = 500
-CELL_SIZE = 32_768
-QUERIES_PER_BLOCK = 32_768
-TREES_PER_GROVE = 5
-# Cells take long and differ in cost, so they are spread over several times the usual number of tasks.
-MIN_WAVES = 4
-MAX_WAVES = 16
+MIN_TREES = 20
+ROWS_PER_TREE = 50_000
+TREES_PER_GROVE = 10
+# A node takes 16 bytes. A forest with more nodes than this is shipped and applied in several passes.
+NODES_PER_PASS = 2**22
+OUT_OF_BAG_BLOCK = 2**17
+SHUFFLING_BLOCK = 2**11
 
-_GROVES_SCHEMA = "cell bigint, feature array<int>, threshold array<double>, target array<int>"
+_GROVES_SCHEMA = (
+    "resample bigint, mtry bigint, grove bigint, feature array<int>, threshold array<double>, target array<int>, "
+    "keys array<bigint>, bags array<smallint>"
+)
 
 
 def mtry_grid(n_features: int) -> tuple[int, ...]:
@@ -49,146 +55,222 @@ def mtry_grid(n_features: int) -> tuple[int, ...]:
 
 @dataclass(frozen=True)
 class ForestModel:
-    """The cells of the trunk, and the subtrees below them as `groves` of a few trees per row."""
+    """The trees as `groves`. Each also lists the `keys` of its sample, and as bits which trees drew each row."""
 
     task: ClassificationTask
-    cells: Cells
     groves: DataFrame
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, unseen_by: str | None = None) -> DataFrame:
         """Add `probabilities`, the trees' shares of votes in class order, and `prediction`.
 
-        Both are null for rows with a feature that is not finite.
+        With `unseen_by`, the id column of the fit, only the trees that were not grown on a row vote
+        on it. Both results are null if no tree votes or a feature is not finite.
         """
-        features, n_classes = self.task.features, len(self.task.classes)
-
-        def poll(asking: pa.Table, stored: pa.Table) -> pa.Table:
-            columns = ((entry.values.to_numpy() for entry in stored[name]) for name in Grove._fields)
-            votes = _votes(map(Grove, *columns), matrix(asking, features), n_classes)
-            lists = pa.ListArray.from_arrays(np.arange(len(votes) + 1) * n_classes, votes.ravel())
-            return asking.select(features).append_column("votes", lists)
-
-        queries = self.cells.assign(self.task.distinct_queries(rows))
-        blocks = Blocks.split(queries, features, QUERIES_PER_BLOCK)
-        n_votes = " + ".join(f"votes[{i}]" for i in range(n_classes))
-        results = (
-            blocks.meet(blocks.copies(self.groves), poll, f"{self.task.feature_schema}, votes array<bigint>")
-            .where(f"{n_votes} > 0")
-            .selectExpr(
-                "* EXCEPT (votes)",
-                f"transform(votes, n -> n / ({n_votes})) AS probabilities",
-                f"{self.task.most_probable('votes')} AS prediction",
-            )
+        n_classes, passes = len(self.task.classes), Succession()
+        features = F.array(*(F.col(quoted(name)).cast("double") for name in self.task.features))
+        key = F.xxhash64(quoted(unseen_by)) if unseen_by else F.lit(0)
+        scored = rows.withColumn("_votes", F.array_repeat(F.lit(0).cast("bigint"), n_classes))
+        for number, groves in enumerate(self._passes(with_bags=unseen_by is not None)):
+            poll = F.arrow_udf(_poller(groves, n_classes), "array<bigint>").asNondeterministic()
+            scored = (passes.advance(scored) if number else scored).withColumn("_votes", poll(features, key, "_votes"))
+        n_votes = " + ".join(f"_votes[{i}]" for i in range(n_classes))
+        has_votes = is_finite(*self.task.features) & F.expr(f"{n_votes} > 0")
+        results = {
+            "probabilities": F.when(has_votes, F.expr(f"transform(_votes, n -> n / ({n_votes}))")),
+            "prediction": F.when(has_votes, F.expr(self.task.most_probable("_votes"))),
+        }
+        return scored.withColumns(results).drop("_votes")
+
+    def shuffling_losses(self, train: DataFrame, id_column: str, seed: int = SEED) -> DataFrame:
+        """Per `tree` and `variable`: the tree's out-of-bag `accuracy`, and its `loss` when that feature is shuffled.
+
+        The rows are dealt at random into blocks, and shuffled within them. Trees that were grown on
+        every row are left out.
+        """
+        features, examples = self.task.features, self.task.examples(train, f"xxhash64({quoted(id_column)}) AS key")
+        n_blocks = max(math.ceil(examples.count() / SHUFFLING_BLOCK), 1)
+        dealt = examples.selectExpr("*", f"pmod(xxhash64(key, {seed}), {n_blocks}) AS block")
+        blocks = in_turn(dealt, "block", task_count(train.sparkSession), "block")
+
+        def count(groves: list[_BaggedGrove]) -> DataFrame:
+            schema = "tree bigint, feature bigint, n bigint, n_right bigint, n_still_right bigint"
+            counts = blocks.applyInArrow(lambda rows: _shuffled_counts(rows, groves, features, seed), schema)
+            return materialize(add_up(counts, "tree", "feature").where("n > 0"))
+
+        return reduce(DataFrame.union, map(count, self._passes(with_bags=True))).selectExpr(
+            "tree",
+            f"get(array({text_list(features)}), int(feature)) AS variable",
+            "n_right / n AS accuracy",
+            "(n_right - n_still_right) / n AS loss",
         )
-        return lookup(rows, materialize(results), features)
 
     def save(self, folder: OutputFolder) -> None:
-        """Write the trees, the trunk, and last of all the feature and class names."""
-        spark = folder.spark
+        """Write the trees, and last of all the feature and class names."""
         folder.write("groves", self.groves)
-        folder.write("cuts", spark.createDataFrame(self.cells.cuts.value.to_table(), CUTS_SCHEMA))
-        description = [(*astuple(self.task), self.cells.depth)]
-        folder.write("task", small_table(spark, description, f"{TASK_SCHEMA}, depth int"))
+        folder.write("task", small_table(folder.spark, [astuple(self.task)], TASK_SCHEMA))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> ForestModel:
         """Read a saved model."""
-        [description] = folder.read("task").collect()
-        task = ClassificationTask.from_row(description)
-        cuts = Cuts.from_table(folder.read("cuts").toArrow(), description.depth)
-        return cls(task, Cells.of(folder.spark, task.features, cuts), folder.read("groves"))
+        return cls(ClassificationTask.from_row(folder.read("task").first()), folder.read("groves"))
+
+    def _passes(self, with_bags: bool) -> Iterator[list[_BaggedGrove]]:
+        [n_nodes] = self.groves.selectExpr("coalesce(sum(size(feature)), 1)").first()
+        n_passes = math.ceil(n_nodes / NODES_PER_PASS)
+        bags = [name if with_bags else f"slice({name}, 1, 0) AS {name}" for name in ("keys", "bags")]
+        for number in range(n_passes):
+            part = self.groves.where(f"grove % {n_passes} = {number}").selectExpr("grove", *Grove._fields, *bags)
+            yield list(_BaggedGrove.all_in(part.toArrow().sort_by("grove")))
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Settings for growing forests. The same data and seed give the same trees on any cluster."""
+    """Settings for growing forests. The same data and seed give the same trees on any cluster.
+
+    Each tree is fitted on a bootstrap of the training rows, or of a random sample of about
+    `rows_per_tree` of them if there are more.
+    """
 
     task: ClassificationTask
     n_trees: int = N_TREES
+    rows_per_tree: int = ROWS_PER_TREE
     seed: int = SEED
-    cell_size: int = CELL_SIZE
 
     def __post_init__(self) -> None:
-        if self.n_trees < 1:
-            raise ValueError(f"A forest needs at least one tree, not {self.n_trees}.")
+        if self.n_trees < MIN_TREES:
+            raise ValueError(f"A forest needs at least {MIN_TREES} trees, not {self.n_trees}.")
 
-    def fit(self, train: DataFrame, mtry: int) -> ForestModel:
+    def fit(self, train: DataFrame, mtry: int, id_column: str | None = None) -> ForestModel:
         """Grow a forest that tries `mtry` random features at every split.
 
-        The trees are grown when the model is first saved or applied; save it to use it repeatedly.
+        With a unique `id_column`, the model can tell later which trees were grown on which rows.
         """
         if not 1 <= mtry <= len(self.task.features):
             raise ValueError(f"mtry must be from 1 to {len(self.task.features)}, not {mtry}.")
-        n_groves = math.ceil(self.n_trees / TREES_PER_GROVE)
-
-        def grow(cell: _Cell, share: slice) -> pa.Table:
-            groves = list(cell.groves(0, mtry, share))
-            kinds = map(pa.list_, (pa.int32(), pa.float64(), pa.int32()))
-            columns = [pa.array(arrays).cast(kind) for arrays, kind in zip(zip(*groves), kinds)]
-            return pa.table([[cell.number] * len(groves), *columns], ["cell", *Grove._fields])
+        if id_column:
+            points = self.task.examples(train, "array(1L) AS weights", f"xxhash64({quoted(id_column)}) AS key")
+        else:
+            points = self._keyed(materialize(self.task.weighted_points(train)))
+        return ForestModel(self.task, materialize(self._grow(points, [mtry])))
 
-        points = materialize(self.task.weighted_points(train))
-        return ForestModel(self.task, *self._in_cells(points, n_groves, grow, _GROVES_SCHEMA))
-
-    def out_of_bag_scores(self, points: DataFrame, n_resamples: int, mtrys: Sequence[int]) -> DataFrame:
+    def out_of_bag_scores(self, points: DataFrame, mtrys: Sequence[int]) -> DataFrame:
         """`accuracy` and `kappa` per `resample` and `mtry`, for the resampled points of a bootstrap.
 
-        All forests are grown in one job. A task scores a forest's out-of-bag rows where it grew
-        the forest and passes on only confusion counts.
+        All forests are grown in one job. Each then meets all its out-of-bag rows, block by block,
+        and only confusion counts are passed on.
         """
-        forests, n_classes = list(product(mtrys, range(n_resamples))), len(self.task.classes)
-
-        def judge(cell: _Cell, share: slice) -> pa.Table:
-            out_of_bag, trials = list_matrix(cell.rows["out_of_bag"]), []
-            for mtry, resample in forests[share]:
-                rows = np.flatnonzero(out_of_bag[:, resample])
-                votes = _votes(cell.groves(resample, mtry), cell.points[rows], n_classes)
-                predicted, n_rows = votes.argmax(axis=1, keepdims=True), out_of_bag[rows, resample]
-                trials.append(count_trials(resample, [mtry], predicted, cell.classes[rows], n_rows, n_classes))
-            return pa.concat_tables(trials)
-
-        _, trials = self._in_cells(points, len(forests), judge, TRIALS_SCHEMA)
+        features, n_classes = self.task.features, len(self.task.classes)
+
+        def judge(rows: pa.Table, forest: pa.Table) -> pa.Table:
+            [label] = (rows if len(rows) else forest).select(["resample", "mtry"]).slice(0, 1).to_pylist()
+            asked, votes = matrix(rows, features), np.zeros((len(rows), n_classes), np.int64)
+            for grove in map(Grove, *(_lists(forest[name]) for name in Grove._fields)):
+                votes += grove.votes(asked, n_classes)
+            outcome = votes.argmax(axis=1, keepdims=True), rows["class_no"].to_numpy(), rows["n"].to_numpy()
+            return count_trials(label["resample"], [label["mtry"]], *outcome, n_classes)
+
+        n_blocks = max(math.ceil(points.count() / math.e / OUT_OF_BAG_BLOCK), 1)
+        settings = f"array({', '.join(f'{mtry}L' for mtry in mtrys)})"
+        left_out = self._keyed(points).selectExpr("*", "posexplode(out_of_bag) AS (i, n)").where("n > 0")
+        left_out = left_out.selectExpr(
+            *map(quoted, features),
+            *("class_no", "n", "bigint(i) AS resample", f"explode({settings}) AS mtry"),
+            f"int(pmod(key, {n_blocks})) AS block",
+        )
+        forests = self._grow(self._keyed(points), mtrys).selectExpr(
+            "resample", "mtry", *Grove._fields, f"explode(sequence(0, {n_blocks - 1})) AS block"
+        )
+        turn = f"(resample * {len(mtrys)} + array_position({settings}, mtry)) * {n_blocks} + block"
+        n_tasks = task_count(points.sparkSession)
+        rows, trees = (in_turn(side, turn, n_tasks, "resample", "mtry", "block") for side in (left_out, forests))
+        trials = rows.cogroup(trees).applyInArrow(judge, TRIALS_SCHEMA)
         return accuracy_kappa(self.task.trial_pairs(trials, "mtry"), self.task.classes, ["resample", "mtry"])
 
-    def _in_cells(
-        self, points: DataFrame, n_items: int, work: Callable[[_Cell, slice], pa.Table], schema: str
-    ) -> tuple[Cells, DataFrame]:
-        """Do `n_items` pieces of work in every cell, sharing them among tasks if the cells are few."""
-        features, n_classes, n_trees, seed = self.task.features, len(self.task.classes), self.n_trees, self.seed
-        cells = Cells.fit(points, features, points.count(), self.cell_size)
-        n_cells, n_slots = 2**cells.depth, task_count(points.sparkSession)
-        n_shards = min(n_items, n_slots, math.ceil(MIN_WAVES * n_slots / n_cells))
-        n_tasks = min(n_cells * n_shards, MAX_WAVES * n_slots)
-
-        def work_on_share(rows: pa.Table) -> pa.Table:
-            share = slice(rows["shard"][0].as_py(), None, n_shards)
-            return work(_Cell(rows, features, n_classes, n_trees, seed), share)
-
-        copies = cells.assign(points).selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard")
-        return cells, by_block(copies, n_shards, n_tasks).applyInArrow(work_on_share, schema)
-
-
-class _Cell:
-    """The weighted points of one cell inside a task, in an order that no shuffle can change."""
-
-    def __init__(self, rows: pa.Table, features: Sequence[str], n_classes: int, n_trees: int, seed: int):
-        keep_freed_memory()
-        self.rows = rows.sort_by([(name, "ascending") for name in (*features, "class_no")])
-        self.number = rows["cell"][0].as_py()
-        self.points, self.classes = matrix(self.rows, features), self.rows["class_no"].to_numpy()
-        self._weights, self._n_trees, self._seed = list_matrix(self.rows["weights"]), n_trees, seed
-        self._grower = TreeGrower(self.points, self.classes, n_classes)
-
-    def groves(self, resample: int, mtry: int, share: slice = slice(None)) -> Iterator[Grove]:
-        """Grow a forest on one resample, or a share of its groves, each tree on its own bootstrap."""
-        weights = self._weights[:, resample]
-        if not weights.any():
-            return
-        for first_tree in range(0, self._n_trees, TREES_PER_GROVE)[share]:
-            random = np.random.default_rng([self._seed, self.number, resample, first_tree])
-            size = min(TREES_PER_GROVE, self._n_trees - first_tree)
-            yield self._grower.grow(random.multinomial(weights.sum(), weights / weights.sum(), size), mtry, random)
-
-
-def _votes(groves: Iterable[Grove], points: np.ndarray, n_classes: int) -> np.ndarray:
-    return sum((grove.votes(points, n_classes) for grove in groves), np.zeros((len(points), n_classes), np.int64))
+    def _keyed(self, points: DataFrame) -> DataFrame:
+        return points.selectExpr("*", f"xxhash64({quoted_list(self.task.features)}, class_no) AS key")
+
+    def _grow(self, points: DataFrame, mtrys: Sequence[int]) -> DataFrame:
+        """The groves of one forest for each resample in the points' `weights` and each `mtry`."""
+        drawn = points.selectExpr("*", "posexplode(weights) AS (resample, weight)").where("weight > 0")
+        [n_rows] = points.selectExpr("greatest(sum(weights[0]), 1)").first()
+        n_groves, share = math.ceil(self.n_trees / TREES_PER_GROVE), min(self.rows_per_tree / n_rows, 1.0)
+        # Rounding at random thins a pile of equal rows to its fair share, and keeps a single row by chance.
+        chance = f"pmod(xxhash64(key, resample, grove, {self.seed}), {2**24}) / {2**24}"
+        samples = drawn.selectExpr("*", f"explode(sequence(0, {n_groves - 1})) AS grove").selectExpr(
+            *map(quoted, self.task.features),
+            *("class_no", "key", "resample", "grove", f"floor(weight * {double(share)} + {chance}) AS weight"),
+        )
+        grow = partial(_grow_grove, self.task.features, len(self.task.classes), self.n_trees, mtrys, self.seed)
+        turn, n_tasks = f"resample * {n_groves} + grove", task_count(points.sparkSession)
+        groves = in_turn(samples.where("weight > 0"), turn, n_tasks, "resample", "grove")
+        return groves.applyInArrow(lambda sample: grow(sample), _GROVES_SCHEMA)
+
+
+class _BaggedGrove(NamedTuple):
+    number: int
+    trees: Grove
+    keys: np.ndarray
+    bags: np.ndarray
+
+    @classmethod
+    def all_in(cls, stored: pa.Table) -> Iterator[_BaggedGrove]:
+        """The groves in rows of a model."""
+        trees = map(Grove, *(_lists(stored[name]) for name in Grove._fields))
+        return map(cls, stored["grove"].to_pylist(), trees, _lists(stored["keys"]), _lists(stored["bags"]))
+
+    def out_of_bag(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tree and row numbers, by tree, of all pairs in which the tree was not grown on the row."""
+        bags = np.zeros(len(keys), np.int64)
+        if len(self.keys):
+            places = np.searchsorted(self.keys, keys) % len(self.keys)
+            bags = self.bags[places] * (self.keys[places] == keys)
+        return np.nonzero(bags >> np.arange(self.trees.n_trees)[:, None] & 1 == 0)
+
+
+def _lists(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    return (entry.values.to_numpy() for entry in column)
+
+
+def _grow_grove(
+    features: Sequence[str], n_classes: int, n_trees: int, mtrys: Sequence[int], seed: int, sample: pa.Table
+) -> pa.Table:
+    """One row per `mtry`. The sample is sorted first, so that no shuffle can change the trees."""
+    sample = sample.sort_by("key")
+    resample, number, weights = sample["resample"][0].as_py(), sample["grove"][0].as_py(), sample["weight"].to_numpy()
+    random, size = np.random.default_rng([seed, resample, number]), n_trees - number * TREES_PER_GROVE
+    bags = random.multinomial(weights.sum(), weights / weights.sum(), min(size, TREES_PER_GROVE))
+    membership = sample["key"].to_numpy(), 2 ** np.arange(len(bags)) @ (bags > 0)
+    grower = TreeGrower(matrix(sample, features), sample["class_no"].to_numpy(), n_classes)
+    rows = [(resample, mtry, number, *grower.grow(bags, mtry, random), *membership) for mtry in mtrys]
+    kinds = [pa.int64()] * 3 + [*map(pa.list_, (pa.int32(), pa.float64(), pa.int32(), pa.int64(), pa.int16()))]
+    columns = [pa.array(values).cast(kind) for values, kind in zip(zip(*rows), kinds)]
+    return pa.table(columns, ["resample", "mtry", "grove", *Grove._fields, "keys", "bags"])
+
+
+def _poller(groves: list[_BaggedGrove], n_classes: int):
+    def poll(features: pa.Array, keys: pa.Array, earlier: pa.Array) -> pa.Array:
+        points = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+        votes = earlier.flatten().to_numpy().copy()
+        for grove in groves:
+            tree, row = grove.out_of_bag(keys.to_numpy())
+            votes += np.bincount(row * n_classes + grove.trees.classify(points, tree, row), minlength=len(votes))
+        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * n_classes, votes)
+
+    return poll
+
+
+def _shuffled_counts(block: pa.Table, groves: list[_BaggedGrove], features: Sequence[str], seed: int) -> pa.Table:
+    block = block.sort_by("key")
+    points, classes, counts = matrix(block, features), block["class_no"].to_numpy(), [np.zeros((5, 0), np.int64)]
+    for grove in groves:
+        random = np.random.default_rng([seed, block["block"][0].as_py(), grove.number])
+        tree, row = grove.out_of_bag(block["key"].to_numpy())
+        numbers = grove.number * TREES_PER_GROVE + np.arange(grove.trees.n_trees)
+        is_right = grove.trees.classify(points, tree, row) == classes[row]
+        for feature in range(len(features)):
+            shuffled = points[row]
+            shuffled[:, feature] = shuffled[np.argsort(tree + random.random(len(tree)) / 2), feature]
+            is_still_right = grove.trees.classify(shuffled, tree, np.arange(len(row))) == classes[row]
+            tallies = (np.bincount(of, minlength=len(numbers)) for of in (tree, tree[is_right], tree[is_still_right]))
+            counts.append(np.stack([numbers, np.full(len(numbers), feature), *tallies]))
+    return pa.table(list(np.concatenate(counts, axis=1)), ["tree", "feature", "n", "n_right", "n_still_right"])

@@ -17,7 +17,7 @@ from stratafit.models.task import TRIALS_SCHEMA, ClassificationTask, count_trial
 from stratafit.operators.cells import list_matrix
 from stratafit.operators.joins import lookup
 from stratafit.operators.metrics import accuracy_kappa
-from stratafit.operators.neighbours import CELL_SIZE, NeighbourIndex, Neighbours
+from stratafit.operators.neighbours import CELL_SIZE, NeighbourIndex, Neighbours, add_tied_weights
 from stratafit.storage.scratch import materialize
 
 # The numbers of neighbours that tuning tries: the even ones from 4 to 44.
@@ -51,7 +51,7 @@ class KnnModel:
             )
 
         schema = f"{self.task.feature_schema}, winner bigint, n_voters bigint, n_votes bigint, radius double"
-        results = self.index.search(self.task.distinct_queries(rows), k, elect, schema)
+        results = self.index.search(self.task.distinct_queries(rows), k, elect, schema, add_tied_weights)
         named = results.selectExpr("* EXCEPT (winner)", f"{self.task.class_name('winner')} AS prediction")
         return lookup(rows, materialize(named), features).fillna(0, ["n_voters", "n_votes"])
 
@@ -78,7 +78,7 @@ def out_of_bag_scores(
         return pa.concat_tables(trials)
 
     index = NeighbourIndex.build(points.drop("out_of_bag"), task.features, cell_size)
-    trials = index.search(points.drop("weights"), max(ks), judge, TRIALS_SCHEMA)
+    trials = index.search(points.drop("weights"), max(ks), judge, TRIALS_SCHEMA, add_tied_weights)
     return accuracy_kappa(task.trial_pairs(trials, "k"), task.classes, ["resample", "k"])
 
 

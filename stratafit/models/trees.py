@@ -1,4 +1,4 @@
-"""Unpruned Gini trees over the points of one cell. `forest` decides which task grows which."""
+"""Unpruned Gini trees over the sample of one grove. `forest` decides which task grows which."""
 
 from __future__ import annotations
 
@@ -18,16 +18,27 @@ class Grove(NamedTuple):
     threshold: np.ndarray
     target: np.ndarray
 
+    @property
+    def n_trees(self) -> int:
+        """The number of roots."""
+        return len(self.feature) - 2 * np.count_nonzero(self.feature >= 0)
+
+    def classify(self, points: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """For pairs of a tree and a row of the points, the class that the tree predicts."""
+        classes, moving = np.empty(len(tree), np.intp), np.arange(len(tree))
+        node, first_value = tree, row * points.shape[1]
+        while len(moving):
+            feature, target = self.feature.take(node), self.target.take(node)
+            classes[moving] = target
+            node = target + (points.take(first_value + feature) > self.threshold.take(node))
+            inner = np.flatnonzero(feature >= 0)
+            moving, node, first_value = moving.take(inner), node.take(inner).astype(np.intp), first_value.take(inner)
+        return classes
+
     def votes(self, points: np.ndarray, n_classes: int) -> np.ndarray:
         """For each point and class, the number of trees that predict it."""
-        n_trees = len(self.feature) - 2 * np.count_nonzero(self.feature >= 0)
-        node, row = np.indices((n_trees, len(points))).reshape(2, -1)
-        moving = np.flatnonzero(self.feature[node] >= 0)
-        while len(moving):
-            at = node[moving]
-            node[moving] = at = self.target[at] + (points[row[moving], self.feature[at]] > self.threshold[at])
-            moving = moving[self.feature[at] >= 0]
-        counts = np.bincount(row * n_classes + self.target[node], minlength=len(points) * n_classes)
+        tree, row = np.indices((self.n_trees, len(points))).reshape(2, -1)
+        counts = np.bincount(row * n_classes + self.classify(points, tree, row), minlength=len(points) * n_classes)
         return counts.reshape(-1, n_classes)
 
 

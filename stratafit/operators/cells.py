@@ -1,6 +1,6 @@
 """Partitioning of feature space into cells that each fit one task.
 
-Neighbour search and tree growing both need nearby rows together. Space is halved at medians, as
+A neighbour search needs nearby rows together. Space is halved at medians, as
 in a k-d tree, until a cell holds a bounded number of rows. Callers merge equal rows first, so that
 no pile of copies can overfill a cell.
 """
@@ -29,20 +29,12 @@ LEVELS_PER_PASS = 10
 GUIDE_ROWS_PER_CELL = 64
 
 ROOT_CELL = 1
-CUTS_SCHEMA = "node bigint, axis bigint, value double"
+_CUTS_SCHEMA = "node bigint, axis bigint, value double"
 
 # A prime, for dealing out cells that have different numbers of shards.
 _UNEVEN_STRIDE = 1_000_003
 
 
-def keep_freed_memory() -> None:
-    """Stop a worker from returning each freed array to the system, which halves NumPy's speed.
-
-    The GNU allocator keeps up to twice as much as the largest block that has been freed so far.
-    """
-    np.empty(30 * 2**20, np.uint8)
-
-
 def matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """The given columns side by side as doubles."""
     return np.column_stack([np.asarray(table[name], dtype=float) for name in columns])
@@ -168,7 +160,7 @@ class Cells:
             schema = pa.schema({"node": pa.int64(), "axis": pa.int64(), "value": pa.float64()})
             return pa.Table.from_pylist(found, schema)
 
-        return self.assign(guides).groupBy("cell").applyInArrow(cut_cell, CUTS_SCHEMA).toArrow()
+        return self.assign(guides).groupBy("cell").applyInArrow(cut_cell, _CUTS_SCHEMA).toArrow()
 
 
 @dataclass(frozen=True)
@@ -202,19 +194,19 @@ class Blocks:
         self, copies: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Call `work` with each block's rows and the copies that are addressed to it."""
-        n_tasks = task_count(self.rows.sparkSession)
-        blocks, theirs = (by_block(side, _UNEVEN_STRIDE, n_tasks) for side in (self.rows, copies))
+        turn, n_tasks = f"cell * {_UNEVEN_STRIDE} + shard", task_count(self.rows.sparkSession)
+        blocks, theirs = (in_turn(side, turn, n_tasks, "cell", "shard") for side in (self.rows, copies))
         return blocks.cogroup(theirs).applyInArrow(work, schema)
 
 
-def by_block(rows: DataFrame, stride: int, n_tasks: int) -> GroupedData:
-    """Group by `cell` and `shard`, and deal the groups out to tasks in turn, cells `stride` apart.
+def in_turn(rows: DataFrame, turn: str, n_tasks: int, *keys: str) -> GroupedData:
+    """Group by the keys, and deal the groups out to tasks by `turn`, SQL for a number that follows from the keys.
 
     The groups are small in bytes but costly to work on, so adaptive execution must not merge them
     into a few tasks, and with few groups a hash would leave cores idle.
     """
-    dealt = rows.selectExpr("*", f"int(pmod(cell * {stride} + shard, {n_tasks})) AS task")
-    return dealt.repartitionById(n_tasks, "task").groupBy("task", "cell", "shard")
+    dealt = rows.selectExpr("*", f"int(pmod({turn}, {n_tasks})) AS task")
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", *keys)
 
 
 def _halve(points: np.ndarray, node: int, levels: int) -> Iterator[dict]:

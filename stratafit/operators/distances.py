@@ -7,8 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stratafit.operators.cells import keep_freed_memory
-
 # More than this many times k points within one query's reach are a crowd.
 CROWD_FACTOR = 4
 # Distances held in memory at a time.
@@ -52,6 +50,14 @@ def sorted_pairs(queries: np.ndarray, points: np.ndarray, reach: np.ndarray) ->
     return Neighbours(*map(np.concatenate, zip(*chunks)))
 
 
+def count_within(queries: np.ndarray, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """How many points are within each query's reach, or too near its edge to tell cheaply."""
+    counts = np.zeros(len(queries), int)
+    for rows, bounds in _lower_bounds(queries, points):
+        counts[rows] = len(points) - np.count_nonzero(bounds > reach[rows, None], axis=1)
+    return counts
+
+
 def needed_pairs(
     queries: np.ndarray, points: np.ndarray, reach: np.ndarray, weights: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -78,7 +84,6 @@ def _lower_bounds(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[sli
     A matrix product is many times faster than exact differences. Taking a sliver off the squared
     lengths outweighs its rounding errors, so it can rule pairs out but never loses one.
     """
-    keep_freed_memory()
     centre = np.median(points, axis=0)
     here, there = queries - centre, points - centre
     here_length, there_length = (np.square(side).sum(axis=1) * (1 - 1e-12) for side in (here, there))

@@ -6,6 +6,10 @@
    query's block, once per block and not once per query.
 3. Every block now has all neighbours of all its queries, and answers them in one task.
 
+A query so far off that its distances tie, or that its reach takes in a great many cells, would draw
+all those points to its block. Such *wide* queries get their pairs as rows instead, which Spark cuts
+down to the tightest reach of any cell and thins by distance before a task sees them.
+
 Points carry `weights`, the number of rows they stand for in each of one or more samples.
 """
 
@@ -22,16 +26,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stratafit.functions.sql import quoted, quoted_list
-from stratafit.operators.cells import ROOT_CELL, Blocks, Cells, list_matrix, matrix
-from stratafit.operators.distances import Neighbours, find_reach, needed_pairs, sorted_pairs
+from stratafit.operators.cells import Blocks, Cells, list_matrix, matrix
+from stratafit.operators.distances import CROWD_FACTOR, Neighbours, count_within, find_reach, needed_pairs, sorted_pairs
 from stratafit.operators.joins import lookup
-from stratafit.storage.scratch import materialize
+from stratafit.storage.scratch import materialize, materialized
 
-CELL_SIZE = 4096
-# Up to this many cells' worth of points, the shuffles between cells cost more than they save.
-UNCUT_CELLS = 8
+CELL_SIZE = 1024
+VISITORS_PER_BLOCK = 32_768
+# A query that would visit more cells than this is wide.
+MAX_VISITS = 256
+WIDE_QUERIES_PER_BLOCK = 64
 
 Answer = Callable[[pa.Table, pa.Table, Neighbours], pa.Table]
+# Takes rows of `_query`, `_distance` and a point's other columns, and leaves a bounded number for each such pair.
+Thinning = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -45,13 +53,13 @@ class NeighbourIndex:
     @classmethod
     def build(cls, points: DataFrame, features: Sequence[str], cell_size: int = CELL_SIZE) -> NeighbourIndex:
         """Index points with finite features and `weights`. Equal rows must be merged already."""
-        points = materialize(points.withColumn("cell", F.lit(ROOT_CELL).cast("bigint")))
-        n_points = points.count()
-        is_small = n_points <= UNCUT_CELLS * cell_size
-        cells = Cells.fit(points, features, n_points, UNCUT_CELLS * cell_size if is_small else cell_size)
-        return cls(cells, points if is_small else materialize(cells.assign(points.drop("cell"))), cell_size)
+        with materialized(points) as stored:
+            cells = Cells.fit(stored, features, stored.count(), cell_size)
+            return cls(cells, materialize(cells.assign(stored)), cell_size)
 
-    def search(self, queries: DataFrame, k: int, answer: Answer, schema: str, visit_share: float = 1.0) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, answer: Answer, schema: str, thin: Thinning, visit_share: float = 1.0
+    ) -> DataFrame:
         """Call `answer` with blocks of distinct queries, the points near them and their pairs.
 
         A query is paired with all points up to a distance that covers a weight of `k` in every
@@ -62,40 +70,45 @@ class NeighbourIndex:
             raise ValueError(f"The number of neighbours must be at least 1, not {k}.")
         features, empty = self.cells.features, to_arrow_schema(StructType.fromDDL(schema)).empty_table()
         blocks = Blocks.split(self.cells.assign(queries), features, self.cell_size)
-        nearby = blocks.copies(self.points)
-        if self.cells.depth:
-            visits = materialize(self._visits(blocks, nearby, k, visit_share))
-            at_home = visits.where("cell = home").withColumnRenamed("home_shard", "shard")
-            blocks = Blocks(at_home, blocks.shards)
-            nearby = nearby.unionByName(self._reached_points(visits.where("cell <> home"), k))
+        own_points = blocks.copies(self.points)
+        visits = materialize(self._visits(blocks, own_points, k, visit_share))
+        at_home = visits.where("cell = home AND NOT is_wide").withColumnRenamed("home_shard", "shard")
+        nearby = own_points.unionByName(self._reached_points(visits.where("cell <> home AND NOT is_wide"), k))
 
         def answer_block(asking: pa.Table, points: pa.Table) -> pa.Table:
             if not len(asking) or not len(points):
                 return empty
-            here, there = matrix(asking, features), matrix(points, features)
-            if "reach" in asking.column_names:
-                reach = asking["reach"].to_numpy()
-            else:
-                reach = find_reach(here, there, list_matrix(points["weights"]), k)
-            return answer(asking, points, sorted_pairs(here, there, reach)).cast(empty.schema)
+            pairs = sorted_pairs(matrix(asking, features), matrix(points, features), asking["reach"].to_numpy())
+            return answer(asking, points, pairs).cast(empty.schema)
+
+        def answer_wide(points: pa.Table) -> pa.Table:
+            points = points.sort_by("_distance")
+            pairs = Neighbours(np.zeros(len(points), int), np.arange(len(points)), points["_distance"].to_numpy())
+            return answer(pa.Table.from_struct_array(points["_query"][:1]), points, pairs).cast(empty.schema)
 
-        return blocks.meet(nearby, answer_block, schema)
+        answers, wide = Blocks(at_home, blocks.shards).meet(nearby, answer_block, schema), visits.where("is_wide")
+        if not wide.count():
+            return answers
+        pairs = thin(self._wide_pairs(wide.select(*queries.columns, "reach", "cell"), k))
+        return answers.union(pairs.groupBy("_query").applyInArrow(answer_wide, schema))
 
     def _visits(self, blocks: Blocks, own_points: DataFrame, k: int, visit_share: float) -> DataFrame:
-        """One row per query and cell to search, with the query's `reach` and its home block."""
+        """One row per query and cell to search, with the query's `reach`, its home block and whether it `is_wide`."""
         cuts, features = self.cells.cuts, self.cells.features
         carried = blocks.rows.withColumnsRenamed({"cell": "home", "shard": "home_shard"})
         names = carried.columns
 
         def plan_visits(asking: pa.Table, points: pa.Table) -> pa.Table:
-            here, reach = matrix(asking, features), np.full(len(asking), np.inf)
+            here, reach, n_near = matrix(asking, features), np.full(len(asking), np.inf), 0
             if len(points):
                 reach = find_reach(here, matrix(points, features), list_matrix(points["weights"]), k)
+                n_near = count_within(here, matrix(points, features), reach)
             row, cell = cuts.value.within(here, reach * visit_share**2)
-            visitors = asking.drop_columns("task").rename_columns(names).take(row)
-            return visitors.append_column("reach", [reach[row]]).append_column("cell", [cell])
+            is_wide = (n_near > CROWD_FACTOR * k) | (np.bincount(row, minlength=len(here)) > MAX_VISITS)
+            visitors = asking.drop_columns("task").take(row).columns
+            return pa.table([*visitors, reach[row], is_wide[row], cell], [*names, "reach", "is_wide", "cell"])
 
-        schema = StructType([*carried.schema, *StructType.fromDDL("reach double, cell bigint")])
+        schema = StructType([*carried.schema, *StructType.fromDDL("reach double, is_wide boolean, cell bigint")])
         return blocks.meet(own_points, plan_visits, schema)
 
     def _reached_points(self, visits: DataFrame, k: int) -> DataFrame:
@@ -116,10 +129,39 @@ class NeighbourIndex:
             return wanted.append_column("cell", [blocks[block, 0]]).append_column("shard", [blocks[block, 1]])
 
         visitors = visits.select(*features, "reach", "home", "home_shard", "cell")
-        blocks = Blocks.split(visitors, features, UNCUT_CELLS * self.cell_size)
+        blocks = Blocks.split(visitors, features, VISITORS_PER_BLOCK)
         schema = StructType([*payload.schema, *StructType.fromDDL("cell bigint, shard bigint")])
         return blocks.meet(blocks.copies(self.points), send_back, schema)
 
+    def _wide_pairs(self, visits: DataFrame, k: int) -> DataFrame:
+        """Rows of `_query`, `_distance` and a point's columns other than features, within the query's best reach."""
+        features, asked = self.cells.features, visits.drop("reach", "cell").schema
+        payload = self.points.drop("cell", *features).schema
+
+        def pair_up(visitors: pa.Table, points: pa.Table) -> pa.Table:
+            reach, pairs = visitors["reach"].to_numpy(), Neighbours(*np.zeros((2, 0), int), np.zeros(0))
+            if len(visitors) and len(points):
+                here, there = matrix(visitors, features), matrix(points, features)
+                reach = np.minimum(reach, find_reach(here, there, list_matrix(points["weights"]), k))
+                pairs = sorted_pairs(here, there, reach)
+            queries = visitors.select(asked.names).to_struct_array().take(pairs.query)
+            columns = [queries, reach[pairs.query], pairs.distance, *points.select(payload.names).take(pairs.point)]
+            return pa.table(columns, ["_query", "_reach", "_distance", *payload.names])
+
+        blocks = Blocks.split(visits, features, WIDE_QUERIES_PER_BLOCK)
+        schema = f"_query struct<{asked.toDDL()}>, _reach double, _distance double, {payload.toDDL()}"
+        pairs = materialize(blocks.meet(blocks.copies(self.points), pair_up, schema))
+        tightest = materialize(pairs.groupBy("_query").agg(F.expr("min(_reach) AS _reach"), F.expr("count(*) AS n")))
+        bounded = lookup(pairs.drop("_reach"), tightest.drop("n"), "_query", counts=tightest)
+        return bounded.where("_distance <= _reach").drop("_reach")
+
+
+def add_tied_weights(pairs: DataFrame) -> DataFrame:
+    """Thin pairs by merging those that differ in nothing but their `weights`."""
+    keys = [name for name in pairs.columns if name != "weights"]
+    sums = pairs.selectExpr("*", "posexplode(weights) AS (i, w)").groupBy(*keys, "i").agg(F.expr("sum(w) AS w"))
+    return sums.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(i, w))).w AS weights"))
+
 
 def nearest_rows(
     queries: DataFrame,
@@ -133,6 +175,8 @@ def nearest_rows(
     """Pair every query with its `k` nearest rows, lower ids first among equally near ones.
 
     Adds `place`, `distance` and the struct `neighbour` with the row's columns other than features.
+    Spark cuts a pile of tied rows down to `k` before shuffling it only if `k` is within
+    `spark.sql.optimizer.windowGroupLimitThreshold`, so raise that setting for more than 1,000.
     """
     described = quoted_list([id_column, *(c for c in rows.columns if c not in (id_column, *features))])
     # Of the rows at one spot only the k lowest ids can ever be among the k nearest.
@@ -153,8 +197,11 @@ def nearest_rows(
         listed = listed.append_column("place", [place[place <= k].astype(np.int32)])
         return listed.append_column("distance", [np.sqrt(pairs.distance[kept])])
 
+    def lowest_ids(pairs: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("_query").orderBy("_distance", "neighbour"))
+        return pairs.withColumn("_place", place).where(f"_place <= {k}")
+
     columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in points.drop("weights").dtypes)
-    nearest = NeighbourIndex.build(points, features, cell_size).search(
-        queries.select(*features).distinct(), k, list_nearest, f"{columns}, place int, distance double", visit_share
-    )
+    index, schema = NeighbourIndex.build(points, features, cell_size), f"{columns}, place int, distance double"
+    nearest = index.search(queries.select(*features).distinct(), k, list_nearest, schema, lowest_ids, visit_share)
     return lookup(queries, materialize(nearest), features, "inner")

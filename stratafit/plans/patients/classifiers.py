@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratafit.functions.sql import double, text
 from stratafit.models import knn
-from stratafit.models.forest import ForestModel, RandomForest, mtry_grid
+from stratafit.models.forest import N_TREES, ROWS_PER_TREE, ForestModel, RandomForest, mtry_grid
 from stratafit.models.majority import MajorityModel
 from stratafit.models.softmax import SoftmaxModel
 from stratafit.models.task import ClassificationTask
@@ -28,10 +28,8 @@ from stratafit.storage.tables import OutputFolder
 
 N_NEIGHBOURS = 20
 MTRY = 4
-# `RandomForest` grows 500 trees unless told otherwise. The jobs ask for fewer, above all where
-# tuning grows 75 forests, and report the number in `n_trees`.
-TREES_PER_FOREST = 100
-TREES_PER_TUNED_FOREST = 20
+# Tuning grows 75 forests, so by default it fits each of their trees on a smaller sample than the final forest's.
+TUNING_ROWS_PER_TREE = 2_500
 # Approximate search visits only the cells within this share of a patient's search radius.
 APPROXIMATE_VISIT_SHARE = 0.5
 
@@ -49,10 +47,15 @@ def tune_knn(points: DataFrame) -> DataFrame:
     return tuning_curve(scores, "k", knn.K_GRID, prefer_larger=True).drop("n_evaluated")
 
 
-def tune_forest(points: DataFrame, n_trees: int, output: OutputFolder) -> DataFrame:
+def fit_forest(train: DataFrame, n_trees: int, rows_per_tree: int, mtry: int = MTRY) -> ForestModel:
+    """The forest of all patient jobs. Each tree is fitted on at most about `rows_per_tree` patients."""
+    return RandomForest(DIAGNOSIS_TASK, n_trees, rows_per_tree).fit(train, mtry, "patient_id")
+
+
+def tune_forest(points: DataFrame, n_trees: int, rows_per_tree: int, output: OutputFolder) -> DataFrame:
     """The out-of-bag accuracy of each `mtry`, with the scores of the single resamples stored."""
-    forest, mtrys = RandomForest(DIAGNOSIS_TASK, n_trees), mtry_grid(len(MEASUREMENTS))
-    scores = output.stage("forest_resamples", lambda: forest.out_of_bag_scores(points, RESAMPLES, mtrys))
+    forest, mtrys = RandomForest(DIAGNOSIS_TASK, n_trees, rows_per_tree), mtry_grid(len(MEASUREMENTS))
+    scores = output.stage("forest_resamples", lambda: forest.out_of_bag_scores(points, mtrys))
     curve = tuning_curve(scores, "mtry", mtrys, prefer_larger=False)
     return curve.selectExpr("* EXCEPT (is_best)", f"{n_trees} AS n_trees", "is_best")
 
@@ -124,28 +127,38 @@ def knn_tuning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_knn(bootstrap_points(read_patient_sets(spark, data_dir)))
 
 
-def classify_forest(spark: SparkSession, data_dir: str, n_trees: int = TREES_PER_FOREST, mtry: int = MTRY) -> DataFrame:
+def classify_forest(
+    spark: SparkSession, data_dir: str, n_trees: int = N_TREES, mtry: int = MTRY, rows_per_tree: int = ROWS_PER_TREE
+) -> DataFrame:
     """Diagnose the test patients with a random forest on the six measurements."""
     sets = read_patient_sets(spark, data_dir)
-    scored = RandomForest(DIAGNOSIS_TASK, n_trees).fit(sets.train, mtry).transform(sets.test)
+    scored = fit_forest(sets.train, n_trees, rows_per_tree, mtry).transform(sets.test)
     return scored.selectExpr("patient_id", "diagnosis", "prediction", *PROBABILITY_COLUMNS, f"{n_trees} AS n_trees")
 
 
 def forest_tuning_curve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trees: int = TREES_PER_TUNED_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_trees: int = N_TREES,
+    tuning_rows_per_tree: int = TUNING_ROWS_PER_TREE,
 ) -> DataFrame:
     """Choose how many measurements a forest tries per split, by out-of-bag accuracy."""
     points = bootstrap_points(read_patient_sets(spark, data_dir))
-    return tune_forest(points, n_trees, OutputFolder(spark, output_dir))
+    return tune_forest(points, n_trees, tuning_rows_per_tree, OutputFolder(spark, output_dir))
 
 
 def diagnose_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trees: int = TREES_PER_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_trees: int = N_TREES,
+    rows_per_tree: int = ROWS_PER_TREE,
 ) -> DataFrame:
     """Store a forest, then diagnose new patients with it and refuse those who were badly measured."""
     output = OutputFolder(spark, output_dir)
     folder = output.subfolder("forest")
-    RandomForest(DIAGNOSIS_TASK, n_trees).fit(read_patient_sets(spark, data_dir).train, MTRY).save(folder)
+    fit_forest(read_patient_sets(spark, data_dir).train, n_trees, rows_per_tree).save(folder)
 
     intake = with_intake_status(materialize(read_table(spark, data_dir, "patient_intake").distinct()))
     refused = output.write("refused_intake", intake.where("status <> 'scored'"))

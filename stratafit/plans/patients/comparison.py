@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.sql import text
-from stratafit.models.forest import RandomForest
+from stratafit.models.forest import N_TREES, ROWS_PER_TREE
 from stratafit.models.knn import KnnModel
 from stratafit.models.majority import MajorityModel
 from stratafit.models.softmax import SoftmaxModel
@@ -17,9 +17,9 @@ from stratafit.operators.ranking import top_rows
 from stratafit.plans.patients.classifiers import (
     MTRY,
     N_NEIGHBOURS,
-    TREES_PER_FOREST,
-    TREES_PER_TUNED_FOREST,
+    TUNING_ROWS_PER_TREE,
     bootstrap_points,
+    fit_forest,
     tune_forest,
     tune_knn,
 )
@@ -35,7 +35,9 @@ _ACCURACY_SCHEMA = (
 )
 
 
-def compare_classifiers(sets: PatientSets, n_trees: int, output: OutputFolder) -> DataFrame:
+def compare_classifiers(
+    sets: PatientSets, output: OutputFolder, n_trees: int, rows_per_tree: int, tuning_rows_per_tree: int
+) -> DataFrame:
     """Tune, refit and test all four classifiers; store both curves, the confusions and the accuracy.
 
     In the `train` row, the majority class and the regression are scored on the rows they learned
@@ -43,16 +45,22 @@ def compare_classifiers(sets: PatientSets, n_trees: int, output: OutputFolder) -
     out-of-bag accuracy instead.
     """
     points = once(lambda: bootstrap_points(sets))
+
+    def forest_curve() -> DataFrame:
+        return tune_forest(points(), n_trees, tuning_rows_per_tree, output)
+
     (k, knn_accuracy), (mtry, forest_accuracy), baselines = concurrently(
         output.spark,
         lambda: _winner(output.stage("knn_tuning", lambda: tune_knn(points())), "k"),
-        lambda: _winner(output.stage("forest_tuning", lambda: tune_forest(points(), n_trees, output)), "mtry"),
+        lambda: _winner(output.stage("forest_tuning", forest_curve), "mtry"),
         lambda: output.stage("baseline_confusions", lambda: _baseline_confusions(sets, ["train", "test"])),
     )
 
     def test_confusions() -> DataFrame:
         tuned = concurrently(
-            output.spark, lambda: _knn_confusions(sets, k), lambda: _forest_confusions(sets, mtry, n_trees)
+            output.spark,
+            lambda: _knn_confusions(sets, k),
+            lambda: _forest_confusions(sets, mtry, n_trees, rows_per_tree),
         )
         return _union([baselines.where("set_name = 'test'"), *tuned])
 
@@ -67,29 +75,39 @@ def compare_classifiers(sets: PatientSets, n_trees: int, output: OutputFolder) -
 
 
 def accuracy_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trees: int = TREES_PER_TUNED_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_trees: int = N_TREES,
+    rows_per_tree: int = ROWS_PER_TREE,
+    tuning_rows_per_tree: int = TUNING_ROWS_PER_TREE,
 ) -> DataFrame:
     """Compare majority class, regression, tuned neighbours and tuned forest by their accuracy."""
-    return compare_classifiers(read_patient_sets(spark, data_dir), n_trees, OutputFolder(spark, output_dir))
+    sets, output = read_patient_sets(spark, data_dir), OutputFolder(spark, output_dir)
+    return compare_classifiers(sets, output, n_trees, rows_per_tree, tuning_rows_per_tree)
 
 
-def model_confusion_tables(spark: SparkSession, data_dir: str, n_trees: int = TREES_PER_FOREST) -> DataFrame:
+def model_confusion_tables(
+    spark: SparkSession, data_dir: str, n_trees: int = N_TREES, rows_per_tree: int = ROWS_PER_TREE
+) -> DataFrame:
     """Show how each classifier confuses the diagnoses on the test set, with k tuned for neighbours."""
     sets = read_patient_sets(spark, data_dir)
     confusions = concurrently(
         spark,
         lambda: _baseline_confusions(sets, ["test"]),
         lambda: _knn_confusions(sets, _winner(tune_knn(bootstrap_points(sets)), "k")[0]),
-        lambda: _forest_confusions(sets, MTRY, n_trees),
+        lambda: _forest_confusions(sets, MTRY, n_trees, rows_per_tree),
     )
     return _union(confusions).selectExpr(
         "model", "predicted", "actual", "n", "sum(n) OVER (PARTITION BY model, actual) AS n_actual"
     )
 
 
-def model_class_errors(spark: SparkSession, data_dir: str, n_trees: int = TREES_PER_FOREST) -> DataFrame:
+def model_class_errors(
+    spark: SparkSession, data_dir: str, n_trees: int = N_TREES, rows_per_tree: int = ROWS_PER_TREE
+) -> DataFrame:
     """Compare the classifiers diagnosis by diagnosis: right calls, false positives and missed cases."""
-    return class_errors(model_confusion_tables(spark, data_dir, n_trees), DIAGNOSES, ["model"])
+    return class_errors(model_confusion_tables(spark, data_dir, n_trees, rows_per_tree), DIAGNOSES, ["model"])
 
 
 def rank_by_safety(confusions: DataFrame, n_models: int) -> DataFrame:
@@ -109,9 +127,11 @@ def rank_by_safety(confusions: DataFrame, n_models: int) -> DataFrame:
     return placed.select(*errors.columns, "place")
 
 
-def model_safety_comparison(spark: SparkSession, data_dir: str, n_trees: int = TREES_PER_FOREST) -> DataFrame:
+def model_safety_comparison(
+    spark: SparkSession, data_dir: str, n_trees: int = N_TREES, rows_per_tree: int = ROWS_PER_TREE
+) -> DataFrame:
     """Choose a classifier by ill patients called normal, illnesses mixed up and false alarms."""
-    learned = model_confusion_tables(spark, data_dir, n_trees).where("model <> 'mode'")
+    learned = model_confusion_tables(spark, data_dir, n_trees, rows_per_tree).where("model <> 'mode'")
     return rank_by_safety(learned, len(MODELS) - 1)
 
 
@@ -151,8 +171,8 @@ def _knn_confusions(sets: PatientSets, k: int | None) -> DataFrame:
     return _confusions(model.transform(sets.test), "knn", "test")
 
 
-def _forest_confusions(sets: PatientSets, mtry: int | None, n_trees: int) -> DataFrame:
-    model = RandomForest(DIAGNOSIS_TASK, n_trees).fit(sets.train, mtry or MTRY)
+def _forest_confusions(sets: PatientSets, mtry: int | None, n_trees: int, rows_per_tree: int) -> DataFrame:
+    model = fit_forest(sets.train, n_trees, rows_per_tree, mtry or MTRY)
     return _confusions(model.transform(sets.test), "random_forest", "test")
 
 

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Python workers reuse freed arrays, which otherwise go back to the system at half of NumPy's speed.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 * 2**20),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

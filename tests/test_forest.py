@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from hashlib import md5
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from stratafit.models import forest as forest_module
 from stratafit.models.forest import ForestModel, RandomForest, mtry_grid
+from stratafit.models.task import ClassificationTask
 from stratafit.models.trees import TreeGrower
 from stratafit.plans.patients.classifiers import classify_forest, diagnose_intake, forest_tuning_curve
+from stratafit.plans.patients.insights import (
+    classifier_learning_curve,
+    forest_feature_importance,
+    provider_second_opinion,
+)
 from stratafit.plans.patients.preparation import DIAGNOSES, DIAGNOSIS_TASK, read_patient_sets
 from stratafit.storage.tables import OutputFolder
 from tests import brute_force
-from tests.support import as_tuples, assert_same_rows, run_sql, sample_dir
+from tests.support import as_tuples, assert_same_rows, deliver, run_sql, sample_dir, sample_table
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +76,7 @@ def test_the_grid_spans_two_to_all_features():
     assert (mtry_grid(6), mtry_grid(1)) == ((2, 4, 6), (1,))
 
 
-@pytest.mark.parametrize(("n_trees", "mtry", "complaint"), [(0, 2, "one tree"), (5, 7, "from 1 to 6")])
+@pytest.mark.parametrize(("n_trees", "mtry", "complaint"), [(19, 2, "20 trees"), (20, 7, "from 1 to 6")])
 def test_impossible_settings_are_refused(spark, n_trees, mtry, complaint):
     with pytest.raises(ValueError, match=complaint):
         RandomForest(DIAGNOSIS_TASK, n_trees).fit(spark.range(1), mtry)
@@ -80,14 +90,19 @@ def test_the_forest_is_about_as_accurate_as_neighbours(spark, data_dir, knn_accu
     assert np.mean(scored.prediction == scored.diagnosis) == pytest.approx(knn_accuracy, abs=0.05)
 
 
-def test_a_forest_of_many_cells_is_accurate_repeatable_and_can_be_stored(spark, data_dir, knn_accuracy, tmp_path):
-    sets, forest = read_patient_sets(spark, data_dir), RandomForest(DIAGNOSIS_TASK, n_trees=30, cell_size=300)
+def test_a_forest_of_small_samples_is_accurate_repeatable_and_can_be_stored(
+    spark, data_dir, knn_accuracy, tmp_path, monkeypatch
+):
+    sets, forest = read_patient_sets(spark, data_dir), RandomForest(DIAGNOSIS_TASK, n_trees=35, rows_per_tree=300)
     forest.fit(sets.train, mtry=4).save(OutputFolder(spark, tmp_path))
     loaded = ForestModel.load(OutputFolder(spark, tmp_path))
-    assert (loaded.cells.depth, loaded.groves.select("cell").distinct().count()) == (3, 8)
+    samples = [set(grove["keys"]) for grove in loaded.groves.collect()]
+    assert [len(sample) for sample in samples] == pytest.approx([300] * 4, abs=60)
+    assert len(set.union(*samples)) > 800
 
     scored = loaded.transform(sets.test)
     assert scored.selectExpr("avg(int(prediction = diagnosis))").first()[0] == pytest.approx(knn_accuracy, abs=0.05)
+    monkeypatch.setattr(forest_module, "NODES_PER_PASS", 800)
     assert_same_rows(forest.fit(sets.train.repartition(5), mtry=4).transform(sets.test), as_tuples(scored))
 
 
@@ -114,3 +129,72 @@ def test_intake_is_diagnosed_or_refused(spark, data_dir, tmp_path):
     by_neighbours = knn_predictions(data_dir, brute_force.points(intake[is_scored]))
     assert np.mean(results.prediction[is_scored] == by_neighbours) >= 0.85
     assert OutputFolder(spark, tmp_path).read("refused_intake").count() == sum(~is_scored) > 0
+
+
+def test_roots_follow_the_signal_and_the_tried_features_on_large_data(spark):
+    rows = spark.range(70_000).selectExpr("1e6 * rand(1) AS noise", "rand(2) AS other", "rand(3) AS signal")
+    rows = rows.selectExpr("*", "if(signal > 0.3, 'a', 'b') AS label")
+    forest = RandomForest(ClassificationTask(("noise", "other", "signal"), "label", ("a", "b")), n_trees=20)
+    with_all, with_one = (
+        forest.fit(rows, mtry).groves.selectExpr("inline(slice(arrays_zip(feature, threshold), 1, 10))").collect()
+        for mtry in (3, 1)
+    )
+    assert [tuple(root) for root in with_all] == [(2, pytest.approx(0.3, abs=0.001))] * 20
+    assert {root.feature for root in with_one} == {0, 1, 2}
+
+
+def test_shuffling_costs_nothing_for_a_constant_or_noise(spark, tmp_path):
+    patients = sample_table("patients", "sf0.01").to_pandas()
+    noise = np.random.default_rng(0).normal(size=len(patients))
+    deliver(tmp_path, "patients", pa.table(patients.assign(pelvic_tilt=7.0, pelvic_incidence=noise)))
+    rows = {row.variable: row for row in forest_feature_importance(spark, tmp_path).collect()}
+    assert (rows["pelvic_tilt"].importance, rows["pelvic_tilt"].importance_sd) == (0, 0)
+    assert abs(rows["pelvic_incidence"].importance) < 0.015 < rows["pelvic_radius"].importance
+    assert [row.place for row in sorted(rows.values(), key=lambda row: -row.importance)] == [1, 2, 3, 4, 5, 6]
+    assert rows["degree_spondylolisthesis"].place == 1
+    [(accuracy, n_train, n_trees)] = {row[-3:] for row in rows.values()}
+    assert 0.65 < accuracy < 0.85 and (n_train, n_trees) == (len(brute_force.patient_sets(tmp_path)[0]), 500)
+
+
+def test_second_opinions_come_from_trees_that_never_saw_the_patient(spark, data_dir, knn_accuracy, tmp_path):
+    train, test = brute_force.patient_sets(data_dir)
+    readings = run_sql("SELECT DISTINCT * FROM patient_readings", data_dir).to_pandas()
+    wanted = readings.opinion.isin(DIAGNOSES) & readings.patient_id.isin([*train.patient_id, *test.patient_id])
+    checked = provider_second_opinion(spark, data_dir, tmp_path).toArrow().to_pandas()
+    assert sorted(checked.reading_id) == sorted(readings.reading_id[wanted])
+
+    patients = checked.drop_duplicates(["patient_id", "prediction"]).set_index("patient_id", verify_integrity=True)
+    assert np.mean(patients.prediction == patients.diagnosis) == pytest.approx(knn_accuracy, abs=0.05)
+    for row in classify_forest(spark, data_dir).collect():
+        assert patients.prediction.get(row.patient_id, row.prediction) == row.prediction
+    kinds = [checked.prediction == checked.opinion, checked.opinion == "Normal", checked.prediction == "Normal"]
+    flags = np.select(kinds, ["agrees", "possible_miss", "possible_false_alarm"], "possible_swap")
+    assert list(checked.flag) == list(flags)
+    assert OutputFolder(spark, tmp_path).read("review_queue").count() == np.sum(flags != "agrees")
+    report = OutputFolder(spark, tmp_path).read("opinion_accuracy").first()
+    assert report.agreeing_accuracy > report.provider_accuracy == np.mean(checked.opinion == checked.diagnosis)
+
+
+def test_the_learning_curve_uses_nested_samples(spark, odd_dir):
+    train, test = brute_force.patient_sets(odd_dir)
+    lots = train.patient_id.map(lambda key: md5(f"1:curve:{key}".encode()).hexdigest()).groupby(train.diagnosis)
+    curve = sorted(classifier_learning_curve(spark, odd_dir).collect())
+    assert [(row.train_percent, row.n_test, row.n_trees) for row in curve] == [
+        (percent, len(test), 500) for percent in (5, 10, 25, 50, 100)
+    ]
+    for row in curve:
+        sample = train[100 * (lots.rank() - 1) < lots.transform("size") * row.train_percent]
+        known = brute_force.points(sample), brute_force.classes(sample), np.ones(len(sample))
+        votes = [brute_force.knn_votes(query, *known, [20])[0][0].argmax() for query in brute_force.points(test)]
+        assert row.n_train == len(sample)
+        assert row.knn_accuracy == pytest.approx(np.mean(votes == brute_force.classes(test)))
+        assert row.mode_accuracy == pytest.approx(np.mean(test.diagnosis == sample.diagnosis.mode()[0]))
+    assert min(curve[-1].forest_accuracy, curve[-1].regression_accuracy) > curve[-1].mode_accuracy + 0.2
+
+
+def test_forest_reports_without_patients(spark, empty_dir):
+    assert [row[1:] for row in forest_feature_importance(spark, empty_dir).collect()] == [
+        (None, None, place, None, 0, 500) for place in range(1, 7)
+    ]
+    assert {row[1:] for row in classifier_learning_curve(spark, empty_dir).collect()} == {(0, 0, *[None] * 4, 500)}
+    assert provider_second_opinion(spark, empty_dir).collect() == []

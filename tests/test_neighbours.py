@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stratafit.models import knn
@@ -10,14 +11,14 @@ from stratafit.models.task import ClassificationTask
 from stratafit.operators import cells as cells_module
 from stratafit.operators.cells import Cells
 from stratafit.operators.metrics import tuning_curve
-from stratafit.operators.neighbours import nearest_rows
+from stratafit.operators.neighbours import add_tied_weights, nearest_rows
 from stratafit.plans.patients.classifiers import (
     APPROXIMATE_VISIT_SHARE,
     approx_nearest_patients,
     classify_knn,
     knn_tuning_curve,
 )
-from stratafit.plans.patients.preparation import DIAGNOSES, read_patient_sets
+from stratafit.plans.patients.preparation import DIAGNOSES, DIAGNOSIS_TASK, read_patient_sets
 from stratafit.session import small_table
 from stratafit.sources.tables import MEASUREMENTS
 from tests import brute_force
@@ -130,3 +131,22 @@ def test_the_tuning_curve_of_the_patients_is_exact(spark, odd_dir):
     resamples = brute_force.bootstrap(len(train))
     expected = brute_force.knn_curve(brute_force.points(train), brute_force.classes(train), resamples, knn.K_GRID)
     assert_same_rows(knn_tuning_curve(spark, odd_dir), expected)
+
+
+def test_the_patient_search_uses_many_cells_and_never_gathers_tied_points(spark):
+    sets, (train, test) = read_patient_sets(spark, sample_dir("sf0.1")), brute_force.patient_sets(sample_dir("sf0.1"))
+    model = knn.KnnModel.fit(DIAGNOSIS_TASK, sets.train, 20)
+    assert model.index.points.select("cell").distinct().count() == 32
+
+    queries = [*brute_force.points(test)[::10], *(np.eye(6)[4] * far for far in (1e30, -1e17, 1e9))]
+    known, expected = (brute_force.points(train), brute_force.classes(train), np.ones(len(train))), []
+    for query in queries:
+        [(votes, radius)] = brute_force.knn_votes(query, *known, [20])
+        expected.append((DIAGNOSES[votes.argmax()], int(votes.sum()), int(votes.max()), radius))
+    asking = small_table(spark, queries, DIAGNOSIS_TASK.feature_schema)
+    assert expected[-3][1] == len(train)
+    assert_same_rows(model.transform(asking).select("prediction", "n_voters", "n_votes", "radius"), expected)
+
+    far_off = asking.where("pelvic_radius = 1e30")
+    sizes = model.index.search(far_off, 20, lambda _, held, __: pa.table({"n": [len(held)]}), "n long", add_tied_weights)
+    assert_same_rows(sizes, [(len(DIAGNOSES),)])

@@ -95,6 +95,9 @@ def test_diagnosis_study_resumes_to_the_accuracy_of_its_files(spark, odd_dir, tm
     sizes = {"box_statistics": 12, "structure": 7, "summary": 6, "knn_tuning": 21, "forest_tuning": 3}
     sizes |= {"test_confusions": 36, "parallel_coordinates": 6 * n, "dropped_patients": len(patients) - n - len(test)}
     assert {table: OutputFolder(spark, output).read(table).count() for table in sizes} == sizes
+    assert {row[0]: row[1] for row in OutputFolder(spark, output).read("class_sizes").collect()} == dict(
+        train.diagnosis.value_counts()
+    )
     assert_written_once(output)
 
 
@@ -132,5 +135,5 @@ def test_accuracy_confusions_and_kinds_of_error(spark, odd_dir):
 def test_the_leaderboard_of_a_single_patient_has_nothing_to_learn_from(spark, tmp_path):
     deliver(tmp_path, "patients", rows_like("patients", [(1, *[1.0] * 6, "Normal")]))
     on_train, on_test = accuracy_leaderboard(spark, tmp_path).collect()
-    assert on_train == ("train", 0, *[None] * 6, 20)
-    assert on_test == ("test", 1, *[0.0] * 4, None, None, 20)
+    assert on_train == ("train", 0, *[None] * 6, 500)
+    assert on_test == ("test", 1, *[0.0] * 4, None, None, 500)
