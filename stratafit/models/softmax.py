@@ -7,6 +7,7 @@ gradient-only solver takes. Scoring is a plain column expression, so it also run
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from typing import NamedTuple
@@ -24,8 +25,13 @@ from stratafit.session import small_table
 from stratafit.storage.tables import OutputFolder
 
 MAX_ITERATIONS = 100
-# The fit ends when a further step promises less than this gain in mean log loss.
+# The fit ends when a further step promises less than this gain in mean log loss, and the loss is
+# this flat per interquartile range of every feature. The gain alone would deceive: one huge value
+# dominates the curvature, and makes all steps tiny until its row is fitted.
 TOLERANCE = 1e-10
+SLOPE_TOLERANCE = 1e-5
+# A loss that rises by no more than this has only been summed in another order.
+ROUNDING = 1e-13
 # Directions with less than this share of the largest curvature count as collinear.
 COLLINEAR_SHARE = 1e-10
 # The intercept of a class without training rows. Its probability underflows to exactly 0.
@@ -52,28 +58,39 @@ class SoftmaxModel:
 
     @classmethod
     def fit(cls, task: ClassificationTask, train: DataFrame, max_iterations: int = MAX_ITERATIONS) -> SoftmaxModel:
-        """Fit on rows that are cheap to read again, such as a written table."""
+        """Fit on rows that are cheap to read again, such as a written table. Warns if it does not converge."""
         examples = task.examples(train)
         names = list(map(quoted, task.features))
         # Features are centred on their median and divided by their range for the fit only.
-        [(n_train, present, centre, scale)] = examples.selectExpr(
-            "count(*)",
-            "sort_array(collect_set(class_no))",
-            f"array({', '.join(f'percentile_approx({name}, 0.5, 100)' for name in names)})",
-            f"array({', '.join(f'coalesce(nullif(max({name}) - min({name}), 0), 1)' for name in names)})",
+        spreads = (
+            f"struct(percentile_approx({name}, array(0, 0.25, 0.5, 0.75, 1), 100), "
+            f"min_by(class_no, {name}), max_by(class_no, {name}))"
+            for name in names
+        )
+        [(n_train, present, *found)] = examples.selectExpr(
+            "count(*)", "sort_array(collect_set(class_no))", *spreads
         ).collect()
         if not n_train:
             return cls(task, [[None] * (1 + len(names)) for _ in task.classes], None, 0)
+        quantiles, class_of_lowest, class_of_highest = map(np.array, zip(*found))
+        lowest, lower, centre, upper, highest = quantiles.T
+        scale = np.where(highest > lowest, highest - lowest, 1)
+        usual = np.where(upper > lower, (upper - lower) / scale, 1)
+        # Each feature's coefficients are measured from the class of its most extreme row. That row's
+        # huge curvature then lies along single coefficients, where it cannot drown that of the others.
+        anchors = np.where(highest - centre > centre - lowest, class_of_highest, class_of_lowest)
+        is_free = np.array(present)[:, None] != [present[0], *anchors]
 
         design = examples.selectExpr(
             f"array_position(array({', '.join(map(str, present))}), class_no) - 1 AS class_no",
             "double(1) AS x0",
             *(
                 f"({name} - {double(middle)}) / {double(extent)} AS x{i}"
-                for i, (name, middle, extent) in enumerate(zip(names, centre, scale), 1)
+                for i, (name, middle, extent) in enumerate(zip(names, centre.tolist(), scale.tolist()), 1)
             ),
         )
-        fitted, loss = _minimize(design, len(present), n_train, max_iterations)
+        fitted, loss = _minimize(design, is_free, np.append(1, usual), n_train, max_iterations)
+        fitted -= fitted[0].copy()
         coefficients = np.zeros((len(task.classes), 1 + len(names)))
         coefficients[:, 0] = ABSENT_INTERCEPT
         coefficients[present, 1:] = fitted[:, 1:] / scale
@@ -124,31 +141,39 @@ class SoftmaxModel:
         return cls(ClassificationTask.from_row(row), row.coefficients, row.log_loss, row.n_train)
 
 
-def _minimize(design: DataFrame, n_classes: int, n_rows: int, max_iterations: int) -> tuple[np.ndarray, float]:
-    """Newton steps from zero, each halved for as long as it fails to lower the loss."""
-    best = np.zeros((n_classes, len(design.columns) - 1))
-    if n_classes == 1:
+def _minimize(
+    design: DataFrame, is_free: np.ndarray, usual: np.ndarray, n_rows: int, max_iterations: int
+) -> tuple[np.ndarray, float]:
+    """Newton steps from zero in the free coefficients, each halved for as long as it fails to lower the loss.
+
+    `usual` is the interquartile range of each input.
+    """
+    best = np.zeros(is_free.shape)
+    if not is_free.any():
         return best, 0.0
-    slope, damping = _measure(design, best, n_rows), 1.0
+    flat_enough = SLOPE_TOLERANCE * np.broadcast_to(usual, is_free.shape)[is_free]
+    slope, damping = _measure(design, best, is_free, n_rows), 1.0
     for _ in range(max_iterations):
         # Scaling to a unit diagonal keeps a feature with a few huge values from looking collinear.
         unit = np.sqrt(np.maximum(slope.hessian.diagonal(), np.finfo(float).tiny))
         inverse = np.linalg.pinv(slope.hessian / np.outer(unit, unit), COLLINEAR_SHARE, hermitian=True)
-        step = damping * (inverse @ (slope.gradient / unit)) / unit
-        if step @ slope.gradient < TOLERANCE:
-            break
-        trial = np.vstack([best[0], best[1:] - step.reshape(n_classes - 1, -1)])
-        trial_slope = _measure(design, trial, n_rows)
-        if trial_slope.loss <= slope.loss:
+        step = (inverse @ (slope.gradient / unit)) / unit
+        if step @ slope.gradient < TOLERANCE and (np.abs(slope.gradient) <= flat_enough).all():
+            return best, slope.loss
+        trial = best.copy()
+        trial[is_free] -= damping * step
+        trial_slope = _measure(design, trial, is_free, n_rows)
+        if trial_slope.loss <= slope.loss + ROUNDING:
             best, slope, damping = trial, trial_slope, 1.0
         else:
             damping /= 2
+    warnings.warn(f"The regression has not converged after {max_iterations} steps.", RuntimeWarning, stacklevel=3)
     return best, slope.loss
 
 
-def _measure(design: DataFrame, coefficients: np.ndarray, n_rows: int) -> _Slope:
-    """One pass: the mean log loss and its derivatives in the coefficients after the first class."""
-    inputs, size = design.columns[1:], coefficients[1:].size
+def _measure(design: DataFrame, coefficients: np.ndarray, is_free: np.ndarray, n_rows: int) -> _Slope:
+    """One pass: the mean log loss and its derivatives in the free coefficients."""
+    inputs, size, free = design.columns[1:], coefficients.size, np.flatnonzero(is_free)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(1 + size + size * size)
@@ -158,17 +183,17 @@ def _measure(design: DataFrame, coefficients: np.ndarray, n_rows: int) -> _Slope
 
     totals = design.mapInArrow(sum_partition, "position bigint, value double").groupBy("position").sum("value")
     means = np.array([value for _, value in sorted(totals.collect())]) / n_rows
-    return _Slope(float(means[0]), means[1 : 1 + size], means[1 + size :].reshape(size, size))
+    return _Slope(float(means[0]), means[1 + free], means[1 + size :].reshape(size, size)[np.ix_(free, free)])
 
 
 def _batch_sums(inputs: np.ndarray, class_no: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    scores = inputs @ coefficients.T
+    scores, classes = inputs @ coefficients.T, range(len(coefficients))
+    scores -= scores.max(axis=1, keepdims=True)
     log_probabilities = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
-    probabilities = np.exp(log_probabilities)
-    is_actual = class_no[:, None] == np.arange(len(coefficients))
-    gradient = (probabilities - is_actual)[:, 1:].T @ inputs
-    free = range(1, len(coefficients))
-    hessian = np.block(
-        [[(inputs.T * probabilities[:, a] * ((a == b) - probabilities[:, b])) @ inputs for b in free] for a in free]
-    )
+    shares, is_actual = np.exp(log_probabilities), class_no[:, None] == classes
+    # One minus a share would round to zero long before the sum of the other shares does.
+    others = shares @ (1 - np.eye(len(classes)))
+    gradient = np.where(is_actual, -others, shares).T @ inputs
+    curvatures = [[shares[:, a] * (others[:, a] if a == b else -shares[:, b]) for b in classes] for a in classes]
+    hessian = np.block([[(inputs.T * weights) @ inputs for weights in row] for row in curvatures])
     return np.concatenate([[-log_probabilities[is_actual].sum()], gradient.ravel(), hessian.ravel()])
