@@ -36,7 +36,7 @@ def ingest_patients(folder: str, output: OutputFolder) -> DataFrame:
         return output.read("patients")
     with cached(read_csv_folder(output.spark, folder)) as blocks:
         output.stage("misshapen_records", lambda: misshapen_records(blocks))
-        return output.write("patients", parse_patients(blocks))
+        return output.stage("patients", lambda: parse_patients(blocks))
 
 
 def load_patient_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:

@@ -19,16 +19,29 @@ from stratafit.storage.tables import OutputFolder, Table
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
 
-_FILE_KEY = ["archive_id", "file_name"]
+# A file that has changed in size or time counts as a new delivery.
+_FILE_KEY = ["archive_id", "file_name", "file_size", "modified_at"]
+# A file that has vanished or changed since it was noted gets no status.
+_STATUS = """CASE WHEN refusal IS NOT NULL THEN 'refused'
+                  WHEN damage IS NOT NULL THEN 'damaged'
+                  WHEN digest = loaded_digest THEN 'repeated'
+                  WHEN digest <> loaded_digest THEN 'conflicting'
+                  WHEN digest IS NOT NULL THEN 'loaded' END"""
 
 
 @dataclass(frozen=True)
 class ArchiveLoader:
     """Loads each archive id once, however often it is delivered or the job is run.
 
-    The table `deliveries` lists every file as `loaded`, `damaged` (with the `damage`) or
-    `repeated`. A damaged archive may be delivered again under another file name. A member that is
-    set to None is not loaded.
+    The table `deliveries` gives every file one `status`:
+
+    - `loaded`;
+    - `damaged` or, if it could not be opened at all, `refused`, with the reason in `damage`. It is
+      tried again when the file changes, and its id may also come under another name;
+    - `repeated`, if an archive with this id and these bytes has been loaded;
+    - `conflicting`, if one with this id and other bytes has. It is loaded once it gets a free number.
+
+    A member that is set to None is not loaded.
     """
 
     output: OutputFolder
@@ -65,20 +78,26 @@ class ArchiveLoader:
         """Load the files noted last, and say whether others were left waiting."""
         batch_no = manifest.last_batch_no
         files = manifest.read().where(f"batch_no = {batch_no}")
-        wanted = files.where("NOT is_repeat")
-        [(lowest_id, are_waiting)] = wanted.selectExpr("min(archive_id)", "count_if(n_with_id > 1) > 0").collect()
-        # New archives have high ids, and this filter lets Spark skip the older files unread.
-        fresh = archives.where(F.col("archive_id") >= lowest_id).join(wanted, _FILE_KEY, "left_semi")
+        [(lowest_id, earliest, are_waiting, any_repeat)] = files.where("refusal IS NULL").selectExpr(
+            *("min(archive_id)", "min(unix_micros(modified_at))"),
+            *("bool_or(n_with_id > 1 AND NOT is_repeat)", "bool_or(is_repeat)"),
+        ).collect()
+        # These filters let Spark skip the older files unread.
+        is_recent = (F.col("archive_id") >= lowest_id) & (F.unix_micros("modified_at") >= earliest)
+        recent = archives.where(is_recent & F.isnull("refusal"))
+        fresh, repeats = (recent.join(files.where(test), _FILE_KEY, "left_semi") for test in ("!is_repeat", "is_repeat"))
         members = [member for member in (self.ratings_member, self.movies_member) if member]
         with cached(unpack(fresh, members)) as blocks:
             if self.ratings_member:
                 self._load_ratings(member_lines(blocks, self.ratings_member), batch_no)
             if self.movies_member:
                 self._load_movies(member_lines(blocks, self.movies_member), batch_no)
-            opened = receipts(blocks).selectExpr("*", "if(damage IS NULL, 'loaded', 'damaged') AS status")
-            skipped = files.where("is_repeat").selectExpr(*_FILE_KEY, "'repeated' AS status")
-            deliveries.add_batch(batch_no, opened.unionByName(skipped, allowMissingColumns=True))
-        return are_waiting
+            opened = receipts(blocks).union(receipts(unpack(repeats, []))) if any_repeat else receipts(blocks)
+            outcomes = files.join(opened, ["archive_id", "file_name"], "left").selectExpr(
+                *_FILE_KEY, f"{_STATUS} AS status", "coalesce(refusal, damage) AS damage", "digest"
+            )
+            deliveries.add_batch(batch_no, outcomes.where("status IS NOT NULL"))
+        return bool(are_waiting)
 
     def _load_ratings(self, lines: DataFrame, batch_no: int) -> None:
         self.ratings.add_batch(batch_no, parse_rating_lines(lines))
@@ -104,7 +123,9 @@ def load_archived_ratings(
 def archive_catalogue_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the movie lists of new archives into one catalogue, later entries replacing earlier."""
     loader = ArchiveLoader(OutputFolder(spark, output_dir), ratings_member=None)
-    loader.load(read_table(spark, data_dir, "rating_archives"))
+    # The rows of a table never change, so they need no size or time.
+    as_files = "0L AS file_size", "timestamp_seconds(0) AS modified_at", "string(NULL) AS refusal"
+    loader.load(read_table(spark, data_dir, "rating_archives").selectExpr("*", *as_files))
     return loader.catalogue.read().select("movie_id", "title", "genres", "archive_id", "n_versions")
 
 
@@ -125,19 +146,19 @@ def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _next_files(archives: DataFrame, deliveries: Table) -> DataFrame:
-    """Among the files not seen before, all repeats of loaded ids and the first by name of each other id."""
-    files = archives.select(*_FILE_KEY)
+    """Among the files not seen before: those refused, repeats of loaded ids, and the first by name of each other id."""
+    files = archives.select(*_FILE_KEY, "refusal")
     if deliveries.exists():
         seen = deliveries.read()
-        loaded = seen.where("status = 'loaded'").select("archive_id", "status")
+        loaded = seen.where("status = 'loaded'").selectExpr("archive_id", "digest AS loaded_digest")
         files = files.join(seen, _FILE_KEY, "left_anti").join(loaded, "archive_id", "left")
     else:
-        files = files.withColumn("status", F.lit(None))
-    with_id = "OVER (PARTITION BY archive_id)"
+        files = files.selectExpr("*", "string(NULL) AS loaded_digest")
+    with_id = "OVER (PARTITION BY archive_id, refusal)"
     return (
-        files.selectExpr(*_FILE_KEY, "status IS NOT NULL AS is_repeat", f"count(*) {with_id} AS n_with_id")
+        files.selectExpr("*", "loaded_digest IS NOT NULL AS is_repeat", f"count(*) {with_id} AS n_with_id")
         .withColumn("first_name", F.expr(f"min(file_name) {with_id}"))
-        .where("is_repeat OR file_name = first_name")
+        .where("is_repeat OR refusal IS NOT NULL OR file_name = first_name")
         .drop("first_name")
     )
 

@@ -1,8 +1,8 @@
 """Stored tables that start from the rating history and absorb the feed batch by batch.
 
 The history is batch 0. Later batches must be numbered in rising order; one that is applied again,
-whether it had finished or not, counts once. The jobs number a batch by the arrival time at which it
-ends, so a later run knows where to go on.
+whether it had finished or not, counts once. The jobs follow the feed file by file, so it does not
+matter in which order events arrive.
 """
 
 from __future__ import annotations
@@ -10,20 +10,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.sql import double
 from stratafit.operators.totals import add_up
 from stratafit.plans.ratings.effects import PENALTY
 from stratafit.plans.ratings.preparation import IS_ON_SCALE
-from stratafit.sources.tables import read_table
+from stratafit.sources.tables import read_table, stream_table
 from stratafit.storage.tables import OutputFolder, Table
+from stratafit.streaming.runner import catch_up
 
 N_BATCHES = 3
-
-# Arrival times are counted in microseconds from the year 0, which makes all of them positive.
-_MICROS_BEFORE_1970 = 62_167_219_200 * 10**6
+# The events of one delivery are dealt by id into this many slots, and a batch is a range of slots.
+SLOTS = 1000
 
 _EVENT_FAULT = f"""CASE WHEN NOT coalesce({IS_ON_SCALE}, false) THEN 'bad_rating'
                         WHEN rated_at IS NULL THEN 'no_time' END"""
@@ -37,37 +37,38 @@ class CurrentRatings:
 
     def load_history(self, ratings: DataFrame) -> None:
         """Store the current ratings of the history."""
-        self._table.add_batch(0, self._versions(ratings, "row_id", is_feed=False))
+        self._table.add_batch(0, self._versions(ratings, "history", "row_id"))
 
     def apply(self, batch_no: int, events: DataFrame) -> None:
         """Upsert a batch of events, setting aside those without a valid rating or a time."""
         invalid = events.selectExpr("*", f"{_EVENT_FAULT} AS reason").where("reason IS NOT NULL")
         self.output.table("invalid_events").add_batch(batch_no, invalid)
-        self._table.add_batch(batch_no, self._versions(events, "event_id", is_feed=True))
+        self._table.add_batch(batch_no, self._versions(events, "feed", "event_id"))
 
     def progress(self) -> tuple[int, int]:
         """The numbers of the last finished batch and of the last one begun."""
-        return self._table.last_batch_no, self.output.table("invalid_events").last_batch_no
+        return self._table.last_batch_no, max(self.output.table("invalid_events").last_batch_no, 0)
 
     def read(self) -> DataFrame:
-        """The current table, with the `origin` and `origin_id` of each rating."""
-        return self._table.read().selectExpr(
-            "user_id", "movie_id", "rating", "rated_at", "if(is_feed, 'feed', 'history') AS origin", "origin_id"
-        )
+        """The current table, with the `origin` and `origin_id` of each rating. Also publishes it."""
+        return self._table.publish()
 
     @property
     def _table(self) -> Table:
-        return self.output.table("current_ratings", merge=self._latest)
+        return self.output.table("current_ratings", merge=self._latest, keys=["user_id", "movie_id"])
 
     @staticmethod
-    def _versions(rows: DataFrame, id_column: str, is_feed: bool) -> DataFrame:
+    def _versions(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
         valid = rows.where(f"{IS_ON_SCALE} AND rated_at IS NOT NULL")
-        return valid.selectExpr("*", f"{is_feed} AS is_feed", f"{id_column} AS origin_id")
+        return valid.selectExpr("*", f"'{origin}' AS origin", f"{id_column} AS origin_id")
 
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
-        latest = F.expr("max(struct(rated_at, is_feed, origin_id, rating)) AS latest")
-        return versions.groupBy("user_id", "movie_id").agg(latest).select("user_id", "movie_id", "latest.*")
+        latest = F.expr("max(struct(rated_at, origin = 'feed' AS is_feed, origin_id, rating)) AS latest")
+        rows = versions.groupBy("user_id", "movie_id").agg(latest).select("user_id", "movie_id", "latest.*")
+        return rows.selectExpr(
+            "user_id", "movie_id", "rating", "rated_at", "if(is_feed, 'feed', 'history') AS origin", "origin_id"
+        )
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,8 @@ class MovieStatistics:
         return max(self.output.table("counted_events").last_batch_no, 0), self._table.last_batch_no
 
     def effects(self, penalty: float = PENALTY) -> DataFrame:
-        """The stored statistics with each movie's shrunk `effect` around the current mean."""
-        return with_shrunk_effect(self._table.read(), "n_history + n_feed", penalty).drop("mu")
+        """The stored statistics with each movie's shrunk `effect` around the current mean. Also publishes them."""
+        return with_shrunk_effect(self._table.publish(), "n_history + n_feed", penalty).drop("mu")
 
     @property
     def _table(self) -> Table:
@@ -117,19 +118,23 @@ def with_shrunk_effect(statistics: DataFrame, count: str, penalty: float) -> Dat
 
 
 def absorb(stored: CurrentRatings | MovieStatistics, history: DataFrame, feed: DataFrame, n_batches: int) -> None:
-    """Store the history if need be, then apply what has arrived since the last batch.
+    """Store the history if need be, then apply the files of the streaming `feed` that no earlier run has finished.
 
-    An interrupted batch is repeated first. The new events follow in equally long spans of time.
+    Each delivery of files is applied in `n_batches` batches, which are numbered by their last slot.
+    After a stop Spark brings the same delivery again, and the interrupted batch is repeated first.
     """
+
+    def apply_delivery(events: DataFrame, delivery_no: int) -> None:
+        (finished, begun), offset = stored.progress(), (delivery_no - 1) * SLOTS
+        planned = (offset + SLOTS * i // n_batches for i in range(1, n_batches + 1))
+        slot = F.pmod(F.xxhash64("event_id"), F.lit(SLOTS)) + offset + 1
+        for start, end in pairwise(sorted({finished, begun, *(end for end in planned if end > begun)})):
+            stored.apply(end, events.where(slot.between(start + 1, end)))
+
+    if n_batches < 1:
+        raise ValueError(f"A delivery needs at least one batch, not {n_batches}.")
     stored.load_history(history)
-    finished, begun = stored.progress()
-    ends = [finished, begun] if begun > finished else [finished]
-    arrival = f"unix_micros(arrived_at) + {_MICROS_BEFORE_1970}"
-    [(first, last)] = feed.where(~_arrived_by(ends[-1])).selectExpr(f"min({arrival})", f"max({arrival})").collect()
-    if first is not None:
-        ends += sorted({first + (last - first) * i // n_batches for i in range(1, n_batches + 1)})
-    for start, end in pairwise(ends):
-        stored.apply(end, feed.where(~_arrived_by(start) & _arrived_by(end)))
+    catch_up(feed, stored.output, type(stored).__name__, apply_delivery)
 
 
 def ratings_upsert_feed(
@@ -137,7 +142,7 @@ def ratings_upsert_feed(
 ) -> DataFrame:
     """Keep each user's current rating of each movie, merging the feed's new and changed ratings in."""
     current = CurrentRatings(OutputFolder(spark, output_dir))
-    absorb(current, read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_feed"), n_batches)
+    absorb(current, read_table(spark, data_dir, "ratings"), stream_table(spark, data_dir, "rating_feed"), n_batches)
     return current.read()
 
 
@@ -150,9 +155,5 @@ def movie_statistics_merge(
 ) -> DataFrame:
     """Refresh shrunk movie effects from stored sums and counts as the feed's batches come in."""
     statistics = MovieStatistics(OutputFolder(spark, output_dir))
-    absorb(statistics, read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_feed"), n_batches)
+    absorb(statistics, read_table(spark, data_dir, "ratings"), stream_table(spark, data_dir, "rating_feed"), n_batches)
     return statistics.effects(penalty)
-
-
-def _arrived_by(batch_no: int) -> Column:
-    return F.expr(f"arrived_at <= timestamp_micros({batch_no - _MICROS_BEFORE_1970})")

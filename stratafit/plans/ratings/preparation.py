@@ -110,7 +110,7 @@ def prepare_sets(ratings: DataFrame, movies: DataFrame, output: OutputFolder) ->
     cleaned = clean_ratings(split_off_validation(ratings), movies, key_census(ratings, ["movie_id"]))
     narrow = cleaned.selectExpr("row_id", "held_out AS is_validation", *_SET_COLUMNS)
     with materialized(with_lot_prefix(narrow, "row_id", INNER_SALT)) as kept:
-        return RatingSets(output.write("rating_sets", split_off_test(kept), partition_by=["set_name"]))
+        return RatingSets(output.stage("rating_sets", lambda: split_off_test(kept), partition_by=["set_name"]))
 
 
 def held_out_with_true_tenure(sets: RatingSets) -> DataFrame:
@@ -122,10 +122,10 @@ def held_out_with_true_tenure(sets: RatingSets) -> DataFrame:
     )
 
 
-def read_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> RatingSets:
-    """Prepare the three sets from a data folder's ratings and movies."""
-    ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
-    return prepare_sets(ratings, movies, OutputFolder(spark, output_dir))
+def read_sets(spark: SparkSession, data_dir: str) -> RatingSets:
+    """The sets that `rating_sets` has stored in the data folder, or else fresh ones from its ratings and movies."""
+    stored = OutputFolder(spark, data_dir).table("rating_sets")
+    return RatingSets(stored.read()) if stored.exists() else _fresh_sets(spark, data_dir, None)
 
 
 def ratings_with_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -174,8 +174,11 @@ def rating_holdout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare and store the train, test and validation sets that all rating models work on."""
-    return read_sets(spark, data_dir, output_dir).rows.select("row_id", "set_name", *_SET_COLUMNS, "rater_age")
+    """Prepare and store the train, test and validation sets that all rating models work on.
+
+    If they are stored in the data folder itself, the model jobs use them instead of splitting again.
+    """
+    return _fresh_sets(spark, data_dir, output_dir).rows.select("row_id", "set_name", *_SET_COLUMNS, "rater_age")
 
 
 def rater_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,3 +217,8 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lines = small_table(spark, product(["test", "validation"], MODEL_KEYS), "set_name string, key_name string")
     return lines.join(counts, ["set_name", "key_name"], "left").fillna(0)
+
+
+def _fresh_sets(spark: SparkSession, data_dir: str, output_dir: str | None) -> RatingSets:
+    ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
+    return prepare_sets(ratings, movies, OutputFolder(spark, output_dir))

@@ -7,12 +7,14 @@ very large archive over the cluster.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,12 +23,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stratafit.functions.sql import text
 
 BLOCK_BYTES = 2**20
+# A wanted member of up to this size is kept from the check of its archive. A larger one is inflated again.
+KEPT_BYTES = 64 * 2**20
 
 _BLOCK_SCHEMA = pa.schema(
     {
         "archive_id": pa.int64(),
         "file_name": pa.string(),
         "damage": pa.string(),
+        "digest": pa.string(),
         "member": pa.string(),
         "first_line_no": pa.int64(),
         "lines": pa.string(),
@@ -51,15 +56,15 @@ def unpack(archives: DataFrame, members: Sequence[str], block_bytes: int = BLOCK
     """Check every archive and cut the named members of the intact ones into blocks of lines.
 
     Each archive gives one receipt row, whose `member` is null and whose `damage` says what is
-    wrong with the archive, if anything. Each member found gives at least one block.
+    wrong with the archive, if anything, beside the `digest` of an intact one. Each member found
+    gives at least one block.
     """
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
-            for archive in batch.to_pylist():
-                content = archive.pop("zip_bytes") or b""
-                for block in _archive_blocks(content, members, block_bytes):
+            for archive, content in zip(batch.drop_columns("zip_bytes").to_pylist(), batch["zip_bytes"]):
+                for block in _archive_blocks(content.as_py() or b"", members, block_bytes):
                     rows.append(archive | block)
                     size += len(block.get("lines", ""))
                     if size >= block_bytes:
@@ -75,8 +80,8 @@ def unpack(archives: DataFrame, members: Sequence[str], block_bytes: int = BLOCK
 
 
 def receipts(blocks: DataFrame) -> DataFrame:
-    """One row per unpacked archive: `archive_id`, `file_name` and `damage`."""
-    return blocks.where("member IS NULL").select("archive_id", "file_name", "damage")
+    """One row per unpacked archive: `archive_id`, `file_name`, `damage` and `digest`."""
+    return blocks.where("member IS NULL").select("archive_id", "file_name", "damage", "digest")
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
@@ -92,25 +97,28 @@ def member_lines(blocks: DataFrame, member: str) -> DataFrame:
 
 
 def _archive_blocks(content: bytes, members: Sequence[str], block_bytes: int) -> Iterator[dict]:
+    kept = {}
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         for entry in archive.infolist():
             # Reading a member to its end verifies its checksum.
             with archive.open(entry) as stream:
+                if entry.filename in members and entry.file_size <= KEPT_BYTES:
+                    kept[entry] = io.BytesIO(stream.read())
                 while stream.read(block_bytes):
                     pass
     except _DAMAGE_ERRORS as error:
         yield {"damage": f"{type(error).__name__}: {error}"}
         return
-    yield {"damage": None}
+    yield {"damage": None, "digest": hashlib.sha256(content).hexdigest()}
     for member in members:
         if member in archive.namelist():
-            yield from _member_blocks(archive, member, block_bytes)
+            yield from _member_blocks(kept.get(archive.getinfo(member)) or archive.open(member), member, block_bytes)
 
 
-def _member_blocks(archive: zipfile.ZipFile, member: str, block_bytes: int) -> Iterator[dict]:
+def _member_blocks(stream: BinaryIO, member: str, block_bytes: int) -> Iterator[dict]:
     line_no = 1
-    with archive.open(member) as stream:
+    with stream:
         while block := stream.read(block_bytes) + stream.readline():
             lines = block.removesuffix(b"\n").decode("utf-8", errors="replace")
             yield {"member": member, "first_line_no": line_no, "lines": lines}

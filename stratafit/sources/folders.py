@@ -1,44 +1,56 @@
 """Folders of delivered files.
 
 A file's id is the last number in its name: 12 for `export-12.zip`, and -12 for `export--12.zip`. A
-name without a number gets a negative id derived from the name.
+name without a number gets a negative id derived from the name. Extensions may be in any case.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.session import small_table
 from stratafit.sources.csv_files import record_blocks
 from stratafit.sources.large_csv import record_blocks_from_lines
 from stratafit.storage.scratch import materialize
 
 # A larger CSV file is not read by one task, but line by line by many.
 WHOLE_CSV_BYTES = 64 * 2**20
+# Spark cannot hold a larger file in one row.
+LARGEST_ZIP_BYTES = 2 * 10**9
 
 _FILE_ID = r"""coalesce(
     try_cast(regexp_extract(file_name, r'((?:(?<=-)-)?[0-9]+)[^0-9]*\z', 1) AS bigint),
     -1 - shiftrightunsigned(xxhash64(file_name), 1))"""
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per zip file of up to 2 GB: `archive_id`, `file_name` and `zip_bytes`."""
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.zip").select("_metadata.file_name", "content")
-    # Spark lists files of zero bytes but gives no row for them, and they are failed deliveries too.
-    names = small_table(spark, [(path.rpartition("/")[2],) for path in files.inputFiles()], "file_name string")
-    empty_files = materialize(names.join(files, "file_name", "left_anti"))
-    return files.unionByName(empty_files, allowMissingColumns=True).selectExpr(
-        f"{_FILE_ID} AS archive_id", "file_name", "content AS zip_bytes"
+def read_archive_folder(spark: SparkSession, folder: str, largest_bytes: int = LARGEST_ZIP_BYTES) -> DataFrame:
+    """One row per file: `archive_id`, `file_name`, `file_size`, `modified_at`, `zip_bytes` and `refusal`.
+
+    A file that is too large to be read whole or not named like a zip file has no bytes, and
+    `refusal` says why. The content of the others is read only where it is asked for.
+    """
+    scan = spark.read.load(str(folder), "binaryFile")
+    files = scan.selectExpr(
+        f"{_decoded('_metadata.file_name')} AS file_name",
+        *("_metadata.file_size", "_metadata.file_modification_time AS modified_at", "content AS zip_bytes"),
     )
+    refusal = F.expr(f"""CASE WHEN NOT endswith(lower(file_name), '.zip') THEN 'The name does not end in .zip'
+                              WHEN file_size > {largest_bytes} THEN 'The file has over {largest_bytes} bytes' END""")
+    # Spark lists files of zero bytes but gives no row for them, and they are failed deliveries too.
+    empty = _listed_names(scan).join(files, "file_name", "left_anti")
+    empty = materialize(empty.selectExpr("*", "0L AS file_size", "timestamp_seconds(0) AS modified_at"))
+    unread = files.drop("zip_bytes").where(refusal.isNotNull()).unionByName(empty).withColumn("refusal", refusal)
+    everything = files.where(refusal.isNull()).unionByName(unread, allowMissingColumns=True)
+    return everything.selectExpr(f"{_FILE_ID} AS archive_id", "*")
 
 
 def read_csv_folder(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_CSV_BYTES) -> DataFrame:
     """The records of all UTF-8 CSV files, of any size, as the blocks that `csv_files` works on."""
 
     def scan(file_format: str) -> DataFrame:
-        listed = spark.read.load(str(folder), file_format, pathGlobFilter="*.csv", lineSep="\n")
-        return listed.select("*", "_metadata.*").selectExpr("*", f"{_FILE_ID} AS file_id")
+        listed = spark.read.load(str(folder), file_format, pathGlobFilter="*.[cC][sS][vV]", lineSep="\n")
+        named = listed.select("*", "_metadata.*").withColumn("file_name", F.expr(_decoded("file_name")))
+        return named.selectExpr("*", f"{_FILE_ID} AS file_id")
 
     files = scan("binaryFile")
     [(largest_size, shared_id)] = (
@@ -66,4 +78,17 @@ def read_csv_folder(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_C
 def read_line_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per LF-ended line: `file_name` and `raw_line`. Large files are read in parallel."""
     lines = spark.read.load(str(folder), "text", "raw_line string", lineSep="\n")
-    return lines.select("_metadata.file_name", "raw_line")
+    return lines.selectExpr(f"{_decoded('_metadata.file_name')} AS file_name", "raw_line")
+
+
+def _decoded(name: str) -> str:
+    """SQL for a file's real name. Spark reports it as in a URL, where a plus sign stands for itself."""
+    return f"url_decode(replace({name}, '+', '%2B'))"
+
+
+def _listed_names(scan: DataFrame) -> DataFrame:
+    """The `file_name` of everything that a scan has listed. The list stays in the JVM, which holds it anyway."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    paths = java.org.apache.spark.sql.functions.lit(scan._jdf.inputFiles())
+    listed = spark.range(1, numPartitions=1).select(F.explode(Column(paths)).alias("path"))
+    return listed.selectExpr(_decoded("substring_index(path, '/', -1)") + " AS file_name")

@@ -21,6 +21,13 @@ def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
+def rename(spark: SparkSession, folder: str, old_name: str, new_name: str) -> None:
+    """Give an entry of a folder a name that is still free."""
+    (file_system, old), (_, new) = (_resolve(spark, child(folder, name)) for name in (old_name, new_name))
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {old_name} to {new_name} in {folder}.")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a subfolder with a fresh name that is removed when the application ends."""
     file_system, path = _create_fresh(spark, parent)

@@ -1,8 +1,12 @@
-"""Parquet output that a stopped or repeated job can neither corrupt nor double.
+"""Parquet output that a stopped or repeated job can neither corrupt nor double, and that any reader can open.
 
-Every write goes to a new numbered subfolder of its table and counts only once Spark has marked it
-as finished. A table is its latest full write plus the batches added since. Nothing is overwritten
-or deleted, so readers keep a whole table while a job replaces it. One job writes a table at a time.
+Every write goes to a new numbered subfolder of its table and counts only once it has finished.
+Nothing is overwritten or deleted, so this library's readers keep a whole table while a job
+replaces it. One job writes a table at a time.
+
+Other readers open the table's folder itself. Only its `version=<number>` subfolders are visible to
+them, and together these hold each current row once. A batch that is merely added becomes such a
+folder as it is. Tables that are replaced or merged keep their writes under `_log` and publish a copy.
 """
 
 from __future__ import annotations
@@ -13,12 +17,18 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratafit.storage.files import child, finished_folders
+from stratafit.functions.sql import quoted_list
+from stratafit.storage.files import child, finished_folders, rename
 from stratafit.storage.scratch import scratch_path
 
 BATCHES_PER_COMPACTION = 32
+# The keys that batches touch are marked in at most this many 64-bit words, which bounds their broadcast.
+MARK_WORDS = 2**21
+
+_LOG = "_log"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -34,64 +44,108 @@ class Table:
 
     With `merge`, a function that folds rows of equal key into one row of the same shape, adding a
     batch is an upsert. It costs only as much as the batch: parts are folded when the table is
-    read, and into a new full write after every `BATCHES_PER_COMPACTION` batches.
+    read, and into a new full write after every `BATCHES_PER_COMPACTION` batches. If the `keys` are
+    named, the older rows whose key no batch has touched are read without being shuffled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None):
-        self._spark, self._path, self._merge = spark, path, merge
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Merge | None = None, keys: Sequence[str] = (), is_kept: bool = True
+    ):
+        self._spark, self._path, self._merge, self._keys, self._is_kept = spark, path, merge, keys, is_kept
         self._schema: StructType | None = None
-        names = (re.fullmatch(r"(\d+)-(full|batch)-\w+", name) for name in finished_folders(spark, path))
-        self._parts = sorted(_Part(int(m[1]), m[2] == "full", m[0]) for m in names if m)
+        names = (re.fullmatch(r"version=(\d+)", name) for name in finished_folders(spark, path))
+        self._visible = sorted(_Part(int(m[1]), False, m[0]) for m in names if m)
+        names = (re.fullmatch(r"(\d+)-(full|batch)-\w+", name) for name in finished_folders(spark, child(path, _LOG)))
+        self._logged = sorted(_Part(int(m[1]), m[2] == "full", child(_LOG, m[0])) for m in names if m)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._parts)
+        return bool(self._live_parts())
 
     @property
     def last_batch_no(self) -> int:
         """The number of the latest finished write, or -1 if there is none."""
-        return self._parts[-1].number if self._parts else -1
+        return self._live_parts()[-1].number if self.exists() else -1
 
     def read(self) -> DataFrame:
-        """The table's current rows."""
-        if not self.exists():
-            raise FileNotFoundError(f"No finished table at {self._path}")
+        """The table's current rows. A merged table that was opened without its `merge` gives those last published."""
         parts = self._live_parts()
-        rows = self._scan(parts)
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+        if len(parts) > 1 and self._merge:
+            return self._fold(parts)
+        parts = parts if len(parts) == 1 else self._visible
+        if not parts:
+            raise FileNotFoundError(f"No finished table at {self._path}")
+        return self._scan(parts)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table and return them as stored."""
-        self._write(rows, self.last_batch_no + 1, is_full=True, partition_by=partition_by)
-        return self.read()
+        self._log(rows, self.last_batch_no + 1, is_full=True, partition_by=partition_by)
+        return self.publish(partition_by)
 
-    def add_batch(self, batch_no: int, rows: DataFrame) -> None:
+    def add_batch(self, batch_no: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add a batch, unless an earlier attempt has done so. Batch numbers rise from 0."""
         if batch_no <= self.last_batch_no:
             return
-        self._write(self._merge(rows) if self._merge else rows, batch_no, is_full=False)
-        if self._merge and len(self._live_parts()) > BATCHES_PER_COMPACTION:
-            self._write(self.read(), batch_no, is_full=True)
+        if not self._merge:
+            if self._logged:
+                raise ValueError(f"The table at {self._path} is replaced or merged, and takes no plain batches.")
+            self._reveal(self._write_hidden(rows, partition_by), batch_no)
+            return
+        self._log(self._merge(rows), batch_no, is_full=False)
+        if len(self._live_parts()) > BATCHES_PER_COMPACTION:
+            self._log(self.read(), batch_no, is_full=True)
+
+    def publish(self, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Bring what other readers see up to date, unless the table is only scratch, and return its rows."""
+        if self._is_kept and self._logged and [part.number for part in self._visible] != [self.last_batch_no]:
+            copy = self._write_hidden(self.read(), partition_by)
+            while self._visible:
+                rename(self._spark, self._path, self._visible.pop().folder, f"_retired-{uuid.uuid4().hex[:12]}")
+            self._reveal(copy, self.last_batch_no)
+        return self.read()
 
     def _live_parts(self) -> list[_Part]:
-        start = max((i for i, part in enumerate(self._parts) if part.is_full), default=0)
-        return self._parts[start:]
+        start = max((i for i, part in enumerate(self._logged) if part.is_full), default=0)
+        return self._logged[start:] or self._visible
+
+    def _fold(self, parts: Sequence[_Part]) -> DataFrame:
+        if not self._keys:
+            return self._merge(self._scan(parts))
+        older, batches, digest = self._scan(parts[:1]), self._scan(parts[1:]), f"xxhash64({quoted_list(self._keys)})"
+        word, bit = F.expr(f"pmod({digest} >> 6, {MARK_WORDS}) AS _word"), f"shiftleft(1L, int({digest} & 63))"
+        marks = batches.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _marks"))
+        marked = older.select("*", word).join(F.broadcast(marks), "_word", "left")
+        is_touched = F.expr(f"(coalesce(_marks, 0) & {bit}) <> 0")
+        touched, untouched = (marked.where(test).select(older.columns) for test in (is_touched, ~is_touched))
+        return untouched.unionByName(self._merge(touched.unionByName(batches)))
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*(child(self._path, part.folder) for part in parts))
 
-    def _write(self, rows: DataFrame, number: int, is_full: bool, partition_by: Sequence[str] = ()) -> None:
-        kind = "full" if is_full else "batch"
-        part = _Part(number, is_full, f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
-        path = child(self._path, part.folder)
+    def _log(self, rows: DataFrame, number: int, is_full: bool, partition_by: Sequence[str] = ()) -> None:
+        folder = child(_LOG, f"{number:08d}-{'full' if is_full else 'batch'}-{uuid.uuid4().hex[:12]}")
+        self._write(rows, folder, partition_by)
+        self._logged.append(_Part(number, is_full, folder))
+
+    def _write_hidden(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = child(_LOG, f"pending-{uuid.uuid4().hex[:12]}")
+        self._write(rows, folder, partition_by)
+        return folder
+
+    def _reveal(self, hidden: str, number: int) -> None:
+        part = _Part(number, False, f"version={number:08d}")
+        rename(self._spark, self._path, hidden, part.folder)
+        self._visible.append(part)
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        path = child(self._path, folder)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, partitionBy=list(partition_by) or None)
         self._schema = rows.schema
-        if partition_by and not self._scan([part]).inputFiles():
+        if partition_by and not self._spark.read.schema(rows.schema).parquet(path).inputFiles():
             # Without rows a partitioned write leaves no file to tell readers the columns.
             rows.limit(0).write.parquet(path, mode="append")
-        self._parts.append(part)
 
 
 class OutputFolder:
@@ -100,18 +154,20 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None = None, resume: bool = False):
         self.spark = spark
         self.path = str(path) if path else scratch_path(spark)
-        self._resume = resume
+        self._resume, self._is_kept = resume, bool(path)
 
     def subfolder(self, name: str) -> OutputFolder:
         """A folder of further tables inside this one."""
-        return OutputFolder(self.spark, child(self.path, name), self._resume)
+        folder = OutputFolder(self.spark, child(self.path, name), self._resume)
+        folder._is_kept = self._is_kept
+        return folder
 
-    def table(self, name: str, merge: Merge | None = None) -> Table:
+    def table(self, name: str, merge: Merge | None = None, keys: Sequence[str] = ()) -> Table:
         """Open a table, which need not exist yet."""
-        return Table(self.spark, child(self.path, name), merge)
+        return Table(self.spark, child(self.path, name), merge, keys, self._is_kept)
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table. One that takes upserts must be opened with its `merge` instead."""
+        """The current rows of a table."""
         return self.table(name).read()
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -123,5 +179,10 @@ class OutputFolder:
         return self._resume and self.table(name).exists()
 
     def stage(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
-        """Build and write a table, unless it is finished already."""
-        return self.read(name) if self.is_finished(name) else self.write(name, build(), partition_by)
+        """Build and write a table. A job that resumes does so only once, and therefore needs no copy of it."""
+        if not self._resume:
+            return self.write(name, build(), partition_by)
+        table = self.table(name)
+        if not table.exists():
+            table.add_batch(0, build(), partition_by)
+        return table.read()

@@ -30,7 +30,7 @@ def stream_monthly_agreement(spark: SparkSession, data_dir: str, output_dir: str
         months.add_batch(batch_no, opinion_pairs(dated, patients, "month_start"))
 
     catch_up(stream_table(spark, data_dir, "patient_readings"), output, "monthly_confusions", count, "reading_id")
-    return accuracy_kappa(months.read(), DIAGNOSES, ["month_start"])
+    return accuracy_kappa(months.publish(), DIAGNOSES, ["month_start"])
 
 
 def stream_diagnose_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def stream_rating_lines_ingest(spark: SparkSession, data_dir: str, output_dir: s
         quality.add_batch(batch_no, tally.union(bad.selectExpr("file_name", "0", "1", "0")))
 
     catch_up(stream_table(spark, data_dir, "rating_lines"), output, "rating_lines", load)
-    return quality.read().selectExpr("* EXCEPT (rating_sum)", "try_divide(rating_sum, n_good) AS mean_rating")
+    return quality.publish().selectExpr("* EXCEPT (rating_sum)", "try_divide(rating_sum, n_good) AS mean_rating")
 
 
 def stream_rating_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_movie_effects(
         statistics.add_batch(batch_no, valid.selectExpr("movie_id", "1 AS n", "rating AS rating_sum"))
 
     catch_up(stream_table(spark, data_dir, "rating_feed"), output, "movie_effects", count, "event_id")
-    return with_shrunk_effect(statistics.read(), "n", penalty).selectExpr(
+    return with_shrunk_effect(statistics.publish(), "n", penalty).selectExpr(
         "movie_id", "n", "rating_sum / n AS mean_rating", "mu", "effect"
     )
 
@@ -82,7 +82,7 @@ def stream_rater_start(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     raters.add_batch(0, _sightings(read_table(spark, data_dir, "ratings"), is_feed=False))
     catch_up(stream_table(spark, data_dir, "rating_feed"), output, "raters", note_years, "event_id")
-    return raters.read().selectExpr(
+    return raters.publish().selectExpr(
         "user_id", "start_year", "last_year", "last_year - start_year AS rater_age", "n_events", "is_new"
     )
 
@@ -107,7 +107,7 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str, output_dir: str | None
         days.add_batch(batch_no, errors)
 
     catch_up(stream_table(spark, data_dir, "rating_feed"), output, "daily_errors", judge, "event_id")
-    return days.read().selectExpr(
+    return days.publish().selectExpr(
         "* EXCEPT (squared_error)", "sqrt(try_divide(squared_error, n_events - n_missing)) AS rmse_scored"
     )
 

@@ -55,7 +55,7 @@ def stop_at(table: str, after_writing: bool = False) -> Iterator[None]:
     write = DataFrameWriter.parquet
 
     def write_or_stop(writer, path, *arguments, **options):
-        is_fatal = Path(path).parent.name == table
+        is_fatal = Path(path).parents[1].name == table
         if after_writing or not is_fatal:
             write(writer, path, *arguments, **options)
         if is_fatal:

@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from stratafit.plans.patients.files import load_patient_files, parse_patients, patient_csv_column_types
-from stratafit.plans.ratings.archives import archive_audit, archive_catalogue_merge, load_archived_ratings
+from stratafit.plans.ratings.archives import ArchiveLoader, archive_audit, archive_catalogue_merge, load_archived_ratings
 from stratafit.plans.ratings.lines import load_rating_files
 from stratafit.plans.ratings.lines_sql import RATING_LINES_INGEST
 from stratafit.session import small_table
 from stratafit.sources.archives import member_lines, unpack
 from stratafit.sources.csv_files import named_fields, record_blocks
-from stratafit.sources.folders import read_csv_folder
+from stratafit.sources.folders import read_archive_folder, read_csv_folder
 from stratafit.sources.tables import SCHEMAS
 from stratafit.storage.tables import OutputFolder
 from tests import brute_force
@@ -77,6 +77,33 @@ def test_archives_are_loaded_once_across_stops_reruns_and_redeliveries(spark, tm
     assert stored.read("rejected_rating_lines").where("archive_id = 101 AND reason = 'off_scale'").count() == 3
 
 
+def test_every_file_is_loaded_or_listed_with_its_true_reason(spark, tmp_path):
+    def export(user, padding=0):
+        return zipped({"export/ratings.dat": f"{user}::2::3::4".encode(), "x" * (1 + padding): b""})
+
+    inbox, loader = tmp_path / "inbox", ArchiveLoader(OutputFolder(spark, tmp_path / "output"), movies_member=None)
+    files = {
+        "export-2.zip": (export(2)[:50], "damaged"),
+        "export-2024-01.zip": (export(1), "loaded"),
+        "export-2025-01.zip": (export(99), "conflicting"),
+        "export-2026-01.zip": (export(1), "repeated"),
+        "my export+ 9.zip": (export(9), "loaded"),
+        "EXPORT-7.ZIP": (export(7), "loaded"),
+        "50% of 3.zip": (None, "damaged"),
+        "export-4.zip": (export(4, padding=900), "refused"),
+        "export-7.tar": (b"other", "refused"),
+    }
+    write_files(inbox, {name: content for name, (content, _) in files.items()})
+    loader.load(read_archive_folder(spark, inbox, largest_bytes=900))
+    completed = {"export-2.zip": export(2), "50% of 3.zip": export(3)}
+    write_files(inbox, completed)
+    loader.load(read_archive_folder(spark, inbox, largest_bytes=900))
+
+    statuses = [*((name, status) for name, (_, status) in files.items()), *((name, "loaded") for name in completed)]
+    assert_same_rows(loader.output.read("deliveries").select("file_name", "status"), statuses)
+    assert_same_rows(loader.ratings.read().select("archive_id", "user_id"), [(n, n) for n in (1, 2, 3, 7, 9)])
+
+
 def test_a_later_run_does_not_open_older_archives(spark, tmp_path):
     old, new = (zipped({"export/ratings.dat": b"1::2::3::4", "notes" * length: b""}) for length in (200, 1))
     write_files(tmp_path / "inbox", {"export-1.zip": old})
@@ -165,9 +192,10 @@ def test_a_quote_that_never_closes_harms_no_other_file(spark, tmp_path):
 
 def test_file_ids_come_from_the_names(spark, tmp_path):
     write_files(tmp_path, {"site3-0012.csv": "a", "spine--4.csv": "b", "spine.csv": b"\xff", "notes.txt": "c"})
+    write_files(tmp_path, {"MY SPINES 9.CSV": "d"})
     ids = {row.header[0]: row.file_id for row in read_csv_folder(spark, tmp_path).collect()}
     assert ids.pop("\N{REPLACEMENT CHARACTER}") < 0
-    assert ids == {"a": 12, "b": -4}
+    assert ids == {"a": 12, "b": -4, "d": 9}
 
 
 def test_two_csv_files_with_one_number_are_refused(spark, tmp_path):

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from stratafit.operators.totals import add_up
 from stratafit.session import small_table
 from stratafit.storage import tables
-from stratafit.storage.scratch import SHARED_FOLDER_SETTING, materialize, materialized
+from stratafit.storage.scratch import SHARED_FOLDER_SETTING, Succession, materialize, materialized
 from stratafit.storage.tables import OutputFolder
 from tests.support import assert_same_rows
 
@@ -84,3 +85,40 @@ def test_a_passing_copy_is_removed_after_use(spark):
         files = [Path(address.removeprefix("file://")) for address in copy.inputFiles()]
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    tables = Succession()
+    first = tables.advance(spark.range(3))
+    files = [Path(address.removeprefix("file://")) for address in first.inputFiles()]
+    assert_same_rows(tables.advance(first.selectExpr("id + 1 AS id")), [(1,), (2,), (3,)])
+    assert not any(file.exists() for file in files)
+
+
+def test_plain_readers_see_each_current_row_once(spark, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+    for number in (1, 2):
+        rows = small_table(spark, [("a", number)], "key string, n bigint")
+        output.write("replaced", rows, partition_by=["key"])
+        output.table("added").add_batch(number, rows)
+        merged = output.table("merged", merge=lambda parts: add_up(parts, "key"))
+        merged.add_batch(number, rows)
+        merged.publish()
+    with pytest.raises(PySparkException, match="stopped"):
+        output.table("added").add_batch(3, failing(spark))
+    for name, expected in {"replaced": [("a", 2)], "added": [("a", 1), ("a", 2)], "merged": [("a", 3)]}.items():
+        for read in (spark.read.parquet(str(tmp_path / name)), pq.read_table(tmp_path / name), output.read(name)):
+            assert_same_rows(read.select(["key", "n"]), expected)
+
+
+def test_only_the_keys_that_batches_touch_are_merged(spark, tmp_path, without_broadcast):
+    def counts():
+        def merge(rows):
+            return add_up(rows, "id").selectExpr("id", "n", "n_merges + 1 AS n_merges")
+
+        return OutputFolder(spark, tmp_path).table("counts", merge, keys=["id"])
+
+    counts().add_batch(0, spark.range(1000).selectExpr("id", "1L AS n", "-1L AS n_merges"))
+    counts().add_batch(1, spark.range(998, 1001).selectExpr("id", "1L AS n", "-1L AS n_merges"))
+    assert counts().read().count() == 1001
+    assert_same_rows(counts().read().where("n_merges > 0"), [(998, 2, 1), (999, 2, 1), (1000, 1, 1)])

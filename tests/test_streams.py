@@ -110,8 +110,11 @@ def test_interrupted_and_replayed_batches_count_once(spark, odd_dir, tmp_path, k
 @pytest.mark.parametrize(
     ("job", "last_table"), [(ratings_upsert_feed, "current_ratings"), (movie_statistics_merge, "counted_events")]
 )
-def test_a_rerun_takes_in_what_has_arrived_since_even_after_a_stop(spark, odd_dir, tmp_path, job, last_table):
-    feed = pq.read_table(odd_dir / "rating_feed.parquet").sort_by("arrived_at")
+@pytest.mark.parametrize("arrival", ["shuffled", "all at once"])
+def test_a_rerun_takes_in_every_new_file_even_after_a_stop(spark, odd_dir, tmp_path, job, last_table, arrival):
+    feed = pa.concat_tables(pieces(odd_dir, "rating_feed", n_repeats=0))
+    if arrival == "all at once":
+        feed = feed.drop_columns("arrived_at").append_column("arrived_at", pa.repeat(feed["arrived_at"][0], len(feed)))
     deliver(tmp_path, "ratings", pq.read_table(odd_dir / "ratings.parquet"))
     deliver(tmp_path, "rating_feed", feed[:100])
     job(spark, tmp_path, tmp_path / "output", n_batches=1)
@@ -121,3 +124,5 @@ def test_a_rerun_takes_in_what_has_arrived_since_even_after_a_stop(spark, odd_di
     deliver(tmp_path, "rating_feed", feed[150:])
     merged = job(spark, tmp_path, tmp_path / "output", n_batches=2)
     assert_same_rows(merged, run_sql(getattr(incremental_sql, job.__name__.upper()), odd_dir))
+    if job is ratings_upsert_feed:
+        assert_same_rows(spark.read.parquet(str(tmp_path / "output/current_ratings")).drop("version"), merged)
