@@ -101,8 +101,12 @@ def test_factors_beat_the_additive_model_on_held_out_ratings(spark, tmp_path):
     assert FactorModel.load(OutputFolder(spark, tmp_path)).users.count() > 900
 
 
-def test_splitting_large_ids_into_aliases_still_recovers_a_low_rank_matrix(spark):
+def test_a_low_rank_matrix_with_large_ids_is_recovered_by_exact_ridge_solutions(spark):
     cells = spark.range(3600).selectExpr("id div 60 + 5000000000 AS u", "id % 60 AS i", "sin(u) * cos(i) AS x")
-    model = Factorization(rank=2, penalty=0.001, rows_per_alias=20).fit(cells, "u", "i", "x")
+    model = Factorization(rank=2, penalty=0.001).fit(cells, "u", "i", "x")
     assert model.users.count() == model.items.count() == 60
     assert error_report(model.transform(cells, "fitted"), "x", ["fitted"]).first().rmse < 0.05
+
+    users, items = (np.array([row.factors for row in sorted(table.collect())]) for table in (model.users, model.items))
+    values = np.reshape([row.x for row in sorted(cells.collect())], (60, 60))
+    assert items == pytest.approx(np.linalg.solve(users.T @ users + 0.001 * 60 * np.eye(2), users.T @ values).T)
