@@ -37,8 +37,9 @@ def with_predecessors(rows: DataFrame, key: str, time: str, id_column: str, valu
     """Add `n_before` and `mean_before` over the entity's strictly earlier rows, and `position`.
 
     `position` numbers an entity's rows from 1 by time and id. The four columns hold numbers or
-    strings and no nulls. Long histories are cut into slices that run their windows in separate
-    tasks, and every slice then adds the totals of the slices before it. The rows are shuffled once.
+    strings, and only the value may be null: such a row gets its results but counts for no other.
+    Long histories are cut into slices that run their windows in separate tasks, and every slice
+    then adds the totals of the slices before it. The rows are shuffled once.
     """
     entity, moment, row_id, amount = map(quoted, (key, time, id_column, value))
     sliced = _with_slices(rows, key, time, id_column)
@@ -47,7 +48,7 @@ def with_predecessors(rows: DataFrame, key: str, time: str, id_column: str, valu
         .groupBy(key, "_slice")
         .agg(
             F.expr(f"min({moment}) AS _time"),
-            F.expr("count(*) AS _n"),
+            F.expr(f"count({amount}) AS _n"),
             F.expr(f"sum({amount}) AS _total"),
         )
     )
@@ -58,7 +59,7 @@ def with_predecessors(rows: DataFrame, key: str, time: str, id_column: str, valu
     n_before = "(_earlier.n + coalesce(_carried_earlier.n, 0))"
     total_before = "_earlier.total + coalesce(_carried_earlier.total, 0)"
     return (
-        _running(sliced, f"{entity}, _slice", moment, row_id, "1", amount)
+        _running(sliced, f"{entity}, _slice", moment, row_id, f"int({amount} IS NOT NULL)", amount)
         .join(F.broadcast(carried), [key, "_slice"], "left")
         .selectExpr(
             *map(quoted, rows.columns),

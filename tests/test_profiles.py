@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,11 +11,13 @@ import pytest
 from stratafit.operators.histograms import histogram, log_frequency_histogram, round_edges
 from stratafit.operators.profiling import box_statistics, distinct_counts, parallel_coordinates, scatter_cells
 from stratafit.operators.sketches import distinct_sketches, estimate_distinct
-from stratafit.plans.patients.exploration import approx_patient_quartiles
+from stratafit.plans.patients.exploration import approx_patient_quartiles, patient_correlations
 from stratafit.plans.ratings.exploration import approx_distinct_by_year, approx_frequent_keys
 from stratafit.plans.ratings.preparation_sql import RATING_YEAR
 from stratafit.session import small_table
+from stratafit.sources.tables import MEASUREMENTS
 from stratafit.storage.tables import OutputFolder
+from tests import brute_force
 from tests.support import as_tuples, assert_same_rows, run_sql, sample_dir
 
 
@@ -115,3 +118,12 @@ def test_estimated_quartiles_are_within_half_a_percent_in_rank(spark):
 def test_sketches_of_no_rows(spark, empty_dir):
     assert as_tuples(approx_distinct_by_year(spark, empty_dir)) == [("all", 0, 0, 0, 0)]
     assert as_tuples(approx_frequent_keys(spark, empty_dir)) == []
+
+
+def test_correlations_equal_those_of_pandas(spark, odd_dir):
+    expected = [
+        (diagnosis, x, y, len(rows), rows[x].corr(rows[y]))
+        for diagnosis, rows in brute_force.patient_sets(odd_dir)[0].groupby("diagnosis")
+        for x, y in combinations(MEASUREMENTS, 2)
+    ]
+    assert_same_rows(patient_correlations(spark, odd_dir), expected)
