@@ -85,7 +85,8 @@ class ArchiveLoader:
         # These filters let Spark skip the older files unread.
         is_recent = (F.col("archive_id") >= lowest_id) & (F.unix_micros("modified_at") >= earliest)
         recent = archives.where(is_recent & F.isnull("refusal"))
-        fresh, repeats = (recent.join(files.where(test), _FILE_KEY, "left_semi") for test in ("!is_repeat", "is_repeat"))
+        fresh = recent.join(files.where("NOT is_repeat"), _FILE_KEY, "left_semi")
+        repeats = recent.join(files.where("is_repeat"), _FILE_KEY, "left_semi")
         members = [member for member in (self.ratings_member, self.movies_member) if member]
         with cached(unpack(fresh, members)) as blocks:
             if self.ratings_member:

@@ -8,7 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from stratafit.plans.patients.files import load_patient_files, parse_patients, patient_csv_column_types
-from stratafit.plans.ratings.archives import ArchiveLoader, archive_audit, archive_catalogue_merge, load_archived_ratings
+from stratafit.plans.ratings.archives import (
+    ArchiveLoader,
+    archive_audit,
+    archive_catalogue_merge,
+    load_archived_ratings,
+)
 from stratafit.plans.ratings.lines import load_rating_files
 from stratafit.plans.ratings.lines_sql import RATING_LINES_INGEST
 from stratafit.session import small_table

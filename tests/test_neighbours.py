@@ -147,6 +147,6 @@ def test_the_patient_search_uses_many_cells_and_never_gathers_tied_points(spark)
     assert expected[-3][1] == len(train)
     assert_same_rows(model.transform(asking).select("prediction", "n_voters", "n_votes", "radius"), expected)
 
-    far_off = asking.where("pelvic_radius = 1e30")
-    sizes = model.index.search(far_off, 20, lambda _, held, __: pa.table({"n": [len(held)]}), "n long", add_tied_weights)
+    far = asking.where("pelvic_radius = 1e30")
+    sizes = model.index.search(far, 20, lambda _, held, __: pa.table({"n": [len(held)]}), "n long", add_tied_weights)
     assert_same_rows(sizes, [(len(DIAGNOSES),)])

@@ -238,12 +238,12 @@ def test_top_ten_lists(spark, folder, study):
 
 def test_crowd_effects(spark, folder, study):
     times = frame(folder / "ratings.parquet")[["row_id", "rated_at"]]
-    train, test = (rows.assign(rest=rows.rating - study.p_full(rows)).merge(times) for rows in (study.train, study.test))
+    train, test, _ = (rows.assign(rest=rows.rating - study.p_full(rows)).merge(times) for rows in study.sets.values())
     peers = {movie: rows[["row_id", "rated_at", "rating"]].to_numpy() for movie, rows in train.groupby("movie_id")}
 
     def bins(row) -> tuple:
         others = [peer for peer in peers.get(row.movie_id, []) if peer[0] != row.row_id]
-        earlier = [rating for _, time, rating in others if time < row.rated_at]
+        earlier = [rating for _, moment, rating in others if moment < row.rated_at]
         anchor = math.floor(2 * round(np.mean(earlier), 9)) if earlier else 0
         return anchor, 10 * len(earlier) // (len(others) + 1), 2 ** len(earlier).bit_length() // 2
 
