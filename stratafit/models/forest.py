@@ -25,7 +25,7 @@ from stratafit.functions.numbers import is_finite
 from stratafit.functions.sql import double, quoted, quoted_list, text_list
 from stratafit.models.task import TASK_SCHEMA, TRIALS_SCHEMA, ClassificationTask, count_trials
 from stratafit.models.trees import Grove, TreeGrower
-from stratafit.operators.cells import in_turn, list_matrix, matrix
+from stratafit.operators.cells import in_turn, matrix
 from stratafit.operators.metrics import accuracy_kappa
 from stratafit.operators.sampling import SEED
 from stratafit.operators.totals import add_up
