@@ -32,6 +32,8 @@ from stratafit.llm.texts import (
     unused_name,
     with_fields,
 )
+from stratafit.session import small_table
+from stratafit.storage.tables import OutputFolder
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -101,6 +103,18 @@ class LanguageMixture:
         is_wanted = F.col(name)["lang_pred"].isin(*(self.languages if wanted is None else wanted))
         return judged.where(is_wanted & (F.col(name)["score"] >= min_share)).drop(name)
 
+    def save(self, folder: OutputFolder) -> None:
+        """Write the table `languages`, with one row for each."""
+        rows = zip(self.languages, self.log_ratios)
+        folder.write("languages", small_table(folder.spark, rows, "lang string, log_ratios array<float>"))
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> LanguageMixture:
+        """Read saved languages, with the default penalty."""
+        stored = folder.read("languages").toArrow().sort_by("lang")
+        ratios = pc.list_flatten(stored["log_ratios"]).to_numpy()
+        return cls(tuple(stored["lang"].to_pylist()), ratios.reshape(-1, 2**BUCKET_BITS))
+
     def _identify(self, texts: pa.Array) -> pa.Array:
         names = pa.array([*self.languages, UNDETERMINED])
         is_judged = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(self.languages)

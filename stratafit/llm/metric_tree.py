@@ -89,8 +89,8 @@ class MetricTreeIndex:
                     found += [(query_id, *hit) for hit in tree.top(query, k, query_id if skip_own else None)]
             return pa.Table.from_struct_array(pa.array(found, pa.struct(columns)))
 
-        tasks = task_count(queries.sparkSession)
-        left, right = (rows.repartition(tasks, "shard", "block").groupBy("shard", "block") for rows in (trees, visitors))
+        tasks, meeting = task_count(queries.sparkSession), ("shard", "block")
+        left, right = (rows.repartition(tasks, *meeting).groupBy(*meeting) for rows in (trees, visitors))
         schema = f"query_id long, vec_id long, score {'long' if is_exact else 'double'}"
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         hits = left.cogroup(right).applyInArrow(visit, schema)

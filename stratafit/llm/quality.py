@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from stratafit.llm.arrays import owners, pack_lists, row_sets, row_sums, unpack_bytes
 from stratafit.llm.texts import Words, by_blocks, text_or_empty
+from stratafit.session import small_table
+from stratafit.storage.tables import OutputFolder
 
 MAX_RATED_PER_LABEL = 10_000
 MAX_PAIRS = 40_000
@@ -111,6 +113,15 @@ class BradleyTerryModel:
 
         return docs.withColumn(output_col, by_blocks(docs.sparkSession, strengths, "double")(text_or_empty(text_col)))
 
+    def save(self, folder: OutputFolder) -> None:
+        """Write the table `quality_weights`, which has one row."""
+        folder.write("quality_weights", small_table(folder.spark, [(self.weights,)], "weights array<double>"))
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> BradleyTerryModel:
+        """Read a saved model."""
+        return cls(np.array(folder.read("quality_weights").first().weights))
+
 
 def strength_quantiles(scored: DataFrame, levels: np.ndarray) -> np.ndarray:
     """Exact quantiles of the model's `strength` over all rows: at most that share is weaker. Zero without rows."""

@@ -19,7 +19,7 @@ from stratafit.llm.entities import find_mentions, splice
 from stratafit.llm.look_alikes import draw, restyle
 from stratafit.llm.texts import by_blocks, text_or_empty, unused_name
 from stratafit.operators.joins import lookup
-from stratafit.storage.scratch import materialize
+from stratafit.storage.scratch import compactly, materialize
 
 SEARCH_BLOCK_BYTES = 2**23
 
@@ -62,14 +62,14 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         requests = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
         return pa.array([draw(key, *request) for request in requests], pa.string())
 
-    pending = real = materialize(entities.select("kind", "value").distinct())
+    pending = real = materialize(compactly(entities.select("kind", "value").distinct()))
     taken, settled = real.where("kind != 'given_name'").toDF("kind", "surrogate"), []
     for attempt in count():
         claims = pending.withColumn("surrogate", drawn("kind", "value", F.lit(attempt)))
         rivals = claims.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
-        judged = rivals.agg(F.expr("sort_array(collect_list(value)) claimants"), F.expr("every(value IS NOT NULL) free"))
+        judged = rivals.agg(F.expr("sort_array(collect_list(value)) claimants"), F.expr("count(value) = count(*) free"))
         judged = judged.selectExpr("*", "posexplode(claimants) AS (place, value)")
-        judged = materialize(judged.selectExpr("kind", "value", "surrogate", "free AND place = 0 AS won"))
+        judged = materialize(compactly(judged.selectExpr("kind", "value", "surrogate", "free AND place = 0 AS won")))
         settled.append(judged.where("won").drop("won"))
         pending, taken = judged.where("NOT won").select("kind", "value"), taken.union(settled[-1].drop("value"))
         if pending.isEmpty():

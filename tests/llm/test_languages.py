@@ -9,6 +9,7 @@ import pytest
 from stratafit.llm.jobs import identify_languages
 from stratafit.llm.languages import LanguageMixture
 from stratafit.session import small_table
+from stratafit.storage.tables import OutputFolder
 from tests.llm.corpora import by_id, documents, prose
 from tests.support import sample_dir, sample_table
 
@@ -61,3 +62,9 @@ def test_without_labels_nothing_is_determined_and_only_letterless_texts_are_reje
     ignorant = LanguageMixture.fit(docs)
     assert [row["lang_pred"] for row in by_id(ignorant.transform(docs))] == ["und"] * 3
     assert by_id(ignorant.keep_identified(docs)) == by_id(docs)[:1]
+
+
+def test_a_saved_model_is_loaded_as_it_was(spark, model, tmp_path):
+    model.save(OutputFolder(spark, tmp_path))
+    loaded = LanguageMixture.load(OutputFolder(spark, tmp_path))
+    assert loaded.languages == model.languages and (loaded.log_ratios == model.log_ratios).all()

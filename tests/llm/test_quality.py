@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from stratafit.llm.jobs import rate_quality
 from stratafit.llm.quality import BradleyTerryModel, preferences_from_labels, score_against, strength_quantiles
 from stratafit.session import small_table
+from stratafit.storage.tables import OutputFolder
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_same_rows, sample_dir, sample_table
 
@@ -52,3 +53,8 @@ def test_a_quantile_cuts_off_at_most_its_share_and_keeps_ties_together(spark):
     scored = small_table(spark, [(float(value),) for value in (1, 2, 3, 3, 3, 3, 7, 8, 9, 10)], "strength double")
     assert strength_quantiles(scored, np.array([0, 0.1, 0.4, 0.6, 1])).tolist() == [1, 2, 3, 7, 10]
     assert scored.where(score_against(3.0, 0.3) >= 0.3).count() == 8
+
+
+def test_a_saved_model_is_loaded_as_it_was(spark, tmp_path):
+    BradleyTerryModel(np.array([0.1, -2.0])).save(OutputFolder(spark, tmp_path))
+    assert BradleyTerryModel.load(OutputFolder(spark, tmp_path)).weights.tolist() == [0.1, -2.0]
