@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.session import task_count
-from stratafit.storage.scratch import materialize
+from stratafit.storage.scratch import compactly, materialize
 
 # The facts are thought of as this many shares per task, and a key gets one salt for each share it
 # fills. Fewer keys than shares can fill more than one, which bounds the list of hot keys.
@@ -75,4 +75,4 @@ def key_census(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     shares = min(SHARES_PER_TASK * task_count(counts.sparkSession), MAX_SHARES)
     salts = F.ceil(F.col("n") / counts.agg(F.sum("n")).scalar() * shares).cast("int")
-    return materialize(counts.select(*keys, salts.alias("_salts")).where("_salts > 1"))
+    return materialize(compactly(counts.select(*keys, salts.alias("_salts")).where("_salts > 1")))

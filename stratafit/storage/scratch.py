@@ -11,9 +11,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafit.session import task_count
 from stratafit.storage.files import OwnFolder, child, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_PER_SIDE_TASK = 32
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -30,6 +32,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession))
 
 
+def compactly(rows: DataFrame) -> DataFrame:
+    """Compute a side table, such as one of keys or counts, in fewer tasks and files while using all cores.
+
+    Shuffle partitions are sized for the main data. Each task still takes its partitions one at a time.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, task_count(spark) // PARTITIONS_PER_SIDE_TASK))
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but free the space on leaving the block. Meant for copies of large tables."""
