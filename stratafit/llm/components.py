@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.operators.joins import lookup
-from stratafit.storage.scratch import Succession
+from stratafit.storage.scratch import Succession, compactly
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         ranked = parents.selectExpr("node", "is_new", "parents[0] AS parent", "posexplode(parents) AS (place, other)")
         handed = ranked.selectExpr("if(place = 0, node, other) AS node", "parent", "place = 0 AS is_kept", "is_new")
-        forest = tables.advance(handed)
+        forest = tables.advance(compactly(handed))
         if not forest.where("is_new").count():
             return forest.selectExpr("node", "parent AS component")
         upward = forest.where("is_kept").selectExpr("node AS parent", "parent AS grandparent")

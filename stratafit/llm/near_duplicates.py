@@ -20,7 +20,7 @@ from stratafit.llm.minhash import SKETCH, ShingleSimilarity
 from stratafit.llm.texts import by_blocks, text_or_empty, unused_name
 from stratafit.llm.tiles import connect_within_groups
 from stratafit.operators.joins import lookup
-from stratafit.storage.scratch import materialize
+from stratafit.storage.scratch import compactly, materialize
 
 SHINGLES_PER_BLOCK = 2**21
 
@@ -43,16 +43,16 @@ class NearDuplicates:
         sketch = by_blocks(docs.sparkSession, self.similarity.sketch, SKETCH)
         sketches = materialize(texts.select("node", sketch("text").alias("sketch")).select("node", "sketch.*"))
         linkable = sketches.where("n_shingles > 0 AND node IS NOT NULL")
-        sets = materialize(linkable.groupBy("digest", "signature").agg(F.expr("min(node) node"), F.expr("count(*) n")))
+        sets = _stored(linkable.groupBy("digest", "signature").agg(F.expr("min(node) node"), F.expr("count(*) n")))
 
         neighbourhoods = connect_within_groups(self._bucket_members(sets), self.similarity.pruning)
         linked = connect_within_groups(self._neighbours(texts, neighbourhoods), self.similarity.verification)
 
-        copies = materialize(sets.where("n > 1").select("digest", "node", "n"))
+        copies = _stored(sets.where("n > 1").select("digest", "node", "n"))
         rows = lookup(sketches.selectExpr("node AS id", "n_shingles", "digest"), copies, "digest", counts=copies)
         rows = rows.selectExpr("id", "n_shingles", "if(id IS NULL, NULL, coalesce(node, id)) AS node")
         component = F.coalesce("component", "node")
-        return lookup(materialize(rows), linked, "node").select(
+        return lookup(_stored(rows), linked, "node").select(
             F.col("id").alias(id_col),
             "n_shingles",
             component.alias("component_id"),
@@ -66,7 +66,7 @@ class NearDuplicates:
         """
         key = unused_name()
         found = self.components(docs, id_col, text_col).select(F.col(id_col).alias(key), "kept")
-        affected = materialize(found.dropna().groupBy(key, "kept").count().where("NOT kept OR count > 1"))
+        affected = _stored(found.dropna().groupBy(key, "kept").count().where("NOT kept OR count > 1"))
         same_id = F.col(id_col).cast("long") == F.col(key)
         untouched = docs.join(affected.select(key), same_id, "left_anti")
         repeated = affected.where("kept").select(key)
@@ -81,7 +81,7 @@ class NearDuplicates:
         key = f"xxhash64(band, substring(signature, (band - 1) * {size} + 1, {size})) AS group"
         entries = bands.selectExpr(key, "lot")
         buckets = entries.groupBy("group").agg(F.expr("count(*) AS n"), F.expr("bit_xor(lot) AS members"))
-        shared = materialize(buckets.where("n > 1").groupBy("members", "n").agg(F.expr("min(group) AS group")))
+        shared = _stored(buckets.where("n > 1").groupBy("members", "n").agg(F.expr("min(group) AS group")))
         members = lookup(entries, shared.select("group"), "group", "left_semi", counts=shared)
         signatures = sets.selectExpr("xxhash64(digest) AS lot", "node", "signature")
         return members.join(signatures, "lot").withColumn("load", F.lit(1 / self.block_size))
@@ -89,10 +89,14 @@ class NearDuplicates:
     def _neighbours(self, texts: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         """The signatures and full shingle sets in each neighbourhood."""
         everyone = neighbourhoods.selectExpr("explode(array(node, component)) AS node", "component AS group")
-        wanted = texts.join(materialize(everyone.distinct()), "node").distinct()
+        wanted = compactly(texts.join(_stored(everyone.distinct()), "node").distinct())
         in_full = partial(self.similarity.sketch, with_shingles=True)
         sketch = by_blocks(texts.sparkSession, in_full, f"{SKETCH}, shingles binary")
         return wanted.select("group", "node", sketch("text").alias("sketch")).selectExpr(
             *("group", "node", "sketch.signature", "sketch.shingles", "xxhash64(sketch.digest) AS lot"),
             f"greatest(1 / {self.block_size}, least(sketch.n_shingles / {SHINGLES_PER_BLOCK}, 1)) AS load",
         )
+
+
+def _stored(side_table: DataFrame) -> DataFrame:
+    return materialize(compactly(side_table))

@@ -21,7 +21,7 @@ from stratafit.llm.arrays import ranges
 from stratafit.llm.components import connected_components
 from stratafit.operators.joins import lookup
 from stratafit.session import task_count
-from stratafit.storage.scratch import materialize, materialized
+from stratafit.storage.scratch import compactly, materialize, materialized
 
 PAIRS_PER_STEP = 2**16
 MEMBERS_PER_BRIDGE = 8
@@ -39,13 +39,14 @@ def connect_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     `lot` (a hash that deals it to a block) and whatever the matcher reads.
     """
     payload = [name for name in members.columns if name not in ("group", "node", "load", "lot")]
-    with materialized(members) as stored:
-        large = materialize(stored.groupBy("group").agg(F.expr("ceil(sum(load)) AS n_blocks")).where("n_blocks > 1"))
+    with materialized(compactly(members)) as stored:
+        sizes = stored.groupBy("group").agg(F.expr("ceil(sum(load)) AS n_blocks"))
+        large = materialize(compactly(sizes.where("n_blocks > 1")))
         components = connected_components(_links(_single_blocks(lookup(stored, large, "group")), payload, matcher))
         if large.isEmpty():
             return components
         placed = lookup(lookup(stored, large, "group", "inner"), components, "node")
-        with materialized(placed.withColumn("node", F.coalesce("component", "node"))) as contracted:
+        with materialized(compactly(placed.withColumn("node", F.coalesce("component", "node")))) as contracted:
             return connected_components(components.union(_links(_stray_tiles(contracted), payload, matcher)))
 
 
@@ -65,7 +66,7 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
         F.expr("ceil(max(n_blocks) * ((sum(n) - max(n)) / sum(n))) AS stray_blocks"),
         F.expr("ceil(max(n_blocks) * (max(n) / sum(n))) AS core_blocks"),
     )
-    dealt = lookup(members, materialize(shapes.where("stray_blocks > 0")), "group", "inner").selectExpr(
+    dealt = lookup(members, materialize(compactly(shapes.where("stray_blocks > 0"))), "group", "inner").selectExpr(
         "*",
         "if(node = core, stray_blocks + pmod(lot, core_blocks), pmod(lot, stray_blocks)) AS block",
         "explode(sequence(0, stray_blocks + if(node = core, 0, core_blocks) - 1)) AS other",
