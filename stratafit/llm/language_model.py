@@ -32,6 +32,8 @@ TOKENS_PER_TASK = 2**25
 N_CHUNKS = 256
 
 _PARTIAL = "n_tokens long, n_known long, log_counts double, log_slots double, others array<long>"
+# A task's change to one row of weights travels as a scale and one byte per weight.
+_ROW_CHANGE = np.dtype([("scale", np.float32, (1,)), ("steps", np.int8, (WIDTH,))])
 
 
 @dataclass(frozen=True)
@@ -165,12 +167,13 @@ def _mix_updates(texts: DataFrame, frequent: FrequentWords, start: FactoredSoftm
             local.descend(tokens, frequent.look_up(tokens.keys)[0], visits)
             n_read += len(tokens.keys)
         if n_read:
-            change = (local.weights - start.weights).ravel()
+            change = _quantized(local.weights - start.weights).view(np.uint8)
             chunks = pack_bytes(change, np.arange(N_CHUNKS + 1) * (len(change) // N_CHUNKS))
             yield pa.record_batch({"chunk": np.arange(N_CHUNKS), "n": np.full(N_CHUNKS, n_read), "change": chunks})
 
     def average(updates: pa.Table) -> pa.Table:
-        changes = unpack_bytes(updates["change"].combine_chunks())[0].view(np.float32).reshape(len(updates), -1)
+        rows = unpack_bytes(updates["change"].combine_chunks())[0].view(_ROW_CHANGE)
+        changes = (rows["scale"] * rows["steps"]).reshape(len(updates), -1)
         mean = np.average(changes, axis=0, weights=updates["n"].to_numpy()).astype(np.float32)
         return pa.table({"chunk": updates["chunk"][:1], "change": [mean.tobytes()]})
 
@@ -180,6 +183,13 @@ def _mix_updates(texts: DataFrame, frequent: FrequentWords, start: FactoredSoftm
     return FactoredSoftmax(start.weights + change, start.masses) if len(means) else start
 
 
+def _quantized(changes: np.ndarray) -> np.ndarray:
+    rows = np.zeros(len(changes), _ROW_CHANGE)
+    rows["scale"] = np.abs(changes).max(axis=1, keepdims=True, initial=1e-20) / 127
+    rows["steps"] = np.rint(changes / rows["scale"])
+    return rows
+
+
 def _partial_scores(texts: pa.Array, frequent: FrequentWords, softmax: FactoredSoftmax) -> pa.Array:
     """Each text's sums as far as a task can know them, and the words whose counts are still missing."""
     tokens = Tokens.of(texts)
