@@ -11,7 +11,7 @@ Scoring is a map over the rows, with the trees shipped to the tasks. Every row i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.functions.numbers import is_finite
-from stratafit.functions.sql import double, quoted, quoted_list, text_list
+from stratafit.functions.sql import double, quoted, text_list
 from stratafit.models.task import TASK_SCHEMA, TRIALS_SCHEMA, ClassificationTask, count_trials
 from stratafit.models.trees import Grove, TreeGrower
 from stratafit.operators.cells import in_turn, matrix
@@ -87,7 +87,7 @@ class ForestModel:
         The rows are dealt at random into blocks, and shuffled within them. Trees that were grown on
         every row are left out.
         """
-        features, examples = self.task.features, self.task.examples(train, f"xxhash64({quoted(id_column)}) AS key")
+        features, examples = _axes(self.task), _keyed_by_id(self.task, train, id_column)
         n_blocks = max(math.ceil(examples.count() / SHUFFLING_BLOCK), 1)
         dealt = examples.selectExpr("*", f"pmod(xxhash64(key, {seed}), {n_blocks}) AS block")
         blocks = in_turn(dealt, "block", task_count(train.sparkSession), "block")
@@ -99,7 +99,7 @@ class ForestModel:
 
         return reduce(DataFrame.union, map(count, self._passes(with_bags=True))).selectExpr(
             "tree",
-            f"get(array({text_list(features)}), int(feature)) AS variable",
+            f"get(array({text_list(self.task.features)}), int(feature)) AS variable",
             "n_right / n AS accuracy",
             "(n_right - n_still_right) / n AS loss",
         )
@@ -148,9 +148,9 @@ class RandomForest:
         if not 1 <= mtry <= len(self.task.features):
             raise ValueError(f"mtry must be from 1 to {len(self.task.features)}, not {mtry}.")
         if id_column:
-            points = self.task.examples(train, "array(1L) AS weights", f"xxhash64({quoted(id_column)}) AS key")
+            points = _keyed_by_id(self.task, train, id_column)
         else:
-            points = self._keyed(materialize(self.task.weighted_points(train)))
+            points = _keyed_by_value(self.task, materialize(self.task.weighted_points(train)))
         return ForestModel(self.task, materialize(self._grow(points, [mtry])))
 
     def out_of_bag_scores(self, points: DataFrame, mtrys: Sequence[int]) -> DataFrame:
@@ -159,7 +159,7 @@ class RandomForest:
         All forests are grown in one job. Each then meets all its out-of-bag rows, block by block,
         and only confusion counts are passed on.
         """
-        features, n_classes = self.task.features, len(self.task.classes)
+        features, n_classes, points = _axes(self.task), len(self.task.classes), _keyed_by_value(self.task, points)
 
         def judge(rows: pa.Table, forest: pa.Table) -> pa.Table:
             [label] = (rows if len(rows) else forest).select(["resample", "mtry"]).slice(0, 1).to_pylist()
@@ -171,13 +171,13 @@ class RandomForest:
 
         n_blocks = max(math.ceil(points.count() / math.e / OUT_OF_BAG_BLOCK), 1)
         settings = f"array({', '.join(f'{mtry}L' for mtry in mtrys)})"
-        left_out = self._keyed(points).selectExpr("*", "posexplode(out_of_bag) AS (i, n)").where("n > 0")
+        left_out = points.selectExpr("*", "posexplode(out_of_bag) AS (i, n)").where("n > 0")
         left_out = left_out.selectExpr(
-            *map(quoted, features),
+            *features,
             *("class_no", "n", "bigint(i) AS resample", f"explode({settings}) AS mtry"),
             f"int(pmod(key, {n_blocks})) AS block",
         )
-        forests = self._grow(self._keyed(points), mtrys).selectExpr(
+        forests = self._grow(points, mtrys).selectExpr(
             "resample", "mtry", *Grove._fields, f"explode(sequence(0, {n_blocks - 1})) AS block"
         )
         turn = f"(resample * {len(mtrys)} + array_position({settings}, mtry)) * {n_blocks} + block"
@@ -186,9 +186,6 @@ class RandomForest:
         trials = rows.cogroup(trees).applyInArrow(judge, TRIALS_SCHEMA)
         return accuracy_kappa(self.task.trial_pairs(trials, "mtry"), self.task.classes, ["resample", "mtry"])
 
-    def _keyed(self, points: DataFrame) -> DataFrame:
-        return points.selectExpr("*", f"xxhash64({quoted_list(self.task.features)}, class_no) AS key")
-
     def _grow(self, points: DataFrame, mtrys: Sequence[int]) -> DataFrame:
         """The groves of one forest for each resample in the points' `weights` and each `mtry`."""
         drawn = points.selectExpr("*", "posexplode(weights) AS (resample, weight)").where("weight > 0")
@@ -197,10 +194,10 @@ class RandomForest:
         # Rounding at random thins a pile of equal rows to its fair share, and keeps a single row by chance.
         chance = f"pmod(xxhash64(key, resample, grove, {self.seed}), {2**24}) / {2**24}"
         samples = drawn.selectExpr("*", f"explode(sequence(0, {n_groves - 1})) AS grove").selectExpr(
-            *map(quoted, self.task.features),
+            *_axes(self.task),
             *("class_no", "key", "resample", "grove", f"floor(weight * {double(share)} + {chance}) AS weight"),
         )
-        grow = partial(_grow_grove, self.task.features, len(self.task.classes), self.n_trees, mtrys, self.seed)
+        grow = partial(_grow_grove, _axes(self.task), len(self.task.classes), self.n_trees, mtrys, self.seed)
         turn, n_tasks = f"resample * {n_groves} + grove", task_count(points.sparkSession)
         groves = in_turn(samples.where("weight > 0"), turn, n_tasks, "resample", "grove")
         return groves.applyInArrow(lambda sample: grow(sample), _GROVES_SCHEMA)
@@ -227,6 +224,21 @@ class _BaggedGrove(NamedTuple):
         return np.nonzero(bags >> np.arange(self.trees.n_trees)[:, None] & 1 == 0)
 
 
+def _axes(task: ClassificationTask) -> list[str]:
+    """Working names for the features, which cannot clash with those of other working columns."""
+    return [f"x{number}" for number in range(len(task.features))]
+
+
+def _keyed_by_id(task: ClassificationTask, rows: DataFrame, id_column: str) -> DataFrame:
+    examples = task.examples(rows, "array(1L)", f"xxhash64({quoted(id_column)})")
+    return examples.toDF(*_axes(task), "class_no", "weights", "key")
+
+
+def _keyed_by_value(task: ClassificationTask, points: DataFrame) -> DataFrame:
+    renamed = points.toDF(*_axes(task), *points.columns[len(task.features) :])
+    return renamed.withColumn("key", F.xxhash64(*_axes(task), "class_no"))
+
+
 def _lists(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
     return (entry.values.to_numpy() for entry in column)
 
@@ -247,7 +259,7 @@ def _grow_grove(
     return pa.table(columns, ["resample", "mtry", "grove", *Grove._fields, "keys", "bags"])
 
 
-def _poller(groves: list[_BaggedGrove], n_classes: int):
+def _poller(groves: list[_BaggedGrove], n_classes: int) -> Callable[..., pa.Array]:
     def poll(features: pa.Array, keys: pa.Array, earlier: pa.Array) -> pa.Array:
         points = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
         votes = earlier.flatten().to_numpy().copy()
