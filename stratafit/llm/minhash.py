@@ -13,7 +13,16 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from stratafit.llm.arrays import mix, odd_multipliers, pack_bytes, pack_struct, row_sets, row_sums, unpack_bytes
+from stratafit.llm.arrays import (
+    mix,
+    odd_multipliers,
+    pack_bytes,
+    pack_lists,
+    pack_struct,
+    row_sets,
+    row_sums,
+    unpack_bytes,
+)
 from stratafit.llm.banding import Banding
 from stratafit.llm.texts import Words
 from stratafit.llm.tiles import PairFilter, Pairs
@@ -67,14 +76,18 @@ class ShingleSimilarity:
         minima = np.stack([np.minimum.reduceat(keys * permutation, starts) for permutation in permutations], axis=1)
         signatures = np.zeros((len(texts), len(permutations)), np.uint8)
         signatures[filled] = (minima * scrambler) >> 24
-        digests = np.stack([row_sums(shingles, bounds), row_sums(mix(shingles), bounds)], axis=1)
         return pack_struct(
             n_shingles=sizes,
-            digest=pack_bytes(digests.ravel(), 2 * rows),
+            digest=_digests(shingles, bounds),
             signature=pack_bytes(signatures.ravel(), len(permutations) * rows),
             **({"shingles": pack_bytes(shingles, bounds)} if with_shingles else {}),
         )
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """Each text's `digest`, as in its sketch, and its distinct `shingles` as a list."""
+        shingles, bounds = row_sets(*Words.of(texts).shingles(self.shingle_words))
+        return pack_struct(digest=_digests(shingles, bounds), shingles=pack_lists(shingles.view(np.int64), bounds))
+
     def pruning(self, members: pa.RecordBatch) -> PairFilter:
         """A filter for pairs of members, which compares their `signature` batch by batch while they survive."""
         signatures, _ = unpack_bytes(members["signature"])
@@ -107,3 +120,8 @@ class ShingleSimilarity:
             return left[holds], right[holds]
 
         return confirmed
+
+
+def _digests(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    sums = np.stack([row_sums(shingles, bounds), row_sums(mix(shingles), bounds)], axis=1)
+    return pack_bytes(sums.ravel(), 2 * np.arange(len(bounds)))

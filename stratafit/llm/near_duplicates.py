@@ -23,6 +23,8 @@ from stratafit.operators.joins import lookup
 from stratafit.storage.scratch import compactly, materialize
 
 SHINGLES_PER_BLOCK = 2**21
+# From this many blocks on, counting a bucket's shingles is cheaper than comparing all its members.
+BLOCKS_PER_CROWD = 8
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class NearDuplicates:
         linkable = sketches.where("n_shingles > 0 AND node IS NOT NULL")
         sets = _stored(linkable.groupBy("digest", "signature").agg(F.expr("min(node) node"), F.expr("count(*) n")))
 
-        neighbourhoods = connect_within_groups(self._bucket_members(sets), self.similarity.pruning)
+        neighbourhoods = connect_within_groups(self._bucket_members(sets, texts), self.similarity.pruning)
         linked = connect_within_groups(self._neighbours(texts, neighbourhoods), self.similarity.verification)
 
         copies = _stored(sets.where("n > 1").select("digest", "node", "n"))
@@ -74,7 +76,7 @@ class NearDuplicates:
             return untouched
         return untouched.union(docs.join(repeated, same_id, "left_semi").dropDuplicates([id_col, text_col]))
 
-    def _bucket_members(self, sets: DataFrame) -> DataFrame:
+    def _bucket_members(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The signatures in each bucket of two or more. Buckets with the same members count once."""
         n_bands, size = self.similarity.banding
         bands = sets.selectExpr("node", "xxhash64(digest) AS lot", "signature", f"explode(sequence(1, {n_bands})) band")
@@ -84,8 +86,28 @@ class NearDuplicates:
         shared = _stored(buckets.where("n > 1").groupBy("members", "n").agg(F.expr("min(group) AS group")))
         members = lookup(entries, shared.select("group"), "group", "left_semi", counts=shared)
         signatures = sets.selectExpr("xxhash64(digest) AS lot", "node", "signature")
+        crowds = shared.where(f"n > {BLOCKS_PER_CROWD * self.block_size}")
+        if crowds.count():
+            members = lookup(members, _stored(crowds.select("group", "n")), "group", counts=shared)
+            crowded = signatures.join(members.where("n IS NOT NULL"), "lot", "left_semi").select("node")
+            loners = self._loners(texts.join(_stored(crowded), "node", "left_semi"))
+            members = members.join(loners, "lot", "left").where("n IS NULL OR n_own IS NULL").select("group", "lot")
         return members.join(signatures, "lot").withColumn("load", F.lit(1 / self.block_size))
 
+    def _loners(self, texts: DataFrame) -> DataFrame:
+        """The texts with too many shingles of their own (`n_own`) to be similar to any of the others.
+
+        Pages that share a template and little else meet in huge buckets. This rules them out exactly
+        and in linear time.
+        """
+        listed = by_blocks(texts.sparkSession, self.similarity.shingle_lists, "digest binary, shingles array<long>")
+        holdings = texts.select(listed("text").alias("set")).selectExpr(
+            "xxhash64(set.digest) AS lot", "size(set.shingles) AS size", "explode(set.shingles) AS shingle"
+        )
+        holders = holdings.groupBy("shingle").agg(*map(F.expr, ("min(lot) lot", "max(lot) other", "max(size) size")))
+        owned = holders.where("lot = other").groupBy("lot", "size").agg(F.expr("count(*) AS n_own"))
+        return _stored(owned.where(f"size - n_own < {self.similarity.threshold}BD * size").drop("size"))
+
     def _neighbours(self, texts: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         """The signatures and full shingle sets in each neighbourhood."""
         everyone = neighbourhoods.selectExpr("explode(array(node, component)) AS node", "component AS group")

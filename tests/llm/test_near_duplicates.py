@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stratafit.llm import near_duplicates
 from stratafit.llm.components import connected_components
 from stratafit.llm.jobs import group_near_duplicates
 from stratafit.llm.minhash import HASHES_PER_BATCH, ShingleSimilarity
 from stratafit.llm.near_duplicates import NearDuplicates
+from stratafit.llm.tiles import connect_within_groups
 from stratafit.session import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, duplicate_groups, edited, prose, shingle_set
 from tests.support import assert_same_rows, sample_dir, sample_table
@@ -38,6 +40,24 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     assert_same_rows(found, duplicate_groups(texts, 0.85))
 
 
+def test_pages_that_share_only_a_template_leave_crowded_buckets(spark, monkeypatch):
+    largest_groups = []
+
+    def measuring(members, matcher):
+        largest_groups.append(max(n for _, n in members.groupBy("group").count().collect()))
+        return connect_within_groups(members, matcher)
+
+    monkeypatch.setattr(near_duplicates, "connect_within_groups", measuring)
+    random = Random(3)
+    template = prose(random, 174)
+    # With 30 shingles of its own beside the template's 170, a page is just similar enough to the bare template.
+    pages = [template + prose(random, n_own) for n_own in (0, 30, *[31] * 800)]
+    texts = [" ".join(words) for words in (*pages, pages[-1][:-1])]
+    found = NearDuplicates(ShingleSimilarity(0.85), block_size=4).components(documents(spark, texts))
+    assert_same_rows(found, duplicate_groups(texts, 0.85))
+    assert largest_groups[0] <= 4 * near_duplicates.BLOCKS_PER_CROWD
+
+
 def test_dropping_keeps_one_of_repeated_rows_and_all_without_id_or_words(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (None, "a b"), (3, None), (4, None), (5, "c"), (5, "d"), (6, "d")]
     docs = small_table(spark, rows, "doc_id long, text string").selectExpr("*", "7 AS count", "false AS kept")
