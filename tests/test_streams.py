@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -111,7 +113,8 @@ def test_interrupted_and_replayed_batches_count_once(spark, odd_dir, tmp_path, k
     ("job", "last_table"), [(ratings_upsert_feed, "current_ratings"), (movie_statistics_merge, "counted_events")]
 )
 @pytest.mark.parametrize("arrival", ["shuffled", "all at once"])
-def test_a_rerun_takes_in_every_new_file_even_after_a_stop(spark, odd_dir, tmp_path, job, last_table, arrival):
+@pytest.mark.parametrize("stops", [True, False])
+def test_a_rerun_takes_in_every_new_file_even_after_a_stop(spark, odd_dir, tmp_path, job, last_table, arrival, stops):
     feed = pa.concat_tables(pieces(odd_dir, "rating_feed", n_repeats=0))
     if arrival == "all at once":
         feed = feed.drop_columns("arrived_at").append_column("arrived_at", pa.repeat(feed["arrived_at"][0], len(feed)))
@@ -119,7 +122,7 @@ def test_a_rerun_takes_in_every_new_file_even_after_a_stop(spark, odd_dir, tmp_p
     deliver(tmp_path, "rating_feed", feed[:100])
     job(spark, tmp_path, tmp_path / "output", n_batches=1)
     deliver(tmp_path, "rating_feed", feed[100:200])
-    with stop_at(last_table):
+    with stop_at(last_table) if stops else nullcontext():
         job(spark, tmp_path, tmp_path / "output", n_batches=3)
     deliver(tmp_path, "rating_feed", feed[150:])
     merged = job(spark, tmp_path, tmp_path / "output", n_batches=2)
