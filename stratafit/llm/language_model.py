@@ -24,7 +24,9 @@ from stratafit.llm.arrays import bounds_of, pack_bytes, pack_lists, pack_struct,
 from stratafit.llm.maximum_entropy import N_OWN_SLOTS, WIDTH, FactoredSoftmax, Tokens, shared_slots
 from stratafit.llm.texts import blocks, by_blocks, limit_batches, text_or_empty
 from stratafit.operators.joins import lookup
+from stratafit.session import small_table
 from stratafit.storage.scratch import materialize
+from stratafit.storage.tables import OutputFolder
 
 FREQUENT_BITS = 20
 TOKENS_PER_COUNT = 2**22
@@ -83,13 +85,14 @@ class LanguageModel:
     def fit(cls, docs: DataFrame, text_col: str = "text", hash_bits: int = 17, n_passes: int = 2) -> LanguageModel:
         """Learn 2^`hash_bits` rows of weights from every token of every row, repeated rows included.
 
-        Each pass takes its own share of the documents. Without rows the model is uniform over slots.
+        Each pass takes its own share of the documents. The weights, unlike the counts, depend a little
+        on how the rows are partitioned. Without rows the model is uniform over slots.
         """
         spark, texts = docs.sparkSession, docs.select(text_or_empty(text_col).alias("text"))
         limit_batches(spark)
         partial = texts.mapInArrow(_count_tokens, "word long, n long")
         counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
-        n_tokens, n_distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
+        n_tokens, n_distinct = _sizes(counts)
         frequent = FrequentWords.of(counts)
         softmax = FactoredSoftmax(np.zeros((2**hash_bits, WIDTH), np.float32), _slot_masses(counts, frequent))
         n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / n_passes / TOKENS_PER_TASK))
@@ -121,6 +124,23 @@ class LanguageModel:
         columns = {name: F.col("kept")[name] for name in keep} | results
         return rows.join(rest, "row", "left").select(*(column.alias(name) for name, column in columns.items()))
 
+    def save(self, folder: OutputFolder) -> None:
+        """Write the tables `word_counts` and `softmax`."""
+        folder.write("word_counts", self.counts)
+        arrays = [(self.softmax.weights.tobytes(), self.softmax.masses)]
+        folder.write("softmax", small_table(folder.spark, arrays, "weights binary, masses array<double>"))
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> LanguageModel:
+        """Read a saved model."""
+        counts, (weights, masses) = folder.read("word_counts"), folder.read("softmax").first()
+        softmax = FactoredSoftmax(np.frombuffer(weights, np.float32).reshape(-1, WIDTH), np.array(masses))
+        return cls(counts, *_sizes(counts), FrequentWords.of(counts), softmax)
+
+
+def _sizes(counts: DataFrame) -> tuple[int, int]:
+    return tuple(counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first())
+
 
 def _cells(keys: np.ndarray) -> np.ndarray:
     return (keys >> 64 - FREQUENT_BITS).view(np.int64)

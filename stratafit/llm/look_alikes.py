@@ -31,7 +31,7 @@ def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
         cycle = sorted(NAME_POOL[value], key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         return cycle[cycle.index(value) - 1]
     random = Random(hmac.digest(key, f"{kind}:{attempt}:{value}".encode(), "sha256"))
-    extension = alphanumerics(value)[-1:] * (attempt + 1 - DRAWS_IN_FORMAT)
+    extension = (alphanumerics(value)[-1:] or "x") * (attempt + 1 - DRAWS_IN_FORMAT)
     return _DRAWERS.get(kind, _scramble)(value, random) + _scramble(extension, random)
 
 

@@ -81,8 +81,9 @@ def _links(tiles: DataFrame, payload: list[str], matcher: Matcher) -> DataFrame:
         for rows in _whole_tiles(batches):
             yield _spanning_forest(rows, matcher)
 
-    dealt = tiles.select("tile", "side", "node", *payload).repartition(task_count(tiles.sparkSession), "tile")
-    return dealt.sortWithinPartitions("tile").mapInArrow(search, "node long, parent long")
+    dealt = tiles.select("tile", "lot", "side", "node", *payload).repartition(task_count(tiles.sparkSession), "tile")
+    # The order is fixed, so that a task that is run again returns the very links that others have fetched.
+    return dealt.sortWithinPartitions("tile", "lot").mapInArrow(search, "node long, parent long")
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ from stratafit.llm.jobs import score_fluency
 from stratafit.llm.language_model import LanguageModel
 from stratafit.llm.maximum_entropy import WIDTH, Tokens
 from stratafit.session import small_table
+from stratafit.storage.tables import OutputFolder
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support import assert_same_rows, sample_dir, sample_table
 
@@ -80,3 +81,9 @@ def test_without_training_rows_null_and_repeated_ids_still_get_scores(spark):
     uniform = -math.log10(WIDTH**2)
     expected = [(1, 3, 0, 0.0, 3 * uniform)] * 2 + [(None, 1, 0, 0.0, uniform)]
     assert_same_rows(LanguageModel.fit(docs.limit(0), hash_bits=8).score(docs), expected, tolerance=1e-6)
+
+
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = documents(spark, TRAINING[:5])
+    model.save(OutputFolder(spark, tmp_path))
+    assert_same_rows(LanguageModel.load(OutputFolder(spark, tmp_path)).score(docs), model.score(docs))
