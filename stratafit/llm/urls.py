@@ -63,7 +63,8 @@ class UrlFilter:
         """Learn from URLs with a Boolean label: at most `max_examples` distinct rows without nulls, drawn by hash."""
         rows = labelled.select(F.col(url_col).alias("url"), F.col(label_col).cast("double").alias("label"))
         sample = rows.dropna().distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
-        with cached(sample) as examples:
+        # Each partition sends a whole gradient at every step, which outweighs the few rows it would hold.
+        with cached(sample.coalesce(1)) as examples:
             if examples.isEmpty():
                 return cls(None)
             learner = LogisticRegression(family="binomial", regParam=penalty, standardization=False, tol=1e-3)
