@@ -7,26 +7,29 @@ and the exact edit distance between the whole item and the text around the windo
 A window within k edits of an item has at most 2k word pairs that the item lacks. Windows with more
 pairs than that unknown to their whole class cannot match, and are not embedded.
 
-The corpus is never shuffled. The index is shipped to the tasks, in several passes if it is large.
+The index is shipped to the tasks, so the search is a map over the corpus. A large index goes in
+several passes, which store only what they find; one join then brings that back to the documents.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.llm.arrays import GOLDEN, bounds_of, odd_multipliers, ranges
 from stratafit.llm.edit_hashing import fewest_edits, walk_keys, walks_for_recall
 from stratafit.llm.texts import NOT_ALPHANUMERIC, Words, by_blocks, fold_unicode, text_or_empty, unused_name
-from stratafit.storage.scratch import Succession
+from stratafit.operators.joins import lookup
+from stratafit.storage.scratch import compactly, materialize
 
 # An item is looked for with the largest window that it fills; one beyond `LONGEST_PIECE` words in equal pieces.
 WINDOW_SIZES = (2, 3, 4, 5, 6, 8, 10, 12, 15, 18, 22, 27, 33, 40, 48, 58)
@@ -65,14 +68,17 @@ class Decontaminator:
         """
         items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text")).distinct()
         [n_bytes] = items.agg(F.sum(F.octet_length("text"))).first()
-        n_passes = math.ceil((n_bytes or 0) / self.bytes_per_pass)
-        found, passes = unused_name(), Succession()
-        flagged = docs.withColumn(found, F.array().cast(_MATCHES))
-        for number in range(n_passes):
+        n_passes = math.ceil((n_bytes or 1) / self.bytes_per_pass)
+
+        def search(number: int) -> Callable[[Column], Column]:
             index = _ItemIndex(items.where(f"pmod(xxhash64(item_id, text), {n_passes}) = {number}").toArrow(), self)
-            search = by_blocks(docs.sparkSession, index.matches, _MATCHES, SEARCH_BLOCK_BYTES)
-            flagged = passes.advance(flagged) if number else flagged
-            flagged = flagged.withColumn(found, F.concat(found, search(text_or_empty(text_col))))
+            return by_blocks(docs.sparkSession, index.matches, _MATCHES, SEARCH_BLOCK_BYTES)
+
+        text, found = text_or_empty(text_col), unused_name()
+        if n_passes == 1:
+            flagged = docs.withColumn(found, search(0)(text))
+        else:
+            flagged = _search_in_passes(docs, text, map(search, range(n_passes)), found)
         return flagged.withColumn(output_col, F.sort_array(found)).drop(found)
 
     def drop(self, docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
@@ -81,6 +87,23 @@ class Decontaminator:
         return self.flag(docs, benchmark, text_col, found).where(F.size(found) == 0).drop(found)
 
 
+def _search_in_passes(
+    docs: DataFrame, text: Column, searches: Iterable[Callable[[Column], Column]], found: str
+) -> DataFrame:
+    """Add the matches of all searches as `found`. Texts are known by digest, so a pile of copies is one stored row."""
+    key = unused_name()
+    digest = F.unhex(F.sha2(text, 256)).alias(key)
+
+    def hits(search: Callable[[Column], Column]) -> DataFrame:
+        matching = docs.withColumn(found, search(text)).where(F.size(found) > 0)
+        return materialize(compactly(matching.select(digest, found).distinct()))
+
+    by_text = reduce(DataFrame.union, map(hits, searches)).groupBy(key)
+    merged = materialize(compactly(by_text.agg(F.flatten(F.collect_list(found)).alias(found))))
+    joined = lookup(docs.select("*", digest), merged, key).drop(key)
+    return joined.withColumn(found, F.coalesce(found, F.array().cast(_MATCHES)))
+
+
 class _ItemIndex:
     """Some items: their words, and one table of keys for each window size."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -58,13 +59,15 @@ def test_copies_with_the_most_edits_allowed_reach_the_recall_and_none_beyond_is_
     assert len(found) >= 0.99 * len(expected) > 350
 
 
-def test_odd_rows_spelling_and_scripts(spark):
+@pytest.mark.parametrize("bytes_per_pass", [50, 1000], ids=["three passes", "one pass"])
+def test_odd_rows_spelling_and_scripts(spark, without_broadcast, bytes_per_pass):
+    operator = Decontaminator(bytes_per_pass=bytes_per_pass)
     question, ideographs = "Which river flows through the Élysée quarter?", "哪条河流经过这座古老的城市"
     items = benchmark(spark, [(1, question), (1, question), (2, question), (None, ideographs), (3, None), (4, "x")])
     respelled = "WHICH river—flows through\nthe “élysée” quarter"
     texts = [*ODD_TEXTS, "Which river flows through", "the Élysée quarter?", f"问：{ideographs}？", respelled, respelled]
     docs = documents(spark, [*texts, "the river " * 300_000 + question], "matches", "item_id")
-    found = [[match["item_id"] for match in row["matches"]] for row in by_id(Decontaminator().flag(docs, items))]
+    found = [[match["item_id"] for match in row["matches"]] for row in by_id(operator.flag(docs, items))]
     assert found == [[]] * 9 + [[None], [1, 2], [1, 2], [1, 2]]
-    assert by_id(Decontaminator().drop(docs, items)) == by_id(docs)[:9]
-    assert Decontaminator().drop(docs, items.limit(0)).count() == 13
+    assert by_id(operator.drop(docs, items)) == by_id(docs)[:9]
+    assert operator.drop(docs, items.limit(0)).count() == 13
