@@ -25,15 +25,16 @@ GIVEN_NAMES = (
 )
 NAME_POOL = {name: pool for pool in GIVEN_NAMES for name in pool}
 
-# Forms of address that announce a name.
+# Forms of address and introductions that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Madame Monsieur Señor Señora".split()
+INTRODUCTIONS = ("my name is", "ich heiße", "mein Name ist", "je m'appelle", "me llamo", "меня зовут")
 
-# Endings of family names that show the bearer's gender. They are no part of the entity, and so are kept.
-_GENDERED_STEM = regex.compile(r"(?i)(.{2,}?)(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|[oe]va?|sk[ia])?")
+# Endings of names that show the bearer's gender. They are no part of the entity, and so are kept.
+_GENDERED_STEM = regex.compile(r"(?i)(.{2,}?)(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|[oe]va?|sk[ia]|(?<=...)[aoаяα])?")
 
 _CAPITALISED = r"\p{Lu}(?:'\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
 _GIVEN = "|".join(name.title() for name in NAME_POOL)
-_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
+_TITLE = rf"(?:(?:{'|'.join(TITLES)})\.?|(?i:{'|'.join(INTRODUCTIONS)}))"
 _NAME_CUE = rf"(?:{_TITLE}|{_GIVEN}) \p{{Lu}}"
 _NAME = regex.compile(
     rf"\b(?:(?:{_TITLE} )+(?P<part>{_CAPITALISED})(?: (?:\p{{Lu}}\. )?(?P<part>{_CAPITALISED}))?"
@@ -47,6 +48,16 @@ _CARD = (
     r"(?:[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{4}|[0-9]{6}(?P=gap)[0-9]{5}))(?!\w)"
 )
 
+# The name of a street beside a house number, as written in English, French, Spanish and German.
+_STREET_NAME = rf"(?P<value>{_CAPITALISED}(?: {_CAPITALISED}){{0,2}})"
+_HOUSE = r"[0-9]{1,5}[A-Za-z]?\b"
+_STREET = (
+    rf"\b(?:{_HOUSE} {_STREET_NAME} (?:Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd|Terrace)\b"
+    rf"|{_HOUSE},? (?i:rue|avenue|boulevard) (?:de la |de l'|des? |du )?{_STREET_NAME}"
+    rf"|(?i:calle|avenida) (?:de la |del? )?{_STREET_NAME},? {_HOUSE}"
+    rf"|(?P<value>\p{{Lu}}\p{{Ll}}{{2,30}})(?i: ?stra(?:ß|ss)e|str\.|gasse|allee) {_HOUSE})"
+)
+
 
 class Mention(NamedTuple):
     """Where an entity stands, in characters. `value` is the same for all ways of writing that entity."""
@@ -84,6 +95,12 @@ class _Recogniser(NamedTuple):
 
 # Earlier recognisers take precedence where matches would overlap.
 _RECOGNISERS = (
+    _Recogniser(
+        "secret",
+        "PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s++(?P<value>[A-Za-z0-9+/]{16,}+(?:\r?\n[A-Za-z0-9+/]++)*+)",
+        str,
+    ),
     _Recogniser(
         "email",
         "@",
@@ -92,8 +109,10 @@ _RECOGNISERS = (
     ),
     _Recogniser(
         "secret",
-        "AKIA|ASIA|gh[pousr]_|xox[bp]-|sk-",
-        r"\b(?:(?:AKIA|ASIA)(?P<value>[A-Z0-9]{16})\b|(?:gh[pousr]_|xox[bp]-|sk-)(?P<value>[A-Za-z0-9-]{20,}))",
+        "AKIA|ASIA|gh[pousr]_|xox[bp]-|sk-|AIza|eyJ",
+        r"\b(?:(?:AKIA|ASIA)(?P<value>[A-Z0-9]{16})\b"
+        r"|(?:gh[pousr]_|xox[bp]-|sk-|AIza)(?=[_-]{0,8}[A-Za-z0-9])(?P<value>[A-Za-z0-9_-]{20,})"
+        r"|(?<!-)eyJ(?P<value>[A-Za-z0-9][A-Za-z0-9_-]{7,}+(?:\.[A-Za-z0-9_-]{8,}+){2}))",
         str,
     ),
     _Recogniser(
@@ -119,6 +138,12 @@ _RECOGNISERS = (
         r"(?:(?::(?&group)){7}|(?::(?&group)){1,5}:(?::(?&group)){1,5}))(?!:?\w)",
         str.lower,
     ),
+    _Recogniser(
+        "mac",
+        "([0-9A-Fa-f]{2}:){5}",
+        r"(?i)(?<![\w:])(?P<value>[0-9a-f]{2}(?::[0-9a-f]{2}){5})(?!:?\w)",
+        str.lower,
+    ),
     _Recogniser("ssn", "-[0-9]{2}-", r"(?<![\w-])(?P<value>[0-9]{3}-[0-9]{2}-[0-9]{4})(?!-?\w)"),
     _Recogniser("card", "[0-9]{4}[ -]?[0-9]{4}", _CARD, is_valid=lambda digits: luhn_remainder(digits) == 0),
     # A mistyped card number is still private.
@@ -129,6 +154,7 @@ _RECOGNISERS = (
         r"(?<![\w+-])(?:(?:\+?1[ .-]?)?(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4})"
         r"|\+(?:[17]|[0-9]{3}(?=[ .(-])|[0-9]{2})[ .-]?(?P<value>\(?[0-9](?:\)?[ .-]?[0-9]){6,11}))(?!\w)",
     ),
+    _Recogniser("street", r"[0-9][A-Za-z]?,? (\p{Lu}|rue|ave|bou)|(?i:calle|avenida) |[e.] [0-9]", _STREET, str.lower),
 )
 
 

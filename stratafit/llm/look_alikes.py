@@ -101,6 +101,7 @@ _DRAWERS = {
     "iban": _iban,
     "ipv4": _ipv4,
     "ipv6": _code,
+    "mac": _code,
     "card": _card,
     "phone": _phone,
 }
