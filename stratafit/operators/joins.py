@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.session import task_count
+from stratafit.session import estimated_bytes, task_count
 from stratafit.storage.scratch import compactly, materialize
 
 # The facts are thought of as this many shares per task, and a key gets one salt for each share it
@@ -62,8 +62,7 @@ def unmatched_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, as known from the files behind it, is within the broadcast limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def key_census(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

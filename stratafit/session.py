@@ -11,6 +11,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,6 +57,24 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The table's size as Spark knows it from the files behind it."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def on_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table's rows out by a key if reading them would leave half of the cores idle, or more.
+
+    Spark cannot split a Parquet row group. A table with a full split for every core is not examined.
+    """
+    spark = table.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(table) >= n_cores * spark._jconf.filesMaxPartitionBytes():
+        return table
+    n_busy = table.select(F.spark_partition_id()).distinct().count()
+    return table if 2 * n_busy > n_cores else table.repartition(n_cores, key)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """Turn a few rows of parameters into a DataFrame that Spark reads without a Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

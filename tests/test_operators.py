@@ -15,7 +15,7 @@ from stratafit.operators.joins import lookup, unmatched_rows
 from stratafit.operators.quantiles import exact_quantiles
 from stratafit.operators.ranking import mark_best, number_rows
 from stratafit.operators.unseen import first_unseen
-from stratafit.session import small_table
+from stratafit.session import on_all_cores, small_table
 from tests.support import as_tuples, assert_same_rows, setting
 
 KEEP_PARTITIONS = ("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -113,3 +113,14 @@ def test_first_unseen_items_of_light_and_heavy_users(spark, k):
 def test_a_column_without_values_stays_null(spark):
     rows = small_table(spark, [(1.0, None), (nan, inf), (4.0, None)], "a double, b double")
     assert_same_rows(impute_mean(rows, ["a", "b"]), [(1.0, None), (2.5, None), (4.0, None)])
+
+
+def test_only_a_table_that_leaves_cores_idle_is_dealt_out(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    lumped, even = spark.range(0, 999, numPartitions=1), spark.range(0, 999, numPartitions=n_cores)
+    dealt = on_all_cores(lumped, "id")
+    assert_same_rows(dealt, lumped)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == n_cores
+    assert on_all_cores(even, "id") is even
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 100):
+        assert on_all_cores(lumped, "id") is lumped
