@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.dates import epoch_year
+from stratafit.functions.sql import double
 from stratafit.functions.text import title_year
 from stratafit.operators.history import first_periods, with_tenure
 from stratafit.operators.joins import key_census, lookup
+from stratafit.operators.quantiles import exact_quantiles
 from stratafit.operators.sampling import repair_holdout, split_by_quantiles, with_lot_prefix
 from stratafit.session import small_table
 from stratafit.sources.lines import HIGHEST_RATING, LOWEST_RATING
@@ -113,6 +115,21 @@ def prepare_sets(ratings: DataFrame, movies: DataFrame, output: OutputFolder) ->
         return RatingSets(output.stage("rating_sets", lambda: split_off_test(kept), partition_by=["set_name"]))
 
 
+def prepare_sets_by_time(ratings: DataFrame, movies: DataFrame, output: OutputFolder) -> RatingSets:
+    """Clean, then store the latest tenth of the ratings as validation and the tenth before it as test.
+
+    Ratings of the same second stay together, in the earlier set. Rater age counts from the user's
+    first rating in any set, which never lies in the future.
+    """
+    cleaned = clean_ratings(ratings, movies, key_census(ratings, ["movie_id"]))
+    with materialized(cleaned.select("row_id", "rated_at", *_SET_COLUMNS)) as kept:
+        train_end, test_end = map(double, exact_quantiles(kept, ["rated_at"], (0.8, 0.9))["rated_at"].quantiles)
+        set_name = f"if(rated_at <= {train_end}, 'train', if(rated_at <= {test_end}, 'test', 'validation'))"
+        named = kept.selectExpr("row_id", f"{set_name} AS set_name", *_SET_COLUMNS)
+        aged = with_tenure(named, ["user_id"], "rating_year", "start", "rater_age").drop("start")
+        return RatingSets(output.write("rating_sets_by_time", aged, partition_by=["set_name"]))
+
+
 def held_out_with_true_tenure(sets: RatingSets) -> DataFrame:
     """The test and validation rows with a start year and rater age that also count the train rows."""
     starts = materialize(first_periods(sets.train, ["user_id"], "rating_year", "train_start").drop("n"))

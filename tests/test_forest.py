@@ -12,8 +12,9 @@ from stratafit.models import forest as forest_module
 from stratafit.models.forest import ForestModel, RandomForest, mtry_grid
 from stratafit.models.task import ClassificationTask
 from stratafit.models.trees import TreeGrower
-from stratafit.plans.patients.classifiers import classify_forest, diagnose_intake, forest_tuning_curve
+from stratafit.plans.patients.classifiers import classify_forest, classify_softmax, diagnose_intake, forest_tuning_curve
 from stratafit.plans.patients.insights import (
+    classifier_calibration,
     classifier_learning_curve,
     forest_feature_importance,
     provider_second_opinion,
@@ -192,6 +193,19 @@ def test_the_learning_curve_uses_nested_samples(spark, odd_dir):
     assert min(curve[-1].forest_accuracy, curve[-1].regression_accuracy) > curve[-1].mode_accuracy + 0.2
 
 
+def test_calibration_bins_the_probabilities_of_both_models(spark, odd_dir, empty_dir):
+    scored = {"regression": classify_softmax(spark, odd_dir), "forest": classify_forest(spark, odd_dir, n_trees=20)}
+    expected = []
+    for model, rows in scored.items():
+        patients = rows.toArrow().to_pandas()
+        for name in DIAGNOSES:
+            calls = patients.assign(p=patients[f"p_{name.lower()}"], holds=patients.diagnosis == name)
+            for tenth, some in calls.groupby((10 * calls.p).astype(int).clip(upper=9)):
+                expected.append((model, name, int(tenth), len(some), some.p.mean(), some.holds.mean()))
+    assert_same_rows(classifier_calibration(spark, odd_dir, n_trees=20), expected)
+    assert classifier_calibration(spark, empty_dir).collect() == []
+
+
 def test_forest_reports_without_patients(spark, empty_dir):
     assert [row[1:] for row in forest_feature_importance(spark, empty_dir).collect()] == [
         (None, None, place, None, 0, 500) for place in range(1, 7)

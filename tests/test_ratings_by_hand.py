@@ -121,6 +121,22 @@ def test_validation_predictions_and_their_error(spark, folder, study, tmp_path):
     assert error.rmse_scored == pytest.approx(rmse(rows.rating - rows.prediction))
 
 
+def test_the_split_by_time_trains_on_the_past_alone(spark, folder, empty_dir, tmp_path):
+    job = partial(JOBS["rating_time_split"], spark)
+    errors, no_errors = concurrently(spark, lambda: job(folder, tmp_path).collect(), lambda: job(empty_dir).collect())
+    rows = frame(tmp_path / "rating_sets_by_time").merge(frame(folder / "ratings.parquet")[["row_id", "rated_at"]])
+    assert sorted(rows.row_id) == sorted(frame(folder / "rating_sets").row_id)
+    places = np.searchsorted(rows.rated_at.quantile([0.8, 0.9]), rows.rated_at)
+    assert list(rows.set_name) == [("train", "test", "validation")[place] for place in places]
+    assert list(rows.rater_age) == list(rows.rating_year - rows.groupby("user_id").rating_year.transform("min"))
+
+    by_time = Study(rows)
+    misses = [held.rating - by_time.p_full(held) for held in (by_time.test, by_time.sets["validation"])]
+    found = [(row.n_rows, row.n_missing, row.rmse_scored) for row in sorted(errors)[-2:]]
+    assert_same_rows(found, [(len(miss), int(miss.isna().sum()), rmse(miss)) for miss in misses])
+    assert [row.n_rows for row in no_errors] == [0] * 10
+
+
 def test_backfitting(spark, folder, study):
     train, effects, expected = study.train, {key: {} for key in MODEL_KEYS}, []
 
