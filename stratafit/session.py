@@ -62,6 +62,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def busy_tasks(rows: DataFrame) -> int:
+    """The number of partitions that hold any rows."""
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
 def on_all_cores(table: DataFrame, key: str) -> DataFrame:
     """Deal a table's rows out by a key if reading them would leave half of the cores idle, or more.
 
@@ -71,8 +76,7 @@ def on_all_cores(table: DataFrame, key: str) -> DataFrame:
     n_cores = spark.sparkContext.defaultParallelism
     if estimated_bytes(table) >= n_cores * spark._jconf.filesMaxPartitionBytes():
         return table
-    n_busy = table.select(F.spark_partition_id()).distinct().count()
-    return table if 2 * n_busy > n_cores else table.repartition(n_cores, key)
+    return table if 2 * busy_tasks(table) > n_cores else table.repartition(n_cores, key)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
