@@ -24,7 +24,7 @@ from stratafit.llm.arrays import bounds_of, pack_bytes, pack_lists, pack_struct,
 from stratafit.llm.maximum_entropy import N_OWN_SLOTS, WIDTH, FactoredSoftmax, Tokens, shared_slots
 from stratafit.llm.texts import blocks, by_blocks, limit_batches, text_or_empty
 from stratafit.operators.joins import lookup
-from stratafit.session import small_table
+from stratafit.session import busy_tasks, small_table
 from stratafit.storage.scratch import materialize
 from stratafit.storage.tables import OutputFolder
 
@@ -96,9 +96,10 @@ class LanguageModel:
         frequent = FrequentWords.of(counts)
         softmax = FactoredSoftmax(np.zeros((2**hash_bits, WIDTH), np.float32), _slot_masses(counts, frequent))
         n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / n_passes / TOKENS_PER_TASK))
+        n_copies = busy_tasks(texts.coalesce(n_tasks))
         for number in range(n_passes):
             share = texts.where(f"pmod(xxhash64(text), {n_passes}) = {number}").coalesce(n_tasks)
-            softmax = _mix_updates(share, frequent, softmax)
+            softmax = _mix_updates(share, frequent, softmax, n_copies)
         return cls(counts, n_tokens, n_distinct, frequent, softmax)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
@@ -177,14 +178,14 @@ def _slot_masses(counts: DataFrame, frequent: FrequentWords) -> np.ndarray:
     return 1.0 + np.bincount(found["slot"].to_numpy(), found["mass"].to_numpy(), WIDTH * WIDTH)
 
 
-def _mix_updates(texts: DataFrame, frequent: FrequentWords, start: FactoredSoftmax) -> FactoredSoftmax:
+def _mix_updates(texts: DataFrame, frequent: FrequentWords, start: FactoredSoftmax, n_copies: int) -> FactoredSoftmax:
     """Train a copy of the weights in each task, and average the changes, chunk by chunk, by tokens read."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = FactoredSoftmax(start.weights.copy(), start.masses)
         visits, n_read = np.zeros(len(local.weights), np.int64), 0
         for tokens in _token_blocks(batches):
-            local.descend(tokens, frequent.look_up(tokens.keys)[0], visits)
+            local.descend(tokens, frequent.look_up(tokens.keys)[0], visits, n_copies)
             n_read += len(tokens.keys)
         if n_read:
             change = _quantized(local.weights - start.weights).view(np.uint8)

@@ -26,6 +26,8 @@ N_OWN_SLOTS = WIDTH * WIDTH // 2
 BATCH_TOKENS = 4096
 LEARNING_RATE = 2.0
 DAMPING = 20.0
+# Steps grow with the number of copies that are averaged, up to this many.
+MAX_STEP_SCALE = 16
 
 # How far back the words of each feature lie: the bigram, the trigram and two skip-grams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
@@ -82,11 +84,14 @@ class FactoredSoftmax:
             logs[batch] += np.log10(odds[np.arange(len(odds)), chosen] / np.einsum("ij->i", odds).astype(np.float64))
         return logs
 
-    def descend(self, tokens: Tokens, slots: np.ndarray, visits: np.ndarray) -> None:
+    def descend(self, tokens: Tokens, slots: np.ndarray, visits: np.ndarray, n_copies: int = 1) -> None:
         """Take one gradient step per batch, in place. `visits` counts the uses of each row of weights.
 
         A row moves by its mean gradient at most, and by less while it is rare or once it is well worn.
+        If `n_copies` of the weights are trained apart and averaged, each use counts that many times,
+        or the average would learn no more than one copy's share of the tokens can teach.
         """
+        scale = min(n_copies, MAX_STEP_SCALE)
         # Two neighbouring weights are added as one complex number, which halves the scattered writes.
         cells, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         for _, feature_rows, gradient, chosen in self._decisions(tokens, slots):
@@ -95,7 +100,8 @@ class FactoredSoftmax:
             for rows in feature_rows:
                 before = visits[rows]
                 np.add.at(visits, rows, 1)
-                rates = (-LEARNING_RATE / (visits[rows] - before + DAMPING + 4 * np.sqrt(before))).astype(np.float32)
+                inertia = DAMPING / scale + 4 * np.sqrt(before / scale)
+                rates = (-LEARNING_RATE / (visits[rows] - before + inertia)).astype(np.float32)
                 steps = (gradient * rates[:, None]).view(np.complex64)
                 np.add.at(cells, (rows[:, None] * len(columns) + columns).ravel(), steps.ravel())
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stratafit.llm.inputs import read_corpus_table
 from stratafit.llm.jobs import score_fluency
 from stratafit.llm.language_model import LanguageModel
 from stratafit.llm.maximum_entropy import WIDTH, Tokens
@@ -54,6 +55,16 @@ def test_the_job_counts_exactly_and_beats_word_frequencies_on_held_out_texts(spa
     assert (held_out.score > held_out.base_score).mean() > 0.9
 
 
+def test_training_in_four_tasks_learns_nearly_as_much_as_in_one(spark):
+    docs = read_corpus_table(spark, sample_dir("sf0.01"), "documents")
+    training, held_out = docs.where("doc_id % 7 <> 0"), docs.where("doc_id % 7 = 0")
+    alone, mixed = (
+        LanguageModel.fit(training.repartition(tasks)).score(held_out).selectExpr("sum(score - base_score)").first()[0]
+        for tasks in (1, 4)
+    )
+    assert mixed > 0.85 * alone > 0
+
+
 def test_skip_features_are_learned(spark, model):
     texts = [bracketed(Random(-1 - seed), matching) for matching in (True, False) for seed in range(9000, 9010)]
     gains = [row["score"] - row["base_score"] for row in by_id(model.score(documents(spark, texts)))]
