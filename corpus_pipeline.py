@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.llm.contamination import Decontaminator
-from stratafit.llm.inputs import load_codec, read_corpus_table, surrogate_key
+from stratafit.llm.inputs import load_codec, read_corpus_table, read_documents, surrogate_key
 from stratafit.llm.languages import LanguageMixture
 from stratafit.llm.minhash import ShingleSimilarity
 from stratafit.llm.near_duplicates import NearDuplicates
@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result to the shared folder and reading it back."""
-    docs, results = read_corpus_table(spark, sf_dir, "documents"), Succession()
+    docs, results = read_documents(spark, sf_dir), Succession()
     for _, stage in STAGES:
         docs = results.advance(stage(spark, docs, sf_dir))
     return docs

@@ -8,6 +8,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.llm.byte_pairs import BytePairCodec
+from stratafit.session import on_all_cores
 from stratafit.storage.files import child
 
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -21,6 +22,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read `documents` so that all cores work on their texts, however few row groups the files have."""
+    return on_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+
+
 def load_codec(ranks_file: str = "") -> BytePairCodec:
     """The tokenizer in a file, by default the multilingual one in the folder that TOKENIZER_DIR names."""
     return BytePairCodec.from_file(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS_FILE))

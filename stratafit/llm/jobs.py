@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.llm.contamination import Decontaminator
-from stratafit.llm.inputs import load_codec, read_corpus_table, surrogate_key
+from stratafit.llm.inputs import load_codec, read_corpus_table, read_documents, surrogate_key
 from stratafit.llm.language_model import LanguageModel
 from stratafit.llm.languages import LanguageMixture
 from stratafit.llm.license_texts import common_license_templates
@@ -41,13 +41,13 @@ def judge_urls(spark: SparkSession, data_dir: str, labels_path: str = "") -> Dat
 
 def group_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
     """Put documents with nearly the same five-word shingles into groups, and mark the one to keep of each."""
-    return NearDuplicates(ShingleSimilarity(threshold)).components(read_corpus_table(spark, data_dir, "documents"))
+    return NearDuplicates(ShingleSimilarity(threshold)).components(read_documents(spark, data_dir))
 
 
 def audit_tokenization(spark: SparkSession, data_dir: str, ranks_file: str = "") -> DataFrame:
     """Encode and decode every text, and report its token count and digests of the ids and of the round trip."""
     codec = load_codec(ranks_file)
-    return codec.decode(codec.encode(read_corpus_table(spark, data_dir, "documents"))).selectExpr(
+    return codec.decode(codec.encode(read_documents(spark, data_dir))).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
@@ -71,7 +71,7 @@ def rate_quality(spark: SparkSession, data_dir: str, passing_score: float = 0.3)
     The quantile of all documents that best fits those labels is given the passing score.
     """
     held_out = _in_fold(5, 0)
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     model = BradleyTerryModel.fit(docs, preferences_from_labels(labels, "quality"))
     scored = materialize(model.transform(docs).select("doc_id", "strength"))
@@ -82,13 +82,13 @@ def rate_quality(spark: SparkSession, data_dir: str, passing_score: float = 0.3)
 
 def scan_licenses(spark: SparkSession, data_dir: str, min_containment: float = 0.8) -> DataFrame:
     """List the common licences that each document declares or quotes."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return LicenseScanner(min_containment).scan(docs, common_license_templates(spark))
 
 
 def find_contamination(spark: SparkSession, data_dir: str, max_edit_share: float = 0.2) -> DataFrame:
     """Mark every document that holds a benchmark item, verbatim or lightly edited."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     flagged = Decontaminator(max_edit_share).flag(docs, benchmark)
     return flagged.selectExpr(
         "doc_id", "size(matches) > 0 AS contaminated", "matches.item_id AS item_ids", "matches.edits AS edits"
@@ -97,14 +97,14 @@ def find_contamination(spark: SparkSession, data_dir: str, max_edit_share: float
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every text's mixture of languages, learned from three quarters of the documents."""
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(4, 2))
+    docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(4, 2))
     identified = LanguageMixture.fit(docs.where("NOT held_out")).transform(docs)
     return identified.select("doc_id", "held_out", "lang_pred", "score", "mixture")
 
 
 def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every text its log probability under a language model learned from six sevenths of the documents."""
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(7, 2))
+    docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(7, 2))
     model = LanguageModel.fit(docs.where("NOT held_out"))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scored = model.score(docs, keep=["doc_id", "held_out"])
@@ -113,7 +113,7 @@ def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the personal data and secrets in every text with consistent look-alikes."""
-    rewritten = replace_entities(read_corpus_table(spark, data_dir, "documents"), surrogate_key(spark))
+    rewritten = replace_entities(read_documents(spark, data_dir), surrogate_key(spark))
     return rewritten.selectExpr("doc_id", "text", "size(replaced) AS n_replaced", "replaced")
 
 
