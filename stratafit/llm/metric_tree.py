@@ -29,7 +29,8 @@ from stratafit.storage.scratch import materialize
 
 PAGE_SIZE = 128
 SHARD_SIZE = 16_384
-QUERIES_PER_BLOCK = 2048
+# Every shard is copied to every block and every block to every shard, which costs least if both are equally large.
+QUERIES_PER_BLOCK = SHARD_SIZE
 # Bounds are widened by this share of the space's extent, so that rounding never prunes a result.
 ROUNDING_MARGIN = 1e-6
 
