@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -82,6 +83,14 @@ def row_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return values[kept], np.searchsorted(kept, bounds)
 
 
+def padded_matrix(vectors: pa.Array | pa.ChunkedArray, min_width: int = 0) -> np.ndarray:
+    """Lists as the rows of a matrix, filled up with zeros. A null list is an empty one."""
+    sizes, values = pc.list_value_length(vectors).fill_null(0).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    padded = np.zeros((len(sizes), sizes.max(initial=min_width)), values.dtype)
+    padded[np.arange(padded.shape[1]) < sizes[:, None]] = values
+    return padded
+
+
 def unpack_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow string or binary array, not copied, and their bounds."""
     is_large = strings.type in (pa.large_string(), pa.large_binary())

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.llm.contamination import Decontaminator
+from stratafit.llm.exact_duplicates import ExtendibleHashIndex, collapse_white_space
+from stratafit.llm.filter_audit import audit_orders
 from stratafit.llm.inputs import load_codec, read_corpus_table, read_documents, surrogate_key
 from stratafit.llm.language_model import LanguageModel
 from stratafit.llm.languages import LanguageMixture
@@ -16,9 +18,13 @@ from stratafit.llm.minhash import ShingleSimilarity
 from stratafit.llm.near_duplicates import NearDuplicates
 from stratafit.llm.quality import BradleyTerryModel, best_quantile, preferences_from_labels, score_against
 from stratafit.llm.surrogates import replace_entities
+from stratafit.llm.text_filters import TextFilters
 from stratafit.llm.url_labels import starter_url_labels
 from stratafit.llm.urls import ALLOW, BLOCK, UrlFilter, UrlRule
+from stratafit.llm.whitening import Whitening, identity_error
+from stratafit.operators.joins import lookup
 from stratafit.storage.scratch import materialize
+from stratafit.storage.tables import OutputFolder
 
 SITE_RULES = (
     UrlRule(ALLOW, "com"),
@@ -27,6 +33,9 @@ SITE_RULES = (
     UrlRule(BLOCK, "net", "/es/"),
     UrlRule(BLOCK, "net", "/fr/"),
 )
+WHITENING_OFFSET = 100_000
+
+_IS_FINITE = "forall(embedding, x -> abs(x) < double('inf'))"
 
 
 def judge_urls(spark: SparkSession, data_dir: str, labels_path: str = "") -> DataFrame:
@@ -117,5 +126,42 @@ def pseudonymize(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.selectExpr("doc_id", "text", "size(replaced) AS n_replaced", "replaced")
 
 
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per language what five text filters remove in each of their 120 orders, and what that costs in labels."""
+    judged = TextFilters().judge(read_documents(spark, data_dir), keep=["lang"])
+    by_document = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = by_document.agg(F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic"))
+    failures = {letter: F.col("fails")[letter] for letter in judged.schema["fails"].dataType.names}
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    return audit_orders(lookup(judged, labels, "doc_id"), failures, F.col("lang"), losses)
+
+
+def group_exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group the documents whose texts are equal but for their white space, and mark the one to keep of each.
+
+    The index stays in the output folder, where the documents of a later run are added to it.
+    """
+    docs = read_documents(spark, data_dir).withColumn("text_sha256", F.sha2(collapse_white_space("text"), 256))
+    grouped = ExtendibleHashIndex(OutputFolder(spark, output_dir)).insert(docs, keep=["text_sha256"])
+    return grouped.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, n_components: int = 8) -> DataFrame:
+    """Give every finite embedding its whitened leading components, one per row, and measure how white they are.
+
+    Entries are first rounded down to 1024ths and raised by 100,000; beyond a long, they count as the nearest one.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    fixed_point = f"least(floor(1024 * double(x)), {2**63 - 1 - WHITENING_OFFSET}) + {WHITENING_OFFSET}"
+    vectors = embeddings.where(_IS_FINITE).selectExpr("vec_id", f"transform(embedding, x -> {fixed_point}) embedding")
+    model = Whitening.fit(vectors, n_components)
+    whitened = materialize(model.transform(vectors).drop("embedding"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        *("vec_id", F.expr("place + 1 AS component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened"),
+        F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
 def _in_fold(n_folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
