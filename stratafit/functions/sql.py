@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import count
 
 
 def quoted(name: str) -> str:
@@ -15,6 +16,12 @@ def quoted_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def free_name(stem: str, taken: Iterable[str]) -> str:
+    """A name for a working column that differs from all taken ones, whatever their case."""
+    in_use = {name.lower() for name in taken}
+    return next(name for length in count(1) if (name := "_" * length + stem) not in in_use)
+
+
 def text(value: str) -> str:
     """A string as a literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratafit.functions.sql import double, quoted, text
 from stratafit.operators.imputation import impute_mean
-from stratafit.operators.joins import key_census, lookup
+from stratafit.operators.joins import fits_broadcast, key_censuses, lookup
 from stratafit.operators.totals import add_up
 from stratafit.session import concurrently, small_table
 from stratafit.storage.scratch import materialize
@@ -93,10 +93,11 @@ class EffectModel:
         For the terms in `impute`, such rows get the mean effect over the other given rows instead,
         so their result depends on the batch. They are marked in `<key>_unseen`.
         """
-        scored = rows
-        for key, columns in self._columns_by_key([*impute, *names]).items():
-            table = self.tables[key].select(key, *columns)
-            scored = lookup(scored, table, key, counts=key_census(rows, [key]))
+        wanted = self._columns_by_key([*impute, *names])
+        tables = {key: self.tables[key].select(key, *columns) for key, columns in wanted.items()}
+        scored, counts = rows, key_censuses(rows, [key for key in tables if not fits_broadcast(tables[key])])
+        for key, columns in wanted.items():
+            scored = lookup(scored, tables[key], key, counts=counts.get(key))
             if to_fill := [column for column in columns if column in map(effect_column, impute)]:
                 scored = impute_mean(scored.withColumn(f"{key}_unseen", F.isnull(to_fill[0])), to_fill)
         return scored

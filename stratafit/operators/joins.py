@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafit.functions.sql import free_name
 from stratafit.session import estimated_bytes, task_count
 from stratafit.storage.scratch import compactly, materialize
 
@@ -37,15 +38,16 @@ def lookup(
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(key_census(facts, keys) if counts is None else counts, keys))
+    salts, salt = (free_name(stem, [*facts.columns, *table.columns]) for stem in ("salts", "salt"))
+    hot_keys = F.broadcast(_hot_keys(key_census(facts, keys) if counts is None else counts, keys, salts))
     # A task that is run again has the same partition id, so it sends every row the same way.
     salted = facts.join(hot_keys, keys, "left").selectExpr(
-        "* EXCEPT (_salts)", "coalesce(pmod(spark_partition_id(), _salts), 0) AS _salt"
+        f"* EXCEPT ({salts})", f"coalesce(pmod(spark_partition_id(), {salts}), 0) AS {salt}"
     )
     copies = table.join(hot_keys, keys, "left").selectExpr(
-        "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+        f"* EXCEPT ({salts})", f"explode(sequence(0, coalesce({salts}, 1) - 1)) AS {salt}"
     )
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def unmatched_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -54,10 +56,11 @@ def unmatched_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     The known rows, usually far more, are first cut down to those whose hash matches some row's.
     """
     columns = [name for name in rows.columns if name in known.columns]
-    shared, digest = F.struct(*columns).alias("_shared"), F.xxhash64(*columns).alias("_digest")
+    name = free_name("shared", rows.columns)
+    shared, digest = F.struct(*columns).alias(name), F.xxhash64(*columns).alias("digest")
     digests = materialize(rows.select(digest).distinct())
-    candidates = lookup(known.select(shared, digest), digests, how="left_semi").select("_shared").distinct()
-    return lookup(rows.select("*", shared), materialize(candidates), how="left_anti").drop("_shared")
+    candidates = lookup(known.select(shared, digest), digests, how="left_semi").select(name).distinct()
+    return lookup(rows.select("*", shared), materialize(candidates), how="left_anti").drop(name)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -71,7 +74,14 @@ def key_census(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.groupBy(*keys).agg(F.expr("count(*) AS n"))
 
 
-def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_censuses(facts: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """The `key_census` of each single key, from one pass over the facts."""
+    seen = facts.select(*keys).sample(CENSUS_FRACTION, seed=0)
+    seen = materialize(seen) if len(keys) > 1 else seen
+    return {key: seen.groupBy(key).agg(F.expr("count(*) AS n")) for key in keys}
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     shares = min(SHARES_PER_TASK * task_count(counts.sparkSession), MAX_SHARES)
     salts = F.ceil(F.col("n") / counts.agg(F.sum("n")).scalar() * shares).cast("int")
-    return materialize(compactly(counts.select(*keys, salts.alias("_salts")).where("_salts > 1")))
+    return materialize(compactly(counts.select(*keys, salts.alias(name)).where(f"{name} > 1")))

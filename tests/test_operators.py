@@ -30,6 +30,15 @@ def test_salted_lookup_equals_a_plain_join(spark, without_broadcast, how):
     assert_same_rows(lookup(facts, table, how=how), as_tuples(facts.join(table, "key", how)))
 
 
+def test_columns_named_like_working_ones_pass_through_joins(spark, without_broadcast):
+    facts = spark.range(0, 900, numPartitions=3).selectExpr("id % 3 AS key", "id AS _salt", "'x' AS _SALTS")
+    table = small_table(spark, [(0, 5, 6), (1, 7, 8)], "key long, __salt int, _shared int")
+    joined = lookup(facts, table, "key")
+    assert joined.columns == ["key", "_salt", "_SALTS", "__salt", "_shared"]
+    assert_same_rows(joined, as_tuples(facts.join(table, "key", "left")))
+    assert_same_rows(unmatched_rows(table, table.where("key = 0")), [(1, 7, 8)])
+
+
 def test_salted_lookup_spreads_a_dominant_key(spark, without_broadcast):
     facts = spark.range(0, 40_000, numPartitions=16).selectExpr("if(id % 10 = 0, id, 7) AS key")
     with setting(spark, *KEEP_PARTITIONS):
