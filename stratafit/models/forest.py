@@ -1,7 +1,7 @@
 """A random forest of unpruned Gini trees, grown by the same steps at every size.
 
-Spark draws a sample of the training rows for each *grove* of ten trees and shuffles it to a task.
-There every tree draws its own bootstrap from the sample, and picks each of its splits by Gini
+Each training row draws the *groves* of ten trees that it joins, and is shuffled to their tasks.
+There every tree draws its own bootstrap from that sample, and picks each of its splits by Gini
 impurity among `mtry` random features. `rows_per_tree` bounds the sample, and with it every task and
 the model. Groves draw independently, so a forest sees many more rows than one tree does.
 
@@ -11,23 +11,26 @@ Scoring is a map over the rows, with the trees shipped to the tasks. Every row i
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.functions.numbers import is_finite
-from stratafit.functions.sql import double, quoted, text_list
+from stratafit.functions.sql import quoted, text_list
 from stratafit.models.task import TASK_SCHEMA, TRIALS_SCHEMA, ClassificationTask, count_trials
-from stratafit.models.trees import Grove, TreeGrower
+from stratafit.models.trees import Grove, TreeGrower, majority
 from stratafit.operators.cells import in_turn, matrix
 from stratafit.operators.metrics import accuracy_kappa
 from stratafit.operators.sampling import SEED
+from stratafit.operators.thinning import Thinning
 from stratafit.operators.totals import add_up
 from stratafit.session import small_table, task_count
 from stratafit.storage.scratch import Succession, materialize
@@ -39,7 +42,7 @@ ROWS_PER_TREE = 50_000
 TREES_PER_GROVE = 10
 # A node takes 16 bytes. A forest with more nodes than this is shipped and applied in several passes.
 NODES_PER_PASS = 2**22
-OUT_OF_BAG_BLOCK = 2**17
+OUT_OF_BAG_ROWS_PER_TASK = 2**20
 SHUFFLING_BLOCK = 2**11
 
 _GROVES_SCHEMA = (
@@ -156,51 +159,39 @@ class RandomForest:
     def out_of_bag_scores(self, points: DataFrame, mtrys: Sequence[int]) -> DataFrame:
         """`accuracy` and `kappa` per `resample` and `mtry`, for the resampled points of a bootstrap.
 
-        All forests are grown in one job. Each then meets all its out-of-bag rows, block by block,
-        and only confusion counts are passed on.
+        All forests are grown in one job. The out-of-bag rows of all resamples are laid end to end and
+        cut into equal stretches, so a task needs the forests of only the resamples in its stretch.
+        It reads these first, then streams its rows past them, and passes on confusion counts.
         """
-        features, n_classes, points = _axes(self.task), len(self.task.classes), _keyed_by_value(self.task, points)
-
-        def judge(rows: pa.Table, forest: pa.Table) -> pa.Table:
-            [label] = (rows if len(rows) else forest).select(["resample", "mtry"]).slice(0, 1).to_pylist()
-            asked, votes = matrix(rows, features), np.zeros((len(rows), n_classes), np.int64)
-            for grove in map(Grove, *(_lists(forest[name]) for name in Grove._fields)):
-                votes += grove.votes(asked, n_classes)
-            outcome = votes.argmax(axis=1, keepdims=True), rows["class_no"].to_numpy(), rows["n"].to_numpy()
-            return count_trials(label["resample"], [label["mtry"]], *outcome, n_classes)
-
-        n_blocks = max(math.ceil(points.count() / math.e / OUT_OF_BAG_BLOCK), 1)
-        settings = f"array({', '.join(f'{mtry}L' for mtry in mtrys)})"
+        features, points = _axes(self.task), _keyed_by_value(self.task, points)
+        n_points, n_resamples = points.selectExpr("count(*)", "coalesce(max(size(out_of_bag)), 1)").first()
+        n_stretches = math.ceil(n_points * n_resamples / math.e / OUT_OF_BAG_ROWS_PER_TASK)
+        n_tasks = max(n_stretches, points.sparkSession.sparkContext.defaultParallelism)
+
+        def task(place: str | int) -> str:
+            return f"int((resample * {n_tasks} + {place}) DIV {n_resamples})"
+
         left_out = points.selectExpr("*", "posexplode(out_of_bag) AS (i, n)").where("n > 0")
-        left_out = left_out.selectExpr(
-            *features,
-            *("class_no", "n", "bigint(i) AS resample", f"explode({settings}) AS mtry"),
-            f"int(pmod(key, {n_blocks})) AS block",
+        left_out = left_out.selectExpr("*", "bigint(i) AS resample").selectExpr(
+            *features, "class_no", "n", "resample", f"{task(f'pmod(key, {n_tasks})')} AS task"
         )
         forests = self._grow(points, mtrys).selectExpr(
-            "resample", "mtry", *Grove._fields, f"explode(sequence(0, {n_blocks - 1})) AS block"
+            "resample", "mtry", *Grove._fields, f"explode(sequence({task(0)}, {task(n_tasks - 1)})) AS task"
         )
-        turn = f"(resample * {len(mtrys)} + array_position({settings}, mtry)) * {n_blocks} + block"
-        n_tasks = task_count(points.sparkSession)
-        rows, trees = (in_turn(side, turn, n_tasks, "resample", "mtry", "block") for side in (left_out, forests))
-        trials = rows.cogroup(trees).applyInArrow(judge, TRIALS_SCHEMA)
+        dealt = forests.unionByName(left_out, allowMissingColumns=True).repartitionById(n_tasks, "task")
+        judge = partial(_judge_in_turn, features, len(self.task.classes), mtrys)
+        trials = dealt.sortWithinPartitions("resample", F.isnull("mtry")).mapInArrow(judge, TRIALS_SCHEMA)
         return accuracy_kappa(self.task.trial_pairs(trials, "mtry"), self.task.classes, ["resample", "mtry"])
 
     def _grow(self, points: DataFrame, mtrys: Sequence[int]) -> DataFrame:
         """The groves of one forest for each resample in the points' `weights` and each `mtry`."""
-        drawn = points.selectExpr("*", "posexplode(weights) AS (resample, weight)").where("weight > 0")
         [n_rows] = points.selectExpr("greatest(sum(weights[0]), 1)").first()
         n_groves, share = math.ceil(self.n_trees / TREES_PER_GROVE), min(self.rows_per_tree / n_rows, 1.0)
-        # Rounding at random thins a pile of equal rows to its fair share, and keeps a single row by chance.
-        chance = f"pmod(xxhash64(key, resample, grove, {self.seed}), {2**24}) / {2**24}"
-        samples = drawn.selectExpr("*", f"explode(sequence(0, {n_groves - 1})) AS grove").selectExpr(
-            *_axes(self.task),
-            *("class_no", "key", "resample", "grove", f"floor(weight * {double(share)} + {chance}) AS weight"),
-        )
-        grow = partial(_grow_grove, _axes(self.task), len(self.task.classes), self.n_trees, mtrys, self.seed)
-        turn, n_tasks = f"resample * {n_groves} + grove", task_count(points.sparkSession)
-        groves = in_turn(samples.where("weight > 0"), turn, n_tasks, "resample", "grove")
-        return groves.applyInArrow(lambda sample: grow(sample), _GROVES_SCHEMA)
+        thinning = Thinning([*_axes(self.task), "class_no"], n_groves, share, self.seed)
+        grow = partial(_grow_grove, thinning, len(self.task.classes), self.n_trees, mtrys)
+        turn, n_tasks = f"resample * {n_groves} + sample", task_count(points.sparkSession)
+        groves = in_turn(thinning.parcels(points), turn, n_tasks, "resample", "sample")
+        return groves.applyInArrow(lambda parcels: grow(parcels), _GROVES_SCHEMA)
 
 
 class _BaggedGrove(NamedTuple):
@@ -243,22 +234,38 @@ def _lists(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
     return (entry.values.to_numpy() for entry in column)
 
 
-def _grow_grove(
-    features: Sequence[str], n_classes: int, n_trees: int, mtrys: Sequence[int], seed: int, sample: pa.Table
-) -> pa.Table:
-    """One row per `mtry`. The sample is sorted first, so that no shuffle can change the trees."""
-    sample = sample.sort_by("key")
-    resample, number, weights = sample["resample"][0].as_py(), sample["grove"][0].as_py(), sample["weight"].to_numpy()
-    random, size = np.random.default_rng([seed, resample, number]), n_trees - number * TREES_PER_GROVE
+def _grow_grove(thinning: Thinning, n_classes: int, n_trees: int, mtrys: Sequence[int], parcels: pa.Table) -> pa.Table:
+    """One row per `mtry`."""
+    resample, number, sample = parcels["resample"][0].as_py(), parcels["sample"][0].as_py(), thinning.unpack(parcels)
+    random, size = np.random.default_rng([thinning.seed, resample, number]), n_trees - number * TREES_PER_GROVE
+    weights, values = sample["weight"], sample["values"]
     bags = random.multinomial(weights.sum(), weights / weights.sum(), min(size, TREES_PER_GROVE))
-    membership = sample["key"].to_numpy(), 2 ** np.arange(len(bags)) @ (bags > 0)
-    grower = TreeGrower(matrix(sample, features), sample["class_no"].to_numpy(), n_classes)
+    membership = sample["key"].copy(), 2 ** np.arange(len(bags)) @ (bags > 0)
+    grower = TreeGrower(values[:, :-1], values[:, -1].astype(np.int64), n_classes)
     rows = [(resample, mtry, number, *grower.grow(bags, mtry, random), *membership) for mtry in mtrys]
     kinds = [pa.int64()] * 3 + [*map(pa.list_, (pa.int32(), pa.float64(), pa.int32(), pa.int64(), pa.int16()))]
     columns = [pa.array(values).cast(kind) for values, kind in zip(zip(*rows), kinds)]
     return pa.table(columns, ["resample", "mtry", "grove", *Grove._fields, "keys", "bags"])
 
 
+def _judge_in_turn(
+    features: Sequence[str], n_classes: int, mtrys: Sequence[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Count the trials in a stream that has, for one resample after the other, its groves and then its rows."""
+    current, forests = None, {}
+    for batch in batches:
+        for resample in pc.unique(batch["resample"]).to_pylist():
+            if resample != current:
+                current, forests = resample, defaultdict(list)
+            own = batch.filter(pc.equal(batch["resample"], resample))
+            trees, rows = own.filter(own["mtry"].is_valid()), own.filter(own["mtry"].is_null())
+            for mtry, *arrays in zip(trees["mtry"].to_pylist(), *(_lists(trees[name]) for name in Grove._fields)):
+                forests[mtry].append(Grove(*arrays))
+            predicted = np.column_stack([majority(forests[mtry], matrix(rows, features), n_classes) for mtry in mtrys])
+            actual, n_rows = rows["class_no"].to_numpy(), rows["n"].to_numpy()
+            yield from count_trials(resample, mtrys, predicted, actual, n_rows, n_classes).to_batches()
+
+
 def _poller(groves: list[_BaggedGrove], n_classes: int) -> Callable[..., pa.Array]:
     def poll(features: pa.Array, keys: pa.Array, earlier: pa.Array) -> pa.Array:
         points = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)

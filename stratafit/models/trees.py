@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,18 @@ class Grove(NamedTuple):
         return counts.reshape(-1, n_classes)
 
 
+def majority(groves: Sequence[Grove], points: np.ndarray, n_classes: int) -> np.ndarray:
+    """The class with the most votes for each point. No tree is asked about a point whose lead cannot be caught up."""
+    votes, undecided = np.zeros((len(points), n_classes), np.int64), np.arange(len(points))
+    n_left = sum(grove.n_trees for grove in groves)
+    for grove in groves:
+        votes[undecided] += grove.votes(points[undecided], n_classes)
+        n_left -= grove.n_trees
+        best_two = np.sort(votes[undecided], axis=1)[:, -2:]
+        undecided = undecided[best_two[:, -1] - best_two[:, 0] <= n_left]
+    return votes.argmax(axis=1)
+
+
 class _Level(NamedTuple):
     """The nodes of one level: each point's `row` and `node`, each node's `tree` and class weights."""
 

@@ -11,7 +11,7 @@ import pytest
 from stratafit.models import forest as forest_module
 from stratafit.models.forest import ForestModel, RandomForest, mtry_grid
 from stratafit.models.task import ClassificationTask
-from stratafit.models.trees import TreeGrower
+from stratafit.models.trees import Grove, TreeGrower, majority
 from stratafit.plans.patients.classifiers import classify_forest, classify_softmax, diagnose_intake, forest_tuning_curve
 from stratafit.plans.patients.insights import (
     classifier_calibration,
@@ -20,9 +20,10 @@ from stratafit.plans.patients.insights import (
     provider_second_opinion,
 )
 from stratafit.plans.patients.preparation import DIAGNOSES, DIAGNOSIS_TASK, read_patient_sets
+from stratafit.storage.scratch import materialize
 from stratafit.storage.tables import OutputFolder
 from tests import brute_force
-from tests.support import as_tuples, assert_same_rows, deliver, run_sql, sample_dir, sample_table
+from tests.support import as_tuples, assert_same_rows, deliver, run_sql, sample_dir, sample_table, setting
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,30 @@ def test_every_split_is_the_best_and_every_leaf_cannot_be_split(seed):
     assert (grove.votes(points, 3) == votes).all()
 
 
+def test_stopping_early_gives_the_majority_of_all_trees():
+    generator = np.random.default_rng(0)
+    points, asked = generator.normal(size=(2, 300, 2))
+    grower = TreeGrower(points, (points[:, 0] + generator.normal(size=300)).round().clip(0, 2).astype(int), 3)
+    groves = [grower.grow(generator.integers(0, 3, (2, 300)), 1, generator) for _ in range(6)]
+    assert (majority(groves, asked, 3) == sum(grove.votes(asked, 3) for grove in groves).argmax(axis=1)).all()
+
+
+def test_streamed_out_of_bag_scores_equal_asking_every_tree(spark, odd_dir, monkeypatch):
+    points = materialize(DIAGNOSIS_TASK.resampled_points(read_patient_sets(spark, odd_dir).resampled(3), 3))
+    forest, rows = RandomForest(DIAGNOSIS_TASK, n_trees=25, rows_per_tree=100), points.toArrow().to_pandas()
+    groves = forest._grow(forest_module._keyed_by_value(DIAGNOSIS_TASK, points), [2, 6]).toArrow().to_pandas()
+    expected = []
+    for (resample, mtry), trees in groves.groupby(["resample", "mtry"]):
+        left_out = rows.loc[rows.index.repeat(rows.out_of_bag.str[resample])]
+        asked = (Grove(*arrays) for arrays in trees[list(Grove._fields)].itertuples(index=False))
+        votes = sum(grove.votes(brute_force.points(left_out), 3) for grove in asked)
+        scores = brute_force.accuracy_and_kappa(votes.argmax(axis=1), left_out.class_no.to_numpy())
+        expected.append((int(resample) + 1, int(mtry), len(left_out), *scores))
+    monkeypatch.setattr(forest_module, "OUT_OF_BAG_ROWS_PER_TASK", 35)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 4):
+        assert_same_rows(forest.out_of_bag_scores(points, [2, 6]), expected)
+
+
 def test_the_grid_spans_two_to_all_features():
     assert (mtry_grid(6), mtry_grid(1)) == ((2, 4, 6), (1,))
 
