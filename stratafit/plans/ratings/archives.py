@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stratafit.functions.sql import text
 from stratafit.sources.archives import block_lines, member_lines, receipts, unpack
 from stratafit.sources.folders import read_archive_folder
-from stratafit.sources.lines import IS_GOOD_LINE, parse_movie_lines, parse_rating_lines, rejected_rating_lines
+from stratafit.sources.lines import IS_GOOD_LINE, parse_movie_lines, sift_rating_lines, with_rejection_reason
 from stratafit.sources.tables import read_table
-from stratafit.storage.scratch import cached
+from stratafit.storage.scratch import materialize
 from stratafit.storage.tables import OutputFolder, Table
 
 # The members of an export that hold its ratings and its new or corrected movies.
@@ -88,21 +88,25 @@ class ArchiveLoader:
         fresh = recent.join(files.where("NOT is_repeat"), _FILE_KEY, "left_semi")
         repeats = recent.join(files.where("is_repeat"), _FILE_KEY, "left_semi")
         members = [member for member in (self.ratings_member, self.movies_member) if member]
-        with cached(unpack(fresh, members)) as blocks:
-            if self.ratings_member:
-                self._load_ratings(member_lines(blocks, self.ratings_member), batch_no)
-            if self.movies_member:
-                self._load_movies(member_lines(blocks, self.movies_member), batch_no)
-            opened = receipts(blocks).union(receipts(unpack(repeats, []))) if any_repeat else receipts(blocks)
-            outcomes = files.join(opened, ["archive_id", "file_name"], "left").selectExpr(
-                *_FILE_KEY, f"{_STATUS} AS status", "coalesce(refusal, damage) AS damage", "digest"
-            )
-            deliveries.add_batch(batch_no, outcomes.where("status IS NOT NULL"))
+        rest = self._load_ratings(block_lines(unpack(fresh, members)), batch_no)
+        if self.movies_member:
+            self._load_movies(member_lines(rest, self.movies_member), batch_no)
+        opened = receipts(rest).union(receipts(unpack(repeats, []))) if any_repeat else receipts(rest)
+        outcomes = files.join(opened, ["archive_id", "file_name"], "left").selectExpr(
+            *_FILE_KEY, f"{_STATUS} AS status", "coalesce(refusal, damage) AS damage", "digest"
+        )
+        deliveries.add_batch(batch_no, outcomes.where("status IS NOT NULL"))
         return bool(are_waiting)
 
-    def _load_ratings(self, lines: DataFrame, batch_no: int) -> None:
-        self.ratings.add_batch(batch_no, parse_rating_lines(lines))
-        self.output.table("rejected_rating_lines").add_batch(batch_no, rejected_rating_lines(lines))
+    def _load_ratings(self, lines: DataFrame, batch_no: int) -> DataFrame:
+        """Write the good rating lines to their table in the only pass over the archives, and return all else."""
+        if not self.ratings_member:
+            return materialize(lines)
+        sifted = sift_rating_lines(lines, ["archive_id", "line_no"], F.col("member") == self.ratings_member)
+        rest = self.ratings.add_sifted(batch_no, sifted)
+        rejected = with_rejection_reason(member_lines(rest, self.ratings_member))
+        self.output.table("rejected_rating_lines").add_batch(batch_no, rejected)
+        return rest
 
     def _load_movies(self, lines: DataFrame, batch_no: int) -> None:
         parsed = parse_movie_lines(lines)

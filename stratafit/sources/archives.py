@@ -90,10 +90,9 @@ def block_lines(blocks: DataFrame) -> DataFrame:
     return split.selectExpr("* EXCEPT (first_line_no, i)", "first_line_no + i AS line_no")
 
 
-def member_lines(blocks: DataFrame, member: str) -> DataFrame:
-    """The lines of one member of every archive: `archive_id`, `line_no` and `raw_line`."""
-    filled = blocks.where(f"member = {text(member)} AND lines IS NOT NULL")
-    return block_lines(filled).select("archive_id", "line_no", "raw_line")
+def member_lines(lines: DataFrame, member: str) -> DataFrame:
+    """Of the rows of `block_lines`, the lines of one member: `archive_id`, `line_no` and `raw_line`."""
+    return lines.where(f"member = {text(member)} AND raw_line IS NOT NULL").select("archive_id", "line_no", "raw_line")
 
 
 def _archive_blocks(content: bytes, members: Sequence[str], block_bytes: int) -> Iterator[dict]:

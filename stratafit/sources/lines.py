@@ -5,11 +5,15 @@ The functions take any DataFrame with a `raw_line` column and keep its other col
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.functions.numbers import ID_PATTERN, matches, parse_id
+from stratafit.functions.sql import free_name
 from stratafit.functions.text import split_fixed, without_final_cr
+from stratafit.storage.tables import ASIDE
 
 # The line format and the rating scale.
 SEPARATOR = "::"
@@ -36,8 +40,27 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     return lines.where(IS_GOOD_LINE).selectExpr("* EXCEPT (raw_line)", *values)
 
 
+def sift_rating_lines(lines: DataFrame, keep: Sequence[str], is_rating_line: Column) -> DataFrame:
+    """Match each rating line once, for a table that is written with `Table.add_sifted`.
+
+    All rows keep the columns in `keep`. Good lines get their four values. Bad lines, and rows that
+    are no rating lines, have their other columns set aside.
+    """
+    is_good = free_name("is_good", lines.columns)
+    return lines.withColumn(is_good, is_rating_line & F.expr(IS_GOOD_LINE)).select(
+        *keep,
+        *(F.expr(f"if({is_good}, {value}, NULL) AS {name}") for name, value in _VALUES.items()),
+        F.when(F.col(is_good), None).otherwise(F.struct(lines.drop(*keep).columns)).alias(ASIDE),
+    )
+
+
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:
-    """The lines that `parse_rating_lines` leaves out, with `n_fields` and the first fault as `reason`."""
+    """The lines that `parse_rating_lines` leaves out, with `n_fields` and `reason`."""
+    return with_rejection_reason(lines.where(f"NOT {IS_GOOD_LINE}"))
+
+
+def with_rejection_reason(bad_lines: DataFrame) -> DataFrame:
+    """Add to lines that are known to be bad their `n_fields`, and their first fault as `reason`."""
     reason = f"""CASE
         WHEN fields IS NULL OR (size(fields) = 1 AND trim(fields[0]) = '') THEN 'blank'
         WHEN size(fields) <> 4 THEN 'field_count'
@@ -46,11 +69,8 @@ def rejected_rating_lines(lines: DataFrame) -> DataFrame:
         WHEN NOT {matches("fields[2]", RATING_PATTERN)} THEN 'bad_rating'
         WHEN try_cast(fields[2] AS double) NOT {_ON_SCALE} THEN 'off_scale'
         ELSE 'bad_time' END"""
-    return (
-        lines.where(f"NOT {IS_GOOD_LINE}")
-        .withColumn("fields", F.split(without_final_cr("raw_line"), SEPARATOR))
-        .selectExpr("* EXCEPT (fields)", "coalesce(array_size(fields), 0) AS n_fields", f"{reason} AS reason")
-    )
+    split = bad_lines.withColumn("fields", F.split(without_final_cr("raw_line"), SEPARATOR))
+    return split.selectExpr("* EXCEPT (fields)", "coalesce(array_size(fields), 0) AS n_fields", f"{reason} AS reason")
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,12 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders in which a Spark write has completed."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)

@@ -6,7 +6,7 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +42,14 @@ def compactly(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but free the space on leaving the block. Meant for copies of large tables."""
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like `materialize`, but free the space on leaving the block. Meant for copies of large tables.
+
+    A filter on the columns in `partition_by` reads only the rows that it keeps.
+    """
     folder = _own_folder(rows.sparkSession)
     try:
-        yield _write_and_read(rows, child(folder.path, "rows"))
+        yield _write_and_read(rows, child(folder.path, "rows"), partition_by)
     finally:
         folder.remove()
 
@@ -79,8 +82,8 @@ def _own_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, _application_folder(spark, _shared_folder(spark)))
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

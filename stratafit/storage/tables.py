@@ -16,17 +16,18 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratafit.functions.sql import quoted_list
-from stratafit.storage.files import child, finished_folders, rename
+from stratafit.operators.marks import split_by_marks
+from stratafit.storage.files import child, exists, finished_folders, rename
 from stratafit.storage.scratch import scratch_path
 
 BATCHES_PER_COMPACTION = 32
-# The keys that batches touch are marked in at most this many 64-bit words, which bounds their broadcast.
-MARK_WORDS = 2**21
+
+# The struct that marks the rows which a sifted batch leaves out. In the files of the table it is always null.
+ASIDE = "_aside"
 
 _LOG = "_log"
 
@@ -87,14 +88,30 @@ class Table:
         if batch_no <= self.last_batch_no:
             return
         if not self._merge:
-            if self._logged:
-                raise ValueError(f"The table at {self._path} is replaced or merged, and takes no plain batches.")
+            self._expect_plain_batches()
             self._reveal(self._write_hidden(rows, partition_by), batch_no)
             return
         self._log(self._merge(rows), batch_no, is_full=False)
         if len(self._live_parts()) > BATCHES_PER_COMPACTION:
             self._log(self.read(), batch_no, is_full=True)
 
+    def add_sifted(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Add the rows whose struct `ASIDE` is null as a batch, and return the others with its fields as columns.
+
+        The rows are computed once and written by outcome. The folder of the added ones becomes the
+        batch as it is, so they are neither cached nor copied.
+        """
+        self._expect_plain_batches()
+        hidden = self._write_hidden(rows.withColumn("is_added", F.isnull(ASIDE)), ["is_added"])
+        self._schema = rows.schema
+        added, others = (child(hidden, f"is_added={outcome}") for outcome in ("true", "false"))
+        if batch_no > self.last_batch_no:
+            # Adding no rows marks the folder as finished, and gives it the columns if it had no file.
+            _marking_writer(rows.limit(0)).parquet(child(self._path, added), mode="append")
+            self._reveal(added, batch_no)
+        paths = [path for path in [child(self._path, others)] if exists(self._spark, path)]
+        return self._spark.read.schema(rows.schema).parquet(*paths).selectExpr(f"* EXCEPT ({ASIDE})", f"{ASIDE}.*")
+
     def publish(self, partition_by: Sequence[str] = ()) -> DataFrame:
         """Bring what other readers see up to date, unless the table is only scratch, and return its rows."""
         if self._is_kept and self._logged and [part.number for part in self._visible] != [self.last_batch_no]:
@@ -104,6 +121,10 @@ class Table:
             self._reveal(copy, self.last_batch_no)
         return self.read()
 
+    def _expect_plain_batches(self) -> None:
+        if self._merge or self._logged:
+            raise ValueError(f"The table at {self._path} is replaced or merged, and takes no plain batches.")
+
     def _live_parts(self) -> list[_Part]:
         start = max((i for i, part in enumerate(self._logged) if part.is_full), default=0)
         return self._logged[start:] or self._visible
@@ -111,17 +132,13 @@ class Table:
     def _fold(self, parts: Sequence[_Part]) -> DataFrame:
         if not self._keys:
             return self._merge(self._scan(parts))
-        older, batches, digest = self._scan(parts[:1]), self._scan(parts[1:]), f"xxhash64({quoted_list(self._keys)})"
-        word, bit = F.expr(f"pmod({digest} >> 6, {MARK_WORDS}) AS _word"), f"shiftleft(1L, int({digest} & 63))"
-        marks = batches.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _marks"))
-        marked = older.select("*", word).join(F.broadcast(marks), "_word", "left")
-        is_touched = F.expr(f"(coalesce(_marks, 0) & {bit}) <> 0")
-        touched, untouched = (marked.where(test).select(older.columns) for test in (is_touched, ~is_touched))
+        older, batches = self._scan(parts[:1]), self._scan(parts[1:])
+        touched, untouched = split_by_marks(older, self._keys, batches.select(*self._keys))
         return untouched.unionByName(self._merge(touched.unionByName(batches)))
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(child(self._path, part.folder) for part in parts))
+        return reader.parquet(*(child(self._path, part.folder) for part in parts)).drop(ASIDE)
 
     def _log(self, rows: DataFrame, number: int, is_full: bool, partition_by: Sequence[str] = ()) -> None:
         folder = child(_LOG, f"{number:08d}-{'full' if is_full else 'batch'}-{uuid.uuid4().hex[:12]}")
@@ -140,8 +157,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
         path = child(self._path, folder)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        _marking_writer(rows).parquet(path, partitionBy=list(partition_by) or None)
         self._schema = rows.schema
         if partition_by and not self._spark.read.schema(rows.schema).parquet(path).inputFiles():
             # Without rows a partitioned write leaves no file to tell readers the columns.
@@ -186,3 +202,7 @@ class OutputFolder:
         if not table.exists():
             table.add_batch(0, build(), partition_by)
         return table.read()
+
+
+def _marking_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

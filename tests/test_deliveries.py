@@ -15,9 +15,9 @@ from stratafit.plans.ratings.archives import (
     load_archived_ratings,
 )
 from stratafit.plans.ratings.lines import load_rating_files
-from stratafit.plans.ratings.lines_sql import RATING_LINES_INGEST
+from stratafit.plans.ratings.lines_sql import RATING_LINES_INGEST, RATING_LINES_REJECTS
 from stratafit.session import small_table
-from stratafit.sources.archives import member_lines, unpack
+from stratafit.sources.archives import block_lines, member_lines, unpack
 from stratafit.sources.csv_files import named_fields, record_blocks
 from stratafit.sources.folders import read_archive_folder, read_csv_folder
 from stratafit.sources.tables import SCHEMAS
@@ -82,6 +82,27 @@ def test_archives_are_loaded_once_across_stops_reruns_and_redeliveries(spark, tm
     assert stored.read("rejected_rating_lines").where("archive_id = 101 AND reason = 'off_scale'").count() == 3
 
 
+@pytest.mark.parametrize("table", ["ratings", "rejected_rating_lines"])
+def test_every_line_ends_up_in_one_table_after_a_stop_between_the_outcomes(spark, tmp_path, archives, table):
+    write_files(tmp_path / "inbox", {f"export-{archive_id}.zip": content for archive_id, _, content in archives})
+    with stop_at(table, after_writing=True):
+        load_archived_ratings(spark, tmp_path / "inbox", tmp_path / "output")
+    load_archived_ratings(spark, tmp_path / "inbox", tmp_path / "output")
+
+    members = {archive_id: brute_force.archive_members(content) or {} for archive_id, _, content in archives}
+    lines = [
+        (line_no, str(archive_id), line)
+        for archive_id, found in members.items()
+        for line_no, line in enumerate(found.get("export/ratings.dat", []), 1)
+    ]
+    ratings, rejected = (pq.read_table(tmp_path / "output" / name) for name in ("ratings", "rejected_rating_lines"))
+    assert_same_rows(ratings.select(range(6)), brute_force.archived_ratings(archives))
+    assert len(ratings) + len(rejected) == len(lines)
+    as_lines = rows_like("rating_lines", [(row[1], str(row[0]), row[2]) for row in as_tuples(rejected)])
+    reasons = run_sql(RATING_LINES_REJECTS, rating_lines=as_lines).select(["raw_line", "n_fields", "reason"])
+    assert_same_rows(rejected.select(reasons.column_names), reasons)
+
+
 def test_every_file_is_loaded_or_listed_with_its_true_reason(spark, tmp_path):
     def export(user, padding=0):
         return zipped({"export/ratings.dat": f"{user}::2::3::4".encode(), "x" * (1 + padding): b""})
@@ -134,7 +155,7 @@ def test_lines_keep_their_numbers_across_blocks(spark):
     lines = ["", "", "é" * 40, *map(str, range(200)), ""]
     archive = [(1, "a.zip", zipped({"member": "".join(f"{line}\n" for line in lines).encode()}))]
     blocks = unpack(small_table(spark, archive, SCHEMAS["rating_archives"]), ["member"], block_bytes=7)
-    assert_same_rows(member_lines(blocks, "member"), [(1, no, line) for no, line in enumerate(lines, 1)])
+    assert_same_rows(member_lines(block_lines(blocks), "member"), [(1, no, line) for no, line in enumerate(lines, 1)])
 
 
 def test_rating_files_are_loaded_and_a_rerun_replaces_the_table(spark, odd_dir, tmp_path):
