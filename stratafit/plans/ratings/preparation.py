@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 from itertools import product
 
@@ -17,7 +18,7 @@ from stratafit.operators.quantiles import exact_quantiles
 from stratafit.operators.sampling import repair_holdout, split_by_quantiles, with_lot_prefix
 from stratafit.session import small_table
 from stratafit.sources.lines import HIGHEST_RATING, LOWEST_RATING
-from stratafit.sources.tables import read_table
+from stratafit.sources.tables import fingerprint, read_table
 from stratafit.storage.scratch import materialize, materialized
 from stratafit.storage.tables import OutputFolder
 
@@ -140,9 +141,18 @@ def held_out_with_true_tenure(sets: RatingSets) -> DataFrame:
 
 
 def read_sets(spark: SparkSession, data_dir: str) -> RatingSets:
-    """The sets that `rating_sets` has stored in the data folder, or else fresh ones from its ratings and movies."""
-    stored = OutputFolder(spark, data_dir).table("rating_sets")
-    return RatingSets(stored.read()) if stored.exists() else _fresh_sets(spark, data_dir, None)
+    """The sets that `rating_sets` has stored in the data folder, or else fresh ones from its ratings and movies.
+
+    Stored sets are passed over, with a warning, unless they were made from the files that these tables have now.
+    """
+    folder = OutputFolder(spark, data_dir)
+    stored, origin = folder.table("rating_sets"), folder.table("rating_sets_origin")
+    if stored.exists():
+        files = fingerprint(spark, data_dir, "ratings", "movies")
+        if files is None or (origin.exists() and origin.read().first() == (stored.last_batch_no, files)):
+            return RatingSets(stored.read())
+        warnings.warn(f"The rating sets in {data_dir} are out of date; run rating_sets to renew them.", stacklevel=2)
+    return _fresh_sets(spark, data_dir, OutputFolder(spark))
 
 
 def ratings_with_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -193,9 +203,16 @@ def rating_holdout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare and store the train, test and validation sets that all rating models work on.
 
-    If they are stored in the data folder itself, the model jobs use them instead of splitting again.
+    If they are stored in the data folder itself, the model jobs use them until the ratings or movies change.
     """
-    return _fresh_sets(spark, data_dir, output_dir).rows.select("row_id", "set_name", *_SET_COLUMNS, "rater_age")
+    # The files are noted first, so that one which arrives meanwhile makes the sets look stale, not fresh.
+    files = fingerprint(spark, data_dir, "ratings", "movies") if output_dir else None
+    output = OutputFolder(spark, output_dir)
+    sets = _fresh_sets(spark, data_dir, output)
+    if files:
+        origin = [(output.table("rating_sets").last_batch_no, files)]
+        output.write("rating_sets_origin", small_table(spark, origin, "sets_version bigint, files string"))
+    return sets.rows.select("row_id", "set_name", *_SET_COLUMNS, "rater_age")
 
 
 def rater_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,6 +253,6 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.join(counts, ["set_name", "key_name"], "left").fillna(0)
 
 
-def _fresh_sets(spark: SparkSession, data_dir: str, output_dir: str | None) -> RatingSets:
+def _fresh_sets(spark: SparkSession, data_dir: str, output: OutputFolder) -> RatingSets:
     ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
-    return prepare_sets(ratings, movies, OutputFolder(spark, output_dir))
+    return prepare_sets(ratings, movies, output)

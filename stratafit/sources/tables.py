@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.storage.files import child
+from stratafit.storage.files import child, exists
 
 # The six spine measurements, in table order.
 MEASUREMENTS = (
@@ -43,6 +43,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str | None:
+    """A digest of the names, sizes and times of the tables' files, which stay unread; None if a table is missing."""
+    paths = [child(data_dir, f"{name}.parquet") for name in names]
+    if not all(exists(spark, path) for path in paths):
+        return None
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    digest = "xxhash64(substring_index(path, '/', -1), length, modificationTime)"
+    return files.selectExpr(f"concat_ws(':', count(*), sum(CAST({digest} AS decimal(20))))").first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the files that are added to it, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark))

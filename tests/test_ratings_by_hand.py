@@ -14,13 +14,14 @@ import pytest
 from stratafit.cli import find_jobs
 from stratafit.models.effects import EffectModel
 from stratafit.plans.ratings.comparison import CONTEXT_TERMS, predict
+from stratafit.plans.ratings.comparison_sql import RMSE_LEADERBOARD
 from stratafit.plans.ratings.crowd import compare_crowd_effects
 from stratafit.plans.ratings.effects import MOVIE, USER
 from stratafit.plans.ratings.preparation import MODEL_KEYS, rating_sets, read_sets
 from stratafit.session import concurrently, small_table
 from stratafit.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import assert_same_rows, deliver
+from tests.support import assert_same_rows, deliver, run_sql, sample_table
 
 JOBS = find_jobs()
 GRID = np.arange(41) / 4
@@ -291,3 +292,18 @@ def test_the_comparisons_keep_their_rows_without_ratings(spark, empty_dir):
     crowd, lists = concurrently(spark, *(partial(lambda job: job(spark, empty_dir).collect(), JOBS[n]) for n in names))
     assert [row[1:] for row in crowd] == [(0, None, False)] * 5
     assert [row[1:] for row in lists] == [(0, 0, 0, None, None, None)] * 3
+
+
+def test_stored_sets_are_passed_over_once_more_ratings_have_arrived(spark, tmp_path):
+    ratings = sample_table("ratings")
+    deliver(tmp_path, "movies", sample_table("movies"))
+    deliver(tmp_path, "ratings", ratings[:2500])
+    rating_sets(spark, tmp_path, tmp_path)
+    assert all(str(tmp_path) in name for name in read_sets(spark, tmp_path).rows.inputFiles())
+
+    deliver(tmp_path, "ratings", ratings[2500:])
+    with pytest.warns(UserWarning, match="out of date"):
+        assert_same_rows(JOBS["rmse_leaderboard"](spark, tmp_path), run_sql(RMSE_LEADERBOARD, tmp_path))
+    n_rows = rating_sets(spark, tmp_path, tmp_path).count()
+    renewed = read_sets(spark, tmp_path).rows
+    assert renewed.count() == n_rows > 2500 and all(str(tmp_path) in name for name in renewed.inputFiles())
