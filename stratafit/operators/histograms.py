@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from decimal import Decimal
 from itertools import pairwise
@@ -60,24 +61,30 @@ def histogram(rows: DataFrame, column: str, edges: Sequence[float] | None = None
 def log_frequency_histogram(rows: DataFrame, key: str, n_bins: int = LOG_BINS) -> DataFrame:
     """Bin the keys by the logarithm of their number of rows: `bin_no`, `centre`, `n_keys`, `n_rows`.
 
-    The first and last bins are centred on the rarest and the most frequent key.
+    The first and last bins are centred on the rarest and the most frequent key. Bins include their upper edge.
     """
     sizes = rows.groupBy(key).agg(F.expr("count(*) AS size"))
     spectrum = materialize(sizes.groupBy("size").agg(F.expr("count(*) AS n_keys")))
-    [(low, high)] = spectrum.selectExpr("log10(min(size))", "log10(max(size))").collect()
+    [(low, high)] = spectrum.selectExpr("min(size)", "max(size)").collect()
     schema = "bin_no int, centre double, n_keys bigint, n_rows bigint"
     if low is None:
         return small_table(rows.sparkSession, [], schema)
 
-    width = (high - low) / (n_bins - 1)
-    centres = [(i, 10 ** (low + i * width), 0, 0) for i in range(n_bins if width else 1)]
-    bin_no = f"coalesce(ceil(try_divide(log10(size) - {double(low)}, {double(width)}) - 0.5), 0)"
-    counts = spectrum.groupBy(F.expr(f"int({bin_no}) AS bin_no")).agg(
+    centres = [(i, low * (high / low) ** (i / (n_bins - 1)), 0, 0) for i in range(n_bins if high > low else 1)]
+    branches = " ".join(f"WHEN size <= {size} THEN {i}" for i, size in enumerate(_largest_sizes(low, high, n_bins)))
+    counts = spectrum.groupBy(F.expr(f"CASE {branches} END AS bin_no")).agg(
         F.expr("sum(n_keys) AS n_keys"), F.expr("sum(n_keys * size) AS n_rows")
     )
     return _fill_bins(small_table(rows.sparkSession, centres, schema), counts)
 
 
+def _largest_sizes(low: int, high: int, n_bins: int) -> list[int]:
+    """The largest size in each log bin. Whole numbers decide, as a rounded logarithm can fall across an edge."""
+    power = 2 * (n_bins - 1)
+    edges = (low ** (power - half_bins) * high**half_bins for half_bins in range(1, power, 2))
+    return [*(bisect_right(range(1, high + 1), edge, key=lambda size: size**power) for edge in edges), high]
+
+
 def _fill_bins(empty_bins: DataFrame, counts: DataFrame) -> DataFrame:
     merged = empty_bins.unionByName(counts, allowMissingColumns=True).groupBy("bin_no")
     return merged.agg(*(F.expr(f"max({name}) AS {name}") for name in empty_bins.columns[1:]))
