@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratafit.functions.sql import quoted
+from stratafit.operators.totals import add_up
 from stratafit.session import small_table
 from stratafit.storage.scratch import materialize
 
@@ -39,6 +40,24 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     )
 
 
+def with_running_totals(rows: DataFrame, series: str, order: str, amounts: Sequence[str]) -> DataFrame:
+    """Add for each amount its sum `<amount>_so_far`, this row included, and its `<amount>_total` in the series.
+
+    There are few series, and each has an order without ties. Every range partition sums its own
+    rows and adds the sums of those before it, so no series has to fit one task.
+    """
+    ranges = materialize(rows.repartitionByRange(series, order).withColumn("_range", F.spark_partition_id()))
+    whole = Window.partitionBy(series)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = add_up(ranges.select(series, "_range", *amounts), series, "_range").select(
+        *(series, "_range", *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts)),
+        F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts)).alias("_carried"),
+    )
+    inside = Window.partitionBy(series, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = {f"{name}_so_far": F.col("_carried")[name] + F.sum(name).over(inside) for name in amounts}
+    return ranges.join(F.broadcast(carried), [series, "_range"]).withColumns(so_far).drop("_range", "_carried")
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, name: str = "place") -> DataFrame:
     """The first `k` rows, numbered from 1. Each task passes on only its own first `k`."""
     top = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stratafit.operators import profiling
 from stratafit.operators.ranking import factor_levels, rank_frequencies
+from stratafit.operators.separation import class_separation
 from stratafit.operators.sketches import approximate_quartiles
-from stratafit.plans.patients.preparation import IS_DIAGNOSED, IS_PLAUSIBLE, read_patient_sets
+from stratafit.plans.patients.preparation import DIAGNOSES, IS_DIAGNOSED, IS_PLAUSIBLE, read_patient_sets
 from stratafit.sources.tables import MEASUREMENTS, read_table
 from stratafit.storage.tables import OutputFolder
 
@@ -84,6 +85,11 @@ def patient_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlations(read_patient_sets(spark, data_dir).train, MEASUREMENTS, "diagnosis")
 
 
+def measurement_class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well, in which direction and at which value each measurement alone tells two diagnoses apart."""
+    return class_separation(read_patient_sets(spark, data_dir).train, MEASUREMENTS, "diagnosis", DIAGNOSES)
+
+
 def patient_parallel_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the training patients' measurements for a parallel-coordinates plot."""
     return parallel_coordinates(read_patient_sets(spark, data_dir).train)

@@ -1,6 +1,6 @@
 """The patient profiles stated plainly in DuckDB SQL, as a check of their results."""
 
-from stratafit.plans.patients.preparation_sql import SPLIT_STEPS, each_measurement
+from stratafit.plans.patients.preparation_sql import CLASSES, SPLIT_STEPS, each_measurement
 from stratafit.sources.tables import MEASUREMENTS
 
 _NAMES = str(list(MEASUREMENTS))
@@ -93,3 +93,22 @@ PATIENT_PARALLEL_COORDINATES = f"""
 WITH {RANGE_STEPS}
 SELECT patient_id, variable, axis_no, diagnosis, (measured - low) / nullif(high - low, 0) AS scaled
 FROM ranged"""
+
+MEASUREMENT_CLASS_SEPARATION = f"""
+WITH {SPLIT_STEPS},
+cases AS (
+    SELECT unnest({_NAMES}) AS variable, class_a, class_b
+    FROM unnest({CLASSES}) a(class_a), unnest({CLASSES}) b(class_b) WHERE class_a < class_b),
+ranked AS (
+    SELECT variable, class_a, class_b, measured, diagnosis = class_a AS is_a,
+           rank() OVER so_far + count(*) OVER so_far AS twice_rank,
+           count_if(is_a) OVER everyone AS size_a, count_if(NOT is_a) OVER everyone AS size_b,
+           abs(count_if(is_a) OVER so_far * size_b - count_if(NOT is_a) OVER so_far * size_a) AS gap
+    FROM {_long_form("train")} JOIN cases USING (variable) WHERE diagnosis IN (class_a, class_b)
+    WINDOW everyone AS (PARTITION BY variable, class_a, class_b),
+           so_far AS (PARTITION BY variable, class_a, class_b ORDER BY measured))
+SELECT variable, class_a, class_b, coalesce(max(size_a), 0)::BIGINT AS n_a, coalesce(max(size_b), 0)::BIGINT AS n_b,
+       (sum(twice_rank) FILTER (is_a) - n_a * (n_a + 1)) / nullif(2 * n_a * n_b, 0) AS auc,
+       max(gap) / nullif(n_a * n_b, 0) AS max_gap,
+       if(n_a * n_b > 0, first(measured ORDER BY gap DESC, measured), NULL) AS cut_value
+FROM cases LEFT JOIN ranked USING (variable, class_a, class_b) GROUP BY variable, class_a, class_b"""
