@@ -133,3 +133,26 @@ SELECT event_id, user_id, movie_id, rating, rater_age,
        (SELECT avg(rating) FROM train) + coalesce(list_sum(effects), 0) AS prediction,
        (5 - list_count(effects))::INTEGER AS n_unseen
 FROM scored"""
+
+RATING_GAIN_SIGNIFICANCE = f"""
+WITH {PREDICTION_STEPS},
+errors AS (
+    SELECT row_id, user_id, unnest(range(1, 10)) AS step,
+           rating - unnest([p_mean, p_movie, p_movie_user, p_reg, p_reg_user, p_age, p_genre, p_age_genre, p_full]) AS e
+    FROM predicted WHERE set_name = 'test'),
+paired AS (
+    SELECT a.step AS step_a, b.step AS step_b, user_id, a.e * a.e - b.e * b.e AS d,
+           avg(d) OVER (PARTITION BY a.step, b.step) AS mean_d,
+           round(abs(a.e), 9) <= 1 AS is_near_a, round(abs(b.e), 9) <= 1 AS is_near_b
+    FROM errors a JOIN errors b USING (row_id, user_id) WHERE a.step < b.step AND a.e + b.e IS NOT NULL),
+per_user AS (
+    SELECT step_a, step_b, count(*) AS n, max(mean_d) AS overall, sum(d - mean_d) AS s,
+           count_if(is_near_a) AS n_near_a, count_if(is_near_b) AS n_near_b
+    FROM paired GROUP BY step_a, step_b, user_id),
+steps AS (SELECT a::INTEGER AS step_a, b::INTEGER AS step_b FROM range(1, 10) x(a), range(1, 10) y(b) WHERE a < b)
+SELECT steps.*, coalesce(sum(n), 0)::BIGINT AS n_rows, count(n) AS n_users, max(overall) AS gain,
+       sqrt(sum(s * s) * n_users / nullif(n_users - 1, 0)) / n_rows AS gain_se,
+       CASE WHEN gain - 1.96 * gain_se > 1e-9 THEN 'better'
+            WHEN -gain - 1.96 * gain_se > 1e-9 THEN 'worse' ELSE 'undecided' END AS verdict,
+       sum(n_near_a) / n_rows AS within_star_a, sum(n_near_b) / n_rows AS within_star_b
+FROM steps LEFT JOIN per_user USING (step_a, step_b) GROUP BY steps.step_a, steps.step_b"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stratafit.operators.metrics import accuracy_kappa, class_errors, confusion_matrix, error_report, tuning_curve
+from stratafit.operators.significance import paired_gains
 from stratafit.plans.patients.comparison import rank_by_safety
 from stratafit.plans.patients.preparation import DIAGNOSES
 from stratafit.session import small_table
@@ -69,3 +70,15 @@ def test_a_curve_skips_undefined_scores_and_keeps_untried_values(spark):
     scores = small_table(spark, [(1, 4, 1.0, None), (1, 6, 0.5, 0.25)], "k int, n long, accuracy double, kappa double")
     expected = [(1, 0.75, 0.125**0.5, 0.25, None, 10, True), (2, None, None, None, None, 0, False)]
     assert_same_rows(tuning_curve(scores, "k", [1, 2], prefer_larger=True), expected)
+
+
+def test_gains_and_their_clustered_errors_worked_out_by_hand(spark):
+    rows = [(1, 0.0, 2.0, 1.0, 1.0, None), (1, 0.0, 1.0, 0.0, None, None), (2, 0.0, 3.0, 2.0, None, None)]
+    scored = small_table(spark, rows, "user int, y double, p1 double, p2 double, p3 double, p4 double")
+    gains = {row[:2]: row[2:] for row in paired_gains(scored, "y", ["p1", "p2", "p3", "p4", "p1"], "user", 1).collect()}
+    # From p1 to p2 the rows gain 3, 1 and 5. The users' sums lie 2 below and above the mean: sqrt(8 * 2) / 3.
+    assert gains[1, 2] == (3, 2, 3.0, 4 / 3, 1 / 3, 2 / 3, "better")
+    assert gains[2, 5] == (3, 2, -3.0, 4 / 3, 2 / 3, 1 / 3, "worse")
+    assert gains[1, 5] == (3, 2, 0.0, 0.0, 1 / 3, 1 / 3, "undecided")
+    assert gains[1, 3] == (1, 1, 3.0, None, 0.0, 1.0, "undecided")
+    assert gains[1, 4] == (0, 0, None, None, None, None, "undecided")
