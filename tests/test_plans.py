@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from stratafit.cli import find_jobs
+from stratafit.plans.ratings.archives import ArchiveLoader
 from stratafit.plans.ratings.effects import user_effects
 from stratafit.plans.ratings.exploration import rating_crowd_context
 from stratafit.plans.ratings.preparation import rating_quantile_split, ratings_with_movies
 from stratafit.session import concurrently
-from tests.support import sample_dir
+from stratafit.sources.folders import read_archive_folder
+from stratafit.storage.tables import OutputFolder
+from tests.support import sample_dir, write_files, zipped
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition")
 
@@ -60,6 +63,8 @@ def test_no_job_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(spark,
         "patient_boxplots",
         "approx_nearest_patients",
         "archive_catalogue_merge",
+        "similar_movies",
+        "measurement_class_separation",
     ]
     jobs = find_jobs()
     concurrently(spark, *(partial(lambda job: job(spark, sample_dir()).toArrow(), jobs[name]) for name in names))
@@ -67,6 +72,14 @@ def test_no_job_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(spark,
     assert [plan for plan in plans if UNSCALABLE.search(plan)] == []
 
 
+def test_loading_archives_unpacks_them_once_and_matches_each_line_once_without_a_cache(spark, plans, tmp_path):
+    members = {"export/ratings.dat": b"1::2::3::4\nbad", "export/movies.dat": b"2::Title::Drama"}
+    write_files(tmp_path, {"export-1.zip": zipped(members)})
+    ArchiveLoader(OutputFolder(spark)).load(read_archive_folder(spark, tmp_path))
+    steps = "".join(plans)
+    assert (steps.count("MapInArrow"), steps.count(r"*+\r?\z"), steps.count("InMemoryTableScan")) == (1, 1, 0)
+
+
 def test_the_split_does_not_shuffle_the_rows(spark):
     assert "Exchange hashpartitioning" not in plan_of(rating_quantile_split(spark, sample_dir()))
 
