@@ -5,8 +5,9 @@ by their corpus counts plus one. So the weights have a fixed size, while the cou
 vocabulary and stay a DataFrame. Tasks carry a fixed table of frequent words, and only the other
 words are joined, which keeps the hot ones out of the shuffle.
 
-Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): in each pass, tasks descend
-the gradient on their shares of fresh documents, and Spark averages their updates.
+Training is synchronous gradient ascent. Documents are dealt to steps by hash. In a step, all tasks
+count their share of the gradient at the same weights, and Spark adds these counts up. The model
+therefore follows from the rows alone, however they are partitioned.
 """
 
 from __future__ import annotations
@@ -20,22 +21,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.llm.arrays import bounds_of, pack_bytes, pack_lists, pack_struct, row_sums, unpack_bytes
+from stratafit.functions.arrays import bounds_of
+from stratafit.llm.arrays import pack_lists, pack_struct, row_sums
 from stratafit.llm.maximum_entropy import N_OWN_SLOTS, WIDTH, FactoredSoftmax, Tokens, shared_slots
+from stratafit.llm.sparse import SparseBroadcast, add_over_tasks
 from stratafit.llm.texts import blocks, by_blocks, limit_batches, text_or_empty
 from stratafit.operators.joins import lookup
-from stratafit.session import busy_tasks, small_table
-from stratafit.storage.scratch import materialize
+from stratafit.session import small_table
+from stratafit.storage.scratch import materialize, materialized
 from stratafit.storage.tables import OutputFolder
 
 FREQUENT_BITS = 20
 TOKENS_PER_COUNT = 2**22
 TOKENS_PER_TASK = 2**25
-N_CHUNKS = 256
+# The number of steps and their size both grow with the square root of the corpus, within these limits.
+MIN_STEPS, MAX_STEPS = 4, 256
+TOKENS_PER_SQUARED_STEP = 2**20
 
 _PARTIAL = "n_tokens long, n_known long, log_counts double, log_slots double, others array<long>"
-# A task's change to one row of weights travels as a scale and one byte per weight.
-_ROW_CHANGE = np.dtype([("scale", np.float32, (1,)), ("steps", np.int8, (WIDTH,))])
 
 
 @dataclass(frozen=True)
@@ -78,39 +81,45 @@ class LanguageModel:
     counts: DataFrame
     n_tokens: int
     n_distinct: int
-    frequent: FrequentWords
+    frequent: SparseBroadcast
     softmax: FactoredSoftmax
 
     @classmethod
-    def fit(cls, docs: DataFrame, text_col: str = "text", hash_bits: int = 17, n_passes: int = 2) -> LanguageModel:
-        """Learn 2^`hash_bits` rows of weights from every token of every row, repeated rows included.
+    def fit(cls, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hash_bits: int = 17) -> LanguageModel:
+        """Learn 2^`hash_bits` rows of weights from every token of every row, however long or often repeated.
 
-        Each pass takes its own share of the documents. The weights, unlike the counts, depend a little
-        on how the rows are partitioned. Without rows the model is uniform over slots.
+        Ids may be null or repeated; they only help to spread the copies of a text over the steps.
+        Without rows the model is uniform over slots.
         """
-        spark, texts = docs.sparkSession, docs.select(text_or_empty(text_col).alias("text"))
+        spark, text = docs.sparkSession, text_or_empty(text_col)
+        texts = docs.select(text.alias("text"), F.xxhash64(id_col, text).alias("seed"))
         limit_batches(spark)
-        partial = texts.mapInArrow(_count_tokens, "word long, n long")
+        partial = texts.select("text").mapInArrow(_count_tokens, "word long, n long")
         counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
         n_tokens, n_distinct = _sizes(counts)
-        frequent = FrequentWords.of(counts)
+        frequent = SparseBroadcast(spark, FrequentWords.of(counts))
+
         softmax = FactoredSoftmax(np.zeros((2**hash_bits, WIDTH), np.float32), _slot_masses(counts, frequent))
-        n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / n_passes / TOKENS_PER_TASK))
-        n_copies = busy_tasks(texts.coalesce(n_tasks))
-        for number in range(n_passes):
-            share = texts.where(f"pmod(xxhash64(text), {n_passes}) = {number}").coalesce(n_tasks)
-            softmax = _mix_updates(share, frequent, softmax, n_copies)
+        experience = np.zeros_like(softmax.weights)
+        n_steps = min(max(math.ceil(math.sqrt(n_tokens / TOKENS_PER_SQUARED_STEP)), MIN_STEPS), MAX_STEPS)
+        n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / n_steps / TOKENS_PER_TASK))
+        with materialized(texts.selectExpr("*", f"int(pmod(seed, {n_steps})) AS step"), ["step"]) as dealt:
+            for step in range(n_steps):
+                gradient = _gradient_counts(dealt.where(f"step = {step}"), n_tasks, frequent, softmax)
+                softmax = softmax.ascend(gradient, experience)
         return cls(counts, n_tokens, n_distinct, frequent, softmax)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
         """One row per row: the columns in `keep`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         `score` is the model's log10 probability of the whole text, and `base_score` that under
-        add-one word frequencies. `n_known` counts the tokens seen in training. The kept columns may
-        be null or repeated; one that is named like a result is replaced.
+        add-one word frequencies. `n_known` counts the tokens seen in training. Equal texts get equal
+        scores, and a table without rows gives no rows. The kept columns may be null or repeated; one
+        that is named like a result is replaced.
         """
-        frequent, softmax = self.frequent, self.softmax
-        sums = by_blocks(docs.sparkSession, lambda texts: _partial_scores(texts, frequent, softmax), _PARTIAL)
+        spark = docs.sparkSession
+        frequent, softmax = self.frequent, SparseBroadcast(spark, self.softmax)
+        sums = by_blocks(spark, lambda texts: _partial_scores(texts, frequent.value, softmax.value), _PARTIAL)
         rows = docs.select(F.struct(*keep).alias("kept"), sums(text_or_empty(text_col)).alias("sums"))
         rows = materialize(rows.select("kept", "sums.*", F.monotonically_increasing_id().alias("row")))
         joined = lookup(rows.selectExpr("row", "explode(others) AS word"), self.counts, "word", "inner")
@@ -136,7 +145,7 @@ class LanguageModel:
         """Read a saved model."""
         counts, (weights, masses) = folder.read("word_counts"), folder.read("softmax").first()
         softmax = FactoredSoftmax(np.frombuffer(weights, np.float32).reshape(-1, WIDTH), np.array(masses))
-        return cls(counts, *_sizes(counts), FrequentWords.of(counts), softmax)
+        return cls(counts, *_sizes(counts), SparseBroadcast(folder.spark, FrequentWords.of(counts)), softmax)
 
 
 def _sizes(counts: DataFrame) -> tuple[int, int]:
@@ -147,17 +156,13 @@ def _cells(keys: np.ndarray) -> np.ndarray:
     return (keys >> 64 - FREQUENT_BITS).view(np.int64)
 
 
-def _token_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
-    return (Tokens.of(texts) for batch in batches for texts in blocks(batch["text"]))
-
-
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch(list(np.unique(np.concatenate(held).view(np.int64), return_counts=True)), ["word", "n"])
 
     held = []
-    for tokens in _token_blocks(batches):
-        held.append(tokens.keys)
+    for texts in (texts for batch in batches for texts in blocks(batch["text"])):
+        held.append(Tokens.of(texts).keys)
         if sum(map(len, held)) >= TOKENS_PER_COUNT:
             yield counted(held)
             held = []
@@ -165,50 +170,36 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield counted(held)
 
 
-def _slot_masses(counts: DataFrame, frequent: FrequentWords) -> np.ndarray:
+def _slot_masses(counts: DataFrame, frequent: SparseBroadcast) -> np.ndarray:
     """Per slot, the counts plus one of its words, and one more for a word that training has not seen."""
 
     def by_slot(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masses = np.zeros(WIDTH * WIDTH, np.int64)
+        words, masses = frequent.value, np.zeros(WIDTH * WIDTH, np.int64)
         for batch in batches:
-            np.add.at(masses, frequent.look_up(batch["word"].to_numpy().view(np.uint64))[0], batch["n"].to_numpy() + 1)
+            np.add.at(masses, words.look_up(batch["word"].to_numpy().view(np.uint64))[0], batch["n"].to_numpy() + 1)
         yield pa.record_batch({"slot": np.flatnonzero(masses), "mass": masses[masses > 0]})
 
     found = counts.mapInArrow(by_slot, "slot long, mass long").groupBy("slot").agg(F.expr("sum(mass) mass")).toArrow()
     return 1.0 + np.bincount(found["slot"].to_numpy(), found["mass"].to_numpy(), WIDTH * WIDTH)
 
 
-def _mix_updates(texts: DataFrame, frequent: FrequentWords, start: FactoredSoftmax, n_copies: int) -> FactoredSoftmax:
-    """Train a copy of the weights in each task, and average the changes, chunk by chunk, by tokens read."""
-
-    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = FactoredSoftmax(start.weights.copy(), start.masses)
-        visits, n_read = np.zeros(len(local.weights), np.int64), 0
-        for tokens in _token_blocks(batches):
-            local.descend(tokens, frequent.look_up(tokens.keys)[0], visits, n_copies)
-            n_read += len(tokens.keys)
-        if n_read:
-            change = _quantized(local.weights - start.weights).view(np.uint8)
-            chunks = pack_bytes(change, np.arange(N_CHUNKS + 1) * (len(change) // N_CHUNKS))
-            yield pa.record_batch({"chunk": np.arange(N_CHUNKS), "n": np.full(N_CHUNKS, n_read), "change": chunks})
-
-    def average(updates: pa.Table) -> pa.Table:
-        rows = unpack_bytes(updates["change"].combine_chunks())[0].view(_ROW_CHANGE)
-        changes = (rows["scale"] * rows["steps"]).reshape(len(updates), -1)
-        mean = np.average(changes, axis=0, weights=updates["n"].to_numpy()).astype(np.float32)
-        return pa.table({"chunk": updates["chunk"][:1], "change": [mean.tobytes()]})
-
-    updates = texts.mapInArrow(train, "chunk long, n long, change binary")
-    means = updates.groupBy("chunk").applyInArrow(average, "chunk long, change binary").toArrow().sort_by("chunk")
-    change = np.frombuffer(b"".join(means["change"].to_pylist()), np.float32).reshape(-1, WIDTH)
-    return FactoredSoftmax(start.weights + change, start.masses) if len(means) else start
-
-
-def _quantized(changes: np.ndarray) -> np.ndarray:
-    rows = np.zeros(len(changes), _ROW_CHANGE)
-    rows["scale"] = np.abs(changes).max(axis=1, keepdims=True, initial=1e-20) / 127
-    rows["steps"] = np.rint(changes / rows["scale"])
-    return rows
+def _gradient_counts(texts: DataFrame, n_tasks: int, frequent: SparseBroadcast, softmax: FactoredSoftmax) -> np.ndarray:
+    """For each weight, how often its choice is the true one in the texts, and how often the model draws it."""
+    current, size = SparseBroadcast(texts.sparkSession, softmax), 2 * softmax.weights.size
+
+    def count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(size, np.uint32)
+        for batch in batches:
+            seeds = batch["seed"].to_numpy().view(np.uint64)
+            for block in blocks(batch["text"]):
+                tokens, (own_seeds, seeds) = Tokens.of(block), np.split(seeds, [len(block)])
+                current.value.count_choices(tokens, frequent.value.look_up(tokens.keys)[0], own_seeds, counts)
+        return counts
+
+    try:
+        return add_over_tasks(texts.select("text", "seed"), n_tasks, count, size)
+    finally:
+        current.destroy()
 
 
 def _partial_scores(texts: pa.Array, frequent: FrequentWords, softmax: FactoredSoftmax) -> pa.Array:

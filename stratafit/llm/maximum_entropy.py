@@ -4,6 +4,10 @@ Every word has one of WIDTH x WIDTH slots. The commonest words have their own, i
 frequency, and the others share slots by hash, in classes by how they end. One softmax picks the class
 and a second the slot within it. Each feature of the history selects, by hash, one row of weights.
 
+A weight's gradient is how often its choice was made, minus how often the model expects it. The
+expectation is estimated by letting the model draw choices, so gradients are sparse and consist of
+whole numbers, whose sum does not depend on the order of adding.
+
 See Goodman, "Classes for Fast Maximum Entropy Training" (2001), and Mikolov et al., "Strategies
 for Training Large Scale Neural Network Language Models" (2011).
 """
@@ -12,22 +16,27 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from stratafit.llm.arrays import bounds_of, odd_multipliers, ranges
+from stratafit.functions.arrays import GOLDEN, bounds_of, mix, ranges
+from stratafit.llm.arrays import odd_multipliers
 from stratafit.llm.texts import Words
 
 WIDTH = 32
 N_OWN_SLOTS = WIDTH * WIDTH // 2
 BATCH_TOKENS = 4096
-LEARNING_RATE = 2.0
-DAMPING = 20.0
-# Steps grow with the number of copies that are averaged, up to this many.
-MAX_STEP_SCALE = 16
+N_DRAWS = 2
+LEARNING_RATE = 0.4
+# A step is damped by this many counts, and by this share of the counts that earlier steps had for the weight.
+PRIOR_COUNT = 3.0
+MEMORY = 0.1
+# A weight counts up to this size, so that the odds from all features fit a float.
+MAX_WEIGHT = 15
 
 # How far back the words of each feature lie: the bigram, the trigram and two skip-grams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
@@ -84,40 +93,64 @@ class FactoredSoftmax:
             logs[batch] += np.log10(odds[np.arange(len(odds)), chosen] / np.einsum("ij->i", odds).astype(np.float64))
         return logs
 
-    def descend(self, tokens: Tokens, slots: np.ndarray, visits: np.ndarray, n_copies: int = 1) -> None:
-        """Take one gradient step per batch, in place. `visits` counts the uses of each row of weights.
+    def count_choices(self, tokens: Tokens, slots: np.ndarray, seeds: np.ndarray, counts: np.ndarray) -> None:
+        """Add to each weight's pair of `counts` how often its choice was the true one, and how often it was drawn.
 
-        A row moves by its mean gradient at most, and by less while it is rare or once it is well worn.
-        If `n_copies` of the weights are trained apart and averaged, each use counts that many times,
-        or the average would learn no more than one copy's share of the tokens can teach.
+        The draws at a token are evenly spaced, and follow from its place and its text's seed.
+        """
+        sizes, cells, one = np.diff(tokens.bounds), counts.reshape(-1), counts.dtype.type(1)
+        lots = seeds.repeat(sizes) + ranges(sizes).view(np.uint64) * GOLDEN
+        offsets = np.arange(N_DRAWS, dtype=np.float32)[:, None]
+        for batch, feature_rows, odds, chosen in self._decisions(tokens, slots):
+            lots[batch] = mix(lots[batch])
+            levels = ((lots[batch] >> 40).astype(np.float32) / 2**24 + offsets) / N_DRAWS
+            columns = np.vstack([2 * chosen, 2 * _choices_at(odds, levels) + 1])
+            np.add.at(cells, (2 * WIDTH * feature_rows[:, None] + columns).ravel(), one)
+
+    def ascend(self, counts: np.ndarray, experience: np.ndarray) -> FactoredSoftmax:
+        """Take one step up the gradient, and add its counts to each weight's `experience`.
+
+        As in iterative scaling, the step is the gradient over the logarithmic mean of its two counts.
         """
-        scale = min(n_copies, MAX_STEP_SCALE)
-        # Two neighbouring weights are added as one complex number, which halves the scattered writes.
-        cells, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for _, feature_rows, gradient, chosen in self._decisions(tokens, slots):
-            gradient /= np.einsum("ij->i", gradient)[:, None]
-            gradient[np.arange(len(gradient)), chosen] -= 1
-            for rows in feature_rows:
-                before = visits[rows]
-                np.add.at(visits, rows, 1)
-                inertia = DAMPING / scale + 4 * np.sqrt(before / scale)
-                rates = (-LEARNING_RATE / (visits[rows] - before + inertia)).astype(np.float32)
-                steps = (gradient * rates[:, None]).view(np.complex64)
-                np.add.at(cells, (rows[:, None] * len(columns) + columns).ravel(), steps.ravel())
+        counts = counts.reshape(*self.weights.shape, 2)
+        true, drawn = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32) / N_DRAWS
+        damping = PRIOR_COUNT + MEMORY * experience
+        experience += (true + drawn) / 2
+        return replace(self, weights=self.weights + LEARNING_RATE * np.log((true + damping) / (drawn + damping)))
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """Multiplying these costs far less than taking the exponential of every sum of weights."""
+        return np.exp(self.weights.clip(-MAX_WEIGHT, MAX_WEIGHT))
 
     def _decisions(self, tokens: Tokens, slots: np.ndarray) -> Iterator[tuple[slice, np.ndarray, ...]]:
         """Per batch, for the class and then the slot: the rows of weights, the odds of all choices and the true one."""
         n_rows, by_class = len(self.weights), self.masses.reshape(WIDTH, WIDTH)
-        class_bias = np.log(by_class.sum(axis=1) / by_class.sum()).astype(np.float32)
-        slot_bias = np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32)
+        class_shares = (by_class.sum(axis=1) / by_class.sum()).astype(np.float32)
+        slot_shares = (by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32)
         all_rows = (tokens.features() >> 32).view(np.int64) * n_rows >> 32
         for start in range(0, len(slots), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
             class_rows, (classes, places) = all_rows[:, batch], np.divmod(slots[batch], WIDTH)
-            for feature_rows, logits, chosen in (
-                (class_rows, np.tile(class_bias, (len(classes), 1)), classes),
-                ((class_rows + classes + 1) % n_rows, slot_bias.take(classes, axis=0), places),
+            for feature_rows, odds, chosen in (
+                (class_rows, np.tile(class_shares, (len(classes), 1)), classes),
+                ((class_rows + classes + 1) & n_rows - 1, slot_shares.take(classes, axis=0), places),
             ):
                 for rows in feature_rows:
-                    logits += self.weights.take(rows, axis=0)
-                yield batch, feature_rows, np.exp(np.clip(logits, -60, 60, out=logits), out=logits), chosen
+                    odds *= self._factors.take(rows, axis=0)
+                yield batch, feature_rows, odds, chosen
+
+
+def _choices_at(odds: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """For each row of odds, the choices at which their running sum passes the given shares, by way of a sum tree."""
+    sums = [odds.ravel()]
+    while len(sums[-1]) > len(odds):
+        sums.append(sums[-1][::2] + sums[-1][1::2])
+    remaining, node = levels * sums.pop(), np.tile(np.arange(len(odds)), (len(levels), 1))
+    while sums:
+        node += node
+        left = sums.pop().take(node)
+        goes_right = remaining >= left
+        remaining -= left * goes_right
+        node += goes_right
+    return node & WIDTH - 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -11,15 +12,18 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
+from stratafit.llm import language_model, sparse
 from stratafit.llm.inputs import read_corpus_table
 from stratafit.llm.jobs import score_fluency
-from stratafit.llm.language_model import LanguageModel
+from stratafit.llm.language_model import FrequentWords, LanguageModel
 from stratafit.llm.maximum_entropy import WIDTH, Tokens
+from stratafit.llm.sparse import SparseBroadcast
 from stratafit.session import small_table
 from stratafit.storage.tables import OutputFolder
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
-from tests.support import assert_same_rows, sample_dir, sample_table
+from tests.support import assert_same_rows, sample_dir, sample_table, setting
 
 
 def counted_scores(texts, training) -> list[tuple]:
@@ -55,14 +59,53 @@ def test_the_job_counts_exactly_and_beats_word_frequencies_on_held_out_texts(spa
     assert (held_out.score > held_out.base_score).mean() > 0.9
 
 
-def test_training_in_four_tasks_learns_nearly_as_much_as_in_one(spark):
-    docs = read_corpus_table(spark, sample_dir("sf0.01"), "documents")
-    training, held_out = docs.where("doc_id % 7 <> 0"), docs.where("doc_id % 7 = 0")
-    alone, mixed = (
-        LanguageModel.fit(training.repartition(tasks)).score(held_out).selectExpr("sum(score - base_score)").first()[0]
-        for tasks in (1, 4)
-    )
-    assert mixed > 0.85 * alone > 0
+def test_the_model_is_the_same_in_any_partitioning_and_any_tree_of_sums(spark, monkeypatch):
+    docs = read_corpus_table(spark, sample_dir(), "documents")
+    alone, in_four = (LanguageModel.fit(docs.repartition(tasks), hash_bits=12) for tasks in (1, 4))
+    monkeypatch.setattr(language_model, "TOKENS_PER_TASK", 2000)
+    monkeypatch.setattr(sparse, "FAN_IN", 3)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "512k"):
+        in_many = LanguageModel.fit(docs.repartition(32), hash_bits=12)
+    assert alone.softmax.weights.any()
+    assert np.array_equal(alone.softmax.weights, in_four.softmax.weights)
+    assert np.array_equal(alone.softmax.weights, in_many.softmax.weights)
+    assert_same_rows(in_many.score(docs.repartition(32)), alone.score(docs))
+
+
+def test_a_tiny_corpus_ships_few_bytes_and_frees_the_weights_of_each_step(spark, monkeypatch):
+    files, broadcast = {}, SparkContext.broadcast
+
+    def recording(context, value):
+        shipped = broadcast(context, value)
+        files[shipped._path] = os.path.getsize(shipped._path)
+        return shipped
+
+    monkeypatch.setattr(SparkContext, "broadcast", recording)
+    docs = documents(spark, TRAINING[:50])
+    assert len(LanguageModel.fit(docs).score(docs).collect()) == 50
+    assert sum(files.values()) < 2**20
+    assert sum(map(os.path.exists, files)) == 2
+
+
+def test_scores_equal_the_softmax_worked_out_token_by_token(spark, model):
+    weights, masses = model.softmax.weights.astype(float), model.softmax.masses.reshape(WIDTH, WIDTH)
+    counts = Counter(token for text in TRAINING for token in [*words_of(text), None])
+    frequent = FrequentWords.of(model.counts)
+
+    def log10_probability(text: str) -> float:
+        tokens, total = Tokens.of(pa.array([text])), 0.0
+        slots = frequent.look_up(tokens.keys)[0]
+        for word, slot, features in zip([*words_of(text), None], slots.tolist(), tokens.features().T.tolist()):
+            (group, place), rows = divmod(slot, WIDTH), [feature * len(weights) >> 64 for feature in features]
+            of_class = masses.sum(axis=1) * np.exp(sum(weights[row] for row in rows))
+            of_slot = masses[group] * np.exp(sum(weights[(row + group + 1) % len(weights)] for row in rows))
+            in_slot = (counts[word] + 1) / masses[group, place]
+            total += math.log10(of_class[group] / of_class.sum() * of_slot[place] / of_slot.sum() * in_slot)
+        return total
+
+    texts = [TRAINING[0], bracketed(Random(-1), matching=False), "", "Never seen, 42 times!"]
+    expected = [(doc_id, log10_probability(text)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(model.score(documents(spark, texts)).select("doc_id", "score"), expected, tolerance=1e-5)
 
 
 def test_skip_features_are_learned(spark, model):
@@ -80,7 +123,8 @@ def test_the_probabilities_of_all_slots_add_up_to_one(model):
 def test_odd_texts_are_scored_alike_whether_counts_are_carried_or_joined(spark, model, without_broadcast):
     texts = [*ODD_TEXTS, "OPENA closea", "opena " * 300_000, *TRAINING[:3]]
     docs = documents(spark, texts, "score", "row", "word")
-    all_joined = replace(model, frequent=replace(model.frequent, counts=0 * model.frequent.counts))
+    frequent = FrequentWords.of(model.counts)
+    all_joined = replace(model, frequent=SparseBroadcast(spark, replace(frequent, counts=0 * frequent.counts)))
     scored = model.score(docs, keep=["doc_id", "row", "score"]).toArrow()
     assert_same_rows(scored.select(["doc_id", "n_tokens", "n_known", "base_score"]), counted_scores(texts, TRAINING))
     assert_same_rows(all_joined.score(docs, keep=["doc_id", "row", "score"]), scored)
