@@ -1,51 +1,65 @@
 """Exact top-k search by inner product, with M-trees that are searched best first.
 
-Vectors are dealt by id into shards of bounded size, so a pile of equal vectors is spread evenly.
-Each shard is one M-tree, stored as a DataFrame of page entries. Queries visit the shards in blocks,
-and only each shard's best k go on to the final ranking.
+Vectors go to the region of their nearest centre, and within it by id to shards of bounded size.
+Each shard is one M-tree, stored as a DataFrame of page entries. A query first searches one shard of
+its most promising region. The kth score found there and the regions' covering radii then decide
+which other shards it visits, and only each shard's best k go on to the final ranking.
 
-Inner products are no metric, so every vector is lifted by one more coordinate onto a sphere of
-radius R. Its squared distance from a query q is then |q|^2 + R^2 - 2 * score.
+Inner products are no metric, so a tree lifts its vectors by one more coordinate onto a sphere of
+radius R. Their squared distance from a query q is then |q|^2 + R^2 - 2 * score.
 See Ciaccia, Patella and Zezula, "M-tree: An Efficient Access Method for Similarity Search in Metric Spaces" (1997).
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import IntegralType
 
-from stratafit.llm.arrays import bounds_of, owners, ranges
+from stratafit.functions.arrays import bounds_of
+from stratafit.llm.arrays import padded_matrix
+from stratafit.llm.regions import LOCATION, ROUNDING_MARGIN, Regions, choose_centres, distances, locate, partition
+from stratafit.llm.texts import by_blocks, with_fields
+from stratafit.operators.cells import in_turn
+from stratafit.operators.joins import lookup
 from stratafit.session import task_count
-from stratafit.storage.scratch import materialize
+from stratafit.storage.scratch import compactly, materialize, materialized
 
 PAGE_SIZE = 128
 SHARD_SIZE = 16_384
-# Every shard is copied to every block and every block to every shard, which costs least if both are equally large.
+# A shard is copied to every block of its visitors, which at most doubles the shuffle if both are equally large.
 QUERIES_PER_BLOCK = SHARD_SIZE
-# Bounds are widened by this share of the space's extent, so that rounding never prunes a result.
-ROUNDING_MARGIN = 1e-6
+# Doubles multiply whole vectors exactly while their squared lengths add up to less than this.
+EXACT_IN_DOUBLES = 2.0**52
+
+_HITS = pa.struct(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "rough": pa.float64(), "whole": pa.int64(), "digits": pa.binary()}
+)
 
 
 @dataclass(frozen=True)
 class MetricTreeIndex:
-    """The entries of all trees. Integer vectors get exact integer scores, other vectors doubles.
+    """The entries of all trees, and the regions above them. With `is_whole`, scores are exact integers.
 
-    Rows take no part, as candidates or as queries, if their id or vector is null, a component is
-    null or not finite, or the vector is 2^31 long or more, so that a score could overflow. Shorter
-    vectors count as padded with zeros. Of rows that share an id, the smallest vector stands.
+    Rows take no part, as candidates or as queries, if their id or vector is null or a component is
+    null or not finite. Shorter vectors count as padded with zeros. Of rows that share an id, the
+    smallest vector stands. Other columns are ignored, and an index without rows finds nothing.
     """
 
     entries: DataFrame
-    n_shards: int
+    regions: Regions
+    is_whole: bool
 
     @classmethod
     def build(
@@ -53,49 +67,67 @@ class MetricTreeIndex:
         vectors: DataFrame,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
+        whole_numbers: bool = False,
         page_size: int = PAGE_SIZE,
         shard_size: int = SHARD_SIZE,
     ) -> MetricTreeIndex:
-        """Index every usable row, in pages of at most `page_size` entries."""
+        """Index every usable row, in pages of at most `page_size` entries.
+
+        `whole_numbers` promises that vectors and queries are whole though their type is not, which lets
+        them exceed a long.
+        """
         if page_size < 2:
             raise ValueError("A page must hold at least two entries.")
         spark, rows = vectors.sparkSession, _usable(vectors, id_col, vector_col)
-        n_shards = max(math.ceil(vectors.count() / shard_size), spark.sparkContext.defaultParallelism)
-        sharded = rows.selectExpr(f"int(pmod(xxhash64(id), {n_shards})) AS shard", "id", "vector")
-        schema = f"{sharded.schema.toDDL()}, page long, child long, radius double, parent_distance double"
-        shards = sharded.repartition(task_count(spark), "shard").groupBy("shard")
-        return cls(materialize(shards.applyInArrow(lambda shard: bulk_load(shard, page_size), schema)), n_shards)
+        centres = choose_centres(rows, vectors.count(), shard_size)
+        location = by_blocks(spark, partial(locate, centres), LOCATION)
+        with materialized(compactly(with_fields(rows, location("vector")))) as located:
+            regions = Regions.measure(centres, located, shard_size)
+            sharded = located.select(regions.shard_for(F.col("region"), F.col("id")).alias("shard"), "id", "vector")
+            schema = f"{sharded.schema.toDDL()}, page long, child long, radius double, parent_distance double"
+            shards = in_turn(sharded, "shard", task_count(spark), "shard")
+            entries = materialize(shards.applyInArrow(lambda shard: bulk_load(shard.drop("task"), page_size), schema))
+        return cls(entries, regions, whole_numbers or _is_integral(vectors, vector_col))
 
     def search(
         self, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding", skip_own: bool = True
     ) -> DataFrame:
         """Each query's k highest scores as `query_id`, `rank`, `vec_id`, `score`; all of them if there are fewer.
 
-        Ties go to the smaller id. With `skip_own`, the row with the query's id is no candidate.
+        Ties go to the smaller id. With `skip_own`, the row with the query's id is no candidate. An
+        integer score that does not fit a long has its exact rank, and is reported as null.
         """
-        asked = materialize(_usable(queries, id_col, vector_col))
-        n_blocks = max(1, math.ceil(asked.count() / QUERIES_PER_BLOCK))
-        visitors = asked.selectExpr(
-            "*", f"int(pmod(xxhash64(id), {n_blocks})) AS block", f"explode(sequence(0, {self.n_shards - 1})) AS shard"
-        )
-        trees = self.entries.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-        is_exact = _is_integral(asked, "vector") and _is_integral(trees, "vector")
-        columns = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64() if is_exact else pa.float64()}
-
-        def visit(entries: pa.Table, block: pa.Table) -> pa.Table:
-            found = []
-            if len(entries):
-                tree = MetricTree(entries)
-                for query_id, query in zip(block["id"].to_pylist(), _matrix(block["vector"])):
-                    found += [(query_id, *hit) for hit in tree.top(query, k, query_id if skip_own else None)]
-            return pa.Table.from_struct_array(pa.array(found, pa.struct(columns)))
-
-        tasks, meeting = task_count(queries.sparkSession), ("shard", "block")
-        left, right = (rows.repartition(tasks, *meeting).groupBy(*meeting) for rows in (trees, visitors))
-        schema = f"query_id long, vec_id long, score {'long' if is_exact else 'double'}"
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        hits = left.cogroup(right).applyInArrow(visit, schema)
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        is_whole = self.is_whole and (_is_integral(queries, vector_col) or not _is_integral(self.entries, "vector"))
+        visit = partial(self._visit, partial(_search_shard, k, skip_own, is_whole))
+        asked = _usable(queries, id_col, vector_col).where(F.lit(bool(self.regions.shards[-1])))
+        most_promising = by_blocks(queries.sparkSession, self.regions.most_promising, "long")
+        asked = asked.withColumn("region", most_promising("vector"))
+        home = self.regions.shard_for(F.col("region"), F.col("id"))
+        asked = materialize(compactly(asked.select("id", "vector", home.alias("home"))))
+        at_home = materialize(visit(asked.selectExpr("id", "vector", "double('-inf') AS floor", "home AS shard")))
+
+        kth = at_home.groupBy(F.col("query_id").alias("id")).agg(F.expr(f"if(count(*) = {k}, min(rough), NULL) floor"))
+        within_reach = F.arrow_udf(self.regions.within_reach, "array<long>").asNondeterministic()
+        bounded = asked.join(kth, "id", "left").fillna(-math.inf, ["floor"])
+        onward = bounded.withColumn("region", F.explode(within_reach("vector", "floor")))
+        onward = onward.withColumn("shard", F.explode(self.regions.shards_of(F.col("region")))).where("shard <> home")
+        hits = at_home.union(visit(materialize(compactly(onward.select("id", "vector", "floor", "shard")))))
+
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("rough"), F.desc("digits"), "vec_id"))
+        score = F.col("whole" if is_whole else "rough").alias("score")
+        return hits.select("query_id", rank.alias("rank"), "vec_id", score).where(F.col("rank") <= k)
+
+    def _visit(self, search: Callable[[pa.Table, pa.Table], pa.Table], visitors: DataFrame) -> DataFrame:
+        """Bring each shard that has visitors together with every block of them."""
+        crowds = visitors.groupBy("shard").agg(F.count("*").alias("n"))
+        crowds = materialize(compactly(crowds.selectExpr("*", f"ceil(n / {QUERIES_PER_BLOCK}) AS n_blocks")))
+        blocks = lookup(visitors, crowds, "shard", "inner", crowds)
+        blocks = blocks.selectExpr(*visitors.columns, "pmod(hash(id), n_blocks) AS block")
+        trees = lookup(self.entries, crowds, "shard", "inner")
+        trees = trees.selectExpr(*self.entries.columns, "explode(sequence(0, n_blocks - 1)) AS block")
+        tasks = task_count(visitors.sparkSession)
+        left, right = (in_turn(rows, "shard + block", tasks, "shard", "block") for rows in (trees, blocks))
+        return left.cogroup(right).applyInArrow(lambda entries, block: search(entries, block), from_arrow_type(_HITS))
 
 
 def bulk_load(rows: pa.Table, page_size: int) -> pa.Table:
@@ -104,7 +136,7 @@ def bulk_load(rows: pa.Table, page_size: int) -> pa.Table:
     A routing entry copies the most central of the vectors below it, and its radius covers them all.
     Every entry stores its distance from the routing entry above.
     """
-    points = _matrix(rows["vector"]).astype(np.float64)
+    points = padded_matrix(rows["vector"]).astype(np.float64)
     squares = (points**2).sum(axis=1)
     points = np.column_stack([points, np.sqrt(squares.max() - squares)])
     entries, pending, n_pages = [], deque([(0, np.arange(len(points)), None)]), 1
@@ -116,13 +148,13 @@ def bulk_load(rows: pa.Table, page_size: int) -> pa.Table:
             below = page_size
             while below * page_size < len(members):
                 below *= page_size
-            parts = _partition(points, members, math.ceil(len(members) / below))
-            chosen = [part[_distances(points[part], points[part].mean(axis=0)).argmin()] for part in parts]
-            radii = [_distances(points[part], points[centre]).max() for part, centre in zip(parts, chosen)]
+            parts = partition(points, members, math.ceil(len(members) / below))
+            chosen = [part[distances(points[part], points[part].mean(axis=0)).argmin()] for part in parts]
+            radii = [distances(points[part], points[centre]).max() for part, centre in zip(parts, chosen)]
             children = range(n_pages, n_pages + len(parts))
             n_pages += len(parts)
             pending.extend(zip(children, parts, chosen))
-        to_parent = np.zeros(len(chosen)) if parent is None else _distances(points[chosen], points[parent])
+        to_parent = np.zeros(len(chosen)) if parent is None else distances(points[chosen], points[parent])
         entries += zip(chosen, [page] * len(chosen), children, radii, to_parent)
     chosen, *columns = map(np.array, zip(*entries))
     names = [*rows.column_names, "page", "child", "radius", "parent_distance"]
@@ -132,66 +164,85 @@ def bulk_load(rows: pa.Table, page_size: int) -> pa.Table:
 class MetricTree:
     """One shard's pages in memory. `n_computed` counts the inner products that searches could not avoid."""
 
-    def __init__(self, entries: pa.Table):
+    def __init__(self, entries: pa.Table, is_whole: bool = False):
         entries = entries.sort_by("page")
-        self._vectors = _matrix(entries["vector"])
+        self._stored, self._is_whole = padded_matrix(entries["vector"]), is_whole
+        self._vectors = self._stored.astype(np.float64, copy=False)
         self._ids, self._children, self._radii, self._to_parent = (
             entries[name].to_numpy() for name in ("id", "child", "radius", "parent_distance")
         )
         self._pages = bounds_of(np.bincount(entries["page"].to_numpy())).tolist()
-        self._sphere = (self._vectors.astype(np.float64) ** 2).sum(axis=1).max()
+        self._squares = (self._vectors**2).sum(axis=1)
+        self._sphere = float(self._squares.max())
         self.n_computed = 0
 
-    def top(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> list[tuple[int, float]]:
-        """The ids and scores of the best k. Pages are read by rising lower bound, until none can hold a better one."""
+    def top(
+        self, query: np.ndarray, k: int, skipped_id: int | None = None, floor: float = -math.inf
+    ) -> list[tuple[int, float]]:
+        """The ids and scores of the best k that reach the floor, give or take its rounding.
+
+        Pages are read by rising lower bound, until none can hold a better one.
+        """
         width = self._vectors.shape[1]
         query = np.pad(query[:width], (0, max(width - len(query), 0)))
-        offset = float(query @ query) + self._sphere
+        point = query.astype(np.float64)
+        offset = float(point @ point) + self._sphere
+        may_round = self._is_whole and not offset < EXACT_IN_DOUBLES
+
+        def reach_of(score: float) -> float:
+            if not math.isfinite(4 * offset):
+                return math.inf
+            return math.sqrt(max(offset - 2.0 * score, 0)) + ROUNDING_MARGIN * math.sqrt(offset)
+
         best: list[tuple[float, int]] = []
-        queue, reach, kth_score = [(0.0, 0, 0.0)], math.inf, -math.inf
-        while queue and queue[0][0] <= reach and k > 0:
+        kth_score = math.nextafter(floor, -math.inf)
+        queue, reach = [(0.0, 0, 0.0)], reach_of(kth_score)
+        # A bound that overflowed to NaN exceeds nothing, and so rules nothing out.
+        while queue and not queue[0][0] > reach and k > 0:
             _, page, to_parent = heappop(queue)
             on_page = slice(self._pages[page], self._pages[page + 1])
             # The triangle inequality rules entries out by stored distances alone.
             lower_bounds = np.abs(self._to_parent[on_page] - to_parent) - self._radii[on_page]
-            entries = on_page.start + (lower_bounds <= reach).nonzero()[0]
-            scores = self._vectors.take(entries, axis=0) @ query
+            entries = on_page.start + (~(lower_bounds > reach)).nonzero()[0]
+            scores = self._vectors.take(entries, axis=0) @ point
             self.n_computed += len(entries)
             if self._children[on_page.start] >= 0:
-                distances = np.sqrt(np.maximum(offset - 2.0 * scores, 0))
-                lower_bounds = distances - self._radii[entries]
-                for visit in zip(lower_bounds.tolist(), self._children[entries].tolist(), distances.tolist()):
+                to_query = np.sqrt(np.maximum(offset - 2.0 * scores, 0))
+                lower_bounds = to_query - self._radii[entries]
+                for visit in zip(lower_bounds.tolist(), self._children[entries].tolist(), to_query.tolist()):
                     heappush(queue, visit)
-            elif (is_good := scores >= kth_score).any():
+                continue
+            if may_round:
+                scores, is_wide = scores.astype(object), ~(self._squares[entries] + point @ point < EXACT_IN_DOUBLES)
+                scores[is_wide] = _to_integers(self._stored[entries[is_wide]]) @ _to_integers(query)
+            if (is_good := scores >= kth_score).any():
                 hits = zip((-scores[is_good]).tolist(), self._ids[entries[is_good]].tolist())
                 best = sorted(best + [hit for hit in hits if hit[1] != skipped_id])[:k]
                 if len(best) == k:
-                    kth_score = -best[-1][0]
-                    reach = math.sqrt(max(offset - 2.0 * kth_score, 0)) + ROUNDING_MARGIN * math.sqrt(offset)
+                    kth_score, reach = -best[-1][0], reach_of(-best[-1][0])
         return [(vec_id, -negated) for negated, vec_id in best]
 
 
-def _partition(points: np.ndarray, members: np.ndarray, n_parts: int) -> list[np.ndarray]:
-    """Parts of equal size, cut again and again across the line between two distant members."""
-    if n_parts == 1:
-        return [members]
-    cloud = points[members]
-    one_end = cloud[_distances(cloud, cloud[0]).argmax()]
-    other_end = cloud[_distances(cloud, one_end).argmax()]
-    ordered, n_first = members[np.argsort(cloud @ (other_end - one_end), kind="stable")], n_parts // 2
-    cut = len(members) * n_first // n_parts
-    return _partition(points, ordered[:cut], n_first) + _partition(points, ordered[cut:], n_parts - n_first)
+def _search_shard(k: int, skip_own: bool, is_whole: bool, entries: pa.Table, block: pa.Table) -> pa.Table:
+    found = []
+    if len(entries):
+        tree, ids, floors = MetricTree(entries, is_whole), block["id"].to_pylist(), block["floor"].to_pylist()
+        for query_id, query, floor in zip(ids, padded_matrix(block["vector"]), floors):
+            for vec_id, score in tree.top(query, k, query_id if skip_own else None, floor):
+                found.append((query_id, vec_id, *(_sortable(int(score)) if is_whole else (score, None, None))))
+    return pa.Table.from_struct_array(pa.array(found, _HITS))
 
 
-def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(points - centre, axis=1)
+def _to_integers(values: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(values)
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    sizes, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
-    padded = np.zeros((len(sizes), sizes.max(initial=0)), values.dtype)
-    padded[owners(bounds_of(sizes)), ranges(sizes)] = values
-    return padded
+def _sortable(score: int) -> tuple[float, int | None, bytes | None]:
+    """The nearest double, the long if there is one, and bytes that order the integers which share that double."""
+    rough = float(max(min(score, sys.float_info.max), -sys.float_info.max))
+    n_bytes = 2 * sys.float_info.max_exp // 8 + 8
+    digits = score.to_bytes(n_bytes, signed=True) if abs(rough) >= EXACT_IN_DOUBLES else None
+    return rough, score if -(2**63) <= score < 2**63 else None, digits
 
 
 def _is_integral(rows: DataFrame, vector_col: str) -> bool:
@@ -201,5 +252,5 @@ def _is_integral(rows: DataFrame, vector_col: str) -> bool:
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = F.col(vector_col).cast("array<long>" if _is_integral(rows, vector_col) else "array<double>")
     named = rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
-    usable = named.where("id IS NOT NULL AND aggregate(vector, 0D, (total, x) -> total + double(x) * x) < pow(2, 62)")
+    usable = named.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))

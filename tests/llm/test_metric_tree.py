@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from stratafit.llm import metric_tree
 from stratafit.llm.jobs import search_embeddings
@@ -20,6 +21,7 @@ def best_of_all(vectors: dict[int, list], query_ids, k: int) -> list[tuple]:
     for query in query_ids:
         scores = {other: sum(a * b for a, b in zip(vectors[query], vector)) for other, vector in vectors.items()}
         ranked = sorted(scores.keys() - {query}, key=lambda other: (-scores[other], other))[:k]
+        scores = {other: score if -(2**63) <= score < 2**63 else None for other, score in scores.items()}
         expected += [(query, rank, other, scores[other]) for rank, other in enumerate(ranked, 1)]
     return expected
 
@@ -27,7 +29,8 @@ def best_of_all(vectors: dict[int, list], query_ids, k: int) -> list[tuple]:
 def test_the_job_with_ties_copies_and_unusable_vectors(spark, tmp_path):
     usable = {row["vec_id"]: row["embedding"] for row in sample_table("embeddings").to_pylist()}
     usable |= dict.fromkeys(range(1000, 1250), usable[0]) | {2000: [], 2100: [0.0] * 64, 2200: [3.0], -100: [-1.0] * 70}
-    unusable = {3000: None, 3100: [1.0, None], 3200: [math.nan], 3300: [math.inf], 3400: [1e30], None: [1.0]}
+    usable |= {3400: [2.0**100], 3401: [2.0**100, 1.0], 3500: [-(2.0**40), 2.0**-10]}
+    unusable = {3000: None, 3100: [1.0, None], 3200: [math.nan], 3300: [math.inf], None: [1.0]}
     ids, vectors = zip(*usable.items(), *unusable.items(), (0, usable[0]))
     table = pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float32())), "score": ids, "id": ids})
     pq.write_table(table, tmp_path / "embeddings.parquet")
@@ -44,6 +47,36 @@ def test_deep_trees_and_several_query_blocks_on_doubles(spark, monkeypatch):
     assert_same_rows(found, best_of_all(vectors, range(60), 5))
 
 
+def test_large_vectors_take_part_with_exact_scores(spark, tmp_path):
+    vectors = pa.array([[1, 0], [3e6, 0], [0.5, 0.5], [0, 3e6]], pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": [0, 1, 2, 100], "embedding": vectors}), tmp_path / "embeddings.parquet")
+    first = [(0, 1, 1, 3_000_000 * 2**20), (0, 2, 2, 2**19), (0, 3, 100, 0)]
+    second = [(100, 1, 2, 3_000_000 * 2**19), (100, 2, 0, 0), (100, 3, 1, 0)]
+    assert_same_rows(search_embeddings(spark, tmp_path), first + second)
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize(("kind", "large"), [("long", 2**62), ("double", 2**900)], ids=["longs", "doubles"])
+def test_scores_that_doubles_cannot_tell_apart_are_ranked_exactly(spark, kind, large):
+    vectors = {i: [sign * large, i % 7] for i, sign in enumerate([1, -1] * 15)} | {30: [1, 1], 31: [0, 0], 32: [-1, 2]}
+    typed = [(i, vector if kind == "long" else list(map(float, vector))) for i, vector in vectors.items()]
+    rows = small_table(spark, typed, f"vec_id long, embedding array<{kind}>")
+    index = MetricTreeIndex.build(rows, whole_numbers=True, page_size=2, shard_size=6)
+    assert_same_rows(index.search(rows, k=3), best_of_all(vectors, vectors, 3))
+
+
+def test_queries_skip_most_shards_of_clustered_vectors_and_a_pile_is_spread(spark, monkeypatch):
+    random, visits, visit = np.random.default_rng(2), [], MetricTreeIndex._visit
+    clustered = random.integers(-999, 999, (20, 16)).repeat(150, axis=0) + random.integers(-30, 30, (3000, 16))
+    vectors = dict(enumerate(clustered.tolist() + [[7] * 16] * 1500))
+    rows = small_table(spark, vectors.items(), "vec_id long, embedding array<int>")
+    index = MetricTreeIndex.build(rows, shard_size=75)
+    monkeypatch.setattr(MetricTreeIndex, "_visit", lambda *given: visits.append(given[-1].count()) or visit(*given))
+    assert_same_rows(index.search(rows.where("vec_id % 50 = 0"), k=10), best_of_all(vectors, range(0, 4500, 50), 10))
+    assert sum(visits) < 0.15 * 90 * index.regions.shards[-1]
+    assert index.entries.groupBy("shard").count().groupBy().max("count").first()[0] < 120
+
+
 def test_fewer_candidates_than_k(spark):
     rows = small_table(spark, [(1, [2]), (2, [-3])], "vec_id long, embedding array<int>")
     assert_same_rows(MetricTreeIndex.build(rows).search(rows, k=10), [(1, 1, 2, -6), (2, 1, 1, -6)])
