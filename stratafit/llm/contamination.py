@@ -25,14 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.llm.arrays import GOLDEN, bounds_of, odd_multipliers, ranges
+from stratafit.functions.arrays import GOLDEN, bounds_of, ranges
+from stratafit.llm.arrays import odd_multipliers
 from stratafit.llm.edit_hashing import fewest_edits, walk_keys, walks_for_recall
 from stratafit.llm.texts import NOT_ALPHANUMERIC, Words, by_blocks, fold_unicode, text_or_empty, unused_name
 from stratafit.operators.joins import lookup
 from stratafit.storage.scratch import compactly, materialize
 
 # An item is looked for with the largest window that it fills; one beyond `LONGEST_PIECE` words in equal pieces.
-WINDOW_SIZES = (2, 3, 4, 5, 6, 8, 10, 12, 15, 18, 22, 27, 33, 40, 48, 58)
+WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 18, 22, 27, 33, 40, 48, 58)
 LONGEST_PIECE = 68
 WINDOWS_PER_STEP = 256
 SEARCH_BLOCK_BYTES = 2**21
@@ -48,13 +49,14 @@ class Decontaminator:
     Edits insert, delete or replace a word. Words are runs of letters and digits, or single
     ideographs, so case, punctuation and spacing do not matter. Verbatim copies are always found and
     no false match is reported. Walks are repeated until, in a simulation, `recall` of the copies
-    with the most edits allowed are found. Items of fewer than `min_words` words would match by
-    chance, and are ignored like null ones. One pass indexes about `bytes_per_pass` of item text.
+    with the most edits allowed are found. Items of fewer than `min_edited_words` words must be
+    there verbatim, and only an item without any word is never found. One pass indexes about
+    `bytes_per_pass` of item text.
     """
 
     max_edit_share: float = 0.2
     recall: float = 0.99
-    min_words: int = 5
+    min_edited_words: int = 5
     bytes_per_pass: int = 2**21
 
     def flag(
@@ -64,7 +66,8 @@ class Decontaminator:
 
         `benchmark` has an integer `item_id` and `text`; its repeated rows count once, and equal texts
         under several ids are all listed. The list is empty for a null or empty text and for an empty
-        benchmark. Every row is searched by itself, repeated or not, over its whole text.
+        benchmark. Every row is searched by itself, repeated or not, over its whole text, however
+        long. A table without rows gives no rows.
         """
         items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text")).distinct()
         [n_bytes] = items.agg(F.sum(F.octet_length("text"))).first()
@@ -81,10 +84,11 @@ class Decontaminator:
             flagged = _search_in_passes(docs, text, map(search, range(n_passes)), found)
         return flagged.withColumn(output_col, F.sort_array(found)).drop(found)
 
-    def drop(self, docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-        """Keep, unchanged, the rows that hold no item."""
+    def drop(self, docs: DataFrame, benchmark: DataFrame, text_col: str = "text", min_item_words: int = 1) -> DataFrame:
+        """Keep, unchanged, the rows that hold no item of at least that many words."""
         found = unused_name()
-        return self.flag(docs, benchmark, text_col, found).where(F.size(found) == 0).drop(found)
+        is_contaminated = F.exists(found, lambda match: match["item_words"] >= min_item_words)
+        return self.flag(docs, benchmark, text_col, found).where(~is_contaminated).drop(found)
 
 
 def _search_in_passes(
@@ -112,8 +116,9 @@ class _ItemIndex:
         self._ids, self._words, self._bounds = items["item_id"].to_pylist(), words.hashes, words.bounds
         self._sizes = np.diff(words.bounds)
         self._allowed = np.floor(self._sizes * settings.max_edit_share + 1e-9).astype(np.int64)
+        self._allowed *= self._sizes >= settings.min_edited_words
         by_window = defaultdict(list)
-        for item in np.flatnonzero(self._sizes >= max(settings.min_words, WINDOW_SIZES[0])):
+        for item in np.flatnonzero(self._sizes):
             n_pieces = math.ceil(self._sizes[item] / LONGEST_PIECE)
             # However the edits fall, one of the pieces gets no more than its share of them.
             step, edits = self._sizes[item] // n_pieces, self._allowed[item] // n_pieces
@@ -156,7 +161,7 @@ class _KeyTable:
         self._size, self._edits = size, int(edits.max())
         self._walks = range(walks_for_recall(size, self._edits, recall))
         windows = items.hashes[(items.bounds[self._items] + self._offsets)[:, None] + np.arange(size)]
-        self._pairs = _Bitmap(_pair_hashes(windows.T).ravel())
+        self._pairs = _Bitmap((_pair_hashes(windows.T) if size > 1 else windows).ravel())
         steps = np.array_split(windows, math.ceil(len(windows) / WINDOWS_PER_STEP))
         keys = np.concatenate([walk_keys(step, self._walks) for step in steps], axis=1).ravel()
         order = np.argsort(keys)
@@ -164,8 +169,9 @@ class _KeyTable:
 
     def collisions(self, words: np.ndarray, pairs: np.ndarray) -> Iterator[np.ndarray]:
         """Items that share a key with some window, above the word at which each would then begin."""
-        n_known = np.concatenate([[0], np.cumsum(self._pairs.may_hold(pairs), dtype=np.int32)], dtype=np.int32)
-        n_pairs = self._size - 1
+        # A window of one word has no pair, so the word stands in for it.
+        is_known, n_pairs = self._pairs.may_hold(pairs if self._size > 1 else words), max(self._size - 1, 1)
+        n_known = np.concatenate([[0], np.cumsum(is_known, dtype=np.int32)], dtype=np.int32)
         starts = np.flatnonzero(n_known[n_pairs:] - n_known[:-n_pairs] >= n_pairs - 2 * self._edits)
         for first in range(0, len(starts), WINDOWS_PER_STEP):
             some = starts[first : first + WINDOWS_PER_STEP]

@@ -66,8 +66,18 @@ def test_odd_rows_spelling_and_scripts(spark, without_broadcast, bytes_per_pass)
     items = benchmark(spark, [(1, question), (1, question), (2, question), (None, ideographs), (3, None), (4, "x")])
     respelled = "WHICH river—flows through\nthe “élysée” quarter"
     texts = [*ODD_TEXTS, "Which river flows through", "the Élysée quarter?", f"问：{ideographs}？", respelled, respelled]
-    docs = documents(spark, [*texts, "the river " * 300_000 + question], "matches", "item_id")
+    docs = documents(spark, [*texts, "the river " * 300_000 + question], "matches", "item_id", "_salt", "_salts")
     found = [[match["item_id"] for match in row["matches"]] for row in by_id(operator.flag(docs, items))]
-    assert found == [[]] * 9 + [[None], [1, 2], [1, 2], [1, 2]]
-    assert by_id(operator.drop(docs, items)) == by_id(docs)[:9]
+    assert found == [[4] if text == "x" else [] for text in texts[:9]] + [[None], [1, 2], [1, 2], [1, 2]]
+    assert by_id(operator.drop(docs, items)) == [row for row in by_id(docs)[:9] if row["text"] != "x"]
+    assert by_id(operator.drop(docs, items, min_item_words=2)) == by_id(docs)[:9]
     assert operator.drop(docs, items.limit(0)).count() == 13
+
+
+def test_short_items_are_found_verbatim_and_only_so(spark):
+    items = ["Who painted Guernica first?", "Name three rivers", "Define entropy", "Xylophone", "?!"]
+    texts = [f"Well... {item.upper()} And so on." for item in items] + items
+    texts += ["Who painted Guernica last?", "Name three long rivers", "entropy define", "Xylophones"]
+    flagged = Decontaminator(max_edit_share=0.5).flag(documents(spark, texts), benchmark(spark, enumerate(items)))
+    verbatim = [[{"item_id": number, "item_words": 4 - number, "edits": 0}] for number in range(4)]
+    assert [row["matches"] for row in by_id(flagged)] == [*verbatim, []] * 2 + [[]] * 4
