@@ -10,37 +10,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-# Common given names: female and male ones in Latin, Cyrillic and Greek script.
-GIVEN_NAMES = (
-    """alice amelia ana anna barbara camille carmen charlotte claire claudia elena elizabeth emily emma fatima hannah
-    helen isabel jane jennifer jessica julia karen laura linda lisa lucia maria marie mary olivia patricia priya
-    sabine sarah sofia sophie susan ursula""".split(),
-    """ahmed alejandro andrew antonio carlos charles christopher daniel david diego george hans jacques james javier
-    jean john jose joseph juan klaus louis luis matthew michael miguel mohammed paul peter pierre rahul richard
-    robert stefan steven thomas william wolfgang""".split(),
-    "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия".split(),
-    "александр алексей андрей владимир дмитрий иван михаил николай павел сергей".split(),
-    "αικατερίνη βασιλική γεωργία δήμητρα ελένη μαρία σοφία".split(),
-    "βασίλης γιάννης γιώργος δημήτρης κώστας νίκος χρήστος".split(),
+from stratafit.llm.names import CAPITALISED, PAIR_CUE, TITLE_CUE, Names, find_names
+
+# What the detector reports of a text: its mentions, and the fields of its `Names`.
+FINDINGS = pa.struct(
+    {
+        "mentions": pa.list_(pa.struct(dict(start=pa.int32(), end=pa.int32(), kind=pa.string(), value=pa.string()))),
+        "parts": pa.list_(pa.struct(dict(word=pa.string(), role=pa.string(), evidence=pa.int32()))),
+        "announced": pa.list_(pa.struct(dict(pair=pa.int64(), words=pa.list_(pa.string())))),
+        "pairs": pa.list_(pa.int64()),
+    }
 )
-NAME_POOL = {name: pool for pool in GIVEN_NAMES for name in pool}
-
-# Forms of address and introductions that announce a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Madame Monsieur Señor Señora".split()
-INTRODUCTIONS = ("my name is", "ich heiße", "mein Name ist", "je m'appelle", "me llamo", "меня зовут")
-
-# Endings of names that show the bearer's gender. They are no part of the entity, and so are kept.
-_GENDERED_STEM = regex.compile(r"(?i)(.{2,}?)(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|[oe]va?|sk[ia]|(?<=...)[aoаяα])?")
-
-_CAPITALISED = r"\p{Lu}(?:'\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
-_GIVEN = "|".join(name.title() for name in NAME_POOL)
-_TITLE = rf"(?:(?:{'|'.join(TITLES)})\.?|(?i:{'|'.join(INTRODUCTIONS)}))"
-_NAME_CUE = rf"(?:{_TITLE}|{_GIVEN}) \p{{Lu}}"
-_NAME = regex.compile(
-    rf"\b(?:(?:{_TITLE} )+(?P<part>{_CAPITALISED})(?: (?:\p{{Lu}}\. )?(?P<part>{_CAPITALISED}))?"
-    rf"|(?:(?P<part>{_GIVEN}) ){{1,3}}(?:\p{{Lu}}\. )?(?!(?P=part)\b)(?P<part>{_CAPITALISED}))"
-)
-_WORD = regex.compile(r"\b\p{Lu}(?:'\p{Lu})?\p{L}*(?:-\p{Lu}\p{L}+)?")
+
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 # The digits of a card do not begin inside a word, a decimal or an international phone number.
 _CARD = (
@@ -49,7 +30,7 @@ _CARD = (
 )
 
 # The name of a street beside a house number, as written in English, French, Spanish and German.
-_STREET_NAME = rf"(?P<value>{_CAPITALISED}(?: {_CAPITALISED}){{0,2}})"
+_STREET_NAME = rf"(?P<value>{CAPITALISED}(?: {CAPITALISED}){{0,2}})"
 _HOUSE = r"[0-9]{1,5}[A-Za-z]?\b"
 _STREET = (
     rf"\b(?:{_HOUSE} {_STREET_NAME} (?:Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd|Terrace)\b"
@@ -154,24 +135,39 @@ _RECOGNISERS = (
         r"(?<![\w+-])(?:(?:\+?1[ .-]?)?(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4})"
         r"|\+(?:[17]|[0-9]{3}(?=[ .(-])|[0-9]{2})[ .-]?(?P<value>\(?[0-9](?:\)?[ .-]?[0-9]){6,11}))(?!\w)",
     ),
+    # Without a plus sign or punctuation, a number counts only if it is not one of a row of numbers.
+    _Recogniser(
+        "phone",
+        r"[0-9]{3} [0-9]{4}|0[1-9]([ .][0-9]{2}){4}",
+        r"(?<![\w+-]|[0-9][ .,])(?P<value>[2-9][0-9]{2} [0-9]{3} [0-9]{4}|0[1-9][0-9]{1,3} [0-9]{3,4} [0-9]{4}"
+        r"|0[1-9](?:[ .][0-9]{2}){4})(?!\w|[ .,][0-9])",
+    ),
     _Recogniser("street", r"[0-9][A-Za-z]?,? (\p{Lu}|rue|ave|bou)|(?i:calle|avenida) |[e.] [0-9]", _STREET, str.lower),
 )
 
 
+def detect(texts: pa.Array) -> pa.Array:
+    """The findings in each text, null where there are none. Only texts with a cue are searched in Python."""
+    may_name = pc.or_(*(pc.match_substring_regex(texts, cue) for cue in (TITLE_CUE, PAIR_CUE))).to_pylist()
+    names = (find_names(text.as_py()) if is_cued else Names([], [], []) for text, is_cued in zip(texts, may_name))
+    findings = ((mentions, *found) for mentions, found in zip(find_mentions(texts), names))
+    return pa.array([found if any(found) else None for found in findings], FINDINGS)
+
+
 def find_mentions(texts: pa.Array) -> list[list[Mention]]:
-    """The entities of each text, in order and without overlaps. Only texts with a cue are searched in Python."""
-    cues = [*(recogniser.cue for recogniser in _RECOGNISERS), _NAME_CUE]
+    """The entities of each text other than names, in order and without overlaps."""
+    cues = [recogniser.cue for recogniser in _RECOGNISERS]
     suspects = np.flatnonzero(pc.match_substring_regex(texts, "|".join(f"(?:{cue})" for cue in cues)))
     suspected = texts.take(suspects)
     cued = zip(*(pc.match_substring_regex(suspected, cue).to_pylist() for cue in cues))
     found: list[list[Mention]] = [[] for _ in range(len(texts))]
-    for row, text, (*has_cues, has_name_cue) in zip(suspects, suspected.to_pylist(), cued):
+    for row, text, has_cues in zip(suspects, suspected.to_pylist(), cued):
         for recogniser, has_cue in zip(_RECOGNISERS, has_cues):
             if has_cue:
                 mentions = list(_matches(recogniser, text))
                 found[row] += mentions
                 text = splice(text, [(start, end, "\0" * (end - start)) for start, end, *_ in mentions])
-        found[row] = sorted([*found[row], *(_names(text) if has_name_cue else ())])
+        found[row].sort()
     return found
 
 
@@ -191,14 +187,3 @@ def _matches(recogniser: _Recogniser, text: str) -> Iterator[Mention]:
         if is_valid:
             yield Mention(*match.span("value"), recogniser.kind, value)
         position = match.end() if is_valid else match.start() + 1
-
-
-def _names(text: str) -> Iterator[Mention]:
-    """Every capitalised use of a word that is part of a full or titled name somewhere in the text."""
-    parts = {part.lower() for match in _NAME.finditer(text) for part in match.captures("part")}
-    for word in _WORD.finditer(text) if parts else ():
-        if word[0].lower() in parts and word[0].lower() in NAME_POOL:
-            yield Mention(*word.span(), "given_name", word[0].lower())
-        elif word[0].lower() in parts:
-            stem = _GENDERED_STEM.fullmatch(word[0])[1]
-            yield Mention(word.start(), word.start() + len(stem), "name", stem.lower())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from stratafit.storage.files import child
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.stratafit.surrogates.secret"
-TRIAL_KEY = "for trials only"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,8 +33,8 @@ def load_codec(ranks_file: str = "") -> BytePairCodec:
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    """The session's key for surrogates. Whoever knows the key can test guesses at the originals."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
-    if not key:
-        warnings.warn(f"Surrogates use a public trial key; set {SURROGATE_KEY_SETTING} for real data.", stacklevel=2)
-    return (key or TRIAL_KEY).encode()
+    """The session's key for surrogates, drawn at random if none is set. Whoever knows it can test guesses."""
+    if not spark.conf.get(SURROGATE_KEY_SETTING, None):
+        warnings.warn(f"Set {SURROGATE_KEY_SETTING} if other runs are to give the same surrogates.", stacklevel=2)
+        spark.conf.set(SURROGATE_KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(SURROGATE_KEY_SETTING).encode()

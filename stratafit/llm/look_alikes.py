@@ -7,10 +7,13 @@ import string
 import unicodedata
 from random import Random
 
-from stratafit.llm.entities import NAME_POOL, alphanumerics, iban_remainder, luhn_remainder
+from stratafit.llm.entities import alphanumerics, iban_remainder, luhn_remainder
+from stratafit.llm.names import GIVEN_NAMES
 
 # After this many collisions a format counts as used up, and every further draw is one character longer.
 DRAWS_IN_FORMAT = 8
+# A given name draws this often from the listed ones, and after that a blend of them.
+DRAWS_FROM_LIST = 3
 
 # Characters that may stand for each other: digits, then vowels and consonants in Latin, Cyrillic and Greek.
 _ALPHABETS = (
@@ -24,13 +27,11 @@ _HEX_DIGITS = "0123456789abcdef"
 _OCTETS_BY_WIDTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 
 
-def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """A value of the same kind and shape, fixed by the key. Each attempt gives another."""
-    if kind == "given_name":
-        # A keyed cycle through the names of one gender and script: one to one, and no name stays.
-        cycle = sorted(NAME_POOL[value], key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        return cycle[cycle.index(value) - 1]
+def draw(key: bytes, kind: str, value: str, role: str | None, attempt: int) -> str:
+    """A value of the same kind and shape, or a given name of the same gender and script. Each attempt gives another."""
     random = Random(hmac.digest(key, f"{kind}:{attempt}:{value}".encode(), "sha256"))
+    if peers := [name for name in GIVEN_NAMES.get(role, ()) if _script(name) == _script(value)]:
+        return _given_name(peers, attempt // DRAWS_FROM_LIST, random)
     extension = (alphanumerics(value)[-1:] or "x") * (attempt + 1 - DRAWS_IN_FORMAT)
     return _DRAWERS.get(kind, _scramble)(value, random) + _scramble(extension, random)
 
@@ -42,6 +43,21 @@ def restyle(mention: str, surrogate: str) -> str:
     return styled + _same_case("".join(supply), mention)
 
 
+def restyle_name(mention: str, surrogate: str) -> str:
+    """Write a name in capitals if the mention is, and else with a capital first."""
+    return surrogate.upper() if mention.isupper() else surrogate.title()
+
+
+def _script(word: str) -> str:
+    return unicodedata.name(word[0], "").partition(" ")[0]
+
+
+def _given_name(peers: list[str], n_blends: int, random: Random) -> str:
+    """The end of one name, which shows its gender, after the beginnings of others."""
+    last, *others = random.choices(peers, k=1 + n_blends)
+    return "".join(name[: random.randint(2, 4)] for name in others) + last[-random.randint(3, 4) if others else 0 :]
+
+
 def _same_case(new: str, old: str) -> str:
     return new.upper() if old.isupper() else new
 

@@ -1,5 +1,8 @@
 """Replacing personal data with keyed surrogates, consistently across a whole corpus.
 
+The detector reads the corpus once and stores only what it finds, under each text's digest. Names
+that any text announces are then joined with the capitalised word pairs of all the others.
+
 Every distinct entity draws a look-alike. Spark checks the draws against each other and against
 all real entities of the corpus, and those that collide draw again. So one entity has one surrogate
 wherever and however it is written, and two entities never share one. Only the documents that
@@ -14,75 +17,107 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from stratafit.llm.entities import find_mentions, splice
-from stratafit.llm.look_alikes import draw, restyle
+from stratafit.llm.entities import FINDINGS, detect, splice
+from stratafit.llm.look_alikes import draw, restyle, restyle_name
+from stratafit.llm.names import FAMILY, WORD
 from stratafit.llm.texts import by_blocks, text_or_empty, unused_name
 from stratafit.operators.joins import lookup
+from stratafit.operators.marks import split_by_marks
 from stratafit.storage.scratch import compactly, materialize
 
 SEARCH_BLOCK_BYTES = 2**23
 
-_MENTIONS = "array<struct<start: int, end: int, kind: string, value: string>>"
-_ARROW_MENTION = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "value": pa.string()})
+# Endings of family names that show the bearer's gender. They are no part of the entity, and so are kept.
+_STEM_AND_ENDING = r"^(.{2,}?)((?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|[oe]va?|sk[ia]|(?<=...)[aoаяα])?)$"
 
 
 def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text", output_col: str = "replaced") -> DataFrame:
     """Rewrite each text, and add the kinds of entity replaced in it, in order, replacing any column of that name.
 
     Surrogates keep the type, script, separators, case and check digits of the original, and names
-    their gender. The same key and corpus give the same surrogates. Texts without entities, null
-    and empty ones included, are untouched, as are all other columns. Repeated rows stay repeated.
+    their gender. The same key and corpus give the same surrogates. Texts are searched whole, however
+    long. Those without entities, null and empty ones included, are untouched, as are all other
+    columns. Repeated rows stay repeated, and a table without rows gives no rows.
     """
-    mentions, row, edits = unused_name(), unused_name(), unused_name()
-    detect = by_blocks(docs.sparkSession, _detect, _MENTIONS, SEARCH_BLOCK_BYTES)
-    searched = docs.withColumn(mentions, detect(text_or_empty(text_col)))
-    affected = materialize(searched.where(F.size(mentions) > 0).withColumn(row, F.monotonically_increasing_id()))
-
-    found = affected.select(row, F.inline(mentions))
-    assigned = lookup(found, assign_surrogates(found, key), ["kind", "value"])
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate")))
-    rewrite = F.arrow_udf(_rewrite, "string").asNondeterministic()
-    rewritten = affected.join(assigned.groupBy(row).agg(in_order.alias(edits)), row).withColumns(
-        {text_col: rewrite(text_or_empty(text_col), edits), output_col: F.col(edits)["kind"]}
+    text, digest, edits = text_or_empty(text_col), unused_name(), unused_name()
+    # The short hash is cheap enough to take of every text again, and the long one makes sure.
+    identity = F.struct(F.xxhash64(text).alias("short"), F.unhex(F.sha2(text, 256)).alias("long"))
+    detector = by_blocks(docs.sparkSession, detect, from_arrow_type(FINDINGS), SEARCH_BLOCK_BYTES)
+    searched = docs.select(F.col(text_col), detector(text).alias(edits)).where(F.col(edits).isNotNull())
+    findings = materialize(searched.select(identity.alias("text"), f"{edits}.*"))
+
+    spans = findings.select("text", F.inline("mentions"))
+    entities = materialize(compactly(spans.unionByName(_name_words(findings), allowMissingColumns=True).distinct()))
+    assigned = lookup(entities, assign_surrogates(entities, key), ["kind", "value"])
+    edit = F.struct("start", "end", "kind", "word", F.concat_ws("", "surrogate", "ending").alias("surrogate"))
+    by_text = assigned.groupBy(F.col("text").alias(digest)).agg(F.collect_list(edit).alias(edits))
+    by_text = materialize(compactly(by_text))
+
+    suspects, others = split_by_marks(docs, [F.xxhash64(text)], by_text.select(F.col(digest)["short"].alias("short")))
+    joined = lookup(suspects.withColumn(digest, identity), by_text, digest)
+    rewrite = F.arrow_udf(_rewrite, "text string, kinds array<string>").asNondeterministic()
+    rewritten = joined.withColumn(edits, rewrite(text, edits)).withColumns(
+        {text_col: F.coalesce(F.col(edits)["text"], text_col), output_col: F.col(edits)["kinds"]}
     )
-    untouched = searched.where(F.size(mentions) == 0).withColumn(output_col, F.array().cast("array<string>"))
-    return untouched.unionByName(rewritten.drop(row, edits)).drop(mentions)
+    return others.withColumn(output_col, F.array().cast("array<string>")).unionByName(rewritten.drop(digest, edits))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Give each distinct (`kind`, `value`) a `surrogate` that is no other's, and no real entity of that kind.
 
-    Of entities that draw the same one, the smallest value keeps it. Given names are the exception
-    to the second rule: they are permuted among themselves, as a large corpus holds them all.
+    A name's `role` says what sort of name to draw. Of entities that draw the same one, the smallest value keeps it.
     """
 
     @F.arrow_udf("string")
-    def drawn(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
-        requests = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
+    def drawn(kinds: pa.Array, values: pa.Array, roles: pa.Array, attempts: pa.Array) -> pa.Array:
+        requests = zip(*(column.to_pylist() for column in (kinds, values, roles, attempts)))
         return pa.array([draw(key, *request) for request in requests], pa.string())
 
-    pending = real = materialize(compactly(entities.select("kind", "value").distinct()))
-    taken, settled = real.where("kind != 'given_name'").toDF("kind", "surrogate"), []
+    pending = real = materialize(compactly(entities.groupBy("kind", "value").agg(F.max("role").alias("role"))))
+    taken, settled = real.selectExpr("kind", "value AS surrogate"), []
     for attempt in count():
-        claims = pending.withColumn("surrogate", drawn("kind", "value", F.lit(attempt)))
+        claims = pending.withColumn("surrogate", drawn("kind", "value", "role", F.lit(attempt)))
         rivals = claims.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
-        judged = rivals.agg(F.expr("sort_array(collect_list(value)) claimants"), F.expr("count(value) = count(*) free"))
-        judged = judged.selectExpr("*", "posexplode(claimants) AS (place, value)")
-        judged = materialize(compactly(judged.selectExpr("kind", "value", "surrogate", "free AND place = 0 AS won")))
-        settled.append(judged.where("won").drop("won"))
-        pending, taken = judged.where("NOT won").select("kind", "value"), taken.union(settled[-1].drop("value"))
+        # A surrogate that is taken has a claimant without a value, which sorts first.
+        judged = rivals.agg(F.expr("sort_array(collect_list(struct(value, role))) AS claimants"))
+        judged = judged.selectExpr("kind", "surrogate", "posexplode(claimants) AS (place, claim)")
+        judged = materialize(compactly(judged.select("kind", "surrogate", "place", "claim.*").dropna(subset="value")))
+        settled.append(judged.where("place = 0").select("kind", "value", "surrogate"))
+        pending, taken = judged.where("place > 0").select(real.columns), taken.union(settled[-1].drop("value"))
         if pending.isEmpty():
             return reduce(DataFrame.union, settled)
 
 
-def _detect(texts: pa.Array) -> pa.Array:
-    return pa.array(find_mentions(texts), pa.list_(_ARROW_MENTION))
+def _name_words(findings: DataFrame) -> DataFrame:
+    """The words that are names in each text. A word has one role in all texts: that with the best evidence."""
+    parts = findings.select("text", F.inline("parts"))
+    announced = materialize(compactly(findings.select(F.inline("announced")).distinct()))
+    repeats = lookup(findings.selectExpr("text", "explode(pairs) AS pair"), announced, "pair", "inner")
+    words = parts.select("text", "word").union(repeats.selectExpr("text", "explode(words)"))
+
+    votes = parts.groupBy("word", "role", "evidence").count()
+    roles = votes.groupBy("word").agg(F.expr("max(struct(evidence, count, role)).role AS role"))
+    ending = F.when(F.col("role") == FAMILY, F.regexp_extract("word", _STEM_AND_ENDING, 2)).otherwise("")
+    lexicon = roles.withColumn("ending", ending).selectExpr(
+        "*", "'name' AS kind", "left(word, length(word) - length(ending)) AS value"
+    )
+    return lookup(words, materialize(compactly(lexicon)), "word")
 
 
 def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
-    rewritten = []
-    for text, changes in zip(texts.to_pylist(), edits.to_pylist()):
-        spans = [(change["start"], change["end"], change["surrogate"]) for change in changes]
-        rewritten.append(splice(text, [(start, end, restyle(text[start:end], new)) for start, end, new in spans]))
-    return pa.array(rewritten, pa.string())
+    rows = zip(texts, edits.to_pylist())
+    rewritten = [_edited(text.as_py(), changes) if changes else (None, []) for text, changes in rows]
+    return pa.array(rewritten, pa.struct({"text": pa.string(), "kinds": pa.list_(pa.string())}))
+
+
+def _edited(text: str, changes: list[dict]) -> tuple[str, list[str]]:
+    """Replace the entities at their places, and outside these every capitalised use of a word of a name."""
+    names = {change["word"]: change["surrogate"] for change in changes if change["word"]}
+    placed = sorted((c["start"], c["end"], c["surrogate"], c["kind"]) for c in changes if not c["word"])
+    spans = [(start, end, restyle(text[start:end], surrogate), kind) for start, end, surrogate, kind in placed]
+    rest = splice(text, [(start, end, "\0" * (end - start)) for start, end, *_ in spans]) if names else ""
+    uses = (word for word in WORD.finditer(rest) if word[0].lower() in names)
+    spans = sorted([*spans, *((*word.span(), restyle_name(word[0], names[word[0].lower()]), "name") for word in uses)])
+    return splice(text, [span[:3] for span in spans]), [kind for *_, kind in spans]
