@@ -11,7 +11,7 @@ from stratafit.llm.filter_audit import audit_orders
 from stratafit.llm.inputs import load_codec, read_corpus_table, read_documents, surrogate_key
 from stratafit.llm.language_model import LanguageModel
 from stratafit.llm.languages import LanguageMixture
-from stratafit.llm.license_texts import common_license_templates
+from stratafit.llm.license_texts import common_license_templates, read_license_folder
 from stratafit.llm.licenses import LicenseScanner
 from stratafit.llm.metric_tree import MetricTreeIndex
 from stratafit.llm.minhash import ShingleSimilarity
@@ -69,9 +69,11 @@ def search_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_spa
 
     Components are first rounded down to 1024ths, which makes scores integers and ties exact.
     """
-    fixed_point = "transform(embedding, x -> if(abs(x) < 1e12, floor(1024 * double(x)), NULL)) AS embedding"
+    # `floor` gives a long, so it is kept from the doubles that are whole anyway and may exceed one.
+    fixed_point = "transform(embedding, x -> if(abs(x) < 1e15, floor(1024 * double(x)), 1024 * double(x))) AS embedding"
     vectors = read_corpus_table(spark, data_dir, "embeddings").selectExpr("vec_id", fixed_point)
-    return MetricTreeIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_spacing == 0), k)
+    queries = vectors.where(F.col("vec_id") % query_spacing == 0)
+    return MetricTreeIndex.build(vectors, whole_numbers=True).search(queries, k)
 
 
 def rate_quality(spark: SparkSession, data_dir: str, passing_score: float = 0.3) -> DataFrame:
@@ -89,10 +91,14 @@ def rate_quality(spark: SparkSession, data_dir: str, passing_score: float = 0.3)
     return rated.withColumn("predicted", (F.col("score") >= passing_score).cast("int"))
 
 
-def scan_licenses(spark: SparkSession, data_dir: str, min_containment: float = 0.8) -> DataFrame:
-    """List the common licences that each document declares or quotes."""
-    docs = read_documents(spark, data_dir)
-    return LicenseScanner(min_containment).scan(docs, common_license_templates(spark))
+def scan_licenses(
+    spark: SparkSession, data_dir: str, min_containment: float = 0.8, templates_dir: str = ""
+) -> DataFrame:
+    """List the licences that each document declares or quotes: the common ones, and those in a folder of texts."""
+    templates = common_license_templates(spark)
+    if templates_dir:
+        templates = templates.union(read_license_folder(spark, templates_dir))
+    return LicenseScanner(min_containment).scan(read_documents(spark, data_dir), templates)
 
 
 def find_contamination(spark: SparkSession, data_dir: str, max_edit_share: float = 0.2) -> DataFrame:

@@ -4,7 +4,9 @@ Documents are cut into half-overlapping windows of word shingles, and templates
 every offset. MinHash bands of the windows retrieve the templates that a document may quote, and
 the exact share of a template's shingles that the document contains decides.
 
-A window that shares no shingle with any template cannot collide with one, so it is not hashed.
+Shingles that no template has cannot collide, and a Bloom filter of bounded size takes them out of the
+windows. That leaves most windows too small to matter, and makes a notice's windows the same wherever it
+stands, so each is hashed once. The plan is the same for ten templates and for thousands.
 """
 
 from __future__ import annotations
@@ -17,14 +19,20 @@ from pyspark.sql import functions as F
 from stratafit.llm.banding import Banding
 from stratafit.llm.texts import text_or_empty
 from stratafit.operators.joins import lookup
-from stratafit.storage.scratch import materialize
+from stratafit.session import task_count
+from stratafit.storage.scratch import compactly, materialize
 
-# Up to this many template shingles, they and their bands are shipped to every task. Beyond it all
-# windows are hashed and joined by shuffle, with the same result.
-MAX_SHIPPED_SHINGLES = 20_000
+# The filter has a 64-bit word per template shingle, up to this many. Beyond that it lets more other shingles through.
+MAX_FILTER_WORDS = 2**16
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0)"
 
+# A match gives way to a better supported one of another licence, unless most of what sets it apart is there too.
+_SUPPORT = "2 * size({0}.held) - size({0}.wanted)"
+_IS_DISPLACED = f"""exists(matches, rival -> rival.license <> match.license
+    AND {_SUPPORT.format("rival")} > {_SUPPORT.format("match")}
+    AND 2 * size(array_except(match.held, rival.wanted)) <= size(array_except(match.wanted, rival.wanted)))"""
+
 
 @dataclass(frozen=True)
 class LicenseScanner:
@@ -33,6 +41,10 @@ class LicenseScanner:
     Words are runs of letters and digits in lower case. A window is `2 * stride` shingles long. If
     a document quotes `stride + 1` shingles of a template in a row, or all of a shorter one, some
     window holds them all, and the bands miss it with at most `miss_probability`.
+
+    Many licences share most of their wording. So a match is dropped if one of another licence has
+    more shingles found than it, net of those missing, and the document holds at most half of the
+    shingles that only the dropped one has.
     """
 
     min_containment: float = 0.8
@@ -45,35 +57,30 @@ class LicenseScanner:
         """One row per id and `license` found, with the best `containment` among that licence's templates.
 
         `templates` has the columns `license` and `text`; those with a null or with fewer words than
-        a shingle are ignored. Null and empty texts match nothing. Each row is verified by itself,
-        and rows that share an id, null included, are reported together. Other columns are ignored.
+        a shingle are ignored. Texts are searched whole, however long, and null and empty ones match
+        nothing. Licences that tie are all reported. Each row is verified by itself, and rows that
+        share an id, null included, are reported together. Other columns are ignored, and a table
+        without rows gives no rows.
         """
         known = templates.select("license", "text").dropna().where(f"size({_WORDS}) >= {self.shingle_words}")
-        known = materialize(
+        known = _stored(
             known.distinct().selectExpr("xxhash64(license, text) AS template", "license", f"{self._shingles} AS run")
         )
-        vocabulary = known.selectExpr("explode(run)").limit(MAX_SHIPPED_SHINGLES + 1).collect()
-        is_small = len(vocabulary) <= MAX_SHIPPED_SHINGLES
-        listed = ", ".join({f"{shingle}L" for [shingle] in vocabulary}) or "NULL"
-
         texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-        touched = texts.selectExpr("id", f"inline({self._windows(f'run[i] IN ({listed})' if is_small else 'true')})")
-        touched = materialize(touched.where("size(windows) > 0").withColumn("row", F.monotonically_increasing_id()))
-
-        all_bands = {self.banding(size) for size in range(1, 2 * self.stride + 1)}
-        widest = {max(other for other in all_bands if other.band_size == bands.band_size) for bands in all_bands}
-        probes = touched.selectExpr("row", "explode(windows) AS window")
-        probes = probes.selectExpr("row", f"explode({self._band_keys(sorted(widest))}) AS band")
-        index = self._index(known)
-        collisions = probes.join(F.broadcast(index), "band") if is_small else lookup(probes, index, "band", "inner")
-
-        candidates = collisions.groupBy("row").agg(F.collect_set("template").alias("templates"))
-        pairs = touched.join(candidates, "row").selectExpr("id", "shingles", "explode(templates) AS template")
-        checked = lookup(pairs, known, "template", "inner").selectExpr(
-            "id", "license", "size(array_intersect(run, shingles)) / size(array_distinct(run)) AS containment"
-        )
-        matches = checked.where(F.col("containment") >= self.min_containment)
-        return matches.groupBy(F.col("id").alias(id_col), "license").agg(F.max("containment").alias("containment"))
+        touched = texts.selectExpr("id", f"inline({self._windows(known)})").where("size(windows) > 0")
+        touched = materialize(touched.selectExpr("*", "xxhash64(shingles, windows) AS trace"))
+
+        # Documents that leave the same trace are verified together.
+        traces = _stored(touched.groupBy("trace", "shingles", "windows").agg(F.expr("count(*) AS n")))
+        pairs = self._candidates(traces, known).join(traces.select("trace", "shingles"), "trace")
+        wanted = known.selectExpr("template", "license", "array_distinct(run) AS wanted")
+        checked = lookup(pairs, wanted, "template", "inner").selectExpr("*", "array_intersect(wanted, shingles) held")
+        matches = checked.where(F.expr("size(held) / size(wanted)") >= self.min_containment).groupBy("trace")
+        rivals = matches.agg(F.expr("collect_list(struct(license, held, wanted)) AS matches"))
+        standing = rivals.selectExpr("trace", f"inline(filter(matches, match -> NOT {_IS_DISPLACED}))")
+        verdicts = _stored(standing.selectExpr("trace", "license", "size(held) / size(wanted) AS containment"))
+        found = lookup(touched.select("id", "trace"), verdicts, "trace", "inner", counts=traces)
+        return found.groupBy(F.col("id").alias(id_col), "license").agg(F.max("containment").alias("containment"))
 
     def banding(self, piece_size: int) -> Banding:
         """The bands for template windows of this many shingles; shorter ones need less selective bands."""
@@ -81,12 +88,25 @@ class LicenseScanner:
         similarity = quoted / (2 * self.stride + piece_size - quoted)
         return Banding.guaranteeing(similarity, self.miss_probability, self.n_hashes)
 
-    def _index(self, templates: DataFrame) -> DataFrame:
-        width = 2 * self.stride
+    def _candidates(self, traces: DataFrame, templates: DataFrame) -> DataFrame:
+        """Each `trace` with every `template` that shares a band with one of its windows."""
+        width, n_tasks = 2 * self.stride, task_count(traces.sparkSession)
         windows = f"transform(sequence(1, greatest(size(run) - {width} + 1, 1)), i -> slice(run, i, {width}))"
         by_size = " ".join(f"WHEN {size} THEN {self._band_keys([self.banding(size)])}" for size in range(1, width + 1))
-        pieces = templates.selectExpr("template", f"explode({windows}) AS window")
-        return materialize(pieces.selectExpr("template", f"explode(CASE size(window) {by_size} END) band").distinct())
+        pieces = templates.selectExpr("template", f"explode({windows}) AS window").repartition(n_tasks, "window")
+        keys = pieces.selectExpr("template", f"explode(CASE size(window) {by_size} END) AS band")
+        index = _stored(keys.groupBy("band").agg(F.collect_set("template").alias("templates")))
+
+        all_bands = {self.banding(size) for size in range(1, width + 1)}
+        widest = {max(other for other in all_bands if other.band_size == bands.band_size) for bands in all_bands}
+        uses = traces.selectExpr("trace", "explode(windows) AS window")
+        distinct = materialize(uses.groupBy("window").agg(F.expr("count(*) AS n")).repartition(n_tasks, "window"))
+        probes = distinct.selectExpr("xxhash64(window) AS id", f"explode({self._band_keys(sorted(widest))}) AS band")
+        collisions = lookup(probes, index, "band", "inner")
+        hits = _stored(collisions.selectExpr("id", "explode(templates) AS template").distinct())
+        counts = distinct.selectExpr("xxhash64(window) AS id", "n")
+        retrieved = lookup(uses.selectExpr("trace", "xxhash64(window) AS id"), hits, "id", "inner", counts)
+        return _stored(retrieved.select("trace", "template").distinct())
 
     @property
     def _shingles(self) -> str:
@@ -94,15 +114,22 @@ class LicenseScanner:
         starts = f"sequence(0, greatest(size(words) - {self.shingle_words}, 0))"
         return _let("words", _WORDS, f"transform({starts}, at -> xxhash64({words}))")
 
-    def _windows(self, is_relevant: str) -> str:
-        """A one-element array with the text's relevant `shingles` and the `windows` that hold any of them."""
+    def _windows(self, templates: DataFrame) -> str:
+        """A one-element array with the text's `shingles` that templates may have, and the `windows` of these.
+
+        A window matters if it has enough for a quotation, or any shingle of a template no longer than a window.
+        """
+        short = templates.where(f"size(run) <= {2 * self.stride}")
+        matters = f"size(window) > {self.stride} OR exists(window, x -> {_may_hold(short, 'x')})"
         holding = f"i -> array(greatest(int(i DIV {self.stride}) - 1, 0), int(i DIV {self.stride}))"
         numbers = f"array_distinct(flatten(transform(places, {holding})))"
+        windows = f"transform({numbers}, n -> array_compact(slice(kept, n * {self.stride} + 1, {2 * self.stride})))"
         found = f"""array(named_struct(
-            'shingles', array_distinct(transform(places, i -> run[i])),
-            'windows', transform({numbers}, n -> slice(run, n * {self.stride} + 1, {2 * self.stride}))))"""
-        places = f"filter(sequence(0, size(run) - 1), i -> {is_relevant})"
-        return _let("run", self._shingles, _let("places", places, found))
+            'shingles', sort_array(array_distinct(transform(places, i -> kept[i]))),
+            'windows', filter({windows}, window -> {matters})))"""
+        kept = f"transform({self._shingles}, x -> if({_may_hold(templates, 'x')}, x, NULL))"
+        places = "filter(sequence(0, size(kept) - 1), i -> kept[i] IS NOT NULL)"
+        return _let("kept", kept, _let("places", places, found))
 
     def _band_keys(self, bandings: list[Banding]) -> str:
         n_hashes = max(n_bands * size for n_bands, size in bandings)
@@ -114,6 +141,21 @@ class LicenseScanner:
         return _let("signature", signature, f"concat({', '.join(keys)})")
 
 
+def _may_hold(templates: DataFrame, shingle: str) -> str:
+    """SQL that is true for every shingle of the templates and few others. Each sets three bits of one word."""
+    shingles = templates.selectExpr(f"explode(run) AS {shingle}")
+    words = [0] * min(shingles.count() + 2**10, MAX_FILTER_WORDS)
+    place = f"int(pmod(shiftright({shingle}, 18), {len(words)}))"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({shingle}, {shift}) & 63))" for shift in (0, 6, 12))
+    for number, word in shingles.groupBy(F.expr(place)).agg(F.expr(f"bit_or({bits})")).collect():
+        words[number] = word
+    return f"(~from_json('{words}', 'array<long>')[{place}] & ({bits})) = 0"
+
+
+def _stored(side_table: DataFrame) -> DataFrame:
+    return materialize(compactly(side_table))
+
+
 def _let(name: str, value: str, body: str) -> str:
     """Compute a value once for the body. Spark would inline a column into each lambda, and redo it per element."""
     return f"transform(array({value}), {name} -> {body})[0]"

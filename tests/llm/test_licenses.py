@@ -10,11 +10,11 @@ from pyspark.sql import DataFrameWriter
 
 from stratafit.llm import licenses
 from stratafit.llm.jobs import scan_licenses
-from stratafit.llm.license_texts import WORDINGS, common_license_templates
+from stratafit.llm.license_texts import WORDINGS, common_license_templates, read_license_folder
 from stratafit.llm.licenses import LicenseScanner
 from stratafit.session import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
-from tests.support import assert_same_rows, sample_dir, sample_table
+from tests.support import assert_same_rows, sample_dir, sample_table, write_files
 
 
 def shingles(text: str | None) -> set:
@@ -25,9 +25,13 @@ def shingles(text: str | None) -> set:
 def all_containments(texts, templates) -> list[tuple]:
     best, wanted = {}, [(name, shingles(text)) for name, text in templates.collect()]
     for doc_id, held in enumerate(map(shingles, texts)):
-        for name, template in wanted:
-            best[doc_id, name] = max(best.get((doc_id, name), 0), len(held & template) / len(template))
-    return [(*key, share) for key, share in best.items() if share >= 0.8]
+        contained = [(name, own) for name, own in wanted if len(own & held) / len(own) >= 0.8]
+        matches = [(name, own, len(own & held) - len(own - held)) for name, own in contained]
+        for name, own, support in matches:
+            rivals = (theirs for other, theirs, more in matches if other != name and more > support)
+            if all(2 * len((own - theirs) & held) > len(own - theirs) for theirs in rivals):
+                best[doc_id, name] = max(best.get((doc_id, name), 0), len(own & held) / len(own))
+    return [(*key, share) for key, share in best.items()]
 
 
 def test_the_job_finds_every_notice_without_python(spark, monkeypatch):
@@ -44,9 +48,50 @@ def test_the_job_finds_every_notice_without_python(spark, monkeypatch):
     assert not re.search("Python|Pandas|Arrow", "".join(plans) + found._jdf.queryExecution().executedPlan().toString())
 
 
-@pytest.mark.parametrize("shipped", [licenses.MAX_SHIPPED_SHINGLES, 0])
-def test_edited_and_partial_quotations_at_any_offset(spark, monkeypatch, shipped):
-    monkeypatch.setattr(licenses, "MAX_SHIPPED_SHINGLES", shipped)
+def test_real_notices_get_their_own_licence_and_no_relative(spark):
+    def gnu(name: str, version: str) -> str:
+        return f"""# This program is free software; you can redistribute it and/or modify
+            # it under the terms of the GNU {name}General Public License as published by
+            # the Free Software Foundation; either version {version} of the License, or
+            # (at your option) any later version.  See the GNU {name}General Public License for more details."""
+
+    notices = {
+        gnu("", "2"): ["GPL-2.0"],
+        gnu("", "3"): ["GPL-3.0"],
+        gnu("Affero ", "3"): ["AGPL-3.0"],
+        gnu("Lesser ", "3"): ["LGPL-3.0"],
+        gnu("Lesser ", "2.1"): ["LGPL-2.1"],
+        gnu("", "3") + gnu("Affero ", "3"): ["AGPL-3.0", "GPL-3.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "MIT License Copyright (c) 2020": ["MIT"],
+        f"In the name of the authors: {WORDINGS['BSD-2-Clause'][1]}": ["BSD-2-Clause"],
+        f"All rights reserved. {WORDINGS['BSD-3-Clause'][1]}": ["All-Rights-Reserved", "BSD-3-Clause"],
+        "Shared under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "The public may license a general version of the terms.": [],
+    }
+    found = LicenseScanner().scan(documents(spark, notices), common_license_templates(spark)).drop("containment")
+    assert_same_rows(found, [(doc_id, name) for doc_id, names in enumerate(notices.values()) for name in names])
+
+
+def test_a_folder_of_long_texts_leaves_unrelated_documents_unhashed(spark, tmp_path, without_broadcast):
+    random, scanner = Random(1), LicenseScanner()
+    long_texts = [prose(random, 1000) for _ in range(25)]
+    write_files(tmp_path, {f"Made-Up-{number}.txt": " ".join(words) for number, words in enumerate(long_texts)})
+    quotes = [long_texts[0], edited(random, long_texts[1], 40), long_texts[2][:700], long_texts[3] + long_texts[4]]
+    texts = [" ".join(words) for words in [*quotes, *(prose(random, 500) for _ in range(200))]]
+    docs, templates = documents(spark, texts), read_license_folder(spark, tmp_path)
+    expected = all_containments(texts, templates)
+    assert sorted(name for _, name, _ in expected) == [f"Made-Up-{number}" for number in (0, 1, 3, 4)]
+    assert_same_rows(scanner.scan(docs, templates), expected)
+    windows = scanner._windows(templates.selectExpr(f"{scanner._shingles} AS run"))
+    assert docs.selectExpr(f"inline({windows})").where("size(windows) > 0").count() == len(quotes)
+
+
+@pytest.mark.parametrize("filter_words", [licenses.MAX_FILTER_WORDS, 1], ids=["roomy filter", "full filter"])
+def test_edited_and_partial_quotations_at_any_offset(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(licenses, "MAX_FILTER_WORDS", filter_words)
     random, templates = Random(0), common_license_templates(spark)
     quotes = [edited(random, text.split(), n) for _, text in templates.collect() for n in (0, 1, 2)]
     texts = [" ".join([*prose(random, random.randrange(9)), *quote, *prose(random, 3)]) for quote in quotes]
