@@ -1,56 +1,18 @@
 """A starter table of labelled URLs, for teams that have not yet labelled their own.
 
-The addresses are composed from topic words. Both labels get the same subdomains, endings and
-shapes of path, so that a classifier can tell them apart by topic only.
+Its addresses are made up, under reserved top-level domains. Some give themselves away by their host
+and others only by their path, as spam on a hacked site does. Some harmless ones look suspicious.
 """
 
 from __future__ import annotations
 
-import random
+from importlib import resources
 
+import pyarrow.csv
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.session import small_table
 
-# Topics that training corpora usually exclude: gambling, pill shops, adult sites, advertising, scams and piracy.
-BLOCKED_WORDS = """
-    casino poker bets betting slots jackpot roulette lottery bingo
-    pills viagra steroids pharma rx
-    adult porn xxx escort nude camgirls
-    ads adserver banner track tracker click popup affiliate
-    spam linkfarm cheap payday loans prize giveaway
-    warez torrent crack keygen replica
-""".split()
-
-# Topics of ordinary sites.
-ALLOWED_WORDS = """
-    news times herald journal gazette radio weather library museum archive history science physics biology
-    university school course lecture research health clinic council city county court transport railway garden
-    recipes kitchen travel hiking music theatre cinema poetry books language dictionary encyclopedia forum
-    community software developer manual support engineering energy nature wildlife football chess photography
-""".split()
-
-_SUBDOMAINS = ("", "www.", "m.", "blog.", "shop.")
-_ENDINGS = ("com", "org", "net", "info", "io", "de", "fr", "es", "co.uk")
-_PATHS = ("/", "/index.html", "/{word}", "/{word}/{number}", "/{number}/", "/page/{number}.html", "/en/{word}")
-
-
-def starter_url_labels(spark: SparkSession, urls_per_word: int = 16) -> DataFrame:
-    """Rows of `url` and `blocked`. A blocked host has a blocked word, beside any other or none.
-
-    As on the web, most hosts are allowed, and many have a coined name that says nothing.
-    """
-    draw, rows = random.Random(0), []
-    coined = [_coined_name(draw) for _ in range(2 * urls_per_word * len(ALLOWED_WORDS))]
-    harmless = ALLOWED_WORDS * urls_per_word + coined
-    for words, blocked in ((BLOCKED_WORDS * urls_per_word, True), (harmless, False)):
-        for word in words:
-            parts = [word, draw.choice(draw.choice((words, harmless)))][: draw.randint(1, 2)]
-            name = draw.choice(("-", "")).join(draw.sample(parts, len(parts)))
-            path = draw.choice(_PATHS).format(word=draw.choice(ALLOWED_WORDS), number=draw.randrange(10_000))
-            rows.append((f"https://{draw.choice(_SUBDOMAINS)}{name}.{draw.choice(_ENDINGS)}{path}", blocked))
-    return small_table(spark, rows, "url string, blocked boolean")
-
-
-def _coined_name(draw: random.Random) -> str:
-    return "".join(draw.choice("bcdfghklmnprstvz") + draw.choice("aeiou") for _ in range(draw.randint(2, 4)))
+def starter_url_labels(spark: SparkSession) -> DataFrame:
+    """Rows of `url` and `blocked`, from the file `labelled_urls.csv` in this package."""
+    with resources.files(__package__).joinpath("labelled_urls.csv").open("rb") as table:
+        return spark.createDataFrame(pyarrow.csv.read_csv(table))

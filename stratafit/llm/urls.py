@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from stratafit.storage.scratch import cached, scratch_path
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_SIZES = (3, 4, 5)
-N_FEATURES = 2**16
+FEATURES_PER_PART = 2**15
 MAX_EXAMPLES = 100_000
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -81,7 +81,8 @@ class UrlFilter:
 
         Of the rules that fit, the longest decides, and on a tie the blocking one. Where none fits,
         `rule` is null and the URL is blocked from a probability of `threshold`. A null URL or one
-        without `://` has an empty host and path. Every row is judged by itself, repeated or not.
+        without `://` has an empty host and path. Every row is judged by its whole URL, however long
+        or often repeated, and a table without rows gives no rows.
         The rules become one expression, so they should be a hand-kept list, not a bulk feed.
         """
         if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
@@ -106,12 +107,16 @@ def _with_parts(rows: DataFrame, url_col: str) -> DataFrame:
 
 
 def _with_features(parsed: DataFrame, output_col: str) -> DataFrame:
-    """Hash the n-grams of both parts, whose ends are marked. A lookahead finds overlapping matches in one pass."""
-    marked = [F.concat(F.lit("^"), F.lower(part), F.lit("$")) for part in ("host", "path")]
-    ngrams = [F.regexp_extract_all(part, F.lit(f"(?s)(?=(.{{{n}}})).")) for part in marked for n in NGRAM_SIZES]
-    name = unused_name()
-    hashing = HashingTF(inputCol=name, outputCol=output_col, numFeatures=N_FEATURES, binary=True)
-    return hashing.transform(parsed.withColumn(name, F.concat(*ngrams))).drop(name)
+    """Hash the n-grams of host and path into a half of the features each, so that each part has its own weights."""
+    working = {part: (unused_name(), unused_name()) for part in ("host", "path")}
+    for part, (terms, hashed) in working.items():
+        # The ends are marked, and a lookahead finds overlapping matches in one pass.
+        marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
+        ngrams = F.concat(*(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in NGRAM_SIZES))
+        hashing = HashingTF(inputCol=terms, outputCol=hashed, numFeatures=FEATURES_PER_PART, binary=True)
+        parsed = hashing.transform(parsed.withColumn(terms, ngrams)).drop(terms)
+    halves = [hashed for _, hashed in working.values()]
+    return VectorAssembler(inputCols=halves, outputCol=output_col).transform(parsed).drop(*halves)
 
 
 def _first_fitting(rules: Sequence[UrlRule]) -> Column:

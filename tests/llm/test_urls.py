@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from functools import cache, partial
+
 import pytest
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
 
-from stratafit.llm.jobs import SITE_RULES
+from stratafit.llm.jobs import SITE_RULES, judge_urls
 from stratafit.llm.url_labels import starter_url_labels
-from stratafit.llm.urls import UrlFilter, UrlRule
-from stratafit.session import small_table
+from stratafit.llm.urls import FEATURES_PER_PART, UrlFilter, UrlRule, url_host
+from stratafit.session import concurrently, small_table
 from tests.llm.corpora import by_id
+from tests.support import assert_same_rows, sample_dir, sample_table
 
 CASES = [
     ("https://A.Example.COM/en/x?q=/es/#f", "a.example.com", "/en/x", "example.com/en/", "block"),
@@ -33,7 +41,7 @@ def pages(spark, urls):
 
 @pytest.fixture(scope="module")
 def classifier(spark) -> UrlFilter:
-    return UrlFilter.fit(starter_url_labels(spark).where("crc32(url) % 5 != 0"))
+    return UrlFilter.fit(starter_url_labels(spark))
 
 
 def test_parts_and_the_longest_rule(spark):
@@ -42,9 +50,41 @@ def test_parts_and_the_longest_rule(spark):
     assert [tuple(row[name] for name in ("url", "host", "path", "rule", "verdict")) for row in rows] == CASES
 
 
-def test_held_out_urls_are_judged_right(spark, classifier):
-    judged = classifier.judge(starter_url_labels(spark).where("crc32(url) % 5 = 0"))
-    assert judged.selectExpr("avg(int(blocked = (verdict = 'block')))").first()[0] > 0.97
+def test_the_job_equals_plain_python(spark, classifier):
+    weights, expected = classifier.regression.coefficients.toArray(), []
+    bucket = cache(HashingTF(numFeatures=FEATURES_PER_PART).indexOf)
+    for page in sample_table("pages").to_pylist():
+        host, slash, rest = re.split("[?#]", page["url"].partition("://")[2])[0].partition("/")
+        host, path, margin = host.lower(), slash + rest, classifier.regression.intercept
+        for first, marked in ((0, f"^{host}$"), (FEATURES_PER_PART, f"^{path.lower()}$")):
+            buckets = {bucket(marked[at : at + n]) for n in (3, 4, 5) for at in range(len(marked) - n + 1)}
+            margin += sum(weights[first + number] for number in buckets)
+        fitting = [rule for rule in SITE_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        by_length = sorted(((rule.host + rule.path, rule.verdict) for rule in fitting), key=lambda rule: -len(rule[0]))
+        decision = by_length[0] if fitting else (None, "block" if margin >= 0 else "allow")
+        expected.append((page["page_id"], host, path, *decision, 1 / (1 + math.exp(-margin))))
+    assert_same_rows(judge_urls(spark, sample_dir()), expected)
+
+
+def test_urls_of_unseen_hosts_are_mostly_judged_right(spark):
+    labelled = starter_url_labels(spark).withColumn("fold", F.crc32(url_host(F.col("url"))) % 4)
+
+    def judged(fold: int) -> list:
+        return UrlFilter.fit(labelled.where(f"fold <> {fold}")).judge(labelled.where(f"fold = {fold}")).collect()
+
+    rows = [row for rows in concurrently(spark, *(partial(judged, fold) for fold in range(4))) for row in rows]
+    outcomes = Counter((row.blocked, row.verdict) for row in rows)
+    assert outcomes[True, "block"] > 2 * outcomes[True, "allow"]
+    assert outcomes[False, "allow"] > 2 * outcomes[False, "block"]
+
+
+def test_hosts_and_paths_have_their_own_weights(spark):
+    def urls(names: str) -> list[tuple[str, bool]]:
+        shapes = {"https://casino-{0}.test/history": True, "https://history-{0}.test/casino": False}
+        return [(shape.format(name), blocked) for name in names.split() for shape, blocked in shapes.items()]
+
+    known, unseen = (small_table(spark, urls(names), "url string, blocked boolean") for names in ("a b c", "new other"))
+    assert all(row.blocked == (row.verdict == "block") for row in UrlFilter.fit(known).judge(unseen).collect())
 
 
 def test_rules_overrule_the_classifier_and_blocking_wins_a_tie(spark, classifier):
@@ -53,6 +93,7 @@ def test_rules_overrule_the_classifier_and_blocking_wins_a_tie(spark, classifier
         "https://royal-casino-slots.org/play": "block",
         "https://royal-casino-slots.com/play": "allow",
         "https://town-library.org/hours": "allow",
+        "https://town-library.org/uploads/cheap-viagra-pills": "block",
         "https://town-library.edu/hours": "block",
         "https://town-library.org/" + "é" * 200_000: "allow",
         None: "allow",
