@@ -43,7 +43,11 @@ _CLASS_OF_BYTE = bytes(
     next((place for place, members in enumerate(_CHARACTER_CLASSES, 1) if chr(byte) in members), 0)
     for byte in range(256)
 )
+_PAIRS_PER_BLOCK = 4096
 _LONGEST_WORD = 12
+# Words are counted in buckets by hash. These are many and noisy, and a smaller scale penalises their weights more.
+_WORD_BUCKET_BITS = 8
+_WORD_SCALE = 0.25
 _LENGTH_STEPS = (4, 8, 16, 32, 64, 256, 1024)
 
 
@@ -94,7 +98,7 @@ class BradleyTerryModel:
         pairs = np.stack([sample["winner"].to_numpy(), sample["loser"].to_numpy()], axis=1)
         wanted = F.broadcast(spark.createDataFrame(pa.table({"id": np.unique(pairs)})))
         texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-        describe = by_blocks(spark, _feature_lists, "array<double>")
+        describe = by_blocks(spark, _feature_lists, "array<float>")
         described = texts.join(wanted, "id", "left_semi").select("id", describe("text").alias("features"))
         found = described.groupBy("id").agg(F.min("features").alias("features")).toArrow().sort_by("id")
 
@@ -102,10 +106,13 @@ class BradleyTerryModel:
         features = found["features"].combine_chunks().flatten().to_numpy().reshape(-1, _n_features())
         winners, losers = np.searchsorted(ids, pairs[np.isin(pairs, ids).all(axis=1)]).T
         ridge = penalty * max(len(winners), 1) / max(len(ids), 1)
-        return cls(_fit_logistic(features[winners] - features[losers], ridge))
+        return cls(_fit_logistic(features.astype(float), winners, losers, ridge))
 
     def transform(self, docs: DataFrame, text_col: str = "text", output_col: str = "strength") -> DataFrame:
-        """Add the strength of each whole text, replacing any column of that name. Null counts as the empty text."""
+        """Add the strength of each whole text, however long, replacing any column of that name.
+
+        Null counts as the empty text. Equal texts tie, repeated rows stay, and a table without rows gives no rows.
+        """
 
         def strengths(texts: pa.Array) -> pa.Array:
             exact = np.clip((_features(texts) * self.weights).sum(axis=1), -MAX_STRENGTH, MAX_STRENGTH)
@@ -157,16 +164,18 @@ def score_against(cut: float, score_at_cut: float = 0.5) -> Column:
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    """Per text, all from 0 to 1: its mix of characters and of word lengths, its repetition and its length."""
+    """Per text, all from 0 to 1: its mix of characters, hashed words and word lengths, its repetition and length."""
     data, byte_bounds = unpack_bytes(texts)
     words = Words.of(texts)
     n_words, classes = np.diff(words.bounds), np.frombuffer(data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
     is_stutter = np.zeros(len(words.hashes) + 1, bool)
     is_stutter[1:-1] = words.hashes[1:] == words.hashes[:-1]
     is_stutter[words.bounds] = False
+    buckets = (words.hashes >> 64 - _WORD_BUCKET_BITS).view(np.int64)
     return np.column_stack(
         [
             np.sqrt(_shares(classes, byte_bounds, len(_CHARACTER_CLASSES) + 1)),
+            _WORD_SCALE * np.sqrt(_shares(buckets, words.bounds, 2**_WORD_BUCKET_BITS)),
             np.sqrt(_shares(np.minimum(words.lengths, _LONGEST_WORD) - 1, words.bounds, _LONGEST_WORD)),
             row_sums(is_stutter[:-1], words.bounds) / np.maximum(n_words, 1),
             _repeated_share(words.hashes, words.bounds),
@@ -181,7 +190,7 @@ def _n_features() -> int:
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    features = _features(texts)
+    features = _features(texts).astype(np.float32)
     return pack_lists(features.ravel(), features.shape[1] * np.arange(len(texts) + 1))
 
 
@@ -196,17 +205,23 @@ def _repeated_share(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (sizes - np.diff(row_sets(values, bounds)[1])) / np.maximum(sizes, 1)
 
 
-def _fit_logistic(differences: np.ndarray, ridge: float) -> np.ndarray:
+def _fit_logistic(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, ridge: float) -> np.ndarray:
     """Newton's method, halving any step that does not lower the penalised loss."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ weights).sum() + ridge / 2 * weights @ weights
+        strengths = features @ weights
+        return np.logaddexp(0, strengths[losers] - strengths[winners]).sum() + ridge / 2 * weights @ weights
 
-    weights = np.zeros(differences.shape[1])
+    weights = np.zeros(features.shape[1])
     while True:
-        upsets = np.exp(-np.logaddexp(0, differences @ weights))
-        descent = differences.T @ upsets - ridge * weights
-        curvature = (differences.T * (upsets * (1 - upsets))) @ differences + ridge * np.eye(len(weights))
+        descent, curvature = -ridge * weights, ridge * np.eye(len(weights))
+        for start in range(0, len(winners), _PAIRS_PER_BLOCK):
+            block = slice(start, start + _PAIRS_PER_BLOCK)
+            differences = features[winners[block]] - features[losers[block]]
+            upsets = np.exp(-np.logaddexp(0, differences @ weights))
+            descent += differences.T @ upsets
+            differences *= np.sqrt(upsets * (1 - upsets))[:, None]
+            curvature += differences.T @ differences
         step, before = np.linalg.solve(curvature, descent), loss(weights)
         if step @ descent <= 1e-10 * (1 + before):
             return weights

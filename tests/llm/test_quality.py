@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import codecs
+import math
 import zlib
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from stratafit.llm import quality
+from stratafit.llm.inputs import read_corpus_table
 from stratafit.llm.jobs import rate_quality
 from stratafit.llm.quality import BradleyTerryModel, preferences_from_labels, score_against, strength_quantiles
+from stratafit.llm.texts import Words
 from stratafit.session import small_table
 from stratafit.storage.tables import OutputFolder
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support import assert_same_rows, sample_dir, sample_table
 
 
@@ -30,6 +38,51 @@ def test_held_out_labels_are_predicted_and_never_used(spark, tmp_path):
     assert_same_rows(rate_quality(spark, tmp_path), rated)
 
 
+def plain_features(text: str) -> list[float]:
+    def root_shares(classes: list[int], n_classes: int) -> list[float]:
+        counts = Counter(classes)
+        return [math.sqrt(counts[number] / max(len(classes), 1)) for number in range(n_classes)]
+
+    words = words_of(text)
+    triples = [tuple(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    return [
+        *root_shares([quality._CLASS_OF_BYTE[byte] for byte in text.encode()], 39),
+        *(share / 4 for share in root_shares((Words.of(pa.array([text])).hashes >> 56).tolist(), 256)),
+        *root_shares([min(len(word.encode()), 12) - 1 for word in words], 12),
+        sum(a == b for a, b in pairwise(words)) / max(len(words), 1),
+        *((len(units) - len(set(units))) / max(len(units), 1) for units in (words, triples)),
+        *(len(words) < step for step in (4, 8, 16, 32, 64, 256, 1024)),
+    ]
+
+
+def test_the_job_equals_plain_python_at_weights_that_minimise_the_loss(spark):
+    docs, labels = (read_corpus_table(spark, sample_dir(), name) for name in ("documents", "labels"))
+    labels = labels.where("crc32(string(doc_id)) % 5 <> 0")
+    preferences = preferences_from_labels(labels, "quality")
+    weights, pairs = BradleyTerryModel.fit(docs, preferences).weights, set(preferences.collect())
+    features = {row.doc_id: np.array(plain_features(row.text)) for row in docs.collect()}
+    pull = sum((gap := features[winner] - features[loser]) / (1 + math.exp(gap @ weights)) for winner, loser in pairs)
+    assert pull == pytest.approx(len(pairs) / len(set().union(*pairs)) * weights, abs=1e-3)
+
+    strengths = {doc_id: round(1024 * row @ weights) / 1024 for doc_id, row in features.items()}
+    ordered, rated = sorted(strengths.values()), labels.collect()
+    cuts = [ordered[int(level / 1000 * len(ordered))] for level in range(1000)]
+    n_right = [sum((strengths[row.doc_id] >= cut) == row.quality for row in rated) for cut in cuts]
+    best = [cut for cut, n in zip(cuts, n_right) if n == max(n_right)]
+    odds = {doc_id: 3 / 7 * math.exp(value - best[len(best) // 2] + 1 / 2048) for doc_id, value in strengths.items()}
+    expected = [(i, zlib.crc32(str(i).encode()) % 5 == 0, o / (1 + o), int(o >= 3 / 7)) for i, o in odds.items()]
+    assert_same_rows(rate_quality(spark, sample_dir()), expected)
+
+
+def test_words_tell_prose_from_the_same_letters_rotated(spark):
+    # The second half is corrupted on purpose.
+    texts = [text for text in sample_table("documents")["text"].to_pylist() if len(text) > 500][:120]
+    docs = documents(spark, texts + [codecs.encode(text, "rot13") for text in texts])
+    model = BradleyTerryModel.fit(docs, spark.range(80).selectExpr("id AS winner", "id + 120 AS loser"))
+    strengths = np.array([row["strength"] for row in by_id(model.transform(docs))])
+    assert (strengths[80:120] > strengths[200:]).mean() >= 0.9
+
+
 def test_a_planted_order_is_recovered_from_pairs_and_odd_rows_get_scores(spark):
     random = Random(0)
     # Made-up texts, corrupted with more symbols the higher their id.
