@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from stratafit.llm.minhash import SKETCH, ShingleSimilarity
 from stratafit.llm.texts import by_blocks, text_or_empty, unused_name
 from stratafit.llm.tiles import connect_within_groups
-from stratafit.operators.joins import lookup
+from stratafit.operators.joins import fits_broadcast, lookup
+from stratafit.operators.marks import split_by_marks
 from stratafit.storage.scratch import compactly, materialize
 
 SHINGLES_PER_BLOCK = 2**21
@@ -37,8 +38,8 @@ class NearDuplicates:
     def components(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Give each row's integer id with `n_shingles`, `component_id` (the smallest id reachable) and `kept`.
 
-        A null or wordless text has no shingles and is linked with nothing. A row without an id
-        has no component and is kept. Rows that share an id are one document with the links of
+        Texts are compared whole, however long. A null or wordless one has no shingles and is linked with nothing.
+        A row without an id has no component and is kept. Rows that share an id are one document with the links of
         all of them, and each gets a result row. Other columns are ignored; no rows give no rows.
         """
         texts = docs.select(F.col(id_col).cast("long").alias("node"), text_or_empty(text_col).alias("text"))
@@ -69,12 +70,13 @@ class NearDuplicates:
         key = unused_name()
         found = self.components(docs, id_col, text_col).select(F.col(id_col).alias(key), "kept")
         affected = _stored(found.dropna().groupBy(key, "kept").count().where("NOT kept OR count > 1"))
-        same_id = F.col(id_col).cast("long") == F.col(key)
-        untouched = docs.join(affected.select(key), same_id, "left_anti")
-        repeated = affected.where("kept").select(key)
+        row_id, ids, repeated = F.col(id_col).cast("long"), affected.select(key), affected.where("kept").select(key)
+        suspects, others = (docs, docs.limit(0)) if fits_broadcast(ids) else split_by_marks(docs, [row_id], ids)
+        untouched = others.union(suspects.join(ids, row_id == F.col(key), "left_anti"))
         if repeated.isEmpty():
             return untouched
-        return untouched.union(docs.join(repeated, same_id, "left_semi").dropDuplicates([id_col, text_col]))
+        repeats = suspects.join(repeated, row_id == F.col(key), "left_semi")
+        return untouched.union(repeats.dropDuplicates([id_col, text_col]))
 
     def _bucket_members(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The signatures in each bucket of two or more. Buckets with the same members count once."""
@@ -90,7 +92,7 @@ class NearDuplicates:
         if crowds.count():
             members = lookup(members, _stored(crowds.select("group", "n")), "group", counts=shared)
             crowded = signatures.join(members.where("n IS NOT NULL"), "lot", "left_semi").select("node")
-            loners = self._loners(texts.join(_stored(crowded), "node", "left_semi"))
+            loners = self._loners(_texts_of(texts, crowded, "left_semi"))
             members = members.join(loners, "lot", "left").where("n IS NULL OR n_own IS NULL").select("group", "lot")
         return members.join(signatures, "lot").withColumn("load", F.lit(1 / self.block_size))
 
@@ -111,7 +113,7 @@ class NearDuplicates:
     def _neighbours(self, texts: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         """The signatures and full shingle sets in each neighbourhood."""
         everyone = neighbourhoods.selectExpr("explode(array(node, component)) AS node", "component AS group")
-        wanted = compactly(texts.join(_stored(everyone.distinct()), "node").distinct())
+        wanted = compactly(_texts_of(texts, everyone.distinct(), "inner").distinct())
         in_full = partial(self.similarity.sketch, with_shingles=True)
         sketch = by_blocks(texts.sparkSession, in_full, f"{SKETCH}, shingles binary")
         return wanted.select("group", "node", sketch("text").alias("sketch")).selectExpr(
@@ -120,5 +122,11 @@ class NearDuplicates:
         )
 
 
+def _texts_of(texts: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    """Join texts to some of their nodes. However long the list of these, the other texts are not shuffled."""
+    nodes = _stored(nodes)
+    return split_by_marks(texts, ["node"], nodes.select("node"))[0].join(nodes, "node", how)
+
+
 def _stored(side_table: DataFrame) -> DataFrame:
     return materialize(compactly(side_table))
