@@ -6,22 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+from stratafit.functions.arrays import GOLDEN, mix, ranges
 
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one, so that every output bit depends on every input bit."""
-    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    values ^= values >> 27
-    values *= _MULTIPLIERS[1]
-    values ^= values >> 31
-    return values
-
-
 def odd_multipliers(seed: int, *shape: int) -> np.ndarray:
     """Repeatable random odd 64-bit numbers; multiplying by one permutes the hashes."""
     counters = np.arange(1, np.prod(shape) + 1, dtype=np.uint64) + np.uint64(seed << 32)
@@ -46,22 +35,11 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(hashes + lengths.astype(np.uint64) * GOLDEN)
 
 
-def bounds_of(counts: np.ndarray) -> np.ndarray:
-    """Where rows of the given sizes begin, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The row of each flat value."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def ranges(counts: np.ndarray, starts: np.ndarray | int = 0) -> np.ndarray:
-    """`count` consecutive numbers from each start, concatenated."""
-    bounds = bounds_of(counts)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
-
-
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row, zero for an empty one."""
     filled = np.diff(bounds) > 0

@@ -21,7 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.llm.arrays import bounds_of, pack_bytes, pack_lists, row_sums, unpack_bytes
+from stratafit.functions.arrays import bounds_of
+from stratafit.llm.arrays import pack_bytes, pack_lists, row_sums, unpack_bytes
 from stratafit.llm.perfect_hash import MinimalPerfectHash
 from stratafit.llm.texts import BLANK, by_blocks, text_or_empty
 

@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.llm.arrays import bounds_of, bytes_from, odd_multipliers, pack_lists, pack_struct, ranges
+from stratafit.functions.arrays import bounds_of, ranges
+from stratafit.llm.arrays import bytes_from, odd_multipliers, pack_lists, pack_struct
 from stratafit.llm.texts import (
     BLANK,
     NOT_LETTERS,

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from stratafit.llm.arrays import hash_spans, mix, unpack_bytes
+from stratafit.functions.arrays import mix
+from stratafit.llm.arrays import hash_spans, unpack_bytes
 
 
 class MinimalPerfectHash:

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.llm.arrays import bounds_of, hash_spans, mix, odd_multipliers, ranges, unpack_bytes
+from stratafit.functions.arrays import bounds_of, mix, ranges
+from stratafit.llm.arrays import hash_spans, odd_multipliers, unpack_bytes
 from stratafit.session import set_where_unset
 
 BLOCK_BYTES = 2**19

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.llm.arrays import ranges
+from stratafit.functions.arrays import ranges
 from stratafit.llm.components import connected_components
 from stratafit.operators.joins import lookup
 from stratafit.session import task_count

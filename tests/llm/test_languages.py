@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
+import zlib
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -11,7 +15,7 @@ from stratafit.llm.languages import LanguageMixture
 from stratafit.session import small_table
 from stratafit.storage.tables import OutputFolder
 from tests.llm.corpora import by_id, documents, prose
-from tests.support import sample_dir, sample_table
+from tests.support import assert_same_rows, sample_dir, sample_table
 
 LETTERS = {"aa": "abcde", "bb": "defgh", "cc": "hijkl", "twin": "hijkl"}
 
@@ -33,6 +37,31 @@ def test_held_out_documents_get_their_language(spark):
     assert found.score.between(0, 1).all()
 
 
+def test_the_job_agrees_with_plain_likelihoods_and_never_uses_held_out_labels(spark, tmp_path):
+    def ngrams(text: str) -> list[bytes]:
+        data = f" {re.sub(r'[\W\d_]', ' ', text.lower())}   ".encode()
+        return [data[at : at + n] for n in (2, 4) for at in range(len(data) - 3) if data[at : at + 2] != b"  "]
+
+    docs, counts = sample_table("documents").to_pandas(), defaultdict(Counter)
+    is_held_out = docs.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2)
+    for row in docs[~is_held_out].itertuples():
+        counts[row.lang].update(ngrams(row.text))
+    totals = {lang: seen.total() for lang, seen in counts.items()}
+
+    def likeliest(text: str) -> str:
+        grams = ngrams(text)
+        return max(counts, key=lambda lang: sum(math.log(49 * counts[lang][g] / totals[lang] + 2**-16) for g in grams))
+
+    found = identify_languages(spark, sample_dir()).toArrow()
+    unmixed = found.to_pandas().merge(docs).query("score == 1")
+    assert len(unmixed) > 0.9 * len(docs)
+    assert list(unmixed.lang_pred) == list(unmixed.text.map(likeliest))
+
+    docs.loc[is_held_out, "lang"] = "xx"
+    docs.to_parquet(tmp_path / "documents.parquet")
+    assert_same_rows(identify_languages(spark, tmp_path).drop("mixture"), found.drop("mixture"))
+
+
 def test_the_set_of_languages_and_their_proportions_are_recovered(spark, model):
     texts = [speak("aa", 900), speak("bb", 700) + speak("aa", 300), speak("aa", 400) + speak("xyz", 600)]
     rows = by_id(model.transform(documents(spark, texts, "score", "mixture")))

@@ -15,7 +15,7 @@ from stratafit.cli import find_jobs, main
 from stratafit.llm.inputs import SURROGATE_KEY_SETTING, load_codec, read_corpus_table
 from stratafit.session import concurrently
 from stratafit.storage.scratch import materialize
-from tests.support import deliver, rows_like, sample_dir, sample_table
+from tests.support import assert_same_rows, deliver, rows_like, sample_dir, sample_table
 
 
 @pytest.fixture(autouse=True)
@@ -59,13 +59,14 @@ def test_each_stage_acts_on_its_planted_documents_alone(spark, tmp_path):
     assert "@" in changed.text and address not in changed.text
     decoded = load_codec().decode(corpus_pipeline.tokenize(spark, docs, tmp_path)).collect()
     assert {row.doc_id: row.decoded.decode() for row in decoded} == {row.doc_id: row.text for row in docs.collect()}
+    assert_same_rows(corpus_pipeline.run(spark, tmp_path), [row[:5] for row in decoded])
 
 
 def test_tables_without_rows_give_results_without_rows(spark, tmp_path):
     for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
         deliver(tmp_path, name, rows_like(name, []))
     jobs = [*find_jobs([llm]).values(), corpus_pipeline.run]
-    assert concurrently(spark, *(partial(lambda job: job(spark, tmp_path).collect(), job) for job in jobs)) == [[]] * 11
+    assert concurrently(spark, *(partial(lambda job: job(spark, tmp_path).collect(), job) for job in jobs)) == [[]] * 14
 
 
 def test_the_command_line_runs_the_jobs_that_the_guide_lists(spark, tmp_path):
