@@ -2,7 +2,7 @@
 
 Every stage takes the session, the documents that the stage before has kept, and the data folder.
 All but the last return the columns they were given, whatever these are named, and none fails on a
-table without rows.
+table without rows. All read each text whole, however long.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from stratafit.storage.scratch import Succession
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the texts of which none makes up two fifths.
 
-    Null, empty and letterless texts go. A row whose `lang` is null teaches nothing but is judged
-    like any other. Repeated rows share their fate.
+    Texts are judged whole, however long, and null, empty and letterless ones go. A row whose `lang`
+    is null teaches nothing but is judged like any other. Repeated rows share their fate.
     """
     return LanguageMixture.fit(docs).keep_identified(docs)
 
@@ -32,18 +32,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a five-word-shingle similarity of 0.8 or more, keep the one with the smallest id.
 
-    One of several repeated rows stays. Rows without words or without an id are linked with nothing.
+    Texts are compared whole, however long. One of several repeated rows stays.
+    Rows without words or without an id are linked with nothing.
     """
     return NearDuplicates(ShingleSimilarity(threshold=0.8, shingle_words=5)).drop(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop every row whose text holds an item of the folder's benchmark, however short the item.
+
+    Texts are searched whole, however long. Null and empty ones stay, and repeated rows share their fate.
+    """
     return Decontaminator().drop(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and count `n_chars` anew in those texts. Every row stays."""
+    """Put surrogates in place of personal data, and count `n_chars` anew in those texts.
+
+    Texts are searched whole, however long. Every row stays, and null and empty texts are untouched.
+    """
     kinds = unused_name()
     rewritten = replace_entities(docs, surrogate_key(spark), output_col=kinds)
     n_chars = F.when(F.size(kinds) > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -51,7 +58,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's id, language and source with its token ids. A null or empty text has none."""
+    """Give each row's id, language and source with the token ids of its whole text, however long.
+
+    A null or empty text has none, and repeated rows stay repeated.
+    """
     encoded = load_codec().encode(docs)
     return encoded.selectExpr("doc_id", "lang", "source", "bigint(size(token_ids)) AS n_tokens", "token_ids")
 
