@@ -12,6 +12,7 @@ stands, so each is hashed once. The plan is the same for ten templates and for t
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,21 +116,27 @@ class LicenseScanner:
         return _let("words", _WORDS, f"transform({starts}, at -> xxhash64({words}))")
 
     def _windows(self, templates: DataFrame) -> str:
-        """A one-element array with the text's `shingles` that templates may have, and the `windows` of these.
+        """A one-element array with the text's `shingles` that templates may have and their `windows`, or null.
 
         A window matters if it has enough for a quotation, or any shingle of a template no longer than a window.
         """
-        short = templates.where(f"size(run) <= {2 * self.stride}")
-        matters = f"size(window) > {self.stride} OR exists(window, x -> {_may_hold(short, 'x')})"
+        filters = {
+            "known": _bloom_filter(templates),
+            "short": _bloom_filter(templates.where(f"size(run) <= {2 * self.stride}")),
+        }
+        is_known, is_short = (partial(_may_hold, name, len(words)) for name, words in filters.items())
         holding = f"i -> array(greatest(int(i DIV {self.stride}) - 1, 0), int(i DIV {self.stride}))"
         numbers = f"array_distinct(flatten(transform(places, {holding})))"
-        windows = f"transform({numbers}, n -> array_compact(slice(kept, n * {self.stride} + 1, {2 * self.stride})))"
+        window = f"filter(slice(run, n * {self.stride} + 1, {2 * self.stride}), x -> {is_known('x')})"
+        matters = f"size(window) > {self.stride} OR exists(window, x -> {is_short('x')})"
         found = f"""array(named_struct(
-            'shingles', sort_array(array_distinct(transform(places, i -> kept[i]))),
-            'windows', filter({windows}, window -> {matters})))"""
-        kept = f"transform({self._shingles}, x -> if({_may_hold(templates, 'x')}, x, NULL))"
-        places = "filter(sequence(0, size(kept) - 1), i -> kept[i] IS NOT NULL)"
-        return _let("kept", kept, _let("places", places, found))
+            'shingles', sort_array(array_distinct(transform(places, i -> run[i]))),
+            'windows', filter(transform({numbers}, n -> {window}), window -> {matters})))"""
+        found = _let("places", f"filter(sequence(0, size(run) - 1), i -> {is_known('run[i]')})", found)
+        found = _let("run", self._shingles, f"if(exists(run, x -> {is_known('x')}), {found}, NULL)")
+        for name, words in filters.items():
+            found = _let(name, f"from_json('{words}', 'array<long>')", found)
+        return found
 
     def _band_keys(self, bandings: list[Banding]) -> str:
         n_hashes = max(n_bands * size for n_bands, size in bandings)
@@ -141,15 +148,27 @@ class LicenseScanner:
         return _let("signature", signature, f"concat({', '.join(keys)})")
 
 
-def _may_hold(templates: DataFrame, shingle: str) -> str:
-    """SQL that is true for every shingle of the templates and few others. Each sets three bits of one word."""
-    shingles = templates.selectExpr(f"explode(run) AS {shingle}")
-    words = [0] * min(shingles.count() + 2**10, MAX_FILTER_WORDS)
-    place = f"int(pmod(shiftright({shingle}, 18), {len(words)}))"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({shingle}, {shift}) & 63))" for shift in (0, 6, 12))
+def _bloom_filter(templates: DataFrame) -> list[int]:
+    """A power of two of words, in one of which each shingle of the templates has set its bits."""
+    shingles = templates.selectExpr("explode(run) AS x")
+    words = [0] * min(2 ** (shingles.count() + 2**10).bit_length(), MAX_FILTER_WORDS)
+    place, shifts = _bits("x", len(words))
+    bits = " | ".join(f"shiftleft(1L, 63 - {shift})" for shift in shifts)
     for number, word in shingles.groupBy(F.expr(place)).agg(F.expr(f"bit_or({bits})")).collect():
         words[number] = word
-    return f"(~from_json('{words}', 'array<long>')[{place}] & ({bits})) = 0"
+    return words
+
+
+def _may_hold(bloom_filter: str, n_words: int, shingle: str) -> str:
+    """True for every shingle in the filter and few others. The first test settles nearly all."""
+    place, shifts = _bits(shingle, n_words)
+    return " AND ".join(f"shiftleft({bloom_filter}[{place}], {shift}) < 0" for shift in shifts)
+
+
+def _bits(shingle: str, n_words: int) -> tuple[str, list[str]]:
+    """A shingle's word, and how far each of its three bits lies from the highest."""
+    parts = (shingle, f"shiftright({shingle}, 6)", f"shiftright({shingle}, 12)")
+    return f"int(shiftrightunsigned({shingle}, {65 - n_words.bit_length()}))", [f"int({part} & 63)" for part in parts]
 
 
 def _stored(side_table: DataFrame) -> DataFrame:

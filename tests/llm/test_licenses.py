@@ -89,7 +89,7 @@ def test_a_folder_of_long_texts_leaves_unrelated_documents_unhashed(spark, tmp_p
     assert docs.selectExpr(f"inline({windows})").where("size(windows) > 0").count() == len(quotes)
 
 
-@pytest.mark.parametrize("filter_words", [licenses.MAX_FILTER_WORDS, 1], ids=["roomy filter", "full filter"])
+@pytest.mark.parametrize("filter_words", [licenses.MAX_FILTER_WORDS, 2], ids=["roomy filter", "full filter"])
 def test_edited_and_partial_quotations_at_any_offset(spark, monkeypatch, filter_words):
     monkeypatch.setattr(licenses, "MAX_FILTER_WORDS", filter_words)
     random, templates = Random(0), common_license_templates(spark)
