@@ -18,7 +18,6 @@ from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +39,12 @@ PAGE_SIZE = 128
 SHARD_SIZE = 16_384
 # A shard is copied to every block of its visitors, which at most doubles the shuffle if both are equally large.
 QUERIES_PER_BLOCK = SHARD_SIZE
+# This many queries walk a tree side by side, so that one matrix product serves all that read the same page.
+QUERIES_PER_WALK = 2048
 # Doubles multiply whole vectors exactly while their squared lengths add up to less than this.
 EXACT_IN_DOUBLES = 2.0**52
 
+_VISIT = np.dtype([("query", np.int64), ("page", np.int64), ("bound", np.float64), ("distance", np.float64)])
 _HITS = pa.struct(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "rough": pa.float64(), "whole": pa.int64(), "digits": pa.binary()}
 )
@@ -165,70 +167,123 @@ class MetricTree:
     """One shard's pages in memory. `n_computed` counts the inner products that searches could not avoid."""
 
     def __init__(self, entries: pa.Table, is_whole: bool = False):
-        entries = entries.sort_by("page")
+        entries = entries.sort_by([("page", "ascending"), ("id", "ascending")])
         self._stored, self._is_whole = padded_matrix(entries["vector"]), is_whole
         self._vectors = self._stored.astype(np.float64, copy=False)
         self._ids, self._children, self._radii, self._to_parent = (
             entries[name].to_numpy() for name in ("id", "child", "radius", "parent_distance")
         )
-        self._pages = bounds_of(np.bincount(entries["page"].to_numpy())).tolist()
+        self._pages = bounds_of(np.bincount(entries["page"].to_numpy()))
         self._squares = (self._vectors**2).sum(axis=1)
         self._sphere = float(self._squares.max())
         self.n_computed = 0
 
     def top(
-        self, query: np.ndarray, k: int, skipped_id: int | None = None, floor: float = -math.inf
-    ) -> list[tuple[int, float]]:
-        """The ids and scores of the best k that reach the floor, give or take its rounding.
+        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None, floors: np.ndarray | float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, id and score of each query's best k that reach its floor, give or take its rounding.
 
-        Pages are read by rising lower bound, until none can hold a better one.
+        Every query reads its pages by rising lower bound, until none can hold a better score. It takes
+        one page per turn at first, and twice as many after each turn with a leaf, so the turns are few.
         """
         width = self._vectors.shape[1]
-        query = np.pad(query[:width], (0, max(width - len(query), 0)))
-        point = query.astype(np.float64)
-        offset = float(point @ point) + self._sphere
-        may_round = self._is_whole and not offset < EXACT_IN_DOUBLES
-
-        def reach_of(score: float) -> float:
-            if not math.isfinite(4 * offset):
-                return math.inf
-            return math.sqrt(max(offset - 2.0 * score, 0)) + ROUNDING_MARGIN * math.sqrt(offset)
-
-        best: list[tuple[float, int]] = []
-        kth_score = math.nextafter(floor, -math.inf)
-        queue, reach = [(0.0, 0, 0.0)], reach_of(kth_score)
-        # A bound that overflowed to NaN exceeds nothing, and so rules nothing out.
-        while queue and not queue[0][0] > reach and k > 0:
-            _, page, to_parent = heappop(queue)
-            on_page = slice(self._pages[page], self._pages[page + 1])
-            # The triangle inequality rules entries out by stored distances alone.
-            lower_bounds = np.abs(self._to_parent[on_page] - to_parent) - self._radii[on_page]
-            entries = on_page.start + (~(lower_bounds > reach)).nonzero()[0]
-            scores = self._vectors.take(entries, axis=0) @ point
-            self.n_computed += len(entries)
-            if self._children[on_page.start] >= 0:
-                to_query = np.sqrt(np.maximum(offset - 2.0 * scores, 0))
-                lower_bounds = to_query - self._radii[entries]
-                for visit in zip(lower_bounds.tolist(), self._children[entries].tolist(), to_query.tolist()):
-                    heappush(queue, visit)
-                continue
-            if may_round:
-                scores, is_wide = scores.astype(object), ~(self._squares[entries] + point @ point < EXACT_IN_DOUBLES)
-                scores[is_wide] = _to_integers(self._stored[entries[is_wide]]) @ _to_integers(query)
-            if (is_good := scores >= kth_score).any():
-                hits = zip((-scores[is_good]).tolist(), self._ids[entries[is_good]].tolist())
-                best = sorted(best + [hit for hit in hits if hit[1] != skipped_id])[:k]
-                if len(best) == k:
-                    kth_score, reach = -best[-1][0], reach_of(-best[-1][0])
-        return [(vec_id, -negated) for negated, vec_id in best]
+        queries = np.pad(queries[:, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
+        squares = (queries.astype(np.float64) ** 2).sum(axis=1)
+        offsets = squares + self._sphere
+        may_round = self._is_whole and not (offsets < EXACT_IN_DOUBLES).all()
+        leaders = _Leaders(np.broadcast_to(floors, len(queries)), k, own_ids, object if may_round else np.float64)
+        queue, n_pages = np.zeros(len(queries), _VISIT), 1
+        queue["query"] = np.arange(len(queries))
+        while len(queue):
+            # A bound that overflowed to NaN exceeds nothing, and so rules nothing out.
+            reach = leaders.reach(offsets)
+            queue = queue[~(queue["bound"] > reach[queue["query"]])]
+            is_next = np.arange(len(queue)) - queue["query"].searchsorted(queue["query"]) < n_pages
+            turn, waiting = queue[is_next], [queue[~is_next]]
+            turn = turn[turn["page"].argsort(kind="stable")]
+            pages, starts = np.unique(turn["page"], return_index=True)
+            for page, visits in zip(pages, np.split(turn, starts[1:])):
+                query, entries = self._not_ruled_out(page, visits, reach)
+                scores = queries[query].astype(np.float64, copy=False) @ self._vectors[entries].T
+                self.n_computed += scores.size
+                if self._children[self._pages[page]] >= 0:
+                    waiting.append(self._visits_below(query, entries, offsets[query, None] - 2 * scores))
+                    continue
+                if may_round:
+                    scores = self._exactly(scores, queries[query], squares[query], entries)
+                leaders.offer(query, self._ids[entries], scores)
+            queue = np.concatenate(waiting)
+            if len(waiting) > 1:
+                queue = queue[np.lexsort((queue["bound"], queue["query"]))]
+            if (self._children[self._pages[pages]] < 0).any():
+                n_pages *= 2
+        return leaders.found()
+
+    def _not_ruled_out(self, page: int, visits: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The visitors and the entries of a page that the triangle inequality leaves, by stored distances alone."""
+        entries = np.arange(self._pages[page], self._pages[page + 1])
+        lower_bounds = np.abs(self._to_parent[entries] - visits["distance"][:, None]) - self._radii[entries]
+        is_far = lower_bounds > reach[visits["query"], None]
+        return visits["query"][~is_far.all(axis=1)], entries[~is_far.all(axis=0)]
+
+    def _visits_below(self, query: np.ndarray, entries: np.ndarray, squared_distances: np.ndarray) -> np.ndarray:
+        visits = np.zeros(squared_distances.shape, _VISIT)
+        visits["query"], visits["page"] = query[:, None], self._children[entries]
+        visits["distance"] = np.sqrt(np.maximum(squared_distances, 0))
+        visits["bound"] = visits["distance"] - self._radii[entries]
+        return visits.ravel()
+
+    def _exactly(self, scores: np.ndarray, queries: np.ndarray, squares: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The scores, with Python integers wherever the query or the entry is so long that doubles may round."""
+        scores, vectors = scores.astype(object), self._stored[entries]
+        rows, columns = (~(lengths < EXACT_IN_DOUBLES / 2) for lengths in (squares, self._squares[entries]))
+        if rows.any() or columns.any():
+            queries, vectors = _to_integers(queries), _to_integers(vectors)
+            scores[rows], scores[:, columns] = queries[rows] @ vectors.T, queries @ vectors[columns].T
+        return scores
+
+
+class _Leaders:
+    """The best k scores of each query so far, and their ids. Places not yet taken lie just below the query's floor."""
+
+    def __init__(self, floors: np.ndarray, k: int, own_ids: np.ndarray | None, dtype: type):
+        self._vacant, self._own_ids = np.nextafter(floors, -math.inf)[:, None], own_ids
+        self._scores, self._ids = self._vacant.repeat(k, axis=1).astype(dtype), np.zeros((len(floors), k), np.int64)
+
+    def reach(self, offsets: np.ndarray) -> np.ndarray:
+        """How far from each query a better vector can lie."""
+        kth = self._scores[:, -1].clip(-sys.float_info.max / 4, sys.float_info.max / 4).astype(np.float64)
+        reach = np.sqrt(np.maximum(offsets - 2 * kth, 0)) + ROUNDING_MARGIN * np.sqrt(offsets)
+        return np.where(offsets < sys.float_info.max / 4, reach, math.inf)
+
+    def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the scores of some distinct queries for the same ids."""
+        last_scores, last_ids = self._scores[query, -1:], self._ids[query, -1:]
+        enters = (scores > last_scores) | (scores == last_scores) & (ids < last_ids)
+        if self._own_ids is not None:
+            enters &= ids != self._own_ids[query, None]
+        changed = enters.any(axis=1)
+        query, scores = query[changed], np.where(enters[changed], scores[changed], -math.inf)
+        ids = np.hstack([self._ids[query], np.broadcast_to(ids, scores.shape)])
+        scores, row = np.hstack([self._scores[query], scores]), np.arange(len(query))[:, None]
+        order = ids.argsort(axis=1, kind="stable")
+        order = order[row, (-scores[row, order]).argsort(axis=1, kind="stable")[:, : self._ids.shape[1]]]
+        self._scores[query], self._ids[query] = scores[row, order], ids[row, order]
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, id and score of the places taken, in order."""
+        is_taken = self._scores > self._vacant
+        return is_taken.nonzero()[0], self._ids[is_taken], self._scores[is_taken]
 
 
 def _search_shard(k: int, skip_own: bool, is_whole: bool, entries: pa.Table, block: pa.Table) -> pa.Table:
     found = []
-    if len(entries):
-        tree, ids, floors = MetricTree(entries, is_whole), block["id"].to_pylist(), block["floor"].to_pylist()
-        for query_id, query, floor in zip(ids, padded_matrix(block["vector"]), floors):
-            for vec_id, score in tree.top(query, k, query_id if skip_own else None, floor):
+    if len(entries) and k > 0:
+        tree = MetricTree(entries, is_whole)
+        for asking in block.combine_chunks().to_batches(QUERIES_PER_WALK):
+            ids, floors = asking["id"].to_numpy(), asking["floor"].to_numpy()
+            query, vec_ids, scores = tree.top(padded_matrix(asking["vector"]), k, ids if skip_own else None, floors)
+            for query_id, vec_id, score in zip(ids[query].tolist(), vec_ids.tolist(), scores.tolist()):
                 found.append((query_id, vec_id, *(_sortable(int(score)) if is_whole else (score, None, None))))
     return pa.Table.from_struct_array(pa.array(found, _HITS))
 

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stratafit.llm import metric_tree
 from stratafit.llm.jobs import search_embeddings
@@ -15,6 +17,8 @@ from stratafit.llm.metric_tree import MetricTree, MetricTreeIndex, bulk_load
 from stratafit.session import small_table
 from tests.support import assert_same_rows, sample_table
 
+VECTORS = st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1), min_size=3, max_size=3)
+
 
 def best_of_all(vectors: dict[int, list], query_ids, k: int) -> list[tuple]:
     expected = []
@@ -86,6 +90,16 @@ def test_stored_distances_avoid_most_inner_products_on_clustered_vectors():
     random = np.random.default_rng(1)
     vectors = random.integers(-999, 999, (20, 16)).repeat(200, axis=0) + random.integers(-30, 30, (4000, 16))
     tree = MetricTree(bulk_load(pa.table({"id": np.arange(4000), "vector": vectors.tolist()}), page_size=16))
-    for query in vectors[::100]:
-        assert [hit for hit, _ in tree.top(query, 10)] == np.argsort(-vectors @ query, kind="stable")[:10].tolist()
+    _, found, _ = tree.top(vectors[::100], 10)
+    assert (found.reshape(40, 10) == np.argsort(-vectors[::100] @ vectors.T, kind="stable")[:, :10]).all()
     assert tree.n_computed < 0.25 * 40 * 4000
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(VECTORS, min_size=1, max_size=40), st.integers(1, 6), st.integers(2, 5))
+def test_any_tree_of_longs_equals_scoring_every_pair(vectors, k, page_size):
+    ids, exact = np.arange(len(vectors)), np.array(vectors, object) @ np.array(vectors, object).T
+    tree = MetricTree(bulk_load(pa.table({"id": ids, "vector": vectors}), page_size), is_whole=True)
+    ranked = ((query, sorted((-exact[query, i], i) for i in ids if i != query)[:k]) for query in ids)
+    expected = [(query, other, -score) for query, best in ranked for score, other in best]
+    assert list(zip(*tree.top(np.array(vectors), k, ids))) == expected
