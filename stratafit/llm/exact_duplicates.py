@@ -35,7 +35,7 @@ _ENTRY_COLUMNS = ("key", "text", "keep_id", "group_size")
 
 def collapse_white_space(text_col: str) -> Column:
     """The text with one space for each run of ASCII white space; null is the empty text. Lone spaces need no match."""
-    return F.regexp_replace(text_or_empty(text_col), r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " ")
+    return F.regexp_replace(text_or_empty(text_col), r"\s(?:\s++|(?<! ))", " ")
 
 
 @dataclass(frozen=True)
