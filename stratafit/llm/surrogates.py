@@ -56,7 +56,8 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text", output
     by_text = materialize(compactly(by_text))
 
     suspects, others = split_by_marks(docs, [F.xxhash64(text)], by_text.select(F.col(digest)["short"].alias("short")))
-    joined = lookup(suspects.withColumn(digest, identity), by_text, digest)
+    copies = findings.groupBy(F.col("text").alias(digest)).agg(F.count("*").alias("n"))
+    joined = lookup(suspects.withColumn(digest, identity), by_text, digest, counts=copies)
     rewrite = F.arrow_udf(_rewrite, "text string, kinds array<string>").asNondeterministic()
     rewritten = joined.withColumn(edits, rewrite(text, edits)).withColumns(
         {text_col: F.coalesce(F.col(edits)["text"], text_col), output_col: F.col(edits)["kinds"]}
