@@ -122,6 +122,7 @@ class LanguageModel:
         sums = by_blocks(spark, lambda texts: _partial_scores(texts, frequent.value, softmax.value), _PARTIAL)
         rows = docs.select(F.struct(*keep).alias("kept"), sums(text_or_empty(text_col)).alias("sums"))
         rows = materialize(rows.select("kept", "sums.*", F.monotonically_increasing_id().alias("row")))
+        softmax.destroy()
         joined = lookup(rows.selectExpr("row", "explode(others) AS word"), self.counts, "word", "inner")
         rest = joined.groupBy("row").agg(F.expr("count(*) AS more_known"), F.expr("sum(log10(n + 1)) AS more_logs"))
         log_counts = F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0))

@@ -84,7 +84,7 @@ def test_a_tiny_corpus_ships_few_bytes_and_frees_the_weights_of_each_step(spark,
     docs = documents(spark, TRAINING[:50])
     assert len(LanguageModel.fit(docs).score(docs).collect()) == 50
     assert sum(files.values()) < 2**20
-    assert sum(map(os.path.exists, files)) == 2
+    assert sum(map(os.path.exists, files)) == 1
 
 
 def test_scores_equal_the_softmax_worked_out_token_by_token(spark, model):
