@@ -47,7 +47,10 @@ class Whitening:
 
     @classmethod
     def fit(cls, vectors: DataFrame, n_components: int = 8, vector_col: str = "embedding") -> Whitening:
-        """Fit as many components, or one per dimension if fewer, to all rows. Repeated rows each count."""
+        """Fit as many components, or one per dimension if fewer, to all rows.
+
+        Repeated rows each count, and other columns are ignored. Without rows there are no components.
+        """
         spark = vectors.sparkSession
         limit_batches(spark)
         usable = vectors.select(_complete(vector_col).alias("vector")).dropna()
