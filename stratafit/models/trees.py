@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+STEPS_PER_STRIDE = 4
+
 
 class Grove(NamedTuple):
     """A few trees in shared arrays, with the nodes in level order and so the roots first.
@@ -25,16 +27,25 @@ class Grove(NamedTuple):
         return len(self.feature) - 2 * np.count_nonzero(self.feature >= 0)
 
     def classify(self, points: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """For pairs of a tree and a row of the points, the class that the tree predicts."""
-        classes, moving = np.empty(len(tree), np.intp), np.arange(len(tree))
+        """For pairs of a tree and a row of the points, the class that the tree predicts.
+
+        Sorting out the pairs that have arrived costs more than a step. So it is done only after
+        every few steps, and until then a leaf leads to itself.
+        """
+        is_inner = self.feature >= 0
+        feature, threshold = (self.feature * is_inner).astype(np.intp), np.where(is_inner, self.threshold, np.inf)
+        onward, values = np.where(is_inner, self.target, np.arange(len(is_inner))), points.ravel()
+        leaves, moving = np.empty(len(tree), np.intp), np.arange(len(tree))
         node, first_value = tree, row * points.shape[1]
         while len(moving):
-            feature, target = self.feature.take(node), self.target.take(node)
-            classes[moving] = target
-            node = target + (points.take(first_value + feature) > self.threshold.take(node))
-            inner = np.flatnonzero(feature >= 0)
-            moving, node, first_value = moving.take(inner), node.take(inner).astype(np.intp), first_value.take(inner)
-        return classes
+            for _ in range(STEPS_PER_STRIDE):
+                goes_right = values.take(first_value + feature.take(node)) > threshold.take(node)
+                node = onward.take(node)
+                node += goes_right
+            leaves[moving] = node
+            inner = np.flatnonzero(is_inner.take(node))
+            moving, node, first_value = moving.take(inner), node.take(inner), first_value.take(inner)
+        return self.target.take(leaves).astype(np.intp)
 
     def votes(self, points: np.ndarray, n_classes: int) -> np.ndarray:
         """For each point and class, the number of trees that predict it."""

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from stratafit.functions.text import title_year
 from stratafit.operators.joins import lookup
 from stratafit.sources.folders import read_line_folder
-from stratafit.sources.lines import parse_movie_lines, parse_rating_lines, rejected_rating_lines
+from stratafit.sources.lines import (
+    parse_movie_lines,
+    parse_rating_lines,
+    rejected_rating_lines,
+    sift_rating_lines,
+    with_rejection_reason,
+)
 from stratafit.sources.tables import read_table
 from stratafit.storage.scratch import materialize
 from stratafit.storage.tables import OutputFolder
@@ -17,8 +23,10 @@ from stratafit.storage.tables import OutputFolder
 def load_rating_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of '::'-delimited rating files into a typed table, setting bad lines aside."""
     lines, output = read_line_folder(spark, folder), OutputFolder(spark, output_dir)
-    output.write("rejected_lines", rejected_rating_lines(lines))
-    return output.write("ratings", parse_rating_lines(lines.select("raw_line")))
+    ratings = output.table("ratings")
+    bad = ratings.replace_sifted(sift_rating_lines(lines))
+    output.write("rejected_lines", with_rejection_reason(bad.select(lines.columns)))
+    return ratings.read()
 
 
 def rating_lines_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -40,14 +40,14 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     return lines.where(IS_GOOD_LINE).selectExpr("* EXCEPT (raw_line)", *values)
 
 
-def sift_rating_lines(lines: DataFrame, keep: Sequence[str], is_rating_line: Column) -> DataFrame:
-    """Match each rating line once, for a table that is written with `Table.add_sifted`.
+def sift_rating_lines(lines: DataFrame, keep: Sequence[str] = (), is_rating_line: Column | bool = True) -> DataFrame:
+    """Match each rating line once, for a table that is written with `Table.add_sifted` or `replace_sifted`.
 
     All rows keep the columns in `keep`. Good lines get their four values. Bad lines, and rows that
     are no rating lines, have their other columns set aside.
     """
     is_good = free_name("is_good", lines.columns)
-    return lines.withColumn(is_good, is_rating_line & F.expr(IS_GOOD_LINE)).select(
+    return lines.withColumn(is_good, F.lit(is_rating_line) & F.expr(IS_GOOD_LINE)).select(
         *keep,
         *(F.expr(f"if({is_good}, {value}, NULL) AS {name}") for name, value in _VALUES.items()),
         F.when(F.col(is_good), None).otherwise(F.struct(lines.drop(*keep).columns)).alias(ASIDE),

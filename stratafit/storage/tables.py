@@ -102,15 +102,27 @@ class Table:
         batch as it is, so they are neither cached nor copied.
         """
         self._expect_plain_batches()
-        hidden = self._write_hidden(rows.withColumn("is_added", F.isnull(ASIDE)), ["is_added"])
-        self._schema = rows.schema
-        added, others = (child(hidden, f"is_added={outcome}") for outcome in ("true", "false"))
+        added, others = self._sift(rows)
         if batch_no > self.last_batch_no:
-            # Adding no rows marks the folder as finished, and gives it the columns if it had no file.
-            _marking_writer(rows.limit(0)).parquet(child(self._path, added), mode="append")
             self._reveal(added, batch_no)
-        paths = [path for path in [child(self._path, others)] if exists(self._spark, path)]
-        return self._spark.read.schema(rows.schema).parquet(*paths).selectExpr(f"* EXCEPT ({ASIDE})", f"{ASIDE}.*")
+        return others
+
+    def replace_sifted(self, rows: DataFrame) -> DataFrame:
+        """Like `add_sifted`, but make the rows that are not set aside the whole table."""
+        kept, others = self._sift(rows)
+        part = _logged_part(self.last_batch_no + 1, is_full=True)
+        rename(self._spark, self._path, kept, part.folder)
+        self._logged.append(part)
+        self.publish()
+        return others
+
+    def read_batch(self, batch_no: int) -> DataFrame:
+        """The rows of one batch that was merely added."""
+        self._expect_plain_batches()
+        parts = [part for part in self._visible if part.number == batch_no]
+        if not parts:
+            raise FileNotFoundError(f"No finished batch {batch_no} at {self._path}")
+        return self._scan(parts)
 
     def publish(self, partition_by: Sequence[str] = ()) -> DataFrame:
         """Bring what other readers see up to date, unless the table is only scratch, and return its rows."""
@@ -141,9 +153,20 @@ class Table:
         return reader.parquet(*(child(self._path, part.folder) for part in parts)).drop(ASIDE)
 
     def _log(self, rows: DataFrame, number: int, is_full: bool, partition_by: Sequence[str] = ()) -> None:
-        folder = child(_LOG, f"{number:08d}-{'full' if is_full else 'batch'}-{uuid.uuid4().hex[:12]}")
-        self._write(rows, folder, partition_by)
-        self._logged.append(_Part(number, is_full, folder))
+        part = _logged_part(number, is_full)
+        self._write(rows, part.folder, partition_by)
+        self._logged.append(part)
+
+    def _sift(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Write rows by outcome. Returns the finished, hidden folder of those to keep, and the others as stored."""
+        hidden = self._write_hidden(rows.withColumn("is_added", F.isnull(ASIDE)), ["is_added"])
+        self._schema = rows.schema
+        kept, others = (child(hidden, f"is_added={outcome}") for outcome in ("true", "false"))
+        # Adding no rows marks the folder as finished, and gives it the columns if it had no file.
+        _marking_writer(rows.limit(0)).parquet(child(self._path, kept), mode="append")
+        paths = [path for path in [child(self._path, others)] if exists(self._spark, path)]
+        stored = self._spark.read.schema(rows.schema).parquet(*paths)
+        return kept, stored.selectExpr(f"* EXCEPT ({ASIDE})", f"{ASIDE}.*")
 
     def _write_hidden(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = child(_LOG, f"pending-{uuid.uuid4().hex[:12]}")
@@ -204,5 +227,9 @@ class OutputFolder:
         return table.read()
 
 
+def _logged_part(number: int, is_full: bool) -> _Part:
+    return _Part(number, is_full, child(_LOG, f"{number:08d}-{'full' if is_full else 'batch'}-{uuid.uuid4().hex[:12]}"))
+
+
 def _marking_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -15,7 +15,7 @@ from stratafit.operators.totals import add_up
 from stratafit.plans.ratings.effects import PENALTY, fit_movie_user
 from stratafit.plans.ratings.incremental import with_shrunk_effect
 from stratafit.plans.ratings.preparation import FEATURES, IS_ON_SCALE, read_valid_ratings, with_features
-from stratafit.sources.lines import parse_rating_lines, rejected_rating_lines
+from stratafit.sources.lines import sift_rating_lines, with_rejection_reason
 from stratafit.sources.tables import read_table, stream_table
 from stratafit.storage.scratch import cached
 from stratafit.storage.tables import OutputFolder
@@ -29,9 +29,9 @@ def stream_rating_lines_ingest(spark: SparkSession, data_dir: str, output_dir: s
     quality = output.table("file_quality", merge=lambda rows: add_up(rows, "file_name"))
 
     def load(lines: DataFrame, batch_no: int) -> None:
-        good, bad = parse_rating_lines(lines), rejected_rating_lines(lines)
-        loaded.add_batch(batch_no, good)
-        quarantine.add_batch(batch_no, bad)
+        bad = loaded.add_sifted(batch_no, sift_rating_lines(lines, lines.drop("raw_line").columns))
+        quarantine.add_batch(batch_no, with_rejection_reason(bad.select(lines.columns)))
+        good = loaded.read_batch(batch_no)
         tally = good.selectExpr("file_name", "1 AS n_good", "0 AS n_bad", "rating AS rating_sum")
         quality.add_batch(batch_no, tally.union(bad.selectExpr("file_name", "0", "1", "0")))
 

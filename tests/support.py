@@ -66,6 +66,20 @@ def stop_at(table: str, after_writing: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every table that the enclosed job writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value) -> Iterator[None]:
     """Change a session setting for a while."""

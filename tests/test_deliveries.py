@@ -32,6 +32,7 @@ from tests.support import (
     setting,
     stop_at,
     write_files,
+    written_plans,
     zipped,
 )
 
@@ -169,6 +170,26 @@ def test_rating_files_are_loaded_and_a_rerun_replaces_the_table(spark, odd_dir,
     assert stored.read("rejected_lines").count() == len(lines) - len(expected)
 
 
+def test_rating_files_are_read_and_matched_once(spark, tmp_path):
+    write_files(tmp_path / "in", {"a.dat": "1::2::3.5::4\n1::2::9::4\n", "b.dat": "five\n5::6::1::7"})
+    with written_plans() as plans:
+        loaded = load_rating_files(spark, tmp_path / "in", tmp_path / "output")
+    assert [plan.count("RLIKE") for plan in plans if "FileScan text" in plan] == [1]
+    assert loaded.columns == ["user_id", "movie_id", "rating", "rated_at"]
+    assert_same_rows(loaded, [(1, 2, 3.5, 4), (5, 6, 1.0, 7)])
+    rejected = OutputFolder(spark, tmp_path / "output").read("rejected_lines")
+    assert_same_rows(rejected, [("a.dat", "1::2::9::4", 4, "off_scale"), ("b.dat", "five", 1, "field_count")])
+
+
+@pytest.mark.parametrize(("text", "counts"), [("", [0, 0]), ("five\n", [0, 1]), ("5::6::1::7\n", [1, 0])])
+def test_a_rerun_without_good_or_without_bad_lines_empties_that_table(spark, tmp_path, text, counts):
+    for folder, content in (("first", "1::2::3::4\nsix\n" * 2), ("second", text)):
+        write_files(tmp_path / folder, {"a.dat": content})
+        load_rating_files(spark, tmp_path / folder, tmp_path / "output")
+    stored = OutputFolder(spark, tmp_path / "output")
+    assert [stored.read(name).count() for name in ("ratings", "rejected_lines")] == counts
+
+
 def test_patient_files_are_matched_by_column_name(spark, tmp_path, csv_files):
     write_files(tmp_path / "in", {f"spine-{file_id}.csv": text for file_id, _, text in csv_files})
     loaded = load_patient_files(spark, tmp_path / "in", tmp_path / "output")

@@ -48,6 +48,15 @@ def impurity(classes, weights, goes_left):
     return sum(counts.sum() - (counts**2).sum() / counts.sum() for counts in sides)
 
 
+def test_points_stay_in_their_leaves_at_every_depth():
+    # One long spine: node 2i sends the values up to i to a leaf of class i, and all others on.
+    depth = 11
+    spine = [node for i in range(depth) for node in ((0, i, 2 * i + 1), (-1, 0, i))] + [(-1, 0, depth)]
+    grove = Grove(*map(np.array, zip(*spine)))
+    points = np.array([*range(depth + 1), -np.inf, np.inf, np.nan])[:, None]
+    assert grove.votes(points, depth + 1).argmax(axis=1).tolist() == [*range(depth + 1), 0, depth, 0]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_every_split_is_the_best_and_every_leaf_cannot_be_split(seed):
     generator = np.random.default_rng(seed)

@@ -17,10 +17,11 @@ from stratafit.plans.ratings.incremental import (
     ratings_upsert_feed,
 )
 from stratafit.sources.tables import read_table
+from stratafit.plans.ratings.lines_sql import RATING_LINES_INGEST, RATING_LINES_REJECTS
 from stratafit.storage.tables import OutputFolder
 from stratafit.streaming import patients, patients_sql, ratings, ratings_sql
 from tests import brute_force
-from tests.support import assert_same_rows, deliver, run_sql, stop_at
+from tests.support import assert_same_rows, deliver, run_sql, stop_at, written_plans
 
 
 def pieces(odd_dir, name, n_repeats):
@@ -58,6 +59,19 @@ def test_a_stopped_stream_resumes_to_the_result_of_one_batch(spark, odd_dir, tmp
     assert_same_rows(run_with_a_stop(spark, odd_dir, tmp_path, job, source, last_table), run_sql(statement, odd_dir))
 
 
+def test_every_arriving_line_is_either_loaded_or_rejected_once_despite_a_stop(spark, odd_dir, tmp_path):
+    run_with_a_stop(spark, odd_dir, tmp_path, ratings.stream_rating_lines_ingest, "rating_lines", "rejected_lines")
+    stored, good = OutputFolder(spark, tmp_path / "output"), run_sql(RATING_LINES_INGEST, odd_dir)
+    assert_same_rows(stored.read("ratings").select(good.column_names), good)
+    assert_same_rows(stored.read("rejected_lines"), run_sql(RATING_LINES_REJECTS, odd_dir))
+
+
+def test_a_batch_of_lines_is_read_and_matched_once(spark, odd_dir):
+    with written_plans() as plans:
+        ratings.stream_rating_lines_ingest(spark, odd_dir)
+    assert [plan.count("RLIKE") for plan in plans if "ExistingRDD" in plan] == [1]
+
+
 def test_repeats_are_recognised_after_a_batch_that_was_written_but_not_committed(spark, odd_dir, tmp_path):
     first, second = pieces(odd_dir, "rating_feed", n_repeats=25)
     deliver(tmp_path, "rating_feed", first)
