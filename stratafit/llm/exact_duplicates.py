@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stratafit.llm.hash_directory import KEY_BITS, Directory
 from stratafit.llm.texts import limit_batches, text_or_empty
 from stratafit.operators.joins import lookup
+from stratafit.operators.marks import split_by_marks
 from stratafit.session import small_table, task_count
 from stratafit.storage.scratch import compactly, materialize, materialized
 from stratafit.storage.tables import OutputFolder
@@ -62,8 +63,33 @@ class ExtendibleHashIndex:
         """Each distinct `text` with its `key`, its smallest id `keep_id` and its number of rows `group_size`."""
         return self._entries(self.directory())
 
-    def insert(
+    def deliveries(self) -> list[str]:
+        """The names of the finished insertions that were given one, in order."""
+        stored = self.folder.table("directory")
+        return stored.read().where("slot = 0").first().deliveries if stored.exists() else []
+
+    def find(
         self, docs: DataFrame, keep: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
+        """Give each row the group that the index has for its text, in the columns of `insert`, and add nothing.
+
+        A row whose text is not indexed is kept, with a null `keep_id` and a `group_size` of 0, also if
+        other rows repeat it. Odd rows are treated as by `insert`. Texts whose key surely has no match
+        on the other side are not shuffled.
+        """
+        texts = self._keyed(docs, keep, id_col, text_col)
+        entries = materialize(split_by_marks(self.entries(), ["key"], texts.select("key"))[0])
+        possible, unknown = split_by_marks(texts, ["key"], entries.select("key"))
+        found = lookup(possible, entries, ["key", "text"]).unionByName(unknown, allowMissingColumns=True)
+        return _report(found.fillna(0, ["group_size"]), keep, id_col)
+
+    def insert(
+        self,
+        docs: DataFrame,
+        keep: Sequence[str] = (),
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        delivery: str | None = None,
     ) -> DataFrame:
         """Index the rows, and return for each its id, the columns in `keep`, `keep_id`, `group_size` and `kept`.
 
@@ -72,16 +98,21 @@ class ExtendibleHashIndex:
         their fate. A row without an id is kept only if none of its group has one. A kept column that
         is named like a result is replaced. A table without rows gives no rows. An insertion that is
         stopped leaves the index as it was.
+
+        With a name for the `delivery` it is safe to repeat: if the index already has that name, the
+        rows are only looked up.
         """
-        text = collapse_white_space(text_col)
-        key = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 64 - self.hash_bits), KEY_BITS - self.hash_bits)
-        row = F.struct(id_col, *keep).alias("row")
-        texts = docs.select(row, key.alias("key"), text.alias("text"))
+        deliveries = self.deliveries()
+        if delivery in deliveries:
+            return self.find(docs, keep, id_col, text_col)
+        if delivery is not None:
+            deliveries.append(delivery)
+        texts = self._keyed(docs, keep, id_col, text_col)
         members = materialize(texts.drop("text"))
 
         limit_batches(docs.sparkSession)
         arriving = texts.select("key", "text", F.col("row")[id_col].cast("long"), F.lit(1).cast("long"))
-        written = self._store(arriving.toDF(*_ENTRY_COLUMNS).mapInArrow(_merge_repeats, _ENTRY), members)
+        written = self._store(arriving.toDF(*_ENTRY_COLUMNS).mapInArrow(_merge_repeats, _ENTRY), members, deliveries)
 
         # Where a key has one text, all its members have been compared with that. The others follow their chain.
         alone = written.where("chain_length = 1").select("key", "keep_id", "group_size")
@@ -89,11 +120,12 @@ class ExtendibleHashIndex:
         chained = written.where("chain_length > 1").select(*_ENTRY_COLUMNS)
         if not chained.isEmpty():
             grouped = grouped.unionByName(lookup(texts, materialize(chained), ["key", "text"], "inner").drop("text"))
+        return _report(grouped, keep, id_col)
 
-        columns = {name: F.col("row")[name] for name in (id_col, *keep)}
-        columns |= {name: F.col(name) for name in ("keep_id", "group_size")}
-        columns["kept"] = F.col("row")[id_col].eqNullSafe(F.col("keep_id"))
-        return grouped.select(*(column.alias(name) for name, column in columns.items()))
+    def _keyed(self, docs: DataFrame, keep: Sequence[str], id_col: str, text_col: str) -> DataFrame:
+        text = collapse_white_space(text_col)
+        key = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 64 - self.hash_bits), KEY_BITS - self.hash_bits)
+        return docs.select(F.struct(id_col, *keep).alias("row"), key.alias("key"), text.alias("text"))
 
     def _entries(self, directory: Directory) -> DataFrame:
         stored = self.folder.table("buckets")
@@ -102,7 +134,7 @@ class ExtendibleHashIndex:
         in_use = stored.read().where(F.col("write").isin(np.unique(directory.writes).tolist()))
         return directory.attach(in_use, latest=directory.writes).where("write = latest").select(*_ENTRY_COLUMNS)
 
-    def _store(self, arriving: DataFrame, new_keys: DataFrame) -> DataFrame:
+    def _store(self, arriving: DataFrame, new_keys: DataFrame, deliveries: list[str]) -> DataFrame:
         """Write the buckets that the arriving entries fall into, then the directory, and return what was written."""
         spark, buckets, directory = self.folder.spark, self.folder.table("buckets"), self.directory()
         resident, n_owners, number = self._entries(directory), task_count(spark), buckets.last_batch_no + 1
@@ -118,7 +150,9 @@ class ExtendibleHashIndex:
 
         directory = directory._replace(writes=np.where(is_touched, number, directory.writes))
         slots = pa.table({"slot": np.arange(len(loads)), **directory._asdict()})
-        self.folder.write("directory", spark.createDataFrame(slots).coalesce(1))
+        # The names are stored with the first slot, so that one write finishes a delivery and records it.
+        names = F.when(F.col("slot") == 0, F.lit(deliveries).cast("array<string>"))
+        self.folder.write("directory", spark.createDataFrame(slots).withColumn("deliveries", names).coalesce(1))
         return buckets.read().where(F.col("write") == number)
 
     def _make_room(self, directory: Directory, new: DataFrame, resident: DataFrame) -> tuple[Directory, np.ndarray]:
@@ -158,6 +192,13 @@ def merge_equal(entries: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([keys[links], texts.take(links), keep_ids, sizes[links]], list(_ENTRY_COLUMNS))
 
 
+def _report(grouped: DataFrame, keep: Sequence[str], id_col: str) -> DataFrame:
+    columns = {name: F.col("row")[name] for name in (id_col, *keep)}
+    columns |= {name: F.col(name) for name in ("keep_id", "group_size")}
+    columns["kept"] = F.col("row")[id_col].eqNullSafe(F.col("keep_id")) | (F.col("group_size") == 0)
+    return grouped.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def _merge_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:

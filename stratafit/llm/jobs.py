@@ -23,6 +23,7 @@ from stratafit.llm.url_labels import starter_url_labels
 from stratafit.llm.urls import ALLOW, BLOCK, UrlFilter, UrlRule
 from stratafit.llm.whitening import Whitening, identity_error
 from stratafit.operators.joins import lookup
+from stratafit.sources.tables import fingerprint
 from stratafit.storage.scratch import materialize
 from stratafit.storage.tables import OutputFolder
 
@@ -145,10 +146,12 @@ def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group the documents whose texts are equal but for their white space, and mark the one to keep of each.
 
-    The index stays in the output folder, where the documents of a later run are added to it.
+    The index stays in the output folder, where the documents of a later run are added to it. A run
+    on the same unchanged files adds nothing, so new documents belong in a data folder of their own.
     """
     docs = read_documents(spark, data_dir).withColumn("text_sha256", F.sha2(collapse_white_space("text"), 256))
-    grouped = ExtendibleHashIndex(OutputFolder(spark, output_dir)).insert(docs, keep=["text_sha256"])
+    delivery = f"{data_dir} {fingerprint(spark, data_dir, 'documents')}" if output_dir else None
+    grouped = ExtendibleHashIndex(OutputFolder(spark, output_dir)).insert(docs, ["text_sha256"], delivery=delivery)
     return grouped.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
