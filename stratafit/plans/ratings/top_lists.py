@@ -49,7 +49,9 @@ def recommendation_ranking_quality(spark: SparkSession, data_dir: str) -> DataFr
 
 def _list_quality(picks: DataFrame, ranking: DataFrame, liked: DataFrame, judged: DataFrame) -> DataFrame:
     """One row of hits, coverage, and the means over users of precision, recall and discounted gain."""
-    hits = lookup(liked, ranking.select("movie_id", "rank"), how="inner").join(picks, ["user_id", "rank"])
+    ranked = lookup(liked, ranking.select("movie_id", "rank"), how="inner")
+    # The lists are nearly all alike, so their files are small enough to pass for a table that can be broadcast.
+    hits = ranked.join(picks.hint("merge"), ["user_id", "rank"])
     gains = hits.groupBy("user_id").agg(F.expr("count(*) AS n_hits"), F.expr("sum(1 / log2(place + 1)) AS gain"))
     best_gain = f"aggregate(sequence(1, least(n_liked, {LIST_LENGTH})), 0D, (sum, place) -> sum + 1 / log2(place + 1))"
     return judged.join(gains, "user_id", "left").fillna(0).select(
