@@ -80,6 +80,28 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """Gather the uncompressed size of every shuffle behind the tables that the enclosed job writes."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def note(step) -> None:
+        if step.nodeName() == "Exchange":
+            sizes.append(step.metrics().apply("dataSize").value())
+        for number in range(step.children().size()):
+            note(step.children().apply(number))
+
+    def note_and_write(writer, *arguments, **options):
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        note(execution.executedPlan())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, setting(spark, "spark.sql.adaptive.enabled", False):
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield sizes
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value) -> Iterator[None]:
     """Change a session setting for a while."""

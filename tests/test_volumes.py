@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 
+from stratafit.operators import similarity
 from stratafit.plans.ratings.top_lists import _list_quality
 from stratafit.storage.scratch import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_bytes
 
 
 def test_top_lists_are_not_broadcast_however_small_their_files_are(spark):
@@ -17,3 +18,11 @@ def test_top_lists_are_not_broadcast_however_small_their_files_are(spark):
     plan = quality._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"(\w+Join) \[user_id#\d+L, rank#", plan) == ["SortMergeJoin"]
     assert_same_rows(quality, [(50, 25, 10, 0.05, 0.5, 0.5)])
+
+
+def test_values_are_not_copied_for_every_block_of_similar_items(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", 100_000)
+    values = spark.range(40_000).selectExpr("id div 100 AS user", "id % 100 AS item", "sin(id) AS value")
+    with shuffled_bytes(spark) as sizes:
+        assert materialize(similarity.most_similar(values, 3, 5, 10)).count() == 300
+    assert sum(sizes) < 40_000 * 250
