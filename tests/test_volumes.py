@@ -6,8 +6,9 @@ import re
 
 from stratafit.operators import similarity
 from stratafit.plans.ratings.top_lists import _list_quality
+from stratafit.sources.folders import read_csv_folder
 from stratafit.storage.scratch import materialize
-from tests.support import assert_same_rows, shuffled_bytes
+from tests.support import assert_same_rows, setting, shuffled_bytes, write_files
 
 
 def test_top_lists_are_not_broadcast_however_small_their_files_are(spark):
@@ -26,3 +27,14 @@ def test_values_are_not_copied_for_every_block_of_similar_items(spark, monkeypat
     with shuffled_bytes(spark) as sizes:
         assert materialize(similarity.most_similar(values, 3, 5, 10)).count() == 300
     assert sum(sizes) < 40_000 * 250
+
+
+def test_many_small_csv_files_share_a_few_tasks(spark, tmp_path):
+    write_files(tmp_path, {f"{number}.csv": "class\nNormal\n" for number in range(40)})
+    scheduler = spark.sparkContext.statusTracker()
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1024):
+        earlier = set(scheduler.getJobIdsForGroup())
+        assert len(read_csv_folder(spark, tmp_path).collect()) == 40
+    jobs = map(scheduler.getJobInfo, set(scheduler.getJobIdsForGroup()) - earlier)
+    stages = filter(None, (scheduler.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= spark.sparkContext.defaultParallelism
