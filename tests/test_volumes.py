@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from stratafit.operators import similarity
+from stratafit.models.factorization import Factorization
+from stratafit.operators import resident, similarity
 from stratafit.plans.ratings.top_lists import _list_quality
 from stratafit.sources.folders import read_csv_folder
 from stratafit.storage.scratch import materialize
@@ -38,3 +39,27 @@ def test_many_small_csv_files_share_a_few_tasks(spark, tmp_path):
     jobs = map(scheduler.getJobInfo, set(scheduler.getJobIdsForGroup()) - earlier)
     stages = filter(None, (scheduler.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert max(stage.numTasks for stage in stages) <= spark.sparkContext.defaultParallelism
+
+
+def dense_ratings(spark):
+    """Each of 200 users has rated each of 200 movies."""
+    return spark.range(40_000).selectExpr("id % 200 AS user_id", "id div 200 AS movie_id", "3 + sin(id * id) AS rating")
+
+
+def test_factorizing_shuffles_no_ratings_between_its_steps(spark, without_broadcast):
+    with shuffled_bytes(spark) as sizes:
+        model = Factorization(n_iterations=2).fit(dense_ratings(spark), "user_id", "movie_id", "rating")
+    assert model.users.count() == model.items.count() == 200
+    assert sum(sizes) < 40_000 * 80
+
+
+def test_resident_rows_sum_as_a_join_does_for_hot_null_and_text_ids(spark, monkeypatch):
+    monkeypatch.setattr(resident, "PIECE_SIZE", 50)
+    monkeypatch.setattr(resident, "ROWS_PER_PART", 600)
+    rows = spark.range(3000).selectExpr("if(id % 2 = 0, 'hot', string(id % 601)) AS a", "nullif(id % 7, 0) AS b")
+    rows = materialize(rows.selectExpr("*", "rand(0) AS x"))
+    with resident.ResidentRows.of(rows, ["a", "b"], "x") as kept:
+        known = {"b": kept.vector(rows.selectExpr("b", "array(double(coalesce(b, 9)))").distinct())}
+        means = kept.refit("a", known, lambda x, b: [x + b[:, 0]], lambda sums, n: sums / n[:, None])
+        expected = rows.selectExpr("a", "1 AS n", "x + coalesce(b, 0) AS y").groupBy("a").sum("n", "y")
+        assert_same_rows(kept.table("a", means).selectExpr("a", "n", "values[0] * n"), expected)
