@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from stratafit.models.backfitting import backfit_errors
 from stratafit.models.factorization import Factorization
 from stratafit.operators import resident, similarity
 from stratafit.plans.ratings.top_lists import _list_quality
@@ -63,3 +64,12 @@ def test_resident_rows_sum_as_a_join_does_for_hot_null_and_text_ids(spark, monke
         means = kept.refit("a", known, lambda x, b: [x + b[:, 0]], lambda sums, n: sums / n[:, None])
         expected = rows.selectExpr("a", "1 AS n", "x + coalesce(b, 0) AS y").groupBy("a").sum("n", "y")
         assert_same_rows(kept.table("a", means).selectExpr("a", "n", "values[0] * n"), expected)
+
+
+def test_backfitting_shuffles_no_ratings_between_its_steps(spark, without_broadcast):
+    rows = dense_ratings(spark).selectExpr("*", "movie_id % 3 AS age")
+    train, test = rows.where("user_id >= 10"), rows.where("user_id < 10")
+    with shuffled_bytes(spark) as sizes:
+        errors = backfit_errors(train, test, "rating", ["movie_id", "user_id"], ["age"], {}, 2)
+    assert errors.dropna().count() == 2
+    assert sum(sizes) < 40_000 * 100
