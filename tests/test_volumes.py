@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from stratafit.models.backfitting import backfit_errors
+from stratafit.models.backfitting import backfit_errors, fit_jointly
 from stratafit.models.factorization import Factorization
 from stratafit.operators import resident, similarity
 from stratafit.plans.ratings.top_lists import _list_quality
@@ -73,3 +73,10 @@ def test_backfitting_shuffles_no_ratings_between_its_steps(spark, without_broadc
         errors = backfit_errors(train, test, "rating", ["movie_id", "user_id"], ["age"], {}, 2)
     assert errors.dropna().count() == 2
     assert sum(sizes) < 40_000 * 100
+
+
+def test_the_joint_fit_shuffles_no_ratings_between_its_steps(spark, without_broadcast):
+    with shuffled_bytes(spark) as sizes:
+        fit = fit_jointly(dense_ratings(spark), "rating", ("movie_id", "user_id"), 4.0)
+    assert [table.count() for table in fit.tables.values()] == [200, 200]
+    assert sum(sizes) < 40_000 * 20
