@@ -9,18 +9,21 @@ from stratafit.functions.sql import double
 from stratafit.functions.text import distinct_pieces
 from stratafit.models.backfitting import fit_jointly
 from stratafit.models.effects import EffectModel, Term
-from stratafit.operators.joins import lookup
+from stratafit.operators.joins import lookup, with_salt
 from stratafit.operators.ranking import number_rows
+from stratafit.operators.totals import add_up
 from stratafit.operators.unseen import first_unseen
 from stratafit.plans.ratings.feed import read_events
 from stratafit.plans.ratings.preparation import read_valid_ratings
-from stratafit.session import small_table
+from stratafit.session import small_table, task_count
 from stratafit.sources.tables import read_table
 from stratafit.storage.scratch import materialize
 from stratafit.storage.tables import OutputFolder
 
 PENALTY = 4.0
 N_RECOMMENDATIONS = 10
+# A task sums this many ratings by user and genre, which bounds the sums that it holds.
+RATINGS_PER_TASK = 2**20
 
 MOVIE = Term("movie", "movie_id")
 USER = Term("user", "user_id", after=("movie",))
@@ -92,16 +95,22 @@ def user_genre_effects(spark: SparkSession, data_dir: str, penalty: float = PENA
     """Measure each user's liking for single genres, beyond their own and the movies' effects."""
     ratings = read_valid_ratings(spark, data_dir)
     model = fit_movie_user(ratings)
-    genres = read_table(spark, data_dir, "movies").select("movie_id", distinct_pieces("genres", "|").alias("names"))
+    genres = read_table(spark, data_dir, "movies").select("movie_id", "genres")
     movies = materialize(model.tables["movie_id"].join(genres, "movie_id").drop("total"))
+    users = model.tables["user_id"]
+    [n_tasks] = users.selectExpr(f"greatest(ceil(sum(n) / {RATINGS_PER_TASK}), {task_count(spark)})").first()
+    rated = lookup(ratings, movies.drop("n"), "movie_id", "inner", counts=model.tables["movie_id"])
     # A user's effect is the same in all their rows, so it is taken off the sums, not the ratings.
-    sums = (
-        lookup(ratings, movies.drop("n"), "movie_id", "inner", counts=model.tables["movie_id"])
-        .selectExpr("user_id", "explode(names) AS genre", f"rating - {model.prediction(['movie'])} AS d")
-        .groupBy("user_id", "genre")
+    deviations = rated.selectExpr("user_id", "genres", f"rating - {model.prediction(['movie'])} AS d")
+    shares = (
+        with_salt(deviations, "user_id", "salt", users)
+        .repartition(n_tasks, "user_id", "salt")
+        .select("user_id", "salt", F.explode(distinct_pieces("genres", "|")).alias("genre"), "d")
+        .groupBy("user_id", "salt", "genre")
         .agg(F.expr("count(*) AS n"), F.expr("sum(d) AS d"))
     )
-    return sums.join(model.tables["user_id"].select("user_id", "b_user"), "user_id").selectExpr(
+    sums = add_up(shares.drop("salt").repartition(n_tasks, "user_id"), "user_id", "genre")
+    return sums.join(users.select("user_id", "b_user"), "user_id").selectExpr(
         "user_id", "genre", "n", f"(d - n * b_user) / (n + {double(penalty)}) AS effect"
     )
 

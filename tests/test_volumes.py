@@ -7,10 +7,11 @@ import re
 from stratafit.models.backfitting import backfit_errors, fit_jointly
 from stratafit.models.factorization import Factorization
 from stratafit.operators import resident, similarity
+from stratafit.plans.ratings import effects
 from stratafit.plans.ratings.top_lists import _list_quality
 from stratafit.sources.folders import read_csv_folder
 from stratafit.storage.scratch import materialize
-from tests.support import assert_same_rows, setting, shuffled_bytes, write_files
+from tests.support import assert_same_rows, deliver, rows_like, setting, shuffled_bytes, write_files
 
 
 def test_top_lists_are_not_broadcast_however_small_their_files_are(spark):
@@ -80,3 +81,13 @@ def test_the_joint_fit_shuffles_no_ratings_between_its_steps(spark, without_broa
         fit = fit_jointly(dense_ratings(spark), "rating", ("movie_id", "user_id"), 4.0)
     assert [table.count() for table in fit.tables.values()] == [200, 200]
     assert sum(sizes) < 40_000 * 20
+
+
+def test_more_ratings_get_more_tasks_for_their_sums_by_user_and_genre(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(effects, "RATINGS_PER_TASK", 50)
+    deliver(tmp_path, "ratings", rows_like("ratings", [(i, i % 2 * i, 1, 3.0, 0) for i in range(600)]))
+    deliver(tmp_path, "movies", rows_like("movies", [(1, "Title (2000)", "Drama|War|Drama")]))
+    likings = effects.user_genre_effects(spark, tmp_path)
+    assert likings.rdd.getNumPartitions() == 12
+    sizes = {0: 300} | dict.fromkeys(range(1, 600, 2), 1)
+    assert_same_rows(likings, [(user, genre, n, 0.0) for user, n in sizes.items() for genre in ("Drama", "War")])
