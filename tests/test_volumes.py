@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from stratafit.models import knn
 from stratafit.models.backfitting import backfit_errors, fit_jointly
 from stratafit.models.factorization import Factorization
+from stratafit.models.task import ClassificationTask
 from stratafit.operators import resident, similarity
 from stratafit.plans.ratings import effects
 from stratafit.plans.ratings.top_lists import _list_quality
@@ -91,3 +95,17 @@ def test_more_ratings_get_more_tasks_for_their_sums_by_user_and_genre(spark, tmp
     assert likings.rdd.getNumPartitions() == 12
     sizes = {0: 300} | dict.fromkeys(range(1, 600, 2), 1)
     assert_same_rows(likings, [(user, genre, n, 0.0) for user, n in sizes.items() for genre in ("Drama", "War")])
+
+
+@pytest.mark.parametrize(("pile", "limit"), [(1, 1500), (40_000, 1900)])
+def test_neighbours_travel_with_counts_no_wider_than_needed(spark, pile, limit):
+    points = spark.range(1000).selectExpr(
+        *("rand(1) AS x", "rand(2) AS y", "rand(3) AS z", "1L AS class_no"),
+        f"transform(sequence(1, 25), i -> pmod(xxhash64(id, i), 3) * if(id = 0, {pile}, 1)) AS weights",
+    )
+    points = materialize(points.selectExpr("*", "transform(weights, w -> bigint(w = 0)) AS out_of_bag"))
+    task = ClassificationTask(("x", "y", "z"), "label", ("a", "b"))
+    with shuffled_bytes(spark) as sizes:
+        scores = materialize(knn.out_of_bag_scores(task, points, [4, 12], cell_size=64))
+    assert [row.accuracy for row in scores.collect()] == [1.0] * 50
+    assert sum(sizes) < 1000 * limit
