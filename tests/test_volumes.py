@@ -8,7 +8,9 @@ import pytest
 
 from stratafit.models import knn
 from stratafit.models.backfitting import backfit_errors, fit_jointly
+from stratafit.models.effects import EffectModel
 from stratafit.models.factorization import Factorization
+from stratafit.models.shrinkage import sweep_shared_penalty
 from stratafit.models.task import ClassificationTask
 from stratafit.operators import resident, similarity
 from stratafit.plans.ratings import effects
@@ -109,3 +111,11 @@ def test_neighbours_travel_with_counts_no_wider_than_needed(spark, pile, limit):
         scores = materialize(knn.out_of_bag_scores(task, points, [4, 12], cell_size=64))
     assert [row.accuracy for row in scores.collect()] == [1.0] * 50
     assert sum(sizes) < 1000 * limit
+
+
+def test_scattered_ratings_of_a_user_are_not_shuffled_as_sums_for_every_penalty(spark):
+    train = dense_ratings(spark).where("movie_id < 20").repartition(20, "movie_id").localCheckpoint()
+    model = EffectModel.fit(train, "rating", effects.MOVIE)
+    with shuffled_bytes(spark) as sizes:
+        assert materialize(sweep_shared_penalty(model, ("movie_id", "user_id"), train, train)).count() == 41
+    assert sum(sizes) < 4000 * 150
