@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.functions.sql import double, quoted
-from stratafit.session import small_table
+from stratafit.session import small_table, task_count
 from stratafit.storage.scratch import materialize
 
 # The two-sided 95% point of the normal distribution, and the decimals beyond which differences are rounding noise.
 CRITICAL_VALUE = 1.96
 DECIMALS = 9
+SUMS_PER_TASK = 2**20
 
 
 def paired_gains(scored: DataFrame, label: str, predictions: Sequence[str], cluster: str, near: float) -> DataFrame:
@@ -26,21 +28,29 @@ def paired_gains(scored: DataFrame, label: str, predictions: Sequence[str], clus
     """
     steps = list(combinations(range(1, len(predictions) + 1), 2))
     errors = [f"{quoted(label)} - {quoted(name)}" for name in predictions]
-    judged = scored.selectExpr(
-        f"{quoted(cluster)} AS cluster",
-        f"array({', '.join(f'pow({error}, 2)' for error in errors)}) AS losses",
-        f"array({', '.join(f'round(abs({error}), {DECIMALS}) <= {double(near)}' for error in errors)}) AS is_near",
+    losses = ", ".join(f"sum(pow({error}, 2))" for error in errors)
+    n_near = ", ".join(f"count_if(round(abs({error}), {DECIMALS}) <= {double(near)})" for error in errors)
+    gaps = ", ".join(f"int({error} IS NULL)" for error in errors)
+    # Rows that lack the same predictions count for the same pairs, so they are summed before any pair is formed.
+    alike = materialize(
+        scored.groupBy(F.expr(f"{quoted(cluster)} AS cluster"), F.expr(f"concat({gaps}) AS gaps")).agg(
+            *map(F.expr, ("count(*) AS n", f"array({losses}) AS losses", f"array({n_near}) AS n_near"))
+        )
     )
+    n_tasks = max(math.ceil(alike.count() * len(steps) / SUMS_PER_TASK), task_count(scored.sparkSession))
     pairs = ", ".join(f"named_struct('step_a', {a}, 'step_b', {b})" for a, b in steps)
     by_cluster = materialize(
-        judged.selectExpr("*", f"inline(array({pairs}))")
+        alike.drop("gaps")
+        .repartition(n_tasks, "cluster")
+        .selectExpr("*", f"inline(array({pairs}))")
         .selectExpr("*", "losses[step_a - 1] - losses[step_b - 1] AS d")
         .where("d IS NOT NULL")
         .groupBy("step_a", "step_b", "cluster")
         .agg(
-            *map(F.expr, ("count(*) AS n", "sum(d) AS d")),
-            *(F.expr(f"count_if(is_near[step_{side} - 1]) AS n_near_{side}") for side in "ab"),
+            *map(F.expr, ("sum(n) AS n", "sum(d) AS d")),
+            *(F.expr(f"sum(n_near[step_{side} - 1]) AS n_near_{side}") for side in "ab"),
         )
+        .drop("cluster")
     )
 
     # The mean is taken off before squaring, since the difference of two large sums would lose the spread.

@@ -13,6 +13,7 @@ from stratafit.models.factorization import Factorization
 from stratafit.models.shrinkage import sweep_shared_penalty
 from stratafit.models.task import ClassificationTask
 from stratafit.operators import resident, similarity
+from stratafit.operators.significance import paired_gains
 from stratafit.plans.ratings import effects
 from stratafit.plans.ratings.top_lists import _list_quality
 from stratafit.sources.folders import read_csv_folder
@@ -119,3 +120,11 @@ def test_scattered_ratings_of_a_user_are_not_shuffled_as_sums_for_every_penalty(
     with shuffled_bytes(spark) as sizes:
         assert materialize(sweep_shared_penalty(model, ("movie_id", "user_id"), train, train)).count() == 41
     assert sum(sizes) < 4000 * 150
+
+
+def test_errors_are_summed_per_cluster_before_models_are_paired(spark):
+    names = [f"p{number}" for number in range(9)]
+    scored = spark.range(2000).selectExpr("id % 500 AS user", "3D AS y", *(f"sin(id * {n[1]}) AS {n}" for n in names))
+    with shuffled_bytes(spark) as sizes:
+        assert materialize(paired_gains(scored, "y", names, "user", 1)).where("n_clusters = 500").count() == 36
+    assert sum(sizes) < 2000 * 400
