@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
 from stratafit.models import knn
@@ -12,6 +13,7 @@ from stratafit.models.effects import EffectModel
 from stratafit.models.factorization import Factorization
 from stratafit.models.shrinkage import sweep_shared_penalty
 from stratafit.models.task import ClassificationTask
+from stratafit.models.trees import LeafMasks, RankedPoints, TreeGrower, majority
 from stratafit.operators import resident, similarity
 from stratafit.operators.significance import paired_gains
 from stratafit.plans.ratings import effects
@@ -128,3 +130,18 @@ def test_errors_are_summed_per_cluster_before_models_are_paired(spark):
     with shuffled_bytes(spark) as sizes:
         assert materialize(paired_gains(scored, "y", names, "user", 1)).where("n_clusters = 500").count() == 36
     assert sum(sizes) < 2000 * 400
+
+
+@pytest.mark.parametrize("n_classes", [1, 2, 4])
+def test_leaf_masks_give_the_votes_of_walking_every_tree(n_classes):
+    random = np.random.default_rng(n_classes)
+    sample = random.integers(0, 12, (400, 3)).astype(float) * [1, 1, 0]
+    grower = TreeGrower(sample, random.integers(0, n_classes, 400), n_classes)
+    groves = [grower.grow(random.multinomial(400, np.full(400, 1 / 400), 10), 2, random) for _ in range(3)]
+    masks = [LeafMasks.of(grove, 3, n_classes) for grove in groves]
+    # Halves fall exactly on the thresholds.
+    points = random.integers(-2, 26, (3000, 3)) / 2
+    votes, rows = [grove.votes(points, n_classes) for grove in groves], np.arange(0, 3000, 2)
+    for mask, walked in zip(masks, votes):
+        assert (mask.votes(RankedPoints.of(points), rows) == walked[rows]).all()
+    assert (majority([*masks[:2], groves[2]], points, n_classes) == sum(votes).argmax(axis=1)).all()
