@@ -33,13 +33,16 @@ def with_tenure(rows: DataFrame, keys: Sequence[str], period: str, start: str, t
     return started.withColumn(tenure, F.expr(f"{quoted(period)} - {quoted(start)}"))
 
 
-def with_predecessors(rows: DataFrame, key: str, time: str, id_column: str, value: str) -> DataFrame:
+def with_predecessors(
+    rows: DataFrame, key: str, time: str, id_column: str, value: str, entities: DataFrame | None = None
+) -> DataFrame:
     """Add `n_before` and `mean_before` over the entity's strictly earlier rows, and `position`.
 
     `position` numbers an entity's rows from 1 by time and id. The four columns hold numbers or
     strings, and only the value may be null: such a row gets its results but counts for no other.
     Long histories are cut into slices that run their windows in separate tasks, and every slice
-    then adds the totals of the slices before it. The rows are shuffled once.
+    then adds the totals of the slices before it. The rows are shuffled once, and that shuffle also
+    serves to add the columns of `entities`, a table with at most one row per key.
     """
     entity, moment, row_id, amount = map(quoted, (key, time, id_column, value))
     sliced = _with_slices(rows, key, time, id_column)
@@ -58,11 +61,14 @@ def with_predecessors(rows: DataFrame, key: str, time: str, id_column: str, valu
     )
     n_before = "(_earlier.n + coalesce(_carried_earlier.n, 0))"
     total_before = "_earlier.total + coalesce(_carried_earlier.total, 0)"
+    if entities is not None:
+        copies = entities.join(F.broadcast(carried.select(key, "_slice")), key, "left").fillna(0, ["_slice"])
+        sliced = sliced.join(copies, [key, "_slice"], "left")
     return (
         _running(sliced, f"{entity}, _slice", moment, row_id, f"int({amount} IS NOT NULL)", amount)
         .join(F.broadcast(carried), [key, "_slice"], "left")
         .selectExpr(
-            *map(quoted, rows.columns),
+            *map(quoted, rows.columns + ([] if entities is None else entities.drop(key).columns)),
             f"{n_before} AS n_before",
             f"try_divide({total_before}, {n_before}) AS mean_before",
             "1 + _ahead.n + coalesce(_carried_ahead.n, 0) AS position",

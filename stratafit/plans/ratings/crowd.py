@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.operators.history import with_predecessors
-from stratafit.operators.joins import lookup
-from stratafit.plans.ratings.comparison import fit_rating_model, predict
+from stratafit.plans.ratings.comparison import FINAL_TERMS, fit_rating_model, predict
 from stratafit.plans.ratings.preparation import read_sets
 from stratafit.session import small_table
 from stratafit.sources.tables import read_table
-from stratafit.storage.scratch import materialize, materialized
+from stratafit.storage.scratch import materialized
 
 # Each predictor's bin, from the movie's training ratings that are strictly earlier than the row: their
 # mean in half stars, their share of all its other training ratings in tenths, and their number's power of two.
@@ -28,16 +27,19 @@ CROWD_MODELS = {"baseline": (), **{name: (name,) for name in CROWD_BINS}, "all":
 LEAST_GAIN = 1e-9
 
 
-def compare_crowd_effects(rows: DataFrame) -> DataFrame:
+def compare_crowd_effects(rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
     """The test error with and without each predictor, all fitted to the training rows' residuals.
 
     `rows` has `row_id`, `movie_id`, `rated_at`, `rating`, `is_train` and a model's `residual`. One
     pass sums them by the three bins. There are a few thousand such cells at most, and all five
-    models are worked out from them.
+    models are worked out from them. `movies` has each movie's number of training rows `n` and
+    an `effect` that is yet to be taken off their residuals, which spares these rows a join.
     """
-    sizes = materialize(rows.where("is_train").groupBy("movie_id").agg(F.expr("count(*) AS n")))
+    if movies is None:
+        movies = rows.where("is_train").groupBy("movie_id").agg(F.expr("count(*) AS n"), F.expr("0D AS effect"))
     known = rows.selectExpr("*", "if(is_train, rating, NULL) AS known_rating")
-    placed = lookup(with_predecessors(known, "movie_id", "rated_at", "row_id", "known_rating"), sizes, counts=sizes)
+    placed = with_predecessors(known, "movie_id", "rated_at", "row_id", "known_rating", movies)
+    placed = placed.withColumn("residual", F.expr("residual - if(is_train, effect, 0)"))
     bins = (F.expr(formula).alias(name) for name, formula in CROWD_BINS.items())
     moments = F.expr("count(*) AS n"), F.expr("avg(residual) AS rest"), F.expr("var_pop(residual) AS variance")
     cells = placed.where("residual IS NOT NULL").groupBy("is_train", *bins).agg(*moments).toArrow().to_pandas()
@@ -55,15 +57,14 @@ def crowd_effects_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether anchoring, rating order and popularity lower the final rating model's test error."""
     sets = read_sets(spark, data_dir)
     model = fit_rating_model(sets)
-    train, test = (
-        predict(model, rows, "p_full").selectExpr(
-            "row_id", "movie_id", "rating", "set_name = 'train' AS is_train", "rating - p_full AS residual"
-        )
-        for rows in (sets.train, sets.test)
-    )
+    others = [name for name in FINAL_TERMS if name != "movie_reg"]
+    columns = ("row_id", "movie_id", "rating", "set_name = 'train' AS is_train")
+    train = model.attach(sets.train, others).selectExpr(*columns, f"rating - {model.prediction(others)} AS residual")
+    test = predict(model, sets.test, "p_full").selectExpr(*columns, "rating - p_full AS residual")
+    movies = model.tables["movie_id"].selectExpr("movie_id", "n", "b_movie_reg AS effect")
     times = read_table(spark, data_dir, "ratings").select("row_id", "rated_at")
     with materialized(train.union(test).join(times, "row_id")) as rows:
-        return compare_crowd_effects(rows)
+        return compare_crowd_effects(rows, movies)
 
 
 def _test_error(cells: pd.DataFrame, predictors: Sequence[str]) -> float:

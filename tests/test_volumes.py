@@ -17,6 +17,7 @@ from stratafit.models.trees import LeafMasks, RankedPoints, TreeGrower, majority
 from stratafit.operators import resident, similarity
 from stratafit.operators.significance import paired_gains
 from stratafit.plans.ratings import effects
+from stratafit.plans.ratings.crowd import compare_crowd_effects
 from stratafit.plans.ratings.top_lists import _list_quality
 from stratafit.sources.folders import read_csv_folder
 from stratafit.storage.scratch import materialize
@@ -145,3 +146,15 @@ def test_leaf_masks_give_the_votes_of_walking_every_tree(n_classes):
     for mask, walked in zip(masks, votes):
         assert (mask.votes(RankedPoints.of(points), rows) == walked[rows]).all()
     assert (majority([*masks[:2], groves[2]], points, n_classes) == sum(votes).argmax(axis=1)).all()
+
+
+def test_crowd_bins_shuffle_the_rows_by_movie_once(spark, without_broadcast, monkeypatch):
+    rows = spark.range(3000).selectExpr(
+        *("id AS row_id", "id % 2 * (id % 500) AS movie_id", "id div 7 AS rated_at"),
+        *("double(1 + id % 5) AS rating", "id % 11 > 0 AS is_train", "sin(id) AS residual"),
+    )
+    fetch = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda cells: fetch(materialize(cells)))
+    with shuffled_bytes(spark) as sizes:
+        assert compare_crowd_effects(rows).first().n_scored == 273
+    assert sum(size >= 3000 * 40 for size in sizes) == 1
