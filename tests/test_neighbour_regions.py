@@ -57,3 +57,10 @@ def test_a_point_votes_once_however_many_blocks_its_visitors_fill(spark, monkeyp
         expected.append((number, TASK.classes[votes.argmax()], int(votes.sum()), radius))
     scored = knn.KnnModel.fit(TASK, train, 10, cell_size=64).transform(test)
     assert_same_rows(scored.select("id", "prediction", "n_voters", "radius"), expected)
+
+
+def test_classifying_does_not_copy_a_point_to_every_cell_around_it(spark):
+    model = knn.KnnModel.fit(TASK, cloud(spark, 8000, 3)[0], 20, cell_size=64)
+    with shuffled_bytes(spark) as sizes:
+        assert model.transform(cloud(spark, 2000, 4)[0]).where("n_voters = 20").count() == 2000
+    assert sum(sizes) < 8000 * 1100
